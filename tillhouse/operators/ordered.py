@@ -1,0 +1,193 @@
+"""Row numbers, running sums and neighbours within groups of any size.
+
+A window function sorts a whole group in one task, which fails for the account that holds a third
+of all purchases. Here ordinary groups still take a plain window. Hot groups are cut into
+consecutive slices by a range shuffle; each slice is worked on alone and then corrected with one
+value carried over from the other slices of its group.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Protocol
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from tillhouse.operators.skew import HotKeys, find_hot_keys, join_with_nulls
+from tillhouse.session import materialize, shuffle_width
+
+_SLICE = "_slice"
+_PLACE = "_place"
+
+
+class Step(Protocol):
+    """A value that each row derives from the rows around it."""
+
+    def over(self, group: WindowSpec) -> Column:
+        """The value when the whole group is in one window."""
+
+    def summary(self) -> Column:
+        """Aggregate: what other slices need to know about one slice."""
+
+    def carry(self, summary: Column, slices: WindowSpec) -> Column:
+        """What a slice receives from the summaries of its group's slices."""
+
+    def over_slice(self, part: WindowSpec, carried: Column) -> Column:
+        """The value from the rows of one slice and what the slice received."""
+
+
+def _before(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _so_far(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+class RowNumber:
+    """The row's place in its group, from 1."""
+
+    def over(self, group: WindowSpec) -> Column:
+        return F.row_number().over(group).cast("long")
+
+    def summary(self) -> Column:
+        return F.struct(F.count("*").alias("rows"), F.min(_PLACE).alias("start"))
+
+    def carry(self, summary: Column, slices: WindowSpec) -> Column:
+        earlier = F.coalesce(F.sum(summary["rows"]).over(_before(slices)), F.lit(0))
+        return earlier + 1 - summary["start"]
+
+    def over_slice(self, part: WindowSpec, carried: Column) -> Column:
+        return F.col(_PLACE) + carried
+
+
+@dataclass(frozen=True)
+class RunningSum:
+    """The sum of a column up to and including the row; nulls add 0."""
+
+    column: str
+
+    def over(self, group: WindowSpec) -> Column:
+        return F.coalesce(F.sum(self.column).over(_so_far(group)), F.lit(0))
+
+    def summary(self) -> Column:
+        return F.sum(self.column)
+
+    def carry(self, summary: Column, slices: WindowSpec) -> Column:
+        return F.coalesce(F.sum(summary).over(_before(slices)), F.lit(0))
+
+    def over_slice(self, part: WindowSpec, carried: Column) -> Column:
+        return carried + self.over(part)
+
+
+@dataclass(frozen=True)
+class Previous:
+    """A value of the row directly before; null for the first row."""
+
+    value: Column | str
+
+    def over(self, group: WindowSpec) -> Column:
+        return F.lag(self.value).over(group)
+
+    def summary(self) -> Column:
+        return F.max_by(self.value, _PLACE)
+
+    def carry(self, summary: Column, slices: WindowSpec) -> Column:
+        return F.lag(summary).over(slices)
+
+    def over_slice(self, part: WindowSpec, carried: Column) -> Column:
+        return F.when(F.lag(_PLACE).over(part).isNull(), carried).otherwise(self.over(part))
+
+
+@dataclass(frozen=True)
+class Following:
+    """A value of the row directly after; null for the last row."""
+
+    value: Column | str
+
+    def over(self, group: WindowSpec) -> Column:
+        return F.lead(self.value).over(group)
+
+    def summary(self) -> Column:
+        return F.min_by(self.value, _PLACE)
+
+    def carry(self, summary: Column, slices: WindowSpec) -> Column:
+        return F.lead(summary).over(slices)
+
+    def over_slice(self, part: WindowSpec, carried: Column) -> Column:
+        return F.when(F.lead(_PLACE).over(part).isNull(), carried).otherwise(self.over(part))
+
+
+@dataclass(frozen=True)
+class LastKnown:
+    """The last non-null value of a column up to and including the row."""
+
+    column: str
+
+    def over(self, group: WindowSpec) -> Column:
+        return F.last(self.column, ignorenulls=True).over(_so_far(group))
+
+    def summary(self) -> Column:
+        return F.max_by(self.column, F.when(F.col(self.column).isNotNull(), F.col(_PLACE)))
+
+    def carry(self, summary: Column, slices: WindowSpec) -> Column:
+        return F.last(summary, ignorenulls=True).over(_before(slices))
+
+    def over_slice(self, part: WindowSpec, carried: Column) -> Column:
+        return F.coalesce(self.over(part), carried)
+
+
+def in_order(
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[Column | str],
+    steps: dict[str, Step],
+    hot: HotKeys | None = None,
+) -> DataFrame:
+    """Add one column per entry of `steps`, computed along `order` within each `group`.
+
+    An empty `group` orders the whole table. `order` should tell all rows of a group apart.
+    Pass `hot` when it is known, or cheaper to find on the table that `rows` derives from.
+    """
+    if not group:
+        return _across_slices(_sorted(rows, order), group, steps)
+    if hot is None:
+        hot = find_hot_keys(rows, group)
+    window = Window.partitionBy(*group).orderBy(*order)
+    windowed = {name: step.over(window) for name, step in steps.items()}
+    if not hot:
+        return rows.withColumns(windowed)
+    sliced = _across_slices(_sorted(rows.where(hot.matches()), [*group, *order]), group, steps)
+    return rows.where(~hot.matches()).withColumns(windowed).unionByName(sliced)
+
+
+def number_as_stored(rows: DataFrame, group: str, name: str) -> DataFrame:
+    """Number the rows of each of a few groups from 1 as they lie, without a shuffle."""
+    slices = rows.coalesce(shuffle_width(rows.sparkSession))
+    return _across_slices(slices, [group], {name: RowNumber()})
+
+
+def _sorted(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
+def _across_slices(rows: DataFrame, group: Sequence[str], steps: dict[str, Step]) -> DataFrame:
+    """Apply `steps` to rows that are already in order, taking each partition as a slice."""
+    # Both passes below must see the same slices, even if an executor is lost between them.
+    sliced = materialize(
+        rows.withColumns({_SLICE: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()})
+    )
+    carried = {name: f"_carried_{name}" for name in steps}
+    slices = Window.partitionBy(*group).orderBy(_SLICE)
+    carries = (
+        sliced.groupBy(_SLICE, *group)
+        .agg(*(step.summary().alias(carried[name]) for name, step in steps.items()))
+        .withColumns({to: steps[name].carry(F.col(to), slices) for name, to in carried.items()})
+    )
+    part = Window.partitionBy(_SLICE, *group).orderBy(_PLACE)
+    # There is a carry per shuffle partition and hot group, however many rows there are.
+    return (
+        join_with_nulls(sliced, F.broadcast(carries), [_SLICE, *group])
+        .withColumns({n: step.over_slice(part, F.col(carried[n])) for n, step in steps.items()})
+        .drop(_SLICE, _PLACE, *carried.values())
+    )

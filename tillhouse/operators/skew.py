@@ -1,0 +1,82 @@
+"""Finding the keys that are too large for one task, and joining on them evenly."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillhouse.session import shuffle_width
+
+SAMPLE_RATE = 0.01
+MIN_HOT_ROWS = 10_000
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    """The values of `columns` that need splitting, as hashes.
+
+    This only chooses how the work is divided. Results are the same whichever keys are listed.
+    """
+
+    columns: tuple[str, ...]
+    hashes: tuple[int, ...]
+
+    def __bool__(self) -> bool:
+        return bool(self.hashes)
+
+    def matches(self) -> Column:
+        return F.xxhash64(*self.columns).isin(*self.hashes)
+
+
+def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys:
+    """Estimate which keys would fill more than half of one shuffle partition on their own.
+
+    Fewer than two keys per partition can be that large, which bounds the answer.
+    """
+    most = 2 * shuffle_width(rows.sparkSession)
+    counts = (
+        rows.select(F.xxhash64(*columns).alias("hash"))
+        .sample(SAMPLE_RATE, seed=1)
+        .rollup("hash")
+        .count()
+        .orderBy(F.desc("count"))
+        .take(most + 1)
+    )
+    sizes = dict(counts)
+    least = max(sizes.pop(None, 0) / most, MIN_HOT_ROWS * SAMPLE_RATE)
+    return HotKeys(tuple(columns), tuple(key for key, size in sizes.items() if size > least))
+
+
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    hot: HotKeys | None = None,
+) -> DataFrame:
+    """Join `rows`, in which a few keys may dominate, to a `lookup` with few rows per key.
+
+    The rows of a hot key are dealt over all tasks by a hash of their content, and only that
+    key's lookup rows are repeated. `how` is inner, left, left_semi or left_anti. Pass `hot` when
+    it is known, or cheaper to find on the table that `rows` derives from.
+    """
+    if hot is None:
+        hot = find_hot_keys(rows, on)
+    if not hot:
+        return rows.join(lookup, list(on), how)
+    salts = F.when(hot.matches(), 4 * shuffle_width(rows.sparkSession)).otherwise(1)
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(repeated, [*on, "_salt"], how).drop("_salt")
+
+
+def join_with_nulls(
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An equi-join in which null matches null, keeping the key columns of `left`."""
+    aliases = {name: f"_other_{name}" for name in on}
+    same = reduce(and_, [F.col(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items()])
+    return left.join(right.withColumnsRenamed(aliases), same, how).drop(*aliases.values())

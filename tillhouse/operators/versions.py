@@ -1,0 +1,47 @@
+"""Choosing between versions of a row: the last write wins, as a whole."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tillhouse.schemas import INSTANT, INT, LONG, TEXT, struct_of
+
+# Where a version came from. Of two versions the one with the greater position is the later,
+# and a row without one, such as loaded history, is older than any message.
+POSITION = "_position"
+POSITION_TYPE = struct_of(msg_time=INSTANT, msg_partition=INT, msg_offset=LONG, topic=TEXT)
+
+
+def message_position() -> Column:
+    """The position of a row that still has the columns of its message."""
+    return F.struct(*POSITION_TYPE.fieldNames()).alias(POSITION)
+
+
+def top_by_key(
+    rows: DataFrame, key: Sequence[Column | str], order: Sequence[Column | str], limit: int
+) -> DataFrame:
+    """The first `limit` rows of each key along `order`, numbered in `rank_no`.
+
+    Spark applies the limit in every task before the shuffle, so a hot key sends at most `limit`
+    rows per task.
+    """
+    rank = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    return rows.withColumn("rank_no", rank).where(F.col("rank_no") <= limit)
+
+
+def latest_by_key(
+    rows: DataFrame, key: Sequence[str], by: Sequence[str] = (POSITION,)
+) -> DataFrame:
+    """One row per key: the one that is greatest in the columns `by`."""
+    return top_by_key(rows, key, [F.desc(name) for name in by], 1).drop("rank_no")
+
+
+def overlay(stored: DataFrame, writes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows of `stored` after `writes`, which replace or add whole rows.
+
+    A filter on the result reaches the scan of `stored`, but applies to `writes` only once their
+    latest versions are chosen, so it never revives a replaced row.
+    """
+    latest = latest_by_key(writes, key).select(*stored.columns)
+    return latest.unionByName(stored.join(latest, list(key), "left_anti"))
