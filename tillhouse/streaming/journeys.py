@@ -1,0 +1,214 @@
+"""Following customers through time: shopping sessions, and what new customers buy at first.
+
+A late message can join two sessions or move a sign-up, so no result is ever final. Each stream
+logs who sent which purchase when, and recounts from that log only the customers and the stretch
+of time that a batch affects. The log is laid out by day, so older days are not read.
+"""
+
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from tillhouse.functions.times import (
+    FULL_DAY,
+    MINUTE,
+    floor_to,
+    micros_between,
+    shifted,
+    utc_day_text,
+)
+from tillhouse.operators.envelopes import decode
+from tillhouse.operators.skew import HotKeys, find_hot_keys, salted_join
+from tillhouse.operators.topic_health import over_both_topics
+from tillhouse.schemas import (
+    CUSTOMER_RECORDS,
+    INSTANT,
+    LONG,
+    MESSAGE,
+    PURCHASE_RECORDS,
+    TEXT,
+    RecordKind,
+    struct_of,
+    types_of,
+)
+from tillhouse.session import cached
+from tillhouse.sources.keyed_table import DELETED, FOLDER, KeyedTable
+from tillhouse.sources.topics import Topic
+from tillhouse.sources.warehouse import Warehouse
+from tillhouse.streaming.runner import StreamRunner
+from tillhouse.tables import ASC, CUSTOMERS, PURCHASES, TableSpec
+
+SESSION_GAP = 30 * MINUTE
+CONVERSION_PERIOD = FULL_DAY
+
+PURCHASE_SESSIONS = TableSpec(
+    "purchase_sessions",
+    struct_of(
+        customer_id=TEXT, session_start=INSTANT, session_end=INSTANT, messages=LONG, purchases=LONG
+    ),
+    "customer_id",
+    clustering=(("session_start", ASC),),
+)
+
+SIGNUP_CONVERSION = TableSpec(
+    "signup_conversion",
+    struct_of(
+        customer_id=TEXT, signed_up_at=INSTANT, purchases_24h=LONG, first_purchase_at=INSTANT
+    ),
+    "customer_id",
+)
+
+_ACTIVITY = TableSpec(
+    "activity",
+    struct_of(
+        **types_of(MESSAGE, "msg_time", "msg_partition", "msg_offset"),
+        customer_id=TEXT,
+        purchase_id=TEXT,
+    ),
+    "msg_time",
+    clustering=(("msg_partition", ASC), ("msg_offset", ASC)),
+    folder_of=utc_day_text,
+)
+
+
+def sessionize(
+    activity: DataFrame, gap: int = SESSION_GAP, hot: HotKeys | None = None
+) -> DataFrame:
+    """The sessions in rows of `customer_id`, `purchase_id` and `msg_time`, one per message.
+
+    A pause of more than `gap` microseconds starts a new session. Messages within one `gap`-long
+    cell of the clock cannot be that far apart, so only cells are put in order, and a customer
+    who never pauses has no more of them than the clock has.
+    """
+    messages = activity.withColumn("cell", floor_to("msg_time", gap))
+    timeline = Window.partitionBy("customer_id").orderBy("cell")
+    continues = micros_between(F.lag("last").over(timeline), "first") <= gap
+    cells = (
+        messages.groupBy("customer_id", "cell")
+        .agg(F.min("msg_time").alias("first"), F.max("msg_time").alias("last"))
+        .withColumn("opens", F.when(continues, None).otherwise(F.col("first")))
+        .select("customer_id", "cell", F.max("opens").over(timeline).alias("session_start"))
+    )
+    return (
+        salted_join(messages, cells, ["customer_id", "cell"], hot=hot)
+        .groupBy("customer_id", "session_start")
+        .agg(
+            F.max("msg_time").alias("session_end"),
+            F.count("*").alias("messages"),
+            F.count_distinct("purchase_id").alias("purchases"),
+        )
+    )
+
+
+def start_sessions(
+    runner: StreamRunner, topic: Topic, warehouse: Warehouse, gap: int = SESSION_GAP
+) -> StreamingQuery:
+    """Keep every customer's shopping sessions, open ones included, in `PURCHASE_SESSIONS`."""
+    sessions = warehouse.table(PURCHASE_SESSIONS)
+    log = _activity_log(sessions, warehouse)
+
+    def apply(messages: DataFrame, write_id: str) -> None:
+        arrived = log.written(log.upsert(_activity(messages, PURCHASE_RECORDS), write_id))
+        hot = find_hot_keys(arrived, ["customer_id"])
+        news = _spans(arrived, "msg_time", "msg_time")
+        reopened = (
+            sessions.read(among=news.select("customer_id"))
+            .join(news, "customer_id")
+            .where(F.col("session_start") <= shifted("until", gap))
+            .where(F.col("session_end") >= shifted("since", -gap))
+        )
+        old = _spans(reopened, "session_start", "session_end")
+        with (
+            cached(_spans(news.unionByName(old), "since", "until")) as spans,
+            cached(_activity_within(log, spans, hot)) as activity,
+        ):
+            recounted = sessionize(activity, gap, hot)
+            merged = recounted.join(reopened.select(*sessions.spec.key), sessions.spec.key, "full")
+            sessions.upsert(merged.withColumn(DELETED, F.col("messages").isNull()), write_id)
+        log.compact_if_due()
+        sessions.compact_if_due()
+
+    name = sessions.spec.name
+    return runner.for_each_batch(name, runner.subscribe(name, topic), apply)
+
+
+def start_signup_conversion(
+    runner: StreamRunner,
+    customer_topic: Topic,
+    purchase_topic: Topic,
+    old_customers: DataFrame,
+    warehouse: Warehouse,
+) -> StreamingQuery:
+    """Keep in `SIGNUP_CONVERSION` what each new customer bought within a day of signing up.
+
+    A customer is new unless listed in `old_customers`, and signs up with their earliest message.
+    A purchase counts even if it is read before its customer.
+    """
+    results = warehouse.table(SIGNUP_CONVERSION)
+    log = _activity_log(results, warehouse)
+
+    def apply(batch: DataFrame, write_id: str) -> None:
+        with cached(batch):
+            arrived = log.written(log.upsert(batch.dropna(subset="purchase_id"), write_id))
+            with cached(_affected_signups(batch, results, old_customers)) as spans:
+                hot = find_hot_keys(arrived, ["customer_id"])
+                bought = _activity_within(log, spans, hot).groupBy("customer_id")
+                figures = bought.agg(
+                    F.count_distinct("purchase_id").alias("purchases_24h"),
+                    F.min("msg_time").alias("first_purchase_at"),
+                )
+                rows = spans.join(figures, "customer_id", "left").fillna({"purchases_24h": 0})
+                results.upsert(rows.withColumnRenamed("since", "signed_up_at"), write_id)
+        log.compact_if_due()
+        results.compact_if_due()
+
+    name = results.spec.name
+    streams = (runner.subscribe(name, topic) for topic in (customer_topic, purchase_topic))
+    return runner.for_each_batch(name, over_both_topics(*streams, _activity), apply)
+
+
+def _affected_signups(batch: DataFrame, results: KeyedTable, old_customers: DataFrame) -> DataFrame:
+    """The first day of each new customer who has a message in this batch before that day's end."""
+    signup_time = F.when(F.col("purchase_id").isNull(), F.col("msg_time"))
+    seen = batch.groupBy("customer_id").agg(
+        F.min("msg_time").alias("earliest"), F.min(signup_time).alias("announced")
+    )
+    since = F.least("announced", "signed_up_at")
+    return (
+        seen.join(results.read(among=seen.select("customer_id")), "customer_id", "left")
+        .withColumns({"since": since, "until": shifted(since, CONVERSION_PERIOD - 1)})
+        .where(F.col("earliest") <= F.col("until"))
+        .select("customer_id", "since", "until")
+        .join(old_customers, "customer_id", "left_anti")
+    )
+
+
+def _activity_log(table: KeyedTable, warehouse: Warehouse) -> KeyedTable:
+    return warehouse.table(replace(_ACTIVITY, name=f"{table.spec.name}_activity"))
+
+
+def _activity(messages: DataFrame, kind: RecordKind) -> DataFrame:
+    """Who sent what when, for messages with usable ids. A customer message has no purchase id."""
+    records = decode(messages, kind)
+    if kind == CUSTOMER_RECORDS:
+        signups = records.where(CUSTOMERS.has_usable_key())
+        return signups.withColumn("purchase_id", F.lit(None).cast(TEXT)).select(*_ACTIVITY.columns)
+    return records.where(PURCHASES.has_usable_key()).select(*_ACTIVITY.columns)
+
+
+def _spans(rows: DataFrame, start: str, end: str) -> DataFrame:
+    """Per customer, the least `start` as `since` and the greatest `end` as `until`."""
+    return rows.groupBy("customer_id").agg(F.min(start).alias("since"), F.max(end).alias("until"))
+
+
+def _activity_within(log: KeyedTable, spans: DataFrame, hot: HotKeys) -> DataFrame:
+    """The logged messages that fall in their customer's span, both ends included."""
+    bounds = spans.agg(F.unix_micros(F.min("since")), F.unix_micros(F.max("until"))).first()
+    first, last = (F.timestamp_micros(F.lit(micros).cast(LONG)) for micros in bounds)
+    days = F.col(FOLDER).between(utc_day_text(first), utc_day_text(last))
+    recent = log.read(folders=days).where(F.col("msg_time").between(first, last))
+    matched = salted_join(recent, spans, ["customer_id"], hot=hot)
+    within = F.col("msg_time").between(F.col("since"), F.col("until"))
+    return matched.where(within).select("customer_id", "purchase_id", "msg_time")
