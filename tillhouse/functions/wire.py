@@ -9,12 +9,14 @@ each single field that does not fit its column:
 - A time is `YYYY-MM-DD`, optionally with `hh:mm:ss`, a fraction and a zone. No zone means UTC.
 """
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillhouse.functions.times import utc_day
-from tillhouse.schemas import DAY, FLAG, INSTANT, INT, MONEY, TEXT, struct_of
+from tillhouse.schemas import DAY, INSTANT, INT, MONEY, TEXT, struct_of
 
 WRITE_OPTIONS = {
     "ignoreNullFields": "false",
@@ -29,6 +31,9 @@ _STRICT_OPTIONS = {
     "columnNameOfCorruptRecord": "doubtful",
 }
 
+# Closes the frame around parsed text. It is random, so that no message can close the frame itself.
+_END_MARKER = f"end_{secrets.token_hex(6)}"
+
 _TIME_PATTERN = r"\A\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)?)?\z"
 _DECIMAL_PATTERN = r"\A[+-]?(?:\d+\.?\d*|\.\d+)\z"
 
@@ -46,13 +51,13 @@ def parse_json_text(text: Column, data_type: T.DataType) -> Column:
     The result is a one-row generator, to be used as a column of its own. Filters cannot move
     below a generator, so Catalyst does not repeat the parse for every filtered field.
     """
-    framed = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
-    frame_type = struct_of(values=T.ArrayType(data_type), closed=FLAG, doubtful=TEXT)
+    framed = F.concat(F.lit('{"entries":{"value":'), text, F.lit(f',"{_END_MARKER}":null}}}}'))
+    frame_type = struct_of(entries=T.MapType(TEXT, data_type), doubtful=TEXT)
 
     def only_value(frame: Column) -> Column:
+        whole = F.map_keys(frame["entries"]) == F.lit(["value", _END_MARKER])
         sound = frame["doubtful"].isNull() | F.try_parse_json(frame["doubtful"]).isNotNull()
-        whole = frame["closed"] & (F.size(frame["values"]) == 1)
-        return F.when(whole & sound, F.get(frame["values"], 0))
+        return F.when(whole & sound, frame["entries"]["value"])
 
     frames = F.array(F.from_json(framed, frame_type, _STRICT_OPTIONS))
     return F.explode(F.transform(frames, only_value))

@@ -61,9 +61,9 @@ def _bought(start: date, end: date) -> Column:
     return F.count_if((F.col("day") >= start) & (F.col("day") < end)) > 0
 
 
-def _features(history: str) -> Column:
+def _features(history: str) -> list[Column]:
     past = F.col(history)
     names = ["recency_days", "tenure_days", "purchases", *(f"last_{d}" for d in LOOKBACK_DAYS)]
     # The purchases that the customer would have made since the last one at their usual pace.
     overdue = past["recency_days"] * past["purchases"] / past["tenure_days"]
-    return array_to_vector(F.array(*(F.log1p(past[name]) for name in names), F.log1p(overdue)))
+    return [*(F.log1p(past[name]) for name in names), F.log1p(overdue)]

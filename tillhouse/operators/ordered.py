@@ -163,7 +163,7 @@ def in_order(
 
 def number_as_stored(rows: DataFrame, group: str, name: str) -> DataFrame:
     """Number the rows of each of a few groups from 1 as they lie, without a shuffle."""
-    slices = rows.coalesce(shuffle_width(rows.sparkSession))
+    slices = rows.coalesce(shuffle_width(rows.sparkSession)).sortWithinPartitions(group)
     return _across_slices(slices, [group], {name: RowNumber()})
 
 

@@ -21,6 +21,9 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._files.exists(self._entry(name))
 
+    def is_file(self, name: str) -> bool:
+        return self.exists(name) and self._files.getFileStatus(self._entry(name)).isFile()
+
     def names(self) -> list[str]:
         """The sorted names of the entries; none if the folder is missing."""
         if not self.exists():

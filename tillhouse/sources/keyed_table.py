@@ -3,9 +3,9 @@
 Parquet has no `MERGE`, so a table is a snapshot followed by batches of changes, each an ordinary
 Spark write into a new folder:
 
-    purchases/0000000001-snapshot0001-9f2c41d7/
-    purchases/0000000002-changes-5be0aa31.17/
-    purchases/0000000003-changes-5be0aa31.18/
+    purchases/0000000001.0-snapshot-9f2c41d7/
+    purchases/0000000017.1-since2-60c1be02/
+    purchases/0000000018.0-since18-5be0aa31.16/
 
 An upsert costs only its own rows. A folder counts once Spark has put `_SUCCESS` in it and is
 never changed afterwards, so a failed write is invisible and readers are never disturbed. A table
@@ -42,30 +42,38 @@ PRECEDENCE = (POSITION, COMMIT)
 # The partition column of snapshots whose table has a folder layout.
 FOLDER = "key_folder"
 
-# Waiting for changes to reach a share of the snapshot keeps the cost of compaction per written
-# row constant as the table grows.
+# Changes are folded together when there are this many folders of them, and into the snapshot
+# once they reach this share of its size. So a row is rewritten only a few times, however large
+# the table grows.
 COMPACT_AFTER_COMMITS = 16
 COMPACT_AT_SHARE = 0.25
 
-_COMMIT_NAME = re.compile(r"(\d{10})-(?:changes|snapshot(\d{4}))-(.+)")
+_COMMIT_NAME = re.compile(r"(\d{10})\.(\d+)-(?:snapshot|since(\d+))-(.+)")
 
 
 @dataclass(frozen=True, order=True)
 class Commit:
-    """One folder of a table: changes if `revision` is 0, else a snapshot up to `number`."""
+    """One folder of a table, which stands for the writes numbered from `since` to `number`.
+
+    Compaction writes a higher `revision` of the last write that it covers.
+    """
 
     number: int
     revision: int
+    since: int
     write_id: str
 
     @property
     def is_snapshot(self) -> bool:
-        return self.revision > 0
+        return self.since == 0
 
     @property
     def name(self) -> str:
-        kind = f"snapshot{self.revision:04d}" if self.is_snapshot else "changes"
-        return f"{self.number:010d}-{kind}-{self.write_id}"
+        kind = "snapshot" if self.is_snapshot else f"since{self.since}"
+        return f"{self.number:010d}.{self.revision}-{kind}-{self.write_id}"
+
+    def extended_to(self, since: int) -> "Commit":
+        return Commit(self.number, self.revision + 1, since, _token())
 
 
 class KeyedTable:
@@ -123,13 +131,14 @@ class KeyedTable:
         for commit in listed:
             if commit.write_id == write_id and self._is_complete(commit):
                 return commit
-        commit = Commit(_next_number(listed), 0, write_id or _token())
+        number = _next_number(listed)
+        commit = Commit(number, 0, number, write_id or _token())
         self._write(self._stored_form(rows, commit), commit)
         return commit
 
     def replace(self, rows: DataFrame) -> Commit:
         """Make `rows`, which must have distinct keys, the whole content of the table."""
-        commit = Commit(_next_number(self._listed()), 1, _token())
+        commit = Commit(_next_number(self._listed()), 0, 0, _token())
         return self._write_snapshot(self._stored_form(rows, commit), commit)
 
     def compact(self, keep: Callable[[DataFrame], DataFrame] | None = None) -> None:
@@ -141,26 +150,30 @@ class KeyedTable:
         if not commits or (keep is None and commits[-1].is_snapshot):
             return
         rows = self._current(commits, self._latest_with_tallies)
-        commit = Commit(commits[-1].number, commits[-1].revision + 1, _token())
-        self._write_snapshot(rows if keep is None else keep(rows), commit)
+        self._write_snapshot(rows if keep is None else keep(rows), commits[-1].extended_to(0))
 
     def compact_if_due(self) -> None:
         """Compact once enough changes have piled up, keeping one generation for open readers."""
         snapshot, changes = self._split(self.commits())
         if len(changes) < COMPACT_AFTER_COMMITS:
             return
+        self.remove_superseded()
         if self._bytes(changes) >= COMPACT_AT_SHARE * self._bytes(snapshot):
-            self.remove_superseded()
             self.compact()
+            return
+        while len(changes) > 2 and self._bytes(changes[:1]) > self._bytes(changes[1:]):
+            del changes[0]
+        folded = self._latest_with_tallies(self._scan(changes))
+        self._write(folded, changes[-1].extended_to(changes[0].since))
 
     def remove_superseded(self) -> list[str]:
-        """Remove the folders written in this run that a snapshot has replaced.
+        """Remove the folders written in this run that a later folder has replaced.
 
         Folders of other runs are never removed. Their paths are returned, for the operator or
         the store's retention rule to deal with.
         """
-        snapshot, _ = self._split(self.commits())
-        superseded = [commit for commit in self._listed() if snapshot and commit < snapshot[0]]
+        live = self.commits()
+        superseded = [c for c in self._listed() if live and c < live[-1] and c not in live]
         own = self._written_in_this_run.intersection(superseded)
         for commit in own:
             self.folder.remove(commit.name)
@@ -170,10 +183,10 @@ class KeyedTable:
     def commits(self) -> list[Commit]:
         """What makes up the table now: the newest snapshot, if any, and the changes after it."""
         live = []
-        for commit in filter(self._is_complete, reversed(self._listed())):
-            live.append(commit)
-            if commit.is_snapshot:
-                break
+        for commit in reversed(self._listed()):
+            covered = live and commit.number >= live[-1].since
+            if not covered and self._is_complete(commit):
+                live.append(commit)
         return live[::-1]
 
     def snapshot_path(self) -> str | None:
@@ -206,8 +219,7 @@ class KeyedTable:
 
     def _latest_with_tallies(self, versions: DataFrame) -> DataFrame:
         values = [c for c in versions.columns if c not in (*self.spec.key, FIRST_COMMIT, VERSIONS)]
-        # Only a snapshot row stands for more than one write, and a key has at most one of those.
-        writes = F.count_distinct(F.struct(POSITION)) + F.max(VERSIONS) - 1
+        writes = F.count_distinct(F.struct(POSITION)) + F.sum(F.col(VERSIONS) - 1)
         return (
             versions.groupBy(*self.spec.key)
             .agg(
@@ -269,7 +281,7 @@ class KeyedTable:
 
     def _listed(self) -> list[Commit]:
         found = filter(None, map(_COMMIT_NAME.fullmatch, self.folder.names()))
-        return sorted(Commit(int(match[1]), int(match[2] or 0), match[3]) for match in found)
+        return sorted(Commit(int(m[1]), int(m[2]), int(m[3] or 0), m[4]) for m in found)
 
     def _is_complete(self, commit: Commit) -> bool:
         if commit not in self._complete and self.folder.exists(f"{commit.name}/_SUCCESS"):

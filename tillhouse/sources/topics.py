@@ -133,9 +133,11 @@ class FolderTopic:
 
         As with Kafka, `starting_offsets` counts only on the first start with a checkpoint.
         """
-        # The file source takes a plain path for a folder; as a pattern it may be one file too.
-        pattern = f"{self.root}/{{{self.name}}}"
-        messages = spark.readStream.schema(MESSAGE).options(**self.source_options).parquet(pattern)
+        path = self.path
+        if Folder(spark, self.root).is_file(self.name):
+            # The file source accepts a single file only in the form of a pattern.
+            path = f"{self.root}/{{{self.name}}}"
+        messages = spark.readStream.schema(MESSAGE).options(**self.source_options).parquet(path)
         starts = self._subscription(spark, checkpoint)
         if not starts:
             return messages
