@@ -22,9 +22,12 @@ from tillhouse.operators.ordered import (
     in_order,
 )
 from tillhouse.operators.skew import find_hot_keys, salted_join
+from tillhouse.operators.versions import POSITION
 from tillhouse.plans import sql
 from tillhouse.plans.catalog import all_jobs
-from tillhouse.schemas import CUSTOMER, PURCHASE
+from tillhouse.schemas import CUSTOMER, LONG, PURCHASE, TEXT, struct_of
+from tillhouse.sources.keyed_table import VERSIONS
+from tillhouse.tables import TableSpec
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
@@ -53,6 +56,7 @@ def lopsided(spark):
 def small_keys_count_as_hot(monkeypatch):
     monkeypatch.setattr(skew, "SAMPLE_RATE", 1.0)
     monkeypatch.setattr(skew, "MIN_HOT_ROWS", 1)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", 0)
 
 
 def largest_task_share(result) -> float:
@@ -118,6 +122,7 @@ def test_a_salted_join_spreads_hot_and_null_keys(lopsided):
         "purchases_with_customer_as_of",
         "refresh_customer_summary",
         "resolve_customer_identities",
+        "stream_daily_category_revenue",
         "stream_enrich_purchases",
         "stream_purchase_sessions",
         "stream_signup_conversion",
@@ -146,6 +151,20 @@ def test_pairs_are_exact_whatever_counts_as_a_large_basket(spark, small_basket):
     )
 
 
+def test_compaction_tallies_a_key_with_very_many_versions(spark, warehouse):
+    table = warehouse.table(TableSpec("counters", struct_of(key=TEXT, value=LONG), "key"))
+    writes = spark.range(30_000).selectExpr(
+        "IF(id < 100, string(id), 'hot') AS key",
+        "id AS value",
+        f"struct(timestamp_seconds(0), 0, id, 'topic') AS {POSITION}",
+    )
+    table.upsert(writes.union(writes))
+    table.upsert(writes.where("value % 2 = 0"))
+    table.compact()
+    found = tuples(table.read(bookkeeping=True), "value", "key", VERSIONS)
+    assert found == [(number, str(number), 1) for number in range(100)] + [(29_999, "hot", 29_900)]
+
+
 def test_a_giant_basket_yields_no_pairs_of_its_own(spark):
     giant = spark.range(50_000).selectExpr("'bulk' AS customer_id", "string(id) AS product_name")
     small = spark.sql("VALUES ('c1', '7'), ('c1', '8'), ('c1', 'other')")

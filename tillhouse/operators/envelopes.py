@@ -64,4 +64,4 @@ def decode(messages: DataFrame, kind: RecordKind) -> DataFrame:
 
 def known_customer_ids(customer_messages: DataFrame) -> DataFrame:
     """The distinct ids of the customers published so far."""
-    return decode(customer_messages, CUSTOMER_RECORDS).select("customer_id").distinct()
+    return decode(customer_messages, CUSTOMER_RECORDS.only()).select("customer_id").distinct()

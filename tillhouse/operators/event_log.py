@@ -25,7 +25,7 @@ def log_entries(messages: DataFrame, kind: RecordKind) -> DataFrame:
     """
     envelope = F.col("envelope")
     payload = F.get_json_object(F.col("msg_value").cast(TEXT), "$.data")
-    return open_envelopes(messages, kind).select(
+    return open_envelopes(messages, kind.only("customer_id")).select(
         uuid_from(*map(F.col, MESSAGE_ID)).alias("event_id"),
         envelope["event_type"].alias("event_type"),
         wire.parse_time(envelope["timestamp"]).alias("event_timestamp"),

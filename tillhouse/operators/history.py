@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.copies import writes_for
 from tillhouse.operators.envelopes import decode
 from tillhouse.operators.ordered import Following, LastKnown, Previous, RowNumber, in_order
 from tillhouse.operators.skew import find_hot_keys
-from tillhouse.operators.versions import POSITION, latest_by_key
+from tillhouse.operators.versions import POSITION, latest_by_key, message_position
 from tillhouse.schemas import CUSTOMER_RECORDS, INT, PURCHASE_RECORDS
 from tillhouse.session import materialize
 from tillhouse.tables import CUSTOMERS, PURCHASES
@@ -24,8 +23,10 @@ def customer_states(
     last is a state, as the others were never in force.
     """
     details = F.struct(*fields).alias("details")
-    sent = writes_for(decode(customer_messages, CUSTOMER_RECORDS), CUSTOMERS).select(
-        "customer_id", F.col(POSITION)["msg_time"].alias("since"), details, POSITION
+    sent = (
+        decode(customer_messages, CUSTOMER_RECORDS.only(*fields))
+        .where(CUSTOMERS.has_usable_key())
+        .select("customer_id", F.col("msg_time").alias("since"), details, message_position())
     )
     return stored.select("customer_id", details).unionByName(
         latest_by_key(sent, ["customer_id", "since"]).drop(POSITION), allowMissingColumns=True
@@ -59,9 +60,10 @@ def purchases_with_customer_as_of(
     `matched_from` is `message`, `stored` or `none`. Purchases and states are merged into one
     timeline per customer instead of being joined, so many of each never multiply.
     """
-    writes = writes_for(decode(purchase_messages, PURCHASE_RECORDS), PURCHASES)
+    records = decode(purchase_messages, PURCHASE_RECORDS.only("customer_id", "total_amount"))
+    writes = records.where(PURCHASES.has_usable_key()).select("*", message_position())
     purchases = latest_by_key(writes, PURCHASES.key).select(
-        *PURCHASES.key, F.col(POSITION)["msg_time"].alias("sent_at"), "total_amount"
+        *PURCHASES.key, F.col("msg_time").alias("sent_at"), "total_amount"
     )
     source = F.when(F.col("since").isNull(), "stored").otherwise("message")
     states = customer_states(stored, customer_messages, fields).select(

@@ -63,7 +63,7 @@ def check_topics(customer_messages: DataFrame, purchase_messages: DataFrame) ->
 
 def _essentials(messages: DataFrame, kind: RecordKind) -> DataFrame:
     payload = F.col("envelope.data")
-    return open_envelopes(messages, kind).select(
+    return open_envelopes(messages, kind.only("customer_id")).select(
         "topic",
         "envelope.event_type",
         payload["customer_id"].alias("customer_id"),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import money_total
 from tillhouse.operators.copies import TABLES_FED_BY, with_copy_columns
+from tillhouse.operators.envelopes import decode
 from tillhouse.operators.versions import latest_by_key, message_position
 from tillhouse.schemas import PURCHASE_RECORDS
 from tillhouse.session import materialize
@@ -39,10 +40,11 @@ def disagreements(main: DataFrame, by_date: DataFrame, by_category: DataFrame) -
     )
 
 
-def purchase_tables_from(records: DataFrame) -> list[DataFrame]:
-    """The keys and amounts that decoded purchase messages leave in each of the three tables."""
-    fields = ("customer_id", "purchase_id", "product_category", "purchase_date", "total_amount")
-    writes = with_copy_columns(materialize(records.select(*fields, message_position())))
+def purchase_tables_from(messages: DataFrame) -> list[DataFrame]:
+    """The keys and amounts that purchase messages leave in each of the three tables."""
+    kind = PURCHASE_RECORDS.only("customer_id", "product_category", "purchase_date", "total_amount")
+    records = decode(messages, kind).select(*kind.columns, message_position())
+    writes = with_copy_columns(materialize(records))
     return [
         latest_by_key(writes.where(spec.has_usable_key()), spec.key)
         for spec in TABLES_FED_BY[PURCHASE_RECORDS.name]

@@ -13,6 +13,9 @@ from tillhouse.session import shuffle_width
 SAMPLE_RATE = 0.01
 MIN_HOT_ROWS = 10_000
 
+# About 100 MB of pairs of UUIDs.
+MAX_BROADCAST_KEYS = 1_000_000
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -73,6 +76,36 @@ def salted_join(
     return dealt.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
+@dataclass(frozen=True)
+class KeySet:
+    """Values of some key columns, by which to pick rows out of a much larger table.
+
+    A set that was counted and found small is broadcast, so the table is scanned but not shuffled.
+    A larger one takes a salted join. Null matches null.
+    """
+
+    keys: DataFrame
+    is_small: bool
+
+    @classmethod
+    def of(cls, rows: DataFrame, columns: Sequence[str]) -> "KeySet":
+        """The keys in `rows`, which should be cheap to count: stored, cached or materialized."""
+        return cls(rows.select(*columns).distinct(), rows.count() <= MAX_BROADCAST_KEYS)
+
+    def rows_of(self, table: DataFrame) -> DataFrame:
+        return self._join(table, "left_semi")
+
+    def other_rows_of(self, table: DataFrame) -> DataFrame:
+        return self._join(table, "left_anti")
+
+    def _join(self, table: DataFrame, how: str) -> DataFrame:
+        if self.is_small:
+            return join_with_nulls(table, F.broadcast(self.keys), self.keys.columns, how)
+        key = F.struct(*self.keys.columns).alias("_key")
+        joined = salted_join(table.select("*", key), self.keys.select(key), ["_key"], how)
+        return joined.drop("_key")
+
+
 def join_with_nulls(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:

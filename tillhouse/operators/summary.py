@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import average_order, money_total
 from tillhouse.functions.times import instant
+from tillhouse.operators.skew import KeySet
 from tillhouse.operators.versions import POSITION
 from tillhouse.schemas import INT
 from tillhouse.sources.keyed_table import Commit, KeyedTable
@@ -41,6 +42,6 @@ def refresh_summary(
     First dates and favourites cannot be corrected by subtraction, so the rows are rebuilt from
     those customers' current purchases. Refreshing for the same change again does nothing.
     """
-    touched = purchases.written(change).select("customer_id").distinct()
+    touched = KeySet.of(purchases.written(change), ["customer_id"])
     current = purchases.read(among=touched, bookkeeping=True)
     summary.upsert(summarize(current, as_of), change.write_id)

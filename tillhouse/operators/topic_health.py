@@ -48,7 +48,7 @@ def over_both_topics(
 
 def deliveries(messages: DataFrame, kind: RecordKind) -> DataFrame:
     """Each delivery with its size and whether the ingest accepts it."""
-    return open_envelopes(messages, kind).select(
+    return open_envelopes(messages, kind.only()).select(
         *MESSAGE_ID,
         "msg_time",
         is_accepted(kind).alias("accepted"),
@@ -96,14 +96,16 @@ def quarantined(messages: DataFrame, kind: RecordKind) -> DataFrame:
         "missing_id": payload[kind.id_column].isNull(),
         "empty_id": payload[kind.id_column] == "",
     }
+    keys = kind.only()
     if kind == PURCHASE_RECORDS:
+        keys = kind.only("customer_id", "purchase_date", "product_category")
         reasons |= {
             "missing_customer": is_blank("customer_id"),
             "missing_date": wire.parse_time(payload["purchase_date"]).isNull(),
             "missing_category": is_blank("product_category"),
         }
     return (
-        open_envelopes(messages, kind)
+        open_envelopes(messages, keys)
         .withColumn("reason", first_match(reasons))
         .select(*MESSAGE_ID, "msg_time", "reason", "msg_key", "msg_value")
         .where(F.col("reason").isNotNull())
@@ -202,7 +204,7 @@ def late_arrival_profile(purchase_messages: DataFrame) -> DataFrame:
     lag = micros_between("purchase_date", "msg_time")
     bands = {"unknown": lag.isNull(), **{name: lag < end for name, end in LAG_BANDS.items()}}
     return (
-        decode(purchase_messages, PURCHASE_RECORDS)
+        decode(purchase_messages, PURCHASE_RECORDS.only("purchase_date", "total_amount"))
         .select("msg_partition", "msg_offset", "msg_time", "purchase_date", "total_amount")
         .distinct()
         .withColumns({"sent_day": utc_day("msg_time"), "lag_band": first_match(bands, "older")})

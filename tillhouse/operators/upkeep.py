@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import wire
 from tillhouse.functions.text import first_match
-from tillhouse.operators.copies import copy_of_history, with_copy_columns, writes_for
+from tillhouse.operators.copies import with_copy_columns, writes_for
 from tillhouse.operators.envelopes import decode
-from tillhouse.operators.skew import find_hot_keys, salted_join
+from tillhouse.operators.skew import KeySet
 from tillhouse.schemas import TEXT, RecordKind, struct_of
 from tillhouse.session import in_parallel
 from tillhouse.sources.keyed_table import COMMIT, FIRST_COMMIT, Commit, KeyedTable
@@ -59,9 +59,14 @@ def merge_messages(table: KeyedTable, messages: DataFrame, kind: RecordKind) ->
 
 
 def backfill_copy(copy: KeyedTable, purchases: DataFrame) -> int:
-    """Rebuild the by-date or by-category copy; return how many purchases lacked its key."""
-    copy.replace(copy_of_history(purchases, copy.spec))
-    skipped = with_copy_columns(purchases).where(~copy.spec.has_usable_key()).count()
+    """Rebuild the by-date or by-category copy; return how many purchases lacked its key.
+
+    The copies are not keyed by customer, so a purchase filed under several customers has one
+    row in them: that of the greatest `customer_id`.
+    """
+    rows, usable = with_copy_columns(purchases), copy.spec.has_usable_key()
+    copy.replace(rows.where(usable), prefer=["customer_id"])
+    skipped = rows.where(~usable).count()
     _LOG.info("%s: skipped %d purchases without a usable key", copy.spec.name, skipped)
     return skipped
 
@@ -72,11 +77,11 @@ def erase_customers(tables: list[KeyedTable], customer_ids: DataFrame) -> list[E
     Old versions go too, as do events that name such a customer only in their payload. Each table
     switches to its new snapshot at once, so a run that stops halfway is simply run again.
     """
-    ids = customer_ids.select("customer_id").dropna().distinct()
+    ids = KeySet.of(customer_ids.dropna(subset="customer_id"), ["customer_id"])
 
     def erase(table: KeyedTable) -> Erasure:
         before = table.read().count()
-        table.compact(keep=lambda rows: _without_customers(rows, ids))
+        table.retain(lambda rows: _without_customers(rows, ids), shuffles=not ids.is_small)
         old_folders = table.remove_superseded()
         if old_folders:
             _LOG.warning("remove these folders to finish the erasure: %s", ", ".join(old_folders))
@@ -85,12 +90,10 @@ def erase_customers(tables: list[KeyedTable], customer_ids: DataFrame) -> list[E
     return in_parallel(customer_ids.sparkSession, erase, tables)
 
 
-def _without_customers(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    hot = find_hot_keys(rows, ["customer_id"])
-    kept = salted_join(rows, ids, ["customer_id"], "left_anti", hot)
+def _without_customers(rows: DataFrame, ids: KeySet) -> DataFrame:
+    kept = ids.other_rows_of(rows)
     if "event_data" not in rows.columns:
         return kept
     payload = wire.parse_json_text(F.col("event_data"), struct_of(customer_id=TEXT))
-    by_payload = kept.select(F.struct("*").alias("event"), payload.alias("payload"))
-    named = by_payload.select("event", "payload.customer_id")
-    return salted_join(named, ids, ["customer_id"], "left_anti").select("event.*")
+    parsed = kept.select(F.struct("*").alias("event"), payload.alias("payload"))
+    return ids.other_rows_of(parsed.select("event", "payload.customer_id")).select("event.*")

@@ -37,11 +37,16 @@ def latest_by_key(
     return top_by_key(rows, key, [F.desc(name) for name in by], 1).drop("rank_no")
 
 
-def overlay(stored: DataFrame, writes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows of `stored` after `writes`, which replace or add whole rows.
+def current_where(
+    stored: DataFrame, writes: DataFrame, key: Sequence[str], condition: Column
+) -> DataFrame:
+    """The rows that meet `condition` once `writes` have replaced or added to those `stored`.
 
-    A filter on the result reaches the scan of `stored`, but applies to `writes` only once their
-    latest versions are chosen, so it never revives a replaced row.
+    The condition reaches the scan of `stored`. A write that fails it cannot be dropped early, or
+    the version that it replaces would be found, so it takes part with its key alone.
     """
-    latest = latest_by_key(writes, key).select(*stored.columns)
-    return latest.unionByName(stored.join(latest, list(key), "left_anti"))
+    row = F.when(condition, F.struct(*stored.drop(*key).columns)).alias("row")
+    candidates = writes.select(*key, row, POSITION).unionByName(
+        stored.where(condition).select(*key, row), allowMissingColumns=True
+    )
+    return latest_by_key(candidates, key).where(F.col("row").isNotNull()).select(*key, "row.*")

@@ -3,12 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators import quality, topic_health
-from tillhouse.operators.envelopes import decode
 from tillhouse.operators.identities import resolve_identities
 from tillhouse.operators.reconcile import disagreements, purchase_tables_from
 from tillhouse.operators.topic_health import over_both_topics
 from tillhouse.plans import AS_OF
-from tillhouse.schemas import PURCHASE_RECORDS
 from tillhouse.session import workspace, write_table
 from tillhouse.sources.dataset import input_topics, read_input
 
@@ -42,8 +40,7 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_purchase_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The purchases on which the three tables fed by the purchase topic disagree."""
-    records = decode(read_input(spark, data_dir, "purchase_messages"), PURCHASE_RECORDS)
-    return disagreements(*purchase_tables_from(records))
+    return disagreements(*purchase_tables_from(read_input(spark, data_dir, "purchase_messages")))
 
 
 def customer_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:

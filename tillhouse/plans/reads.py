@@ -2,13 +2,14 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.operators import history, lookups
 from tillhouse.operators.copies import writes_for
 from tillhouse.operators.envelopes import decode
 from tillhouse.operators.upkeep import backfill_copy
-from tillhouse.operators.versions import overlay
+from tillhouse.operators.versions import current_where
 from tillhouse.schemas import CUSTOMER_RECORDS, PURCHASE_RECORDS, RecordKind
 from tillhouse.session import workspace
 from tillhouse.sources.dataset import input_topic, read_input, requests_of_kind
@@ -36,7 +37,7 @@ def customers_by_email(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customers_by_city(spark: SparkSession, data_dir: str, city: str = "Varnmouth") -> DataFrame:
     """The customers who live in a city after all updates; those who moved away are not found."""
-    return lookups.matching(_current(spark, data_dir, CUSTOMER_RECORDS, CUSTOMERS), "city", city)
+    return _current(spark, data_dir, CUSTOMER_RECORDS, CUSTOMERS, F.col("city") == city)
 
 
 def customer_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,8 +50,8 @@ def purchases_with_category(
     spark: SparkSession, data_dir: str, category: str = "Gadgets"
 ) -> DataFrame:
     """The full purchases of a category after all corrections."""
-    purchases = _current(spark, data_dir, PURCHASE_RECORDS, PURCHASES)
-    return lookups.matching(purchases, "product_category", category)
+    wanted = F.col("product_category") == category
+    return _current(spark, data_dir, PURCHASE_RECORDS, PURCHASES, wanted)
 
 
 def purchases_at_time(
@@ -107,9 +108,12 @@ def purchases_with_customer_as_of(spark: SparkSession, data_dir: str) -> DataFra
     )
 
 
-def _current(spark: SparkSession, data_dir: str, kind: RecordKind, spec: TableSpec) -> DataFrame:
+def _current(
+    spark: SparkSession, data_dir: str, kind: RecordKind, spec: TableSpec, wanted: Column
+) -> DataFrame:
     writes = writes_for(decode(input_topic(data_dir, kind).read(spark), kind), spec)
-    return overlay(read_input(spark, data_dir, f"stored_{kind.name}"), writes, spec.key)
+    stored = read_input(spark, data_dir, f"stored_{kind.name}")
+    return current_where(stored, writes, spec.key, wanted)
 
 
 def _copy(spark: SparkSession, data_dir: str, spec: TableSpec) -> KeyedTable:

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators import event_log, history, summary, upkeep
-from tillhouse.operators.copies import copy_of_history
 from tillhouse.operators.versions import POSITION
 from tillhouse.plans import AS_OF
 from tillhouse.schemas import CUSTOMER_RECORDS, LONG, PURCHASE_RECORDS, TEXT, RecordKind, struct_of
@@ -113,15 +112,15 @@ def replay_unprocessed_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def erase_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry out the erasure requests in all tables that hold rows, and count what went."""
     purchases = read_input(spark, data_dir, "stored_purchases")
-    contents = stored_tables(spark, data_dir)
-    for copy in (PURCHASES_BY_DATE, PURCHASES_BY_CATEGORY):
-        contents.append((copy, copy_of_history(purchases, copy)))
+    stored = stored_tables(spark, data_dir)
     requests = requests_of_kind(spark, data_dir, "erase")
     with workspace(spark, "erasure") as folder:
         warehouse = Warehouse(spark, folder)
-        warehouse.load(*contents)
+        warehouse.load(*stored)
+        copies = [warehouse.table(PURCHASES_BY_DATE), warehouse.table(PURCHASES_BY_CATEGORY)]
+        in_parallel(spark, lambda copy: upkeep.backfill_copy(copy, purchases), copies)
         erasures = upkeep.erase_customers(
-            [warehouse.table(spec) for spec, _ in contents],
+            [warehouse.table(spec) for spec, _ in stored] + copies,
             requests.withColumnRenamed("lookup_value", "customer_id"),
         )
     return literal_table(

@@ -1,6 +1,6 @@
 """The shapes of records, messages and side inputs. Nothing is ever inferred from data."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import types as T
 
@@ -108,6 +108,10 @@ class RecordKind:
     def columns(self) -> list[str]:
         return self.schema.fieldNames()
 
+    def only(self, *columns: str) -> "RecordKind":
+        """This kind with just its id and `columns`, so that decoding skips the other fields."""
+        return replace(self, schema=struct_of(**types_of(self.schema, *columns, self.id_column)))
+
 
 CUSTOMER_RECORDS = RecordKind("customers", "customer_created", "customer_id", CUSTOMER)
 PURCHASE_RECORDS = RecordKind("purchases", "purchase_made", "purchase_id", PURCHASE)

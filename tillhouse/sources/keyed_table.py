@@ -14,17 +14,18 @@ takes one upserting job at a time; compaction may run beside it.
 
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.operators.skew import join_with_nulls
+from tillhouse.operators.skew import KeySet, find_hot_keys
 from tillhouse.operators.versions import POSITION, POSITION_TYPE, latest_by_key
 from tillhouse.schemas import FLAG, LONG, TEXT, struct_of
+from tillhouse.session import shuffle_width
 from tillhouse.sources.folders import Folder
 from tillhouse.tables import TableSpec
 
@@ -92,6 +93,7 @@ class KeyedTable:
         self.spark = spark
         self.spec = spec
         self.folder = Folder(spark, f"{root}/{spec.name}")
+        self._layout = [FOLDER] if spec.folder_of else []
         self._on_snapshot = on_snapshot
         self._size_of = cache(self.folder.size)
         self._complete: set[Commit] = set()
@@ -99,26 +101,33 @@ class KeyedTable:
 
     def read(
         self,
-        among: DataFrame | None = None,
+        among: KeySet | None = None,
         folders: Column | None = None,
         bookkeeping: bool = False,
     ) -> DataFrame:
         """The current rows, as of this call.
 
-        `among` keeps the rows that match it on its columns, which must be key columns. `folders`
-        is a condition on `FOLDER` that lets the scan skip the rest of the snapshot; filter the
-        result on the key as well. Filters on key columns reach every scan.
+        `among` keeps the rows with some values of key columns. `folders` is a condition on
+        `FOLDER` that lets the scan skip the rest of the snapshot; filter the result on the key as
+        well. Filters on key columns reach every scan.
         """
-        rows = self._current(self.commits(), self._latest, among, folders)
+        snapshot, changes = self._split(self.commits())
+        select = among.rows_of if among else lambda rows: rows
+        if not changes:
+            rows = select(self._scan(snapshot, folders))
+        elif not snapshot:
+            rows = self._latest(select(self._scan(changes)))
+        else:
+            stored, changed = select(self._scan(snapshot, folders)), self._scan(changes)
+            rows = self._merged(stored, select(changed), KeySet.of(changed, self.spec.key))
         return rows if bookkeeping else rows.select(*self.spec.columns)
 
-    def versions(self, among: DataFrame | None = None) -> DataFrame:
+    def versions(self) -> DataFrame:
         """Every version that has not been compacted away, with its bookkeeping columns."""
-        snapshot, changes = self._split(self.commits())
-        return _restrict(self._scan(snapshot).unionByName(self._scan(changes)), among)
+        return self._versions(self.commits())
 
     def written(self, commit: Commit) -> DataFrame:
-        """The rows of one commit. Spark knows their size, so it can broadcast them when small."""
+        """The rows of one commit."""
         return self._scan([commit])
 
     def upsert(self, rows: DataFrame, write_id: str | None = None) -> Commit:
@@ -136,21 +145,34 @@ class KeyedTable:
         self._write(self._stored_form(rows, commit), commit)
         return commit
 
-    def replace(self, rows: DataFrame) -> Commit:
-        """Make `rows`, which must have distinct keys, the whole content of the table."""
+    def replace(self, rows: DataFrame, prefer: Sequence[str] = ()) -> Commit:
+        """Make `rows` the whole content of the table.
+
+        Of rows that share a key, the greatest in the columns `prefer` is kept. Without `prefer`
+        the keys must be distinct.
+        """
         commit = Commit(_next_number(self._listed()), 0, 0, _token())
-        return self._write_snapshot(self._stored_form(rows, commit), commit)
+        self._write_snapshot(self._in_key_ranges(self._stored_form(rows, commit), prefer), commit)
+        return commit
 
-    def compact(self, keep: Callable[[DataFrame], DataFrame] | None = None) -> None:
-        """Fold the changes into a new snapshot, optionally of only the rows that `keep` returns.
+    def compact(self) -> None:
+        """Fold the changes into a new snapshot, which has each key's writes in `VERSIONS`."""
+        commits = self.commits()
+        if commits and not commits[-1].is_snapshot:
+            rows = self._in_key_ranges(self._versions(commits), PRECEDENCE)
+            self._write_snapshot(rows.where(~F.col(DELETED)), commits[-1].extended_to(0))
 
-        The snapshot records in `VERSIONS` how many writes each key has had.
+    def retain(self, keep: Callable[[DataFrame], DataFrame], shuffles: bool) -> None:
+        """Write a new snapshot of only the rows that `keep` returns.
+
+        Unless `keep` `shuffles` them, the rows are still in their key ranges and stay there.
         """
-        commits = self.commits()
-        if not commits or (keep is None and commits[-1].is_snapshot):
-            return
-        rows = self._current(commits, self._latest_with_tallies)
-        self._write_snapshot(rows if keep is None else keep(rows), commits[-1].extended_to(0))
+        self.compact()
+        snapshot, _ = self._split(self.commits())
+        if snapshot:
+            rows = keep(self._scan(snapshot))
+            placed = self._in_key_ranges(rows) if shuffles else self._with_folder(rows)
+            self._write_snapshot(placed, snapshot[0].extended_to(0))
 
     def compact_if_due(self) -> None:
         """Compact once enough changes have piled up, keeping one generation for open readers."""
@@ -163,7 +185,7 @@ class KeyedTable:
             return
         while len(changes) > 2 and self._bytes(changes[:1]) > self._bytes(changes[1:]):
             del changes[0]
-        folded = self._latest_with_tallies(self._scan(changes))
+        folded = self._in_key_ranges(self._scan(changes), PRECEDENCE).drop(FOLDER)
         self._write(folded, changes[-1].extended_to(changes[0].since))
 
     def remove_superseded(self) -> list[str]:
@@ -194,41 +216,40 @@ class KeyedTable:
         snapshot, _ = self._split(self.commits())
         return self.folder.child(snapshot[0].name) if snapshot else None
 
-    def _current(
-        self,
-        commits: list[Commit],
-        resolve: Callable[[DataFrame], DataFrame],
-        among: DataFrame | None = None,
-        folders: Column | None = None,
-    ) -> DataFrame:
-        """Resolve only the keys that have changes; the rest of the snapshot passes through."""
-        snapshot, changes = self._split(commits)
-        stored = _restrict(self._scan(snapshot, folders), among)
-        if not changes:
-            return stored
-        changed = _restrict(self._scan(changes), among)
-        if not snapshot:
-            return resolve(changed).where(~F.col(DELETED))
-        keys = changed.select(*self.spec.key).distinct()
-        contested = join_with_nulls(stored, keys, self.spec.key, "left_semi").unionByName(changed)
-        untouched = join_with_nulls(stored, keys, self.spec.key, "left_anti")
-        return untouched.unionByName(resolve(contested).where(~F.col(DELETED)))
+    def _versions(self, commits: list[Commit]) -> DataFrame:
+        parts = [self._scan(part) for part in self._split(commits) if part]
+        return reduce(DataFrame.unionByName, parts or [self._scan([])])
+
+    def _merged(self, stored: DataFrame, changed: DataFrame, changed_keys: KeySet) -> DataFrame:
+        """While few keys have changes, the rest of the snapshot passes through unshuffled."""
+        if not changed_keys.is_small:
+            return self._latest(stored.unionByName(changed))
+        contested = self._latest(changed_keys.rows_of(stored).unionByName(changed))
+        return changed_keys.other_rows_of(stored).unionByName(contested)
 
     def _latest(self, versions: DataFrame) -> DataFrame:
-        return latest_by_key(versions, self.spec.key, PRECEDENCE)
-
-    def _latest_with_tallies(self, versions: DataFrame) -> DataFrame:
-        values = [c for c in versions.columns if c not in (*self.spec.key, FIRST_COMMIT, VERSIONS)]
-        writes = F.count_distinct(F.struct(POSITION)) + F.sum(F.col(VERSIONS) - 1)
-        return (
-            versions.groupBy(*self.spec.key)
-            .agg(
-                F.max_by(F.struct(*values), F.struct(*PRECEDENCE)).alias("latest"),
-                F.min(FIRST_COMMIT).alias(FIRST_COMMIT),
-                writes.alias(VERSIONS),
-            )
-            .select(*self.spec.key, "latest.*", FIRST_COMMIT, VERSIONS)
-        )
+        return latest_by_key(versions, self.spec.key, PRECEDENCE).where(~F.col(DELETED))
+
+    def _in_key_ranges(self, rows: DataFrame, prefer: Sequence[str] = ()) -> DataFrame:
+        """Shuffle rows into ranges of the whole key, which splits a hot partition key.
+
+        With `prefer`, that same shuffle also serves to choose one row per key. A key with very
+        many versions is thinned out by all tasks beforehand.
+        """
+        if prefer and (hot := find_hot_keys(rows, self.spec.key)):
+            write = F.hash(*(name for name in prefer if name != COMMIT))
+            salt = F.pmod(write, 4 * shuffle_width(self.spark))
+            thinned = _tallied(rows.where(hot.matches()).distinct(), [*self.spec.key, salt], prefer)
+            rows = rows.where(~hot.matches()).unionByName(thinned)
+        ranged = self._with_folder(rows).repartitionByRange(*self._order())
+        return _tallied(ranged, [*self._layout, *self.spec.key], prefer) if prefer else ranged
+
+    def _with_folder(self, rows: DataFrame) -> DataFrame:
+        key = F.col(self.spec.partition_key)
+        return rows.withColumn(FOLDER, self.spec.folder_of(key)) if self._layout else rows
+
+    def _order(self) -> list[Column | str]:
+        return [*self._layout, self.spec.partition_key, *self.spec.clustering_order()]
 
     def _scan(self, commits: list[Commit], folders: Column | None = None) -> DataFrame:
         schema = StructType([*self.spec.schema, *BOOKKEEPING])
@@ -236,7 +257,7 @@ class KeyedTable:
             nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in schema]
             return self.spark.range(0).selectExpr(*nulls).limit(0)
         paths = [self.folder.child(commit.name) for commit in commits]
-        if not (commits[0].is_snapshot and self.spec.folder_of):
+        if not (commits[0].is_snapshot and self._layout):
             return self.spark.read.schema(schema).parquet(*paths)
         rows = self.spark.read.schema(schema.add(FOLDER, TEXT)).parquet(*paths)
         return (rows if folders is None else rows.where(folders)).drop(FOLDER)
@@ -257,25 +278,18 @@ class KeyedTable:
             )
         )
 
-    def _write_snapshot(self, rows: DataFrame, commit: Commit) -> Commit:
-        """Write rows in key order. Ranges of the whole key split a hot partition over files."""
-        order = [self.spec.partition_key, *self.spec.clustering_order()]
-        if self.spec.folder_of:
-            rows = rows.withColumn(FOLDER, self.spec.folder_of(F.col(self.spec.partition_key)))
-            order.insert(0, FOLDER)
-        self._write(rows.repartitionByRange(*order).sortWithinPartitions(*order), commit)
+    def _write_snapshot(self, rows: DataFrame, commit: Commit) -> None:
+        self._write(rows.sortWithinPartitions(*self._order()), commit)
         if self._on_snapshot:
             self._on_snapshot(self)
-        return commit
 
     def _write(self, rows: DataFrame, commit: Commit) -> None:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         if commit.is_snapshot:
+            writer = writer.partitionBy(*self._layout)
             writer = writer.option("parquet.bloom.filter.adaptive.enabled", "true")
             for column in self.spec.indexed:
                 writer = writer.option(f"parquet.bloom.filter.enabled#{column}", "true")
-            if self.spec.folder_of:
-                writer = writer.partitionBy(FOLDER)
         writer.parquet(self.folder.child(commit.name))
         self._written_in_this_run.add(commit)
 
@@ -298,8 +312,20 @@ class KeyedTable:
         return commits[:cut], commits[cut:]
 
 
-def _restrict(rows: DataFrame, among: DataFrame | None) -> DataFrame:
-    return rows if among is None else rows.join(among, among.columns, "left_semi")
+def _tallied(versions: DataFrame, key: list[Column | str], prefer: Sequence[str]) -> DataFrame:
+    """The preferred version of each key, with the tallies of all of its versions."""
+    ranked = Window.partitionBy(*key).orderBy(*map(F.desc, prefer))
+    whole = ranked.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    second_delivery = F.when(F.col(POSITION) == F.lag(POSITION).over(ranked), 1).otherwise(0)
+    tallies = {VERSIONS: F.sum(VERSIONS).over(whole), FIRST_COMMIT: F.min(FIRST_COMMIT).over(whole)}
+    return (
+        versions.withColumns(
+            {"_rank": F.row_number().over(ranked), VERSIONS: F.col(VERSIONS) - second_delivery}
+        )
+        .withColumns(tallies)
+        .where(F.col("_rank") == 1)
+        .drop("_rank")
+    )
 
 
 def _next_number(listed: list[Commit]) -> int:

@@ -20,7 +20,7 @@ from tillhouse.functions.times import (
     utc_day_text,
 )
 from tillhouse.operators.envelopes import decode
-from tillhouse.operators.skew import HotKeys, find_hot_keys, salted_join
+from tillhouse.operators.skew import HotKeys, KeySet, find_hot_keys, salted_join
 from tillhouse.operators.topic_health import over_both_topics
 from tillhouse.schemas import (
     CUSTOMER_RECORDS,
@@ -114,7 +114,7 @@ def start_sessions(
         hot = find_hot_keys(arrived, ["customer_id"])
         news = _spans(arrived, "msg_time", "msg_time")
         reopened = (
-            sessions.read(among=news.select("customer_id"))
+            sessions.read(among=KeySet.of(arrived, ["customer_id"]))
             .join(news, "customer_id")
             .where(F.col("session_start") <= shifted("until", gap))
             .where(F.col("session_end") >= shifted("since", -gap))
@@ -175,9 +175,10 @@ def _affected_signups(batch: DataFrame, results: KeyedTable, old_customers: Data
     seen = batch.groupBy("customer_id").agg(
         F.min("msg_time").alias("earliest"), F.min(signup_time).alias("announced")
     )
+    earlier = results.read(among=KeySet.of(batch, ["customer_id"]))
     since = F.least("announced", "signed_up_at")
     return (
-        seen.join(results.read(among=seen.select("customer_id")), "customer_id", "left")
+        seen.join(earlier, "customer_id", "left")
         .withColumns({"since": since, "until": shifted(since, CONVERSION_PERIOD - 1)})
         .where(F.col("earliest") <= F.col("until"))
         .select("customer_id", "since", "until")
@@ -191,7 +192,7 @@ def _activity_log(table: KeyedTable, warehouse: Warehouse) -> KeyedTable:
 
 def _activity(messages: DataFrame, kind: RecordKind) -> DataFrame:
     """Who sent what when, for messages with usable ids. A customer message has no purchase id."""
-    records = decode(messages, kind)
+    records = decode(messages, kind.only("customer_id"))
     if kind == CUSTOMER_RECORDS:
         signups = records.where(CUSTOMERS.has_usable_key())
         return signups.withColumn("purchase_id", F.lit(None).cast(TEXT)).select(*_ACTIVITY.columns)

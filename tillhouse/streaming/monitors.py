@@ -71,7 +71,8 @@ def start_velocity_alerts(
     of its own, repeated sightings are dropped, and the rest are counted. That also spreads the
     busiest customer's state over all tasks.
     """
-    purchases = decode(runner.subscribe(VELOCITY_ALERTS.name, topic), PURCHASE_RECORDS)
+    messages = runner.subscribe(VELOCITY_ALERTS.name, topic)
+    purchases = decode(messages, PURCHASE_RECORDS.only("customer_id", "store_location"))
     sightings = (
         purchases.where(PURCHASES.has_usable_key())
         .withColumn("window_start", F.window("msg_time", window, slide)["start"])

@@ -77,7 +77,7 @@ def start_enrichment(
     def apply(messages: DataFrame, write_id: str) -> None:
         known = F.lit(True).alias("known_customer")
         buyers = customers().select("customer_id", known, *BUYER_DETAILS)
-        with cached(decode(messages, PURCHASE_RECORDS).select(*table.spec.key, *_SALE)) as sales:
+        with cached(decode(messages, PURCHASE_RECORDS.only(*_SALE))) as sales:
             enriched = salted_join(sales, buyers, ["customer_id"], "left")
             table.upsert(enriched.fillna({"known_customer": False}), write_id)
         table.compact_if_due()

@@ -14,18 +14,9 @@ from tillhouse.functions.money import money_total
 from tillhouse.functions.times import utc_day
 from tillhouse.operators.copies import writes_for
 from tillhouse.operators.envelopes import decode
-from tillhouse.operators.skew import join_with_nulls
+from tillhouse.operators.skew import KeySet, join_with_nulls
 from tillhouse.operators.summary import refresh_summary
-from tillhouse.schemas import (
-    DAY,
-    LONG,
-    MONEY_SUM,
-    PURCHASE,
-    PURCHASE_RECORDS,
-    TEXT,
-    struct_of,
-    types_of,
-)
+from tillhouse.schemas import DAY, LONG, MONEY_SUM, PURCHASE_RECORDS, TEXT, struct_of
 from tillhouse.sources.keyed_table import COMMIT, DELETED, PRECEDENCE, Commit, KeyedTable
 from tillhouse.sources.topics import Topic
 from tillhouse.sources.warehouse import Warehouse
@@ -39,10 +30,10 @@ DAILY_CATEGORY_REVENUE = TableSpec(
     clustering=(("product_category", ASC),),
 )
 
-_COUNTED = ("purchase_date", "product_category", "payment_method", "total_amount")
-_LEDGER = replace(
-    PURCHASES, schema=struct_of(**types_of(PURCHASE, *PURCHASES.key, *_COUNTED)), indexed=()
+_COUNTED = PURCHASE_RECORDS.only(
+    *PURCHASES.key, "purchase_date", "product_category", "payment_method", "total_amount"
 )
+_LEDGER = replace(PURCHASES, schema=_COUNTED.schema, indexed=())
 
 
 def start_daily_revenue(runner: StreamRunner, topic: Topic, warehouse: Warehouse) -> StreamingQuery:
@@ -51,7 +42,7 @@ def start_daily_revenue(runner: StreamRunner, topic: Topic, warehouse: Warehouse
     ledger = _ledger_of(totals, warehouse)
 
     def apply(messages: DataFrame, write_id: str) -> None:
-        change = ledger.upsert(writes_for(decode(messages, PURCHASE_RECORDS), _LEDGER), write_id)
+        change = ledger.upsert(writes_for(decode(messages, _COUNTED), _LEDGER), write_id)
         totals.upsert(_added_to(totals, _movements(ledger, change)), write_id)
         # Compaction forgets the replaced versions, so it must wait until they are taken back.
         ledger.compact_if_due()
@@ -68,7 +59,7 @@ def start_customer_summary(
     ledger = _ledger_of(summary, warehouse)
 
     def apply(messages: DataFrame, write_id: str) -> None:
-        change = ledger.upsert(writes_for(decode(messages, PURCHASE_RECORDS), _LEDGER), write_id)
+        change = ledger.upsert(writes_for(decode(messages, _COUNTED), _LEDGER), write_id)
         refresh_summary(summary, ledger, change)
         ledger.compact_if_due()
         summary.compact_if_due()
@@ -83,12 +74,12 @@ def _ledger_of(table: KeyedTable, warehouse: Warehouse) -> KeyedTable:
 
 def _movements(ledger: KeyedTable, change: Commit) -> DataFrame:
     """What one change adds to each day and category: the new versions less those they replace."""
-    touched = ledger.written(change).select(*_LEDGER.key).distinct()
+    touched = KeySet.of(ledger.written(change), _LEDGER.key)
     sale = F.struct("purchase_date", "product_category", "total_amount")
     rank = F.struct(*PRECEDENCE)
     sign = F.when(F.col("version") == "new", 1).otherwise(-1)
     return (
-        ledger.versions(among=touched)
+        touched.rows_of(ledger.versions())
         .groupBy(*_LEDGER.key)
         .agg(
             F.max_by(sale, rank).alias("new"),
