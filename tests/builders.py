@@ -66,7 +66,7 @@ def as_json(value, **options) -> str:
 
 
 def message(offset: int, content, minute: float = 0, partition: int = 0, **envelope) -> dict:
-    """A message sent `minute` minutes into 2025. A dict is wrapped; text and bytes go as they are."""
+    """A message sent `minute` minutes into 2025. Only a dict is put in an envelope."""
     sent = NEW_YEAR + timedelta(minutes=minute)
     if isinstance(content, dict):
         content = as_json({"event_type": "any", "timestamp": sent, "data": content} | envelope)

@@ -4,6 +4,7 @@ import pytest
 
 from tests.odd_data import write_odd_data
 from tillhouse.session import build_session
+from tillhouse.sources import folders
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.runner import StreamRunner
 
@@ -57,6 +58,12 @@ def runner(spark, tmp_path):
     return StreamRunner(spark, str(tmp_path / "checkpoints"))
 
 
+@pytest.fixture
+def start_new_run(monkeypatch):
+    """Call this to make all that is written so far the work of an earlier process."""
+    return lambda: monkeypatch.setattr(folders, "_made_in_this_run", set())
+
+
 @pytest.fixture
 def as_on_a_cluster(spark):
     """Treat small tables as large ones: no automatic broadcasts, no merging of small partitions."""

@@ -160,8 +160,8 @@ class OddShop:
         make = self.purchase if kind == "purchases" else self.customer
         elements = [self.payload(make), self.pick([7, None, [], as_json(make())]), make()]
         text = as_json(elements, indent=2)
-        variants = [text] * 5 + [text[:-2], text + " and more", "[]", "", as_json(make())]
-        return {"file_name": f"{number}.json", "record_kind": kind, "file_text": self.pick(variants)}
+        texts = [text] * 5 + [text[:-2], text + " and more", "[]", "", as_json(make())]
+        return {"file_name": f"{number}.json", "record_kind": kind, "file_text": self.pick(texts)}
 
     def order_line(self, number: int) -> dict:
         prices = ["-1", "0", "9.985", "9.995", "10.25", "10.75", "99.75", "100.5", "99999999.9999"]

@@ -10,7 +10,7 @@ from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import CUSTOMER_SUMMARY, WAREHOUSE_TABLES
 
 
-def test_a_day_in_the_shop(spark, tmp_path, capsys):
+def test_a_day_in_the_shop(spark, tmp_path, capsys, start_new_run):
     topics = ["--topic-folder", str(tmp_path / "topics")]
     place = ["--warehouse", str(tmp_path), "--namespace", "command_line"]
     warehouse = Warehouse(spark, str(tmp_path), "command_line")
@@ -27,6 +27,7 @@ def test_a_day_in_the_shop(spark, tmp_path, capsys):
 
     leaver = warehouse.table(CUSTOMER_SUMMARY).read().first()
     (tmp_path / "ids.txt").write_text(f"{leaver.customer_id}\n")
+    start_new_run()
     main(["erase", *place, "--ids", str(tmp_path / "ids.txt")], spark)
     main(["export", *place, "--output", str(tmp_path / "export")], spark)
     assert "still to remove" in capsys.readouterr().out

@@ -25,7 +25,8 @@ def sales(folder):
 
 def assert_buyers_close(result, buyers: dict[tuple, list]) -> None:
     found = {(a, b): (count, estimate) for a, b, count, estimate in tuples(result)}
-    assert {key: count for key, (count, _) in found.items()} == {k: len(v) for k, v in buyers.items()}
+    assert found.keys() == buyers.keys()
+    assert all(found[key][0] == len(ids) for key, ids in buyers.items())
     errors = [(abs(found[key][1] - len(set(ids))), len(set(ids))) for key, ids in buyers.items()]
     assert all(error <= max(0.1 * exact, 3) for error, exact in errors)
     assert sum(error <= max(0.05 * exact, 2) for error, exact in errors) >= 0.95 * len(errors)

@@ -88,7 +88,7 @@ def test_purchases_follow_their_distributions(sales):
     assert len({row["product_price"] for row in made}) > 500
     for row in made:
         price = row["product_price"]
-        assert price % (Decimal("0.01") if price < 10 else Decimal("0.5") if price < 100 else 1) == 0
+        assert price * 100 % (1 if price < 10 else 50 if price < 100 else 100) == 0
         assert row["purchase_date"].year == 2024
 
     assert len(set(vocabulary.STORES)) == 50
@@ -129,7 +129,8 @@ def test_rows_depend_on_the_seed_but_not_on_tasks_or_batches(
         return generate_purchases(ids, seed, utc(2024, 2, 29), pool)
 
     spark.range(200, numPartitions=2).write.parquet(str(tmp_path / "ids"))
-    ids = spark.readStream.schema("id long").option("maxFilesPerTrigger", 1).parquet(f"{tmp_path}/ids")
+    reader = spark.readStream.schema("id long").option("maxFilesPerTrigger", 1)
+    ids = reader.parquet(str(tmp_path / "ids"))
     await_streams(runner.into_table(generate(ids), warehouse.table(spec)))
     batch = tuples(generate(spark.range(200, numPartitions=7)))
     assert tuples(warehouse.table(spec).read()) == batch

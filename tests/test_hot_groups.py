@@ -66,7 +66,7 @@ def largest_task_share(result) -> float:
 
 def test_only_keys_that_would_overload_a_task_are_hot(lopsided):
     hot = find_hot_keys(lopsided, ["key"])
-    assert tuples(lopsided.where(hot.matches()).select("key").distinct()) == [("hot",), (None,)]
+    assert tuples(lopsided.where(hot.test).select("key").distinct()) == [("hot",), (None,)]
     assert not find_hot_keys(lopsided, ["id"])
     assert not find_hot_keys(lopsided.limit(0), ["key"])
 

@@ -1,5 +1,8 @@
 import json
-from pathlib import Path
+
+import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tests.builders import as_json, customer, frame, purchase, rows, tuples
 from tillhouse.schemas import CUSTOMER, CUSTOMER_RECORDS, PURCHASE_RECORDS
@@ -14,7 +17,7 @@ def test_an_export_replaces_the_last_one_and_nothing_else(spark, tmp_path):
 
     assert rows(json_files.read_export(spark, CUSTOMER_RECORDS, str(tmp_path))) == [awkward]
     assert (tmp_path / "notes.txt").read_text() == "keep"
-    files = Path(json_files.export_path(str(tmp_path), CUSTOMER_RECORDS)).glob("*.json")
+    files = tmp_path.rglob("*.json")
     (line,) = [line for file in files for line in file.read_bytes().splitlines()]
     assert json.loads(line) == awkward | {
         "date_of_birth": "1988-02-29",
@@ -23,6 +26,26 @@ def test_an_export_replaces_the_last_one_and_nothing_else(spark, tmp_path):
     }
 
 
+def test_readers_get_the_newest_complete_export_of_any_run(spark, tmp_path, start_new_run, caplog):
+    def export(people):
+        return json_files.export_json(people, CUSTOMER_RECORDS, str(tmp_path))
+
+    def exported():
+        return tuples(json_files.read_export(spark, CUSTOMER_RECORDS, str(tmp_path)), "customer_id")
+
+    with pytest.raises(FileNotFoundError):
+        exported()
+    first = export(frame(spark, [customer("old")], CUSTOMER))
+    start_new_run()
+    people = frame(spark, [customer("new")], CUSTOMER)
+    with pytest.raises(PySparkException):
+        export(people.repartition(1).withColumn("city", F.raise_error(F.lit("x")).cast("string")))
+    assert exported() == [("old",)]
+    export(people)
+    assert exported() == [("new",)]
+    assert f"{first} has been replaced" in caplog.text
+
+
 def test_a_folder_of_dumps_is_imported_with_broken_files_set_aside(spark, tmp_path):
     # The broken files are made up for the test.
     whole = as_json([purchase("p1"), 7, purchase(None), purchase("p1", quantity="2")], indent=2)

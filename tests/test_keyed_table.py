@@ -70,7 +70,8 @@ def test_a_committed_write_id_is_not_written_again(spark, table):
 @pytest.mark.parametrize("write", [KeyedTable.upsert, KeyedTable.replace])
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table, write):
     table.replace(living_in(spark, c1="stored"))
-    failing = living_in(spark, c1="new").repartition(1).withColumn("city", F.raise_error(F.lit("x")))
+    failure = F.raise_error(F.lit("a task fails"))
+    failing = living_in(spark, c1="new").repartition(1).withColumn("city", failure)
     with pytest.raises(PySparkException):
         write(table, failing)
     assert cities(table) == {"c1": "stored"}
@@ -109,8 +110,9 @@ def test_null_keys_are_replaced_and_deleted_like_others(spark, tmp_path):
     assert totals.read().count() == 0
 
 
-def test_only_folders_of_this_run_are_removed(spark, table, tmp_path):
+def test_only_folders_of_this_run_are_removed(spark, table, tmp_path, start_new_run):
     earlier = table.replace(living_in(spark, c1="earlier run"))
+    start_new_run()
     later_run = KeyedTable(spark, str(tmp_path), CUSTOMERS)
     later_run.upsert(living_in(spark, c2="this run"))
     later_run.compact()

@@ -176,7 +176,11 @@ def test_planted_oddities_score_highest_and_for_the_right_reason(spark):
 
 @pytest.mark.parametrize(
     "job",
-    [learning.customer_segments, learning.fill_missing_categories, learning.score_unusual_purchases],
+    [
+        learning.customer_segments,
+        learning.fill_missing_categories,
+        learning.score_unusual_purchases,
+    ],
 )
 def test_odd_rows_each_get_a_whole_answer(spark, odd_data, job):
     found = job(spark, odd_data).drop("main_reason").toArrow().to_pandas()

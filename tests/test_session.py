@@ -19,7 +19,8 @@ def test_a_cluster_must_name_its_shared_folder():
 
 def test_a_workspace_fills_in_settings_but_overrides_none(spark):
     session = spark.newSession()
-    chosen, unset = "spark.sql.adaptive.forceOptimizeSkewedJoin", "spark.sql.parquet.outputTimestampType"
+    chosen = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+    unset = "spark.sql.parquet.outputTimestampType"
     session.conf.set(chosen, "false")
     session.conf.unset(unset)
     with workspace(session, "job"):

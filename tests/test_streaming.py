@@ -21,7 +21,7 @@ from tillhouse.sources.dataset import input_topics, read_input
 from tillhouse.sources.keyed_table import KeyedTable
 from tillhouse.sources.topics import FolderTopic
 from tillhouse.sources.warehouse import ConnectorWarehouse
-from tillhouse.streaming import ingest, journeys, monitors, relays, totals
+from tillhouse.streaming import conversion, ingest, monitors, relays, sessions, totals
 from tillhouse.streaming.runner import await_streams
 from tillhouse.tables import (
     CUSTOMER_SUMMARY,
@@ -56,14 +56,14 @@ class Shop:
             "velocity_alerts": (monitors.start_velocity_alerts, self.purchases),
             "enriched_purchases": (relays.start_enrichment, self.purchases, lambda: self.stored),
             "message_archive": (relays.start_archive, self.purchases),
-            "purchase_sessions": (journeys.start_sessions, self.purchases),
-            "signup_conversion": (journeys.start_signup_conversion, *self.topics, self.stored),
+            "purchase_sessions": (sessions.start_sessions, self.purchases),
+            "signup_conversion": (conversion.start_signup_conversion, *self.topics, self.stored),
         }[spec.name]
         await_streams(start(self.runner, *inputs, self.warehouse))
         return self.warehouse.table(spec).read()
 
     def deliveries(self, data_dir, count):
-        """Deliver a data folder's messages in a random order, pausing after each of `count` parts."""
+        """Deliver a data folder's messages in `count` random parts, pausing after each."""
         tables = [pq.read_table(topic.path) for topic in input_topics(data_dir)]
         orders = [random.Random(1).sample(range(t.num_rows), t.num_rows) for t in tables]
         for part in range(count):
@@ -106,8 +106,8 @@ def fail_once(monkeypatch, table_name):
         ("stream_throughput_windows", monitors.TOPIC_THROUGHPUT),
         ("stream_velocity_alerts", monitors.VELOCITY_ALERTS),
         ("stream_enrich_purchases", relays.ENRICHED_PURCHASES),
-        ("stream_purchase_sessions", journeys.PURCHASE_SESSIONS),
-        ("stream_signup_conversion", journeys.SIGNUP_CONVERSION),
+        ("stream_purchase_sessions", sessions.PURCHASE_SESSIONS),
+        ("stream_signup_conversion", conversion.SIGNUP_CONVERSION),
     ],
 )
 def test_disorder_restarts_replays_and_compaction_change_nothing(
@@ -133,8 +133,9 @@ def test_resends_are_dropped_across_restarts(spark, shop, odd_data, tmp_path):
 
 def test_a_crash_between_two_tables_loses_and_repeats_nothing(spark, shop, monkeypatch):
     moved = purchase(purchase_date=utc(2024, 5, 5))
-    sent = [purchase(), moved, purchase("p2", product_category=""), purchase("p3", customer_id=None)]
-    deliver(shop.purchases, [message(n, content) for n, content in enumerate([*sent, "not json"])])
+    partial = [purchase("p2", product_category=""), purchase("p3", customer_id=None)]
+    sent = [purchase(), moved, *partial, "not json"]
+    deliver(shop.purchases, [message(n, content) for n, content in enumerate(sent)])
     fail_once(monkeypatch, PURCHASES_BY_DATE.name)
     endless = replace(shop.runner, interval="1 second")
     with pytest.raises(StreamingQueryException, match="the disk went away"):
@@ -158,7 +159,8 @@ def test_a_crash_between_two_tables_loses_and_repeats_nothing(spark, shop, monke
 def test_a_stop_request_ends_all_streams_and_the_next_start_goes_on(spark, shop):
     deliver(shop.customers, [message(0, customer("c1"))])
     stop = threading.Event()
-    streams = ingest.start_ingest(replace(shop.runner, interval="1 hour"), *shop.topics, shop.warehouse)
+    endless = replace(shop.runner, interval="1 hour")
+    streams = ingest.start_ingest(endless, *shop.topics, shop.warehouse)
     threading.Timer(0.5, stop.set).start()
     await_streams(*streams, stop=stop)
     assert spark.streams.active == []
@@ -214,33 +216,67 @@ def test_a_correction_empties_its_old_group_even_after_a_crash(shop, monkeypatch
     assert tuples(shop.run(spec)) == [(utc(2024, 3, 1).date(), "House & Yard", 1, Decimal(5))]
 
 
+def test_live_totals_can_begin_with_the_stored_history(spark, shop, odd_data):
+    history = read_input(spark, odd_data, "stored_purchases")
+    for _ in shop.deliveries(odd_data, 2):
+        inputs = (shop.runner, shop.purchases, shop.warehouse, history)
+        await_streams(totals.start_customer_summary(*inputs))
+    rebuilt = run_sql(odd_data, sql.statement("refresh_customer_summary"))
+    live = shop.warehouse.table(CUSTOMER_SUMMARY).read()
+    assert_same_table(live.drop("last_updated"), rebuilt.drop_columns("last_updated"))
+
+
+def test_live_totals_refuse_a_table_that_they_did_not_fill(spark, shop):
+    shop.warehouse.load((CUSTOMER_SUMMARY, frame(spark, [], CUSTOMER_SUMMARY.schema)))
+    with pytest.raises(ValueError, match="another job"):
+        shop.run(CUSTOMER_SUMMARY)
+
+
+def test_a_correction_takes_back_a_first_date_and_a_favorite(shop):
+    def summary():
+        return tuples(shop.run(CUSTOMER_SUMMARY), "first_purchase_date", "preferred_payment_method")
+
+    wrong = purchase("p2", purchase_date=utc(1970, 1, 1), payment_method="Barter")
+    deliver(shop.purchases, [message(0, purchase("p1")), message(1, wrong)])
+    assert summary() == [(utc(1970, 1, 1), "Barter")]
+    deliver(shop.purchases, [message(2, purchase("p2", purchase_date=None, payment_method=None))])
+    assert summary() == [(purchase()["purchase_date"], "Cash")]
+
+
+def test_a_stream_of_records_can_be_published(spark, shop, tmp_path):
+    frame(spark, [customer("c1"), customer("c2")], CUSTOMER).write.parquet(f"{tmp_path}/people")
+    people = spark.readStream.schema(CUSTOMER).parquet(f"{tmp_path}/people")
+    await_streams(relays.start_publishing(shop.runner, people, RECORD_KINDS[0], shop.customers))
+    assert rows(shop.run(CUSTOMERS), "customer_id") == [customer("c1"), customer("c2")]
+
+
 def test_a_late_message_joins_two_sessions(shop):
-    def sessions():
+    def visits():
         return [
             ((start - NEW_YEAR).total_seconds() / 60, *counts)
             for start, *counts in tuples(
-                shop.run(journeys.PURCHASE_SESSIONS), "session_start", "messages", "purchases"
+                shop.run(sessions.PURCHASE_SESSIONS), "session_start", "messages", "purchases"
             )
         ]
 
     early = [message(0, purchase("a"), 0), message(1, purchase("a"), 60)]
     deliver(shop.purchases, [*early, message(2, purchase("b"), 90.5)])
-    assert sessions() == [(0, 1, 1), (60, 1, 1), (90.5, 1, 1)]
+    assert visits() == [(0, 1, 1), (60, 1, 1), (90.5, 1, 1)]
     deliver(shop.purchases, [message(3, purchase("b"), 30), early[0]])
-    assert sessions() == [(0, 3, 2), (90.5, 1, 1)]
+    assert visits() == [(0, 3, 2), (90.5, 1, 1)]
 
 
 def test_a_late_sign_up_moves_the_first_day(shop):
-    def conversion():
-        return tuples(shop.run(journeys.SIGNUP_CONVERSION), "purchases_24h", "first_purchase_at")
+    def first_day():
+        return tuples(shop.run(conversion.SIGNUP_CONVERSION), "purchases_24h", "first_purchase_at")
 
     sales = [("a", 60), ("b", 1440), ("c", 1500), ("c", 1501)]
-    deliver(shop.purchases, [message(n, purchase(p), minute) for n, (p, minute) in enumerate(sales)])
-    assert conversion() == []
+    deliver(shop.purchases, [message(n, purchase(p), at) for n, (p, at) in enumerate(sales)])
+    assert first_day() == []
     deliver(shop.customers, [message(1, customer("c1"), 120)])
-    assert conversion() == [(2, utc(2025, 1, 2))]
+    assert first_day() == [(2, utc(2025, 1, 2))]
     deliver(shop.customers, [message(0, customer("c1"), 0)])
-    assert conversion() == [(1, utc(2025, 1, 1, 1))]
+    assert first_day() == [(1, utc(2025, 1, 1, 1))]
 
 
 def test_the_event_log_holds_each_typed_and_timed_envelope_once(spark, data_dir):

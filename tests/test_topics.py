@@ -64,9 +64,9 @@ def test_kafka_is_joined_at_the_latest_offsets_and_written_reliably():
     assert (reading["startingOffsets"], reading["failOnDataLoss"]) == ("latest", "false")
     assert json.loads(topic.reader_options({0: 5}, 1)["startingOffsets"]) == {"sales": {"0": 5}}
     writing = topic.writer_options()
-    assert [writing[key] for key in ("topic", "kafka.acks", "kafka.retries")] == ["sales", "all", "9"]
+    assert writing.items() >= {"topic": "sales", "kafka.acks": "all", "kafka.retries": "9"}.items()
 
 
 def test_connector_rows_become_messages(spark):
-    columns = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+    columns = "key binary, value binary, partition int, offset long, timestamp timestamp"
     assert from_kafka_columns(spark.createDataFrame([], columns)).schema == MESSAGE

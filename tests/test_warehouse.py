@@ -82,10 +82,11 @@ def test_erasure_leaves_no_trace_in_any_file(spark, warehouse):
     assert [erasure.rows_removed for erasure in erase_customers(tables, ids)] == [0, 0, 0]
 
 
-def test_erasure_reports_the_folders_of_earlier_runs(spark, tmp_path):
+def test_erasure_reports_the_folders_of_earlier_runs(spark, tmp_path, start_new_run):
     earlier = Warehouse(spark, str(tmp_path))
     earlier.load((CUSTOMERS, frame(spark, [customer("gone")], CUSTOMER)))
     old_snapshot = earlier.table(CUSTOMERS).snapshot_path()
+    start_new_run()
     table = Warehouse(spark, str(tmp_path)).table(CUSTOMERS)
     (erasure,) = erase_customers([table], spark.sql("SELECT 'gone' AS customer_id"))
     assert (erasure.rows_after, erasure.old_folders) == (0, [old_snapshot])

@@ -108,8 +108,8 @@ def erase(spark: SparkSession, options: argparse.Namespace) -> None:
 def export(spark: SparkSession, options: argparse.Namespace) -> None:
     """Export the current customers and purchases as JSON Lines."""
     warehouse = _warehouse(spark, options)
-    json_files.export_json(warehouse.table(CUSTOMERS).read(), CUSTOMER_RECORDS, options.output)
-    json_files.export_json(warehouse.table(PURCHASES).read(), PURCHASE_RECORDS, options.output)
+    for spec, kind in ((CUSTOMERS, CUSTOMER_RECORDS), (PURCHASES, PURCHASE_RECORDS)):
+        print(json_files.export_json(warehouse.table(spec).read(), kind, options.output))
 
 
 def report(spark: SparkSession, options: argparse.Namespace) -> None:

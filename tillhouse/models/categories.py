@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import instant
-from tillhouse.operators.skew import salted_join
+from tillhouse.operators.skew import broadcast_if_small, salted_join
 from tillhouse.operators.versions import top_by_key
 from tillhouse.schemas import TEXT
 from tillhouse.session import materialize
@@ -24,7 +24,7 @@ def fill_missing_categories(
     Purchases in listed categories are the examples, but for those from `hold_out_from` on, which
     are predicted too so that accuracy can be measured.
     """
-    listed = rules.select("product_category", F.lit(True).alias("listed"))
+    listed = broadcast_if_small(rules).select("product_category", F.lit(True).alias("listed"))
     is_late = F.col("listed") & (F.col("purchase_date") >= instant(hold_out_from))
     marked = purchases.join(listed, "product_category", "left").withColumn(
         "held_out", is_late.eqNullSafe(True)

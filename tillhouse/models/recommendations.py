@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.buyers import purchases_before
 from tillhouse.operators.ordered import Previous, RowNumber, in_order
-from tillhouse.operators.skew import find_hot_keys, salted_join
+from tillhouse.operators.skew import HotKeys, find_hot_keys, salted_join
 from tillhouse.session import materialize
 
 # Taste is read from the most widely bought products, reduced to their main components.
@@ -59,7 +59,8 @@ def recommend_products(
     first = F.coalesce("previous", F.lit(0)) + 1
     last = F.least(F.col("place") - 1, skipped + count)
     free = runs.where(first <= last).withColumn("place", F.explode(F.sequence(first, last)))
-    return free.join(rankings, ["taste", "place"]).select(
+    top_places = HotKeys(F.col("place") <= 2 * count)
+    return salted_join(free, rankings, ["taste", "place"], hot=top_places).select(
         "customer_id",
         (F.col("place") - skipped).cast("int").alias("rank_no"),
         "product_name",

@@ -3,6 +3,7 @@
 A message value is the JSON envelope `{"event_type": ..., "timestamp": ..., "data": {record}}`.
 """
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import wire
 from tillhouse.functions.times import instant
-from tillhouse.schemas import BYTES, CUSTOMER_RECORDS, TEXT, RecordKind, struct_of
+from tillhouse.schemas import BYTES, CUSTOMER_RECORDS, PURCHASE_RECORDS, TEXT, RecordKind, struct_of
 from tillhouse.session import use_all_cores
 
 # The columns that identify a message. Rows that share them are deliveries of the same message.
@@ -28,7 +29,7 @@ def encode(records: DataFrame, kind: RecordKind, sent_at: datetime | None = None
         sent.alias("timestamp"),
         F.struct(*kind.columns).alias("data"),
     )
-    return records.select(
+    return use_all_cores(records).select(
         sent.alias("msg_time"),
         F.nullif("customer_id", F.lit("")).cast(BYTES).alias("msg_key"),
         F.to_json(envelope, wire.WRITE_OPTIONS).cast(BYTES).alias("msg_value"),
@@ -62,6 +63,16 @@ def decode(messages: DataFrame, kind: RecordKind) -> DataFrame:
     return flatten(messages, kind).where(F.col(kind.id_column).isNotNull())
 
 
+def over_both_topics(
+    customer_messages: DataFrame,
+    purchase_messages: DataFrame,
+    transform: Callable[[DataFrame, RecordKind], DataFrame],
+) -> DataFrame:
+    """Apply one transformation to the messages of each topic and join the results end to end."""
+    customers = transform(customer_messages, CUSTOMER_RECORDS)
+    return customers.unionByName(transform(purchase_messages, PURCHASE_RECORDS))
+
+
 def known_customer_ids(customer_messages: DataFrame) -> DataFrame:
     """The distinct ids of the customers published so far."""
     return decode(customer_messages, CUSTOMER_RECORDS.only()).select("customer_id").distinct()

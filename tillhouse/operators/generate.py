@@ -26,6 +26,7 @@ from tillhouse.operators import vocabulary as words
 from tillhouse.operators.ordered import RowNumber, in_order
 from tillhouse.operators.pricing import price_lines, price_point
 from tillhouse.operators.sales import monthly_weights
+from tillhouse.operators.skew import broadcast_if_small
 from tillhouse.schemas import CUSTOMER, INT, PURCHASE
 
 
@@ -57,7 +58,7 @@ def assign_customers(
     else:
         # Every line draws, needed or not: null slots would all meet in one task.
         slot = draws.integer("customer", 1, pool.size)
-        offered = lines.withColumn("slot", slot).join(pool.slots, "slot")
+        offered = lines.withColumn("slot", slot).join(pool.slots, "slot", "left")
     return (
         offered.withColumn("drawn", F.col("customer_id").isNull())
         .withColumn("customer_id", F.coalesce("customer_id", "drawn_id"))
@@ -175,7 +176,7 @@ def _with_category(sales: DataFrame, rules: DataFrame, draws: Draws) -> DataFram
     month = Window.partitionBy("month_no")
     in_turn = month.orderBy("product_category")
     stretches = (
-        monthly_weights(rules)
+        monthly_weights(broadcast_if_small(rules))
         .withColumn("reach", F.sum("weight").over(in_turn))
         .withColumn("upper", F.col("reach") / F.max("reach").over(month))
         .withColumn("lower", F.lag("upper", default=0.0).over(in_turn))

@@ -22,21 +22,29 @@ TOP_K_LIMIT = 1_000
 _ALL_ROWS = 2**63 - 1
 
 
-def matching(rows: DataFrame, column: str, wanted: str | datetime | DataFrame) -> DataFrame:
-    """The rows whose `column` has a wanted value.
+def matching(rows: DataFrame, column: str, value: str | datetime) -> DataFrame:
+    """The rows whose `column` has one value. The filter reaches the scan."""
+    return rows.where(F.col(column) == (in_utc(value) if isinstance(value, datetime) else value))
 
-    `wanted` is one value, or a table of `request_id` and `lookup_value` in which every request
-    gets its own answer.
+
+def by_customer_id(rows: DataFrame, wanted: str | DataFrame) -> DataFrame:
+    """Customers, or their summary rows, by id.
+
+    `wanted` is one id, or a table of `request_id` and `lookup_value` in which every request gets
+    its own answer.
     """
-    if isinstance(wanted, DataFrame):
-        requests = wanted.select("request_id", F.col("lookup_value").alias(column))
-        return requests.join(rows, column).select("request_id", *rows.columns)
-    return rows.where(F.col(column) == (in_utc(wanted) if isinstance(wanted, datetime) else wanted))
+    if isinstance(wanted, str):
+        return matching(rows, "customer_id", wanted)
+    requests = wanted.select("request_id", F.col("lookup_value").alias("customer_id"))
+    return salted_join(requests, rows, ["customer_id"]).select("request_id", *rows.columns)
 
 
-def by_customer_id(rows: DataFrame, ids: str | DataFrame) -> DataFrame:
-    """Customers, or their summary rows, by one id or a table of requests."""
-    return matching(rows, "customer_id", ids)
+def by_email(customers: DataFrame, wanted: str | DataFrame) -> DataFrame:
+    """All the holders of an email, however many share it. `wanted` is as in `by_customer_id`."""
+    if isinstance(wanted, str):
+        return matching(customers, "email", wanted)
+    requests = wanted.select("request_id", F.col("lookup_value").alias("email"))
+    return salted_join(customers, requests, ["email"]).select("request_id", *customers.columns)
 
 
 def purchases_of_customer(
@@ -68,9 +76,9 @@ def purchases_for_requests(purchases: DataFrame, requests: DataFrame) -> DataFra
         hot,
     ).where(F.col("row_no") <= F.col("deepest"))
     bands = asked.withColumn("band", F.explode(F.sequence(F.lit(1), _band("row_limit"))))
+    banded = numbered.withColumn("band", _band("row_no"))
     return (
-        numbered.withColumn("band", _band("row_no"))
-        .join(bands, ["customer_id", "band"])
+        salted_join(banded, bands, ["customer_id", "band"], hot=hot.only(F.col("band") > 3))
         .where(F.col("row_no") <= F.col("row_limit"))
         .select("request_id", "row_no", *purchases.columns)
     )

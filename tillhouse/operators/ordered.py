@@ -157,8 +157,8 @@ def in_order(
     windowed = {name: step.over(window) for name, step in steps.items()}
     if not hot:
         return rows.withColumns(windowed)
-    sliced = _across_slices(_sorted(rows.where(hot.matches()), [*group, *order]), group, steps)
-    return rows.where(~hot.matches()).withColumns(windowed).unionByName(sliced)
+    sliced = _across_slices(_sorted(rows.where(hot.test), [*group, *order]), group, steps)
+    return rows.where(~hot.test).withColumns(windowed).unionByName(sliced)
 
 
 def number_as_stored(rows: DataFrame, group: str, name: str) -> DataFrame:

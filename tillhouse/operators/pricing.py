@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import to_cents
+from tillhouse.operators.skew import broadcast_if_small
 from tillhouse.schemas import MONEY
 from tillhouse.shop import TAX_RATE, UNLISTED_MAX_PRICE, UNLISTED_MIN_PRICE
 
@@ -52,7 +53,7 @@ def normalize_prices(lines: DataFrame, rules: DataFrame) -> DataFrame:
     raw = F.col("raw_price")
     low = F.coalesce("min_price", F.lit(UNLISTED_MIN_PRICE))
     high = F.coalesce("max_price", F.lit(UNLISTED_MAX_PRICE))
-    bounds = rules.select("product_category", "min_price", "max_price")
+    bounds = broadcast_if_small(rules).select("product_category", "min_price", "max_price")
     return lines.join(bounds, "product_category", "left").select(
         *lines.columns,
         price_point(raw, low, high).alias("product_price"),

@@ -6,12 +6,23 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.envelopes import encode, known_customer_ids, open_envelopes
+from tillhouse.operators.envelopes import (
+    encode,
+    known_customer_ids,
+    open_envelopes,
+    over_both_topics,
+)
 from tillhouse.operators.generate import CustomerPool, generate_customers, generate_purchases
 from tillhouse.operators.skew import salted_join
-from tillhouse.operators.topic_health import over_both_topics
-from tillhouse.schemas import CUSTOMER_RECORDS, PURCHASE_RECORDS, TEXT, RecordKind
-from tillhouse.session import materialize
+from tillhouse.schemas import (
+    CUSTOMER_RECORDS,
+    PURCHASE_RECORDS,
+    RECORD_KINDS,
+    TEXT,
+    RecordKind,
+    struct_of,
+)
+from tillhouse.session import literal_table, materialize
 from tillhouse.sources.topics import PublishCounts, Topic
 
 _LOG = logging.getLogger(__name__)
@@ -45,20 +56,30 @@ def fill_topics(
 def check_topics(customer_messages: DataFrame, purchase_messages: DataFrame) -> DataFrame:
     """Per topic: its messages and ids, and how many are rejected, miskeyed or of unknown buyers.
 
-    `event_type` is the type of all its messages, or null if they differ.
+    `event_type` is the type of all its messages, or null if they differ. An empty topic has its
+    usual type and counts of 0.
     """
     messages = materialize(over_both_topics(customer_messages, purchase_messages, _essentials))
     known = messages.where(F.col("topic") == CUSTOMER_RECORDS.name).select("customer_id").distinct()
     matched = salted_join(messages, known.withColumn("known", F.lit(True)), ["customer_id"], "left")
-    one_type = F.when(F.min("event_type") == F.max("event_type"), F.min("event_type"))
-    return matched.groupBy("topic").agg(
-        one_type.alias("event_type"),
+    counts = matched.groupBy("topic").agg(
+        F.min("event_type").alias("least_type"),
+        F.max("event_type").alias("greatest_type"),
         F.count("*").alias("messages"),
         F.count_distinct("record_id").alias("distinct_ids"),
         F.count_if(F.col("record_id").isNull()).alias("rejected"),
         F.count_if("miskeyed").alias("key_mismatches"),
         F.count_if(F.col("known").isNull()).alias("unknown_customers"),
     )
+    usual = [(kind.name, kind.event_type) for kind in RECORD_KINDS]
+    topics = literal_table(messages.sparkSession, usual, struct_of(topic=TEXT, event_type=TEXT))
+    uniform = F.col("least_type").eqNullSafe(F.col("greatest_type"))
+    return (
+        topics.join(counts, "topic", "left")
+        .withColumn("event_type", F.when(uniform, F.coalesce("least_type", "event_type")))
+        .drop("least_type", "greatest_type")
+        .fillna(0)
+    )
 
 
 def _essentials(messages: DataFrame, kind: RecordKind) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillhouse import shop
 from tillhouse.functions.times import MINUTE, SECOND, age_on, micros_between, seconds_between
 from tillhouse.operators.ordered import Previous, in_order
-from tillhouse.operators.skew import find_hot_keys, salted_join
+from tillhouse.operators.skew import broadcast_if_small, find_hot_keys, salted_join
 from tillhouse.schemas import CUSTOMER, PURCHASE
 
 EMAIL_PATTERN = r"\A[a-z0-9._+-]+@[a-z0-9._+-]+\.[a-z0-9._+-]+\z"
@@ -45,7 +45,7 @@ def customer_violations(customers: DataFrame, as_of: date) -> DataFrame:
 def purchase_violations(purchases: DataFrame, customers: DataFrame, rules: DataFrame) -> DataFrame:
     """`customer_id`, `purchase_id` and `rule_name` for every rule that a purchase breaks."""
     # The row's own rules run first, so that only its key and findings reach the customer join.
-    checked = purchases.join(rules, "product_category", "left").select(
+    checked = purchases.join(broadcast_if_small(rules), "product_category", "left").select(
         "customer_id", "purchase_id", _broken(_purchase_rules()).alias("broken")
     )
     known = customers.select("customer_id", F.lit(True).alias("known"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import money_total, total
 from tillhouse.functions.text import first_match
 from tillhouse.functions.times import utc_day, utc_month
+from tillhouse.operators.skew import broadcast_if_small
 from tillhouse.operators.versions import top_by_key
 from tillhouse.schemas import INT, MONEY_SUM
 
@@ -23,7 +24,7 @@ DISCOUNT_BANDS = {"none": Decimal(0), "up_to_10": Decimal("0.10"), "up_to_25": D
 
 def in_listed_categories(purchases: DataFrame, rules: DataFrame) -> DataFrame:
     """The purchases whose category has a rule."""
-    return purchases.join(rules, "product_category", "left_semi")
+    return purchases.join(broadcast_if_small(rules), "product_category", "left_semi")
 
 
 def daily_revenue_trend(purchases: DataFrame) -> DataFrame:

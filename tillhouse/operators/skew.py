@@ -19,19 +19,18 @@ MAX_BROADCAST_KEYS = 1_000_000
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The values of `columns` that need splitting, as hashes.
+    """The keys that need splitting, as a `test` on the key columns; false if there are none.
 
-    This only chooses how the work is divided. Results are the same whichever keys are listed.
+    This only chooses how the work is divided. Results are the same whichever keys pass.
     """
 
-    columns: tuple[str, ...]
-    hashes: tuple[int, ...]
+    test: Column | None = None
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return self.test is not None
 
-    def matches(self) -> Column:
-        return F.xxhash64(*self.columns).isin(*self.hashes)
+    def only(self, condition: Column) -> "HotKeys":
+        return HotKeys(self.test & condition) if self else self
 
 
 def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys:
@@ -50,7 +49,13 @@ def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys:
     )
     sizes = dict(counts)
     least = max(sizes.pop(None, 0) / most, MIN_HOT_ROWS * SAMPLE_RATE)
-    return HotKeys(tuple(columns), tuple(key for key, size in sizes.items() if size > least))
+    hashes = [key for key, size in sizes.items() if size > least]
+    return HotKeys(F.xxhash64(*columns).isin(hashes) if hashes else None)
+
+
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Mark a table that is cheap to count for broadcasting, provided that it is small."""
+    return F.broadcast(lookup) if lookup.count() <= MAX_BROADCAST_KEYS else lookup
 
 
 def salted_join(
@@ -70,7 +75,7 @@ def salted_join(
         hot = find_hot_keys(rows, on)
     if not hot:
         return rows.join(lookup, list(on), how)
-    salts = F.when(hot.matches(), 4 * shuffle_width(rows.sparkSession)).otherwise(1)
+    salts = F.when(hot.test, 4 * shuffle_width(rows.sparkSession)).otherwise(1)
     dealt = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(repeated, [*on, "_salt"], how).drop("_salt")

@@ -1,7 +1,5 @@
 """What the topics carried and what the ingest silently tolerates: rates, rejects, gaps, drift."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -10,7 +8,13 @@ from tillhouse.functions import wire
 from tillhouse.functions.money import money_total
 from tillhouse.functions.text import first_match
 from tillhouse.functions.times import FULL_DAY, HOUR, MINUTE, micros_between, utc_day
-from tillhouse.operators.envelopes import MESSAGE_ID, decode, is_accepted, open_envelopes
+from tillhouse.operators.envelopes import (
+    MESSAGE_ID,
+    decode,
+    is_accepted,
+    open_envelopes,
+    over_both_topics,
+)
 from tillhouse.schemas import CUSTOMER_RECORDS, PURCHASE_RECORDS, TEXT, RecordKind, struct_of
 from tillhouse.session import use_all_cores
 
@@ -36,16 +40,6 @@ JSON_TYPES = {
 }
 
 
-def over_both_topics(
-    customer_messages: DataFrame,
-    purchase_messages: DataFrame,
-    transform: Callable[[DataFrame, RecordKind], DataFrame],
-) -> DataFrame:
-    """Apply one transformation to the messages of each topic and join the results end to end."""
-    customers = transform(customer_messages, CUSTOMER_RECORDS)
-    return customers.unionByName(transform(purchase_messages, PURCHASE_RECORDS))
-
-
 def deliveries(messages: DataFrame, kind: RecordKind) -> DataFrame:
     """Each delivery with its size and whether the ingest accepts it."""
     return open_envelopes(messages, kind.only()).select(

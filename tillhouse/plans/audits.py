@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators import quality, topic_health
+from tillhouse.operators.envelopes import over_both_topics
 from tillhouse.operators.identities import resolve_identities
 from tillhouse.operators.reconcile import disagreements, purchase_tables_from
-from tillhouse.operators.topic_health import over_both_topics
 from tillhouse.plans import AS_OF
 from tillhouse.session import workspace, write_table
 from tillhouse.sources.dataset import input_topics, read_input

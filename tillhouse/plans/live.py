@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.schemas import PURCHASE, PURCHASE_RECORDS
 from tillhouse.sources.dataset import input_topic, input_topics, read_input
-from tillhouse.streaming import journeys, monitors, relays, totals
+from tillhouse.streaming import conversion, monitors, relays, sessions, totals
 from tillhouse.streaming.runner import await_streams, stream_workspace
 from tillhouse.tables import CUSTOMER_SUMMARY
 
@@ -66,13 +66,13 @@ def stream_signup_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = read_input(spark, data_dir, "stored_customers")
     topics = input_topics(data_dir)
     with stream_workspace(spark, "conversion") as (runner, warehouse):
-        await_streams(journeys.start_signup_conversion(runner, *topics, stored, warehouse))
-        return warehouse.table(journeys.SIGNUP_CONVERSION).read()
+        await_streams(conversion.start_signup_conversion(runner, *topics, stored, warehouse))
+        return warehouse.table(conversion.SIGNUP_CONVERSION).read()
 
 
 def stream_purchase_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's shopping sessions, separated by more than half an hour of silence."""
     topic = input_topic(data_dir, PURCHASE_RECORDS)
     with stream_workspace(spark, "sessions") as (runner, warehouse):
-        await_streams(journeys.start_sessions(runner, topic, warehouse))
-        return warehouse.table(journeys.PURCHASE_SESSIONS).read()
+        await_streams(sessions.start_sessions(runner, topic, warehouse))
+        return warehouse.table(sessions.PURCHASE_SESSIONS).read()

@@ -32,7 +32,7 @@ def customers_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
 def customers_by_email(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the requests for customers by email, which several may share."""
     customers = read_input(spark, data_dir, "stored_customers")
-    return lookups.matching(customers, "email", requests_of_kind(spark, data_dir, "email"))
+    return lookups.by_email(customers, requests_of_kind(spark, data_dir, "email"))
 
 
 def customers_by_city(spark: SparkSession, data_dir: str, city: str = "Varnmouth") -> DataFrame:

@@ -18,5 +18,9 @@ def statement_names() -> list[str]:
 
 def statement(name: str) -> str:
     """The whole statement of one job, with its shared parts filled in."""
-    text = _FOLDER.joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    return with_parts(_FOLDER.joinpath(f"{name}.sql").read_text(encoding="utf-8"))
+
+
+def with_parts(text: str) -> str:
+    """`text` with each `${part}` filled in."""
     return re.sub(r"\$\{(\w+)\}", lambda part: f"(\n{statement('parts/' + part[1])})", text)

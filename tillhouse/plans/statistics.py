@@ -42,6 +42,12 @@ def purchase_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.purchase_totals(read_input(spark, data_dir, "stored_purchases"))
 
 
+def category_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases, not units, per category."""
+    purchases = read_input(spark, data_dir, "stored_purchases")
+    return reports.distribution(purchases, "product_category", "purchases")
+
+
 def category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases and revenue per category."""
     return reports.category_revenue(read_input(spark, data_dir, "stored_purchases"))

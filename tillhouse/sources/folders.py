@@ -1,7 +1,14 @@
 """Folder listings on any file system that Spark can reach."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import SparkSession
 
+# The write option that has Spark put `_SUCCESS` into a finished folder, whatever the cluster says.
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
+_made_in_this_run: set[str] = set()
+
 
 class Folder:
     """A folder on HDFS, an object store or a local disk."""
@@ -21,6 +28,10 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._files.exists(self._entry(name))
 
+    def is_complete(self, name: str) -> bool:
+        """Whether Spark has finished writing the entry."""
+        return self.exists(f"{name}/_SUCCESS")
+
     def is_file(self, name: str) -> bool:
         return self.exists(name) and self._files.getFileStatus(self._entry(name)).isFile()
 
@@ -35,9 +46,26 @@ class Folder:
         """The bytes held by an entry and everything under it."""
         return self._files.getContentSummary(self._entry(name)).getLength()
 
-    def remove(self, name: str) -> None:
-        """Remove an entry. Callers pass only entries that they wrote in this run."""
-        self._files.delete(self._entry(name), True)
+    def new_child(self, name: str) -> str:
+        """The path for an entry that the caller is about to write, and may later `discard`."""
+        if self.exists(name):
+            raise FileExistsError(self.child(name))
+        _made_in_this_run.add(self.child(name))
+        return self.child(name)
+
+    def discard(self, names: Iterable[str]) -> list[str]:
+        """Remove those of `names` that this process made, and return the paths of the others.
+
+        This is the only place where the library deletes anything.
+        """
+        left = []
+        for name in names:
+            if self.child(name) in _made_in_this_run:
+                self._files.delete(self._entry(name), True)
+                _made_in_this_run.remove(self.child(name))
+            else:
+                left.append(self.child(name))
+        return left
 
     def _entry(self, name: str):
         return self._path_of(self.child(name))

@@ -1,5 +1,8 @@
 """Records as JSON files: exports in JSON Lines, and imports of whole-array dumps."""
 
+import logging
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -7,27 +10,36 @@ from pyspark.sql import types as T
 from tillhouse.functions import wire
 from tillhouse.schemas import RecordKind
 from tillhouse.session import use_all_cores
+from tillhouse.sources.folders import MARK_SUCCESS, Folder
 
-
-def export_path(folder: str, kind: RecordKind) -> str:
-    """Each kind of record has its own place in an export folder."""
-    return f"{folder}/{kind.name}.jsonl"
+_LOG = logging.getLogger(__name__)
 
 
-def export_json(records: DataFrame, kind: RecordKind, folder: str) -> None:
-    """Write one JSON object per record, spelled as in messages, in place of an earlier export.
+def export_json(records: DataFrame, kind: RecordKind, folder: str) -> str:
+    """Write one JSON object per record, spelled as in messages; return the folder of the files.
 
-    JSON Lines can be written and read by many tasks, which one indented array cannot. Nothing
-    else in `folder` is touched.
+    JSON Lines can be written and read by many tasks, which one indented array cannot. An export
+    goes to `<folder>/<kind>/export-<number>` and replaces the one before only once it is complete.
+    Replaced exports of this run are removed, and those of earlier runs are named in the log.
     """
-    writer = records.select(*kind.columns).write.options(**wire.WRITE_OPTIONS)
-    writer.mode("overwrite").json(export_path(folder, kind))
+    exports = Folder(records.sparkSession, f"{folder}/{kind.name}")
+    earlier = _export_names(exports)
+    number = int(earlier[-1].removeprefix("export-")) + 1 if earlier else 1
+    path = exports.new_child(f"export-{number:06d}")
+    records.select(*kind.columns).write.options(**wire.WRITE_OPTIONS, **MARK_SUCCESS).json(path)
+    for replaced in exports.discard(earlier):
+        _LOG.warning("%s has been replaced and can be removed", replaced)
+    return path
 
 
 def read_export(spark: SparkSession, kind: RecordKind, folder: str) -> DataFrame:
-    """The records of an export, exactly as they were written. A damaged line is an error."""
+    """The records of the newest complete export, exactly as written. A damaged line is an error."""
+    exports = Folder(spark, f"{folder}/{kind.name}")
+    newest = next(filter(exports.is_complete, reversed(_export_names(exports))), None)
+    if newest is None:
+        raise FileNotFoundError(f"no complete export in {exports.path}")
     reader = spark.read.schema(kind.schema).options(**wire.WRITE_OPTIONS, mode="FAILFAST")
-    return reader.json(export_path(folder, kind))
+    return reader.json(exports.child(newest))
 
 
 def read_dump_folder(spark: SparkSession, folder: str, pattern: str = "*.json") -> DataFrame:
@@ -57,6 +69,10 @@ def unreadable_dumps(files: DataFrame) -> DataFrame:
     return broken.select("file_name", F.octet_length("file_text").alias("file_bytes"))
 
 
+def _export_names(exports: Folder) -> list[str]:
+    return [name for name in exports.names() if re.fullmatch(r"export-\d{6}", name)]
+
+
 def _with_elements(files: DataFrame) -> DataFrame:
     """Split each file into untyped elements, so that an odd one cannot spoil the others."""
     elements = wire.parse_json_text(wire.utf8_text("file_text"), T.ArrayType(T.VariantType()))

@@ -26,7 +26,7 @@ from tillhouse.operators.skew import KeySet, find_hot_keys
 from tillhouse.operators.versions import POSITION, POSITION_TYPE, latest_by_key
 from tillhouse.schemas import FLAG, LONG, TEXT, struct_of
 from tillhouse.session import shuffle_width
-from tillhouse.sources.folders import Folder
+from tillhouse.sources.folders import MARK_SUCCESS, Folder
 from tillhouse.tables import TableSpec
 
 COMMIT = "_commit"
@@ -97,7 +97,6 @@ class KeyedTable:
         self._on_snapshot = on_snapshot
         self._size_of = cache(self.folder.size)
         self._complete: set[Commit] = set()
-        self._written_in_this_run: set[Commit] = set()
 
     def read(
         self,
@@ -122,9 +121,9 @@ class KeyedTable:
             rows = self._merged(stored, select(changed), KeySet.of(changed, self.spec.key))
         return rows if bookkeeping else rows.select(*self.spec.columns)
 
-    def versions(self) -> DataFrame:
+    def versions(self, folders: Column | None = None) -> DataFrame:
         """Every version that has not been compacted away, with its bookkeeping columns."""
-        return self._versions(self.commits())
+        return self._versions(self.commits(), folders)
 
     def written(self, commit: Commit) -> DataFrame:
         """The rows of one commit."""
@@ -196,11 +195,7 @@ class KeyedTable:
         """
         live = self.commits()
         superseded = [c for c in self._listed() if live and c < live[-1] and c not in live]
-        own = self._written_in_this_run.intersection(superseded)
-        for commit in own:
-            self.folder.remove(commit.name)
-        self._written_in_this_run -= own
-        return [self.folder.child(commit.name) for commit in superseded if commit not in own]
+        return self.folder.discard(commit.name for commit in superseded)
 
     def commits(self) -> list[Commit]:
         """What makes up the table now: the newest snapshot, if any, and the changes after it."""
@@ -216,8 +211,8 @@ class KeyedTable:
         snapshot, _ = self._split(self.commits())
         return self.folder.child(snapshot[0].name) if snapshot else None
 
-    def _versions(self, commits: list[Commit]) -> DataFrame:
-        parts = [self._scan(part) for part in self._split(commits) if part]
+    def _versions(self, commits: list[Commit], folders: Column | None = None) -> DataFrame:
+        parts = [self._scan(part, folders) for part in self._split(commits) if part]
         return reduce(DataFrame.unionByName, parts or [self._scan([])])
 
     def _merged(self, stored: DataFrame, changed: DataFrame, changed_keys: KeySet) -> DataFrame:
@@ -239,8 +234,8 @@ class KeyedTable:
         if prefer and (hot := find_hot_keys(rows, self.spec.key)):
             write = F.hash(*(name for name in prefer if name != COMMIT))
             salt = F.pmod(write, 4 * shuffle_width(self.spark))
-            thinned = _tallied(rows.where(hot.matches()).distinct(), [*self.spec.key, salt], prefer)
-            rows = rows.where(~hot.matches()).unionByName(thinned)
+            thinned = _tallied(rows.where(hot.test).distinct(), [*self.spec.key, salt], prefer)
+            rows = rows.where(~hot.test).unionByName(thinned)
         ranged = self._with_folder(rows).repartitionByRange(*self._order())
         return _tallied(ranged, [*self._layout, *self.spec.key], prefer) if prefer else ranged
 
@@ -284,21 +279,20 @@ class KeyedTable:
             self._on_snapshot(self)
 
     def _write(self, rows: DataFrame, commit: Commit) -> None:
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer = rows.write.options(**MARK_SUCCESS)
         if commit.is_snapshot:
             writer = writer.partitionBy(*self._layout)
             writer = writer.option("parquet.bloom.filter.adaptive.enabled", "true")
             for column in self.spec.indexed:
                 writer = writer.option(f"parquet.bloom.filter.enabled#{column}", "true")
-        writer.parquet(self.folder.child(commit.name))
-        self._written_in_this_run.add(commit)
+        writer.parquet(self.folder.new_child(commit.name))
 
     def _listed(self) -> list[Commit]:
         found = filter(None, map(_COMMIT_NAME.fullmatch, self.folder.names()))
         return sorted(Commit(int(m[1]), int(m[2]), int(m[3] or 0), m[4]) for m in found)
 
     def _is_complete(self, commit: Commit) -> bool:
-        if commit not in self._complete and self.folder.exists(f"{commit.name}/_SUCCESS"):
+        if commit not in self._complete and self.folder.is_complete(commit.name):
             self._complete.add(commit)
         return commit in self._complete
 

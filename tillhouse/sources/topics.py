@@ -34,6 +34,10 @@ PRODUCER_OPTIONS = {
     "kafka.retry.backoff.ms": "100",
 }
 
+# A backlog is worked off in micro-batches of about this much per core.
+BATCH_MESSAGES_PER_CORE = 1_000_000
+BATCH_BYTES_PER_CORE = 128 * 2**20
+
 # The Kafka connector's names for the message columns.
 KAFKA_COLUMNS = {
     "msg_partition": "partition",
@@ -94,8 +98,10 @@ class KafkaTopic:
 
     def read_stream(self, spark: SparkSession, checkpoint: str) -> DataFrame:
         """The topic as a stream. The connector itself keeps its place in the checkpoint."""
-        options = self.reader_options(self.starting_offsets, spark.sparkContext.defaultParallelism)
-        return from_kafka_columns(spark.readStream.format("kafka").options(**options).load())
+        cores = spark.sparkContext.defaultParallelism
+        options = self.reader_options(self.starting_offsets, cores)
+        reader = spark.readStream.option("maxOffsetsPerTrigger", cores * BATCH_MESSAGES_PER_CORE)
+        return from_kafka_columns(reader.format("kafka").options(**options).load())
 
     def publish(self, messages: DataFrame) -> PublishCounts:
         """Send encoded messages; the broker gives them their partition, offset and time."""
@@ -137,7 +143,11 @@ class FolderTopic:
         if Folder(spark, self.root).is_file(self.name):
             # The file source accepts a single file only in the form of a pattern.
             path = f"{self.root}/{{{self.name}}}"
-        messages = spark.readStream.schema(MESSAGE).options(**self.source_options).parquet(path)
+        reader = spark.readStream.schema(MESSAGE)
+        if "maxFilesPerTrigger" not in self.source_options:
+            cores = spark.sparkContext.defaultParallelism
+            reader = reader.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)
+        messages = reader.options(**self.source_options).parquet(path)
         starts = self._subscription(spark, checkpoint)
         if not starts:
             return messages

@@ -1,4 +1,4 @@
-"""Streams that pass messages on: archived as they are, without resends, or enriched."""
+"""Streams that pass rows on: published, archived as they are, without resends, or enriched."""
 
 from collections.abc import Callable
 
@@ -8,13 +8,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions import wire
 from tillhouse.operators.envelopes import decode
-from tillhouse.operators.skew import salted_join
+from tillhouse.operators.producer import publish_records
+from tillhouse.operators.skew import KeySet, salted_join
 from tillhouse.schemas import (
     CUSTOMER,
     FLAG,
     MESSAGE,
     PURCHASE,
     PURCHASE_RECORDS,
+    RecordKind,
     struct_of,
     types_of,
 )
@@ -45,6 +47,15 @@ ENRICHED_PURCHASES = TableSpec(
 )
 
 
+def start_publishing(
+    runner: StreamRunner, records: DataFrame, kind: RecordKind, topic: Topic
+) -> StreamingQuery:
+    """Publish a stream of records. A replayed batch is sent again, which the ingest absorbs."""
+    return runner.for_each_batch(
+        f"publish_{topic.name}", records, lambda batch, _: publish_records(topic, batch, kind)
+    )
+
+
 def start_archive(runner: StreamRunner, topic: Topic, warehouse: Warehouse) -> StreamingQuery:
     """Copy one topic's messages byte for byte into `MESSAGE_ARCHIVE`, from its starting offsets."""
     messages = runner.subscribe(MESSAGE_ARCHIVE.name, topic)
@@ -78,8 +89,9 @@ def start_enrichment(
         known = F.lit(True).alias("known_customer")
         buyers = customers().select("customer_id", known, *BUYER_DETAILS)
         with cached(decode(messages, PURCHASE_RECORDS.only(*_SALE))) as sales:
-            enriched = salted_join(sales, buyers, ["customer_id"], "left")
+            needed = KeySet.of(sales, ["customer_id"]).rows_of(buyers)
+            enriched = salted_join(sales, needed, ["customer_id"], "left")
             table.upsert(enriched.fillna({"known_customer": False}), write_id)
-        table.compact_if_due()
 
-    return runner.for_each_batch(table.spec.name, runner.subscribe(table.spec.name, topic), apply)
+    name = table.spec.name
+    return runner.for_each_batch(name, runner.subscribe(name, topic), apply, upkeep=[table])

@@ -1,7 +1,7 @@
 """Starting streams on checkpoints, and watching over several of them as one job."""
 
 import threading
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tillhouse.session import workspace
 from tillhouse.sources.keyed_table import KeyedTable
 from tillhouse.sources.topics import Topic
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import ConnectorTable, Warehouse
 
 POLL_SECONDS = 0.05
 
@@ -46,14 +46,25 @@ class StreamRunner:
         return writer.trigger(processingTime=self.interval)
 
     def for_each_batch(
-        self, name: str, rows: DataFrame, handler: BatchHandler, mode: str = "append"
+        self,
+        name: str,
+        rows: DataFrame,
+        handler: BatchHandler,
+        upkeep: Sequence[KeyedTable | ConnectorTable] = (),
+        mode: str = "append",
     ) -> StreamingQuery:
-        """Start the stream `name`, passing its micro-batches to `handler`."""
+        """Start the stream `name`, passing its micro-batches to `handler`.
+
+        The tables in `upkeep` are compacted when due, but only once a batch is fully written.
+        Until then a replay may still need the versions that compaction forgets.
+        """
 
         def handle(batch: DataFrame, number: int) -> None:
             # Batch numbers start over with a new checkpoint, but the query id is new as well.
             query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
             handler(batch, f"{query_id}.{number}")
+            for table in upkeep:
+                table.compact_if_due()
 
         return self.writer(name, rows).outputMode(mode).foreachBatch(handle).start()
 
@@ -66,9 +77,8 @@ class StreamRunner:
             # A stateful stream saves its state only if the batch is computed, also in a replay.
             # Writing the same rows twice is harmless, so `write_id` is not used to skip them.
             table.upsert(batch)
-            table.compact_if_due()
 
-        return self.for_each_batch(table.spec.name, rows, upsert, mode)
+        return self.for_each_batch(table.spec.name, rows, upsert, [table], mode)
 
 
 def await_streams(*queries: StreamingQuery, stop: threading.Event | None = None) -> None:

@@ -1,22 +1,25 @@
 """Live totals over current purchases, which take back what a correction replaces.
 
 Spark's streaming aggregates can only add. Each stream here therefore keeps a narrow ledger of the
-purchases that it has seen, and looks up in it just the keys that a batch touches.
+purchases that it has seen. A batch looks up the versions that it replaces, and only the
+difference is applied, so what is shuffled depends on the batch and not on the history.
 """
 
+from collections.abc import Callable
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.functions.money import money_total
+from tillhouse.functions.money import average_order, money_total
 from tillhouse.functions.times import utc_day
 from tillhouse.operators.copies import writes_for
 from tillhouse.operators.envelopes import decode
 from tillhouse.operators.skew import KeySet, join_with_nulls
-from tillhouse.operators.summary import refresh_summary
+from tillhouse.operators.versions import POSITION
 from tillhouse.schemas import DAY, LONG, MONEY_SUM, PURCHASE_RECORDS, TEXT, struct_of
+from tillhouse.session import cached
 from tillhouse.sources.keyed_table import COMMIT, DELETED, PRECEDENCE, Commit, KeyedTable
 from tillhouse.sources.topics import Topic
 from tillhouse.sources.warehouse import Warehouse
@@ -30,76 +33,184 @@ DAILY_CATEGORY_REVENUE = TableSpec(
     clustering=(("product_category", ASC),),
 )
 
-_COUNTED = PURCHASE_RECORDS.only(
-    *PURCHASES.key, "purchase_date", "product_category", "payment_method", "total_amount"
+_SALE = ("purchase_date", "product_category", "payment_method", "total_amount")
+_COUNTED = PURCHASE_RECORDS.only(*PURCHASES.key, *_SALE)
+
+# How often each customer chose each category and payment method, by summary column.
+_FAVORITES = {"favorite_category": "product_category", "preferred_payment_method": "payment_method"}
+_CHOICES = TableSpec(
+    "customer_summary_choices",
+    struct_of(customer_id=TEXT, field=TEXT, choice=TEXT, purchases=LONG),
+    "customer_id",
+    clustering=(("field", ASC), ("choice", ASC)),
 )
-_LEDGER = replace(PURCHASES, schema=_COUNTED.schema, indexed=())
 
 
-def start_daily_revenue(runner: StreamRunner, topic: Topic, warehouse: Warehouse) -> StreamingQuery:
-    """Keep purchases and revenue per day of sale and category in `DAILY_CATEGORY_REVENUE`."""
+def start_daily_revenue(
+    runner: StreamRunner, topic: Topic, warehouse: Warehouse, history: DataFrame | None = None
+) -> StreamingQuery:
+    """Keep purchases and revenue per day of sale and category in `DAILY_CATEGORY_REVENUE`.
+
+    The table must be new at the first start, which begins with the purchases in `history`.
+    """
     totals = warehouse.table(DAILY_CATEGORY_REVENUE)
-    ledger = _ledger_of(totals, warehouse)
 
-    def apply(messages: DataFrame, write_id: str) -> None:
-        change = ledger.upsert(writes_for(decode(messages, _COUNTED), _LEDGER), write_id)
-        totals.upsert(_added_to(totals, _movements(ledger, change)), write_id)
-        # Compaction forgets the replaced versions, so it must wait until they are taken back.
-        ledger.compact_if_due()
-        totals.compact_if_due()
+    def update(ledger: KeyedTable, change: Commit) -> None:
+        differences = (
+            _signed(_replacements(ledger, change))
+            .groupBy(utc_day("purchase_date").alias("purchase_day"), "product_category")
+            .agg(
+                F.sum("sign").alias("more_purchases"),
+                money_total(F.col("sign") * F.col("total_amount")).alias("more_revenue"),
+            )
+        )
+        totals.upsert(_added(differences, totals.read(), totals.spec), change.write_id)
 
-    return runner.for_each_batch(totals.spec.name, runner.subscribe(totals.spec.name, topic), apply)
+    return _start(runner, topic, warehouse, [totals], update, history)
 
 
 def start_customer_summary(
-    runner: StreamRunner, topic: Topic, warehouse: Warehouse
+    runner: StreamRunner, topic: Topic, warehouse: Warehouse, history: DataFrame | None = None
+) -> StreamingQuery:
+    """Keep the summary table up to date, upserting the customers in each batch.
+
+    The table must be new at the first start, which begins with the purchases in `history`.
+    """
+    summary, choices = map(warehouse.table, (CUSTOMER_SUMMARY, _CHOICES))
+
+    def update(ledger: KeyedTable, change: Commit) -> None:
+        buyers = KeySet.of(ledger.written(change), ["customer_id"])
+        with cached(_replacements(ledger, change)) as replacements:
+            counts = _added(_choices_made(replacements), choices.read(among=buyers), _CHOICES)
+            choices.upsert(counts, change.write_id)
+            with cached(_carried_forward(summary.read(among=buyers), replacements)) as figures:
+                favorites = _favorites(choices.read(among=buyers))
+                rows = _with_sure_dates(figures, ledger).join(favorites, "customer_id", "left")
+                summary.upsert(rows, change.write_id)
+
+    return _start(runner, topic, warehouse, [summary, choices], update, history)
+
+
+def _start(
+    runner: StreamRunner,
+    topic: Topic,
+    warehouse: Warehouse,
+    tables: list[KeyedTable],
+    update: Callable[[KeyedTable, Commit], None],
+    history: DataFrame | None,
 ) -> StreamingQuery:
-    """Keep the summary table up to date, recomputing the customers in each batch."""
-    summary = warehouse.table(CUSTOMER_SUMMARY)
-    ledger = _ledger_of(summary, warehouse)
+    """Feed a ledger from the topic, and have `update` apply each change to `tables`."""
+    name = tables[0].spec.name
+    spec = replace(PURCHASES, name=f"{name}_ledger", schema=_COUNTED.schema, indexed=())
+    ledger = warehouse.table(spec)
+    if tables[0].commits() and not ledger.commits():
+        raise ValueError(f"{name} was filled by another job, so its rows cannot be corrected")
+    if history is not None and not tables[0].commits():
+        update(ledger, ledger.upsert(history, "history"))
 
     def apply(messages: DataFrame, write_id: str) -> None:
-        change = ledger.upsert(writes_for(decode(messages, _COUNTED), _LEDGER), write_id)
-        refresh_summary(summary, ledger, change)
-        ledger.compact_if_due()
-        summary.compact_if_due()
-
-    name = summary.spec.name
-    return runner.for_each_batch(name, runner.subscribe(name, topic), apply)
-
+        update(ledger, ledger.upsert(writes_for(decode(messages, _COUNTED), spec), write_id))
 
-def _ledger_of(table: KeyedTable, warehouse: Warehouse) -> KeyedTable:
-    return warehouse.table(replace(_LEDGER, name=f"{table.spec.name}_ledger"))
+    messages = runner.subscribe(name, topic)
+    return runner.for_each_batch(name, messages, apply, upkeep=[ledger, *tables])
 
 
-def _movements(ledger: KeyedTable, change: Commit) -> DataFrame:
-    """What one change adds to each day and category: the new versions less those they replace."""
-    touched = KeySet.of(ledger.written(change), _LEDGER.key)
-    sale = F.struct("purchase_date", "product_category", "total_amount")
+def _replacements(ledger: KeyedTable, change: Commit) -> DataFrame:
+    """Each purchase in a change with its `new` current version and its `old` one, if any."""
+    sale = F.struct(*_SALE, f"{POSITION}.msg_time")
     rank = F.struct(*PRECEDENCE)
-    sign = F.when(F.col("version") == "new", 1).otherwise(-1)
     return (
-        touched.rows_of(ledger.versions())
-        .groupBy(*_LEDGER.key)
+        KeySet.of(ledger.written(change), PURCHASES.key)
+        .rows_of(ledger.versions())
+        .groupBy(*PURCHASES.key)
         .agg(
             F.max_by(sale, rank).alias("new"),
             F.max_by(sale, F.when(F.col(COMMIT) < change.number, rank)).alias("old"),
         )
-        .unpivot([], ["new", "old"], "version", "sale")
-        .where(F.col("sale").isNotNull())
-        .groupBy(utc_day("sale.purchase_date").alias("purchase_day"), "sale.product_category")
-        .agg(
-            F.sum(sign).alias("more_purchases"),
-            money_total(sign * F.col("sale.total_amount")).alias("more_revenue"),
-        )
     )
 
 
-def _added_to(totals: KeyedTable, movements: DataFrame) -> DataFrame:
-    """The moved groups with their new figures; a group left without purchases is deleted."""
-    groups = join_with_nulls(movements, totals.read(), totals.spec.key, "left")
-    figures = {
-        name: F.coalesce(name, F.lit(0)) + F.col(f"more_{name}")
-        for name in ("purchases", "revenue")
-    }
-    return groups.withColumns(figures).withColumn(DELETED, F.col("purchases") == 0)
+def _signed(replacements: DataFrame) -> DataFrame:
+    """New versions with `sign` 1, and the versions that they replace with -1."""
+    versions = replacements.unpivot("customer_id", ["new", "old"], "version", "sale")
+    sign = F.when(F.col("version") == "new", 1).otherwise(-1).alias("sign")
+    return versions.where(F.col("sale").isNotNull()).select("customer_id", "sale.*", sign)
+
+
+def _plus(name: str) -> Column:
+    """A stored figure, which may be missing, plus the difference in `more_<name>`."""
+    return F.coalesce(name, F.lit(0)) + F.col(f"more_{name}")
+
+
+def _added(differences: DataFrame, stored: DataFrame, spec: TableSpec) -> DataFrame:
+    """The changed groups with their new figures; one left without purchases is deleted."""
+    figures = {name: _plus(name) for name in spec.columns if name not in spec.key}
+    groups = join_with_nulls(differences, stored, spec.key, "left").withColumns(figures)
+    return groups.withColumn(DELETED, F.col("purchases") == 0)
+
+
+def _choices_made(replacements: DataFrame) -> DataFrame:
+    return (
+        _signed(replacements)
+        .unpivot(["customer_id", "sign"], list(_FAVORITES.values()), "field", "choice")
+        .dropna()
+        .groupBy(*_CHOICES.key)
+        .agg(F.sum("sign").alias("more_purchases"))
+    )
+
+
+def _favorites(choices: DataFrame) -> DataFrame:
+    def most_chosen(field: str) -> Column:
+        rank = F.struct(-F.col("purchases"), "choice")
+        return F.min_by("choice", F.when(F.col("field") == field, rank))
+
+    return choices.groupBy("customer_id").agg(
+        *(most_chosen(field).alias(name) for name, field in _FAVORITES.items())
+    )
+
+
+def _carried_forward(stored: DataFrame, replacements: DataFrame) -> DataFrame:
+    """The changed customers' figures. Their dates are `in_doubt` if an end was corrected away."""
+    old_date, new_date = F.col("old.purchase_date"), F.col("new.purchase_date")
+    withdrawn = F.when(~old_date.eqNullSafe(new_date), old_date)
+    differences = replacements.groupBy("customer_id").agg(
+        F.count_if(F.col("old").isNull()).alias("more_total_purchases"),
+        (money_total("new.total_amount") - money_total("old.total_amount")).alias(
+            "more_total_spent"
+        ),
+        F.min(new_date).alias("first_added"),
+        F.max(new_date).alias("last_added"),
+        F.min(withdrawn).alias("first_withdrawn"),
+        F.max(withdrawn).alias("last_withdrawn"),
+        F.max("new.msg_time").alias("last_sent"),
+    )
+    first = F.least("first_purchase_date", "first_added")
+    last = F.greatest("last_purchase_date", "last_added")
+    return differences.join(stored.drop(*_FAVORITES), "customer_id", "left").withColumns(
+        {
+            "total_purchases": _plus("total_purchases"),
+            "total_spent": _plus("total_spent"),
+            "average_order_value": average_order(_plus("total_spent"), _plus("total_purchases")),
+            "first_purchase_date": first,
+            "last_purchase_date": last,
+            "last_updated": F.greatest("last_updated", "last_sent"),
+            "in_doubt": (F.col("first_withdrawn") <= first) | (F.col("last_withdrawn") >= last),
+        }
+    )
+
+
+def _with_sure_dates(figures: DataFrame, ledger: KeyedTable) -> DataFrame:
+    """Look up again the first and last purchase of the few customers whose dates are in doubt."""
+    in_doubt = F.col("in_doubt").eqNullSafe(True)
+    doubtful = figures.where(in_doubt).drop("first_purchase_date", "last_purchase_date")
+    if doubtful.isEmpty():
+        return figures
+    dates = (
+        ledger.read(among=KeySet.of(doubtful, ["customer_id"]))
+        .groupBy("customer_id")
+        .agg(
+            F.min("purchase_date").alias("first_purchase_date"),
+            F.max("purchase_date").alias("last_purchase_date"),
+        )
+    )
+    return figures.where(~in_doubt).unionByName(doubtful.join(dates, "customer_id"))
