@@ -2,11 +2,14 @@ import re
 
 import pytest
 
+from tests.builders import as_json, deliver, message, purchase, tuples
 from tillhouse.cli import main
 from tillhouse.plans.catalog import all_jobs
 from tillhouse.schemas import PURCHASE_RECORDS
 from tillhouse.sources.json_files import read_export
+from tillhouse.sources.topics import FolderTopic
 from tillhouse.sources.warehouse import Warehouse
+from tillhouse.streaming.totals import DAILY_CATEGORY_REVENUE
 from tillhouse.tables import CUSTOMER_SUMMARY, WAREHOUSE_TABLES
 
 
@@ -35,6 +38,23 @@ def test_a_day_in_the_shop(spark, tmp_path, capsys, start_new_run):
     assert exported.count() == 300 - leaver.total_purchases
 
 
+def test_live_totals_begin_with_restored_dumps(spark, tmp_path, capsys):
+    dumps = tmp_path / "dumps"
+    dumps.mkdir()
+    (dumps / "good.json").write_text(as_json([purchase("p1"), purchase("p2")], indent=2))
+    (dumps / "cut.json").write_text("[{")
+    correction = message(0, purchase("p2", total_amount=2.37))
+    deliver(FolderTopic("purchases", str(tmp_path)), [correction])
+    place = ["--warehouse", str(tmp_path)]
+    stream = ["--topic-folder", str(tmp_path), "--checkpoints", str(tmp_path / "checkpoints")]
+
+    main(["restore", "purchases", *place, "--dumps", str(dumps)], spark)
+    main(["live", "daily_category_revenue", *place, *stream], spark)
+    assert "cut.json" in capsys.readouterr().out
+    totals = Warehouse(spark, str(tmp_path)).table(DAILY_CATEGORY_REVENUE).read()
+    assert tuples(totals, "purchases", "revenue") == [(2, 50)]
+
+
 def test_any_job_runs_by_name(spark, odd_data, tmp_path):
     main(["run", "top_states", "--data", odd_data, "--output", str(tmp_path / "result")], spark)
     assert spark.read.parquet(str(tmp_path / "result")).count() == 2

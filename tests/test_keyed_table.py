@@ -10,6 +10,7 @@ from tests.builders import customer, frame, message, plan_of, purchase, rows, tu
 from tillhouse.operators.upkeep import apply_messages, backfill_copy, merge_messages
 from tillhouse.schemas import CUSTOMER, CUSTOMER_RECORDS, MESSAGE, PURCHASE
 from tillhouse.sources import keyed_table
+from tillhouse.sources.dataset import read_input
 from tillhouse.sources.keyed_table import DELETED, VERSIONS, KeyedTable
 from tillhouse.streaming.totals import DAILY_CATEGORY_REVENUE
 from tillhouse.tables import CUSTOMERS, PURCHASES, PURCHASES_BY_CATEGORY
@@ -158,6 +159,26 @@ def test_a_snapshot_is_in_clustering_order_with_a_hot_key_split(spark, tmp_path)
     assert len(stored) == 300 and max(file.num_rows for file in files) < 100
 
 
+def test_each_folder_of_a_copy_is_stored_newest_first(spark, tmp_path, odd_data):
+    copy = KeyedTable(spark, str(tmp_path), PURCHASES_BY_CATEGORY)
+    backfill_copy(copy, read_input(spark, odd_data, "stored_purchases"))
+    files = list(Path(copy.snapshot_path()).rglob("*.parquet"))
+    assert len(files) > 1
+    for stored in map(pq.read_table, files):
+        order = [("purchase_date", "descending"), ("purchase_id", "ascending")]
+        assert stored.equals(stored.sort_by(order))
+
+
+def test_a_snapshot_finished_beside_a_fold_is_not_hidden_by_it(table):
+    done = ["01.0-snapshot-a", "02.0-since2-b", "02.1-snapshot-c", "03.0-since3-d", "03.1-since2-e"]
+    for name in done:
+        Path(table.folder.path, f"00000000{name}").mkdir(parents=True)
+        Path(table.folder.path, f"00000000{name}", "_SUCCESS").touch()
+    Path(table.folder.path, "0000000003.2-snapshot-still-being-written").mkdir()
+    assert [commit.write_id for commit in table.commits()] == ["c", "e"]
+    assert [path[-1] for path in table.remove_superseded()] == ["a", "b", "d"]
+
+
 def test_any_category_survives_as_a_folder(spark, tmp_path):
     names = ["a/b", "50%: off", "Café", "Café", "toys", "Toys", "Toys ", "007", "x" * 500]
     sales = [purchase(f"p{n}", product_category=name) for n, name in enumerate([*names, "", None])]

@@ -15,13 +15,14 @@ from pyspark.errors import AnalysisException, StreamingQueryException
 from tests.builders import NEW_YEAR, customer, deliver, frame, message, purchase, rows, tuples, utc
 from tests.comparison import assert_same_table, run_sql
 from tillhouse.plans import ingestion, sql
-from tillhouse.schemas import CUSTOMER, PURCHASE, PURCHASE_RECORDS, RECORD_KINDS
+from tillhouse.schemas import CUSTOMER, CUSTOMER_RECORDS, PURCHASE_RECORDS, RECORD_KINDS
 from tillhouse.sources import keyed_table
 from tillhouse.sources.dataset import input_topics, read_input
 from tillhouse.sources.keyed_table import KeyedTable
 from tillhouse.sources.topics import FolderTopic
 from tillhouse.sources.warehouse import ConnectorWarehouse
 from tillhouse.streaming import conversion, ingest, monitors, relays, sessions, totals
+from tillhouse.streaming.catalog import LIVE_TABLES, start_live_table
 from tillhouse.streaming.runner import await_streams
 from tillhouse.tables import (
     CUSTOMER_SUMMARY,
@@ -38,28 +39,25 @@ class Shop:
 
     def __init__(self, runner, warehouse, folder):
         self.runner, self.warehouse = runner, warehouse
-        self.topics = [FolderTopic(kind.name, str(folder / "topics")) for kind in RECORD_KINDS]
-        self.customers, self.purchases = self.topics
-        self.stored = frame(runner.spark, [], CUSTOMER)
+        self.customers = FolderTopic("customers", str(folder / "topics"))
+        self.purchases = FolderTopic("purchases", str(folder / "topics"))
         for topic in self.topics:
             deliver(topic, [])
 
+    @property
+    def topics(self):
+        return self.customers, self.purchases
+
     def run(self, spec):
         """Work through the waiting messages with the application that fills `spec`."""
-        start, *inputs = {
-            "customers": (ingest.start_topic_ingest, self.customers, RECORD_KINDS[0]),
-            "purchases": (ingest.start_topic_ingest, self.purchases, PURCHASE_RECORDS),
-            "streaming_events": (ingest.start_event_log, *self.topics),
-            "customer_summary": (totals.start_customer_summary, self.purchases),
-            "daily_category_revenue": (totals.start_daily_revenue, self.purchases),
-            "topic_throughput": (monitors.start_throughput, *self.topics),
-            "velocity_alerts": (monitors.start_velocity_alerts, self.purchases),
-            "enriched_purchases": (relays.start_enrichment, self.purchases, lambda: self.stored),
-            "message_archive": (relays.start_archive, self.purchases),
-            "purchase_sessions": (sessions.start_sessions, self.purchases),
-            "signup_conversion": (conversion.start_signup_conversion, *self.topics, self.stored),
-        }[spec.name]
-        await_streams(start(self.runner, *inputs, self.warehouse))
+        if spec in LIVE_TABLES:
+            stream = start_live_table(spec.name, self.runner, *self.topics, self.warehouse)
+        elif spec is STREAMING_EVENTS:
+            stream = ingest.start_event_log(self.runner, *self.topics, self.warehouse)
+        else:
+            inputs = (self.customers, CUSTOMER_RECORDS)
+            stream = ingest.start_topic_ingest(self.runner, *inputs, self.warehouse)
+        await_streams(stream)
         return self.warehouse.table(spec).read()
 
     def deliveries(self, data_dir, count):
@@ -114,7 +112,8 @@ def test_disorder_restarts_replays_and_compaction_change_nothing(
     spark, shop, odd_data, monkeypatch, statement, spec
 ):
     monkeypatch.setattr(keyed_table, "COMPACT_AFTER_COMMITS", 2)
-    shop.stored = read_input(spark, odd_data, "stored_customers")
+    if spec is not CUSTOMERS:
+        shop.warehouse.load((CUSTOMERS, read_input(spark, odd_data, "stored_customers")))
     for part in shop.deliveries(odd_data, 3):
         result = shop.run(spec)
         if part == 1:
@@ -122,13 +121,13 @@ def test_disorder_restarts_replays_and_compaction_change_nothing(
     assert_same_table(result, run_sql(odd_data, sql.statement(statement)))
 
 
-def test_resends_are_dropped_across_restarts(spark, shop, odd_data, tmp_path):
-    output = str(tmp_path / "versions")
+def test_no_version_is_appended_twice_across_restarts_and_replays(shop, odd_data):
+    spec = relays.PURCHASE_VERSIONS
     for _ in shop.deliveries(odd_data, 2):
-        await_streams(relays.start_drop_resends(shop.runner, shop.purchases, output))
-        shop.forget_last_commit("drop_resends")
-    expected = run_sql(odd_data, sql.statement("stream_drop_resends"))
-    assert_same_table(spark.read.schema(PURCHASE).parquet(output), expected)
+        shop.run(spec)
+        shop.forget_last_commit(spec.name)
+    appended = shop.warehouse.table(spec).versions().select(*spec.columns)
+    assert_same_table(appended, run_sql(odd_data, sql.statement("stream_drop_resends")))
 
 
 def test_a_crash_between_two_tables_loses_and_repeats_nothing(spark, shop, monkeypatch):
@@ -246,7 +245,7 @@ def test_a_correction_takes_back_a_first_date_and_a_favorite(shop):
 def test_a_stream_of_records_can_be_published(spark, shop, tmp_path):
     frame(spark, [customer("c1"), customer("c2")], CUSTOMER).write.parquet(f"{tmp_path}/people")
     people = spark.readStream.schema(CUSTOMER).parquet(f"{tmp_path}/people")
-    await_streams(relays.start_publishing(shop.runner, people, RECORD_KINDS[0], shop.customers))
+    await_streams(relays.start_publishing(shop.runner, people, CUSTOMER_RECORDS, shop.customers))
     assert rows(shop.run(CUSTOMERS), "customer_id") == [customer("c1"), customer("c2")]
 
 

@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators import event_log, producer, reports, summary, upkeep
 from tillhouse.plans.catalog import all_jobs
-from tillhouse.schemas import CUSTOMER_RECORDS, PURCHASE_RECORDS
+from tillhouse.schemas import CUSTOMER_RECORDS, PURCHASE_RECORDS, RECORD_KINDS
 from tillhouse.session import build_session
 from tillhouse.sources import json_files
 from tillhouse.sources.dataset import stored_tables
 from tillhouse.sources.topics import FolderTopic, KafkaTopic, Topic
 from tillhouse.sources.warehouse import DEFAULT_NAMESPACE, ConnectorWarehouse, Warehouse
 from tillhouse.streaming import ingest
+from tillhouse.streaming.catalog import LIVE_TABLES, start_live_table
 from tillhouse.streaming.runner import StreamRunner, all_or_none, await_streams
 from tillhouse.tables import (
     CUSTOMER_SUMMARY,
@@ -73,6 +74,24 @@ def consume(spark: SparkSession, options: argparse.Namespace) -> None:
     await_streams(*streams, stop=_stop_on_signal() if options.interval else None)
 
 
+def live(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Keep live tables up to date from the topics, until interrupted if an interval is given."""
+    runner = StreamRunner(spark, options.checkpoints, options.interval)
+    warehouse = _warehouse(spark, options)
+    with all_or_none() as streams:
+        for name in options.tables:
+            streams.append(start_live_table(name, runner, *_topics(options), warehouse))
+    await_streams(*streams, stop=_stop_on_signal() if options.interval else None)
+
+
+def restore(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Add the records in a folder of JSON array dumps to their tables; show unreadable files."""
+    kind = CUSTOMER_RECORDS if options.kind == CUSTOMER_RECORDS.name else PURCHASE_RECORDS
+    files = json_files.read_dump_folder(spark, options.dumps)
+    upkeep.add_records(_warehouse(spark, options), json_files.dump_records(files, kind), kind)
+    _show(json_files.unreadable_dumps(files))
+
+
 def rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rebuild the two purchase copies and the customer summary from the purchases table."""
     warehouse = _warehouse(spark, options)
@@ -148,7 +167,9 @@ def _parser() -> argparse.ArgumentParser:
     add(erase, _warehouse_options).add_argument("--ids", required=True, help="one id per line")
     add(export, _warehouse_options).add_argument("--output", required=True, help="export folder")
     add(produce, _topic_options, _as_of_option, _producer_options)
-    add(consume, _topic_options, _consumer_options)
+    add(consume, _topic_options, _stream_options, _consumer_options)
+    add(live, _topic_options, _stream_options, _warehouse_options, _live_options)
+    add(restore, _warehouse_options, _dump_options)
     add(run, _job_options)
     return parser
 
@@ -182,9 +203,21 @@ def _consumer_options(parser: argparse.ArgumentParser) -> None:
     sink.add_argument("--warehouse", help="folder of the warehouse")
     sink.add_argument("--cassandra", action="store_true", help="write through its Spark connector")
     parser.add_argument("--namespace", default=DEFAULT_NAMESPACE)
+    parser.add_argument("--log-events", action="store_true", help="also fill the event log")
+
+
+def _stream_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--checkpoints", required=True, help="shared folder for the streams")
     parser.add_argument("--interval", help='time between batches, such as "30 seconds"')
-    parser.add_argument("--log-events", action="store_true", help="also fill the event log")
+
+
+def _live_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("tables", nargs="+", choices=[spec.name for spec in LIVE_TABLES])
+
+
+def _dump_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("kind", choices=[kind.name for kind in RECORD_KINDS])
+    parser.add_argument("--dumps", required=True, help="folder of .json files")
 
 
 def _job_options(parser: argparse.ArgumentParser) -> None:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 def uuid_from(*parts: Column) -> Column:
     """A lower-case version-4 UUID that depends only on `parts`."""
     digest = F.md5(F.concat_ws(":", *parts))
-    return F.regexp_replace(digest, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "$1-$2-4$3-8$4-$5")
+    pieces = [("", 1, 8), ("-", 9, 4), ("-4", 14, 3), ("-8", 18, 3), ("-", 21, 12)]
+    return F.concat(*(F.concat(F.lit(lead), digest.substr(*span)) for lead, *span in pieces))
 
 
 def folder_label(value: Column) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.buyers import purchases_before
 from tillhouse.operators.ordered import Previous, RowNumber, in_order
 from tillhouse.operators.skew import HotKeys, find_hot_keys, salted_join
-from tillhouse.session import materialize
+from tillhouse.session import materialize, shuffle_width
 
 # Taste is read from the most widely bought products, reduced to their main components.
 SIGNATURE_PRODUCTS = 256
@@ -75,10 +75,13 @@ def _taste_groups(bought: DataFrame, catalogue: DataFrame, seed: int) -> DataFra
     signature = [row.product_name for row in best if row.buyers > 1]
     if len(signature) <= TASTE_COMPONENTS:
         return customers.withColumn("taste", F.lit(_NO_TASTE))
+    # A list holds at most the signature. K-means draws by place, so the rows get a fixed order.
     baskets = materialize(
         bought.where(F.col("product_name").isin(signature))
+        .repartition(shuffle_width(bought.sparkSession), "customer_id")
         .groupBy("customer_id")
         .agg(F.collect_list("product_name").alias("products"))
+        .sortWithinPartitions("customer_id")
     )
     stages = [
         CountVectorizerModel.from_vocabulary(signature, inputCol="products", outputCol="owned"),

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from tillhouse.functions import wire
 from tillhouse.functions.times import instant
 from tillhouse.schemas import BYTES, CUSTOMER_RECORDS, PURCHASE_RECORDS, TEXT, RecordKind, struct_of
-from tillhouse.session import use_all_cores
 
 # The columns that identify a message. Rows that share them are deliveries of the same message.
 MESSAGE_ID = ("topic", "msg_partition", "msg_offset")
@@ -29,7 +28,7 @@ def encode(records: DataFrame, kind: RecordKind, sent_at: datetime | None = None
         sent.alias("timestamp"),
         F.struct(*kind.columns).alias("data"),
     )
-    return use_all_cores(records).select(
+    return records.select(
         sent.alias("msg_time"),
         F.nullif("customer_id", F.lit("")).cast(BYTES).alias("msg_key"),
         F.to_json(envelope, wire.WRITE_OPTIONS).cast(BYTES).alias("msg_value"),
@@ -44,7 +43,7 @@ def open_envelopes(messages: DataFrame, kind: RecordKind) -> DataFrame:
     """
     schema = struct_of(event_type=TEXT, timestamp=TEXT, data=wire.raw_schema(kind.schema))
     envelope = wire.parse_json_text(wire.utf8_text("msg_value"), schema)
-    return use_all_cores(messages).withColumns({"topic": F.lit(kind.name), "envelope": envelope})
+    return messages.withColumns({"topic": F.lit(kind.name), "envelope": envelope})
 
 
 def is_accepted(kind: RecordKind) -> Column:

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import wire
 from tillhouse.functions.text import first_match, uuid_from
-from tillhouse.operators.copies import TABLES_FED_BY, with_copy_columns
+from tillhouse.operators.copies import TABLES_FED_BY
 from tillhouse.operators.envelopes import MESSAGE_ID, is_accepted, open_envelopes
+from tillhouse.operators.upkeep import add_records
 from tillhouse.operators.versions import POSITION, POSITION_TYPE, latest_by_key, message_position
 from tillhouse.schemas import RECORD_KINDS, TEXT, RecordKind
 from tillhouse.session import in_parallel, materialize
@@ -55,8 +56,7 @@ def replay_unprocessed(warehouse: Warehouse) -> DataFrame:
 
 def _apply(warehouse: Warehouse, events: DataFrame, kind: RecordKind) -> DataFrame:
     """Write the winning payloads of one kind; return the outcomes with their whole `event`."""
-    specs = TABLES_FED_BY[kind.name]
-    main = specs[0]
+    main = TABLES_FED_BY[kind.name][0]
     event_key = STREAMING_EVENTS.key
     payloads = materialize(_payloads(events, kind))
     latest = latest_by_key(payloads.where(main.has_usable_key()), main.key, by=event_key)
@@ -70,12 +70,7 @@ def _apply(warehouse: Warehouse, events: DataFrame, kind: RecordKind) -> DataFra
 
     # An event ranks as a message of its own time: above loaded history, below newer messages.
     position = F.struct("event_timestamp", F.lit(None), F.lit(None), F.lit(kind.name))
-    writes = with_copy_columns(winners).withColumn(POSITION, position.cast(POSITION_TYPE))
-    in_parallel(
-        warehouse.spark,
-        lambda spec: warehouse.table(spec).upsert(writes.where(spec.has_usable_key())),
-        specs,
-    )
+    add_records(warehouse, winners.withColumn(POSITION, position.cast(POSITION_TYPE)), kind)
 
     usable = main.has_usable_key()
     not_applied = first_match({"superseded": usable}, otherwise="rejected")
@@ -99,15 +94,14 @@ def _payloads(events: DataFrame, kind: RecordKind) -> DataFrame:
     """
     pending = ~F.col("processed").eqNullSafe(True)
     target = TABLES_FED_BY[kind.name][0].key
+    fields = zip(kind.columns, wire.typed_fields(F.col("payload"), kind.schema))
     payload = wire.parse_json_text(F.col("event_data"), wire.raw_schema(kind.schema))
     return (
         events.where(F.col("event_type") == kind.event_type)
         .withColumn("payload", payload)
         .select(
             *STREAMING_EVENTS.key,
-            "processed",
             F.when(pending, F.struct(*STREAMING_EVENTS.columns, POSITION)).alias("event"),
-            *wire.typed_fields(F.col("payload"), kind.schema),
+            *(F.when(pending | (name in target), field).alias(name) for name, field in fields),
         )
-        .withColumns({c: F.when(pending, F.col(c)) for c in kind.columns if c not in target})
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.skew import salted_join
-from tillhouse.session import as_written_table
+from tillhouse.session import as_written_table, materialize
 
 # A token on more accounts than this is a placeholder, not a person.
 MAX_ACCOUNTS_PER_TOKEN = 10
@@ -64,7 +64,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     for earlier in reversed(merges):
         merged = earlier.join(members.toDF("component", "later"), "component", "left")
         members = merged.select("node", F.coalesce("later", "component").alias("component"))
-    return as_written_table(members)
+    return materialize(members)
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
@@ -81,11 +81,11 @@ def _lowest_in_neighbourhood(edges: DataFrame, seed: int) -> DataFrame:
         for end in ("node", "neighbour")
     ]
     lowest = F.min(F.least(*ranked))["id"]
-    return as_written_table(edges.groupBy("node").agg(lowest.alias("component")))
+    return materialize(edges.groupBy("node").agg(lowest.alias("component")))
 
 
 def _contracted(edges: DataFrame, merge: DataFrame) -> DataFrame:
-    """Both sides are written tables, so adaptive execution splits a node with very many edges."""
+    """Both sides are stored, so adaptive execution splits a node with very many edges."""
     return (
         edges.where(F.col("node") < F.col("neighbour"))
         .join(merge, "node")

@@ -38,7 +38,7 @@ def customer_violations(customers: DataFrame, as_of: date) -> DataFrame:
     emails = customers.where(F.col("email") != "").select("customer_id", "email")
     shared = emails.groupBy("email").count().where(F.col("count") > 1)
     sharing = salted_join(emails, shared, ["email"], "left_semi")
-    own = customers.select("customer_id", F.explode(_broken(rules)).alias("rule_name"))
+    own = customers.select("customer_id", _one_per_row(_broken(rules)))
     return own.unionByName(sharing.select("customer_id", F.lit("shared_email").alias("rule_name")))
 
 
@@ -50,11 +50,9 @@ def purchase_violations(purchases: DataFrame, customers: DataFrame, rules: DataF
     )
     known = customers.select("customer_id", F.lit(True).alias("known"))
     hot = find_hot_keys(purchases, ["customer_id"])
-    broken = F.when(F.col("known"), F.col("broken")).otherwise(
-        F.array_append("broken", "unknown_customer")
-    )
+    broken = F.concat_ws(" ", "broken", _broken({"unknown_customer": F.col("known").isNull()}))
     return salted_join(checked, known, ["customer_id"], "left", hot).select(
-        "customer_id", "purchase_id", F.explode(broken).alias("rule_name")
+        "customer_id", "purchase_id", _one_per_row(broken)
     )
 
 
@@ -100,5 +98,12 @@ def _any_null(columns: list[str]) -> Column:
 
 
 def _broken(rules: dict[str, Column]) -> Column:
-    """The names of the rules whose condition is true."""
-    return F.array_compact(F.array(*(F.when(test, name) for name, test in rules.items())))
+    """The names of the rules whose condition is true, as words.
+
+    Filtering an array instead would take every rule out of generated code.
+    """
+    return F.concat_ws(" ", *(F.when(test, name) for name, test in rules.items()))
+
+
+def _one_per_row(names: Column) -> Column:
+    return F.explode(F.regexp_extract_all(names, F.lit(r"\w+"), 0)).alias("rule_name")

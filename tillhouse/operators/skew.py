@@ -67,16 +67,17 @@ def salted_join(
 ) -> DataFrame:
     """Join `rows`, in which a few keys may dominate, to a `lookup` with few rows per key.
 
-    The rows of a hot key are dealt over all tasks by a hash of their content, and only that
-    key's lookup rows are repeated. `how` is inner, left, left_semi or left_anti. Pass `hot` when
-    it is known, or cheaper to find on the table that `rows` derives from.
+    The rows of a hot key are dealt over all tasks, and only that key's lookup rows are repeated.
+    `how` is inner, left, left_semi or left_anti. Pass `hot` when it is known, or cheaper to find
+    on the table that `rows` derives from.
     """
     if hot is None:
         hot = find_hot_keys(rows, on)
     if not hot:
         return rows.join(lookup, list(on), how)
     salts = F.when(hot.test, 4 * shuffle_width(rows.sparkSession)).otherwise(1)
-    dealt = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+    # The task's number parts identical rows, and unlike `rand()` is the same when it is retried.
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(repeated, [*on, "_salt"], how).drop("_salt")
 

@@ -16,10 +16,9 @@ from tillhouse.operators.envelopes import (
     over_both_topics,
 )
 from tillhouse.schemas import CUSTOMER_RECORDS, PURCHASE_RECORDS, TEXT, RecordKind, struct_of
-from tillhouse.session import use_all_cores
 
-# A topic partition is audited in blocks of 2**16 offsets, so that no task sorts all of it.
-OFFSET_BLOCK_BITS = 16
+# A topic partition is audited in blocks of 2**14 offsets, so that no task sorts all of it.
+OFFSET_BLOCK_BITS = 14
 
 # The upper ends of the bands of lateness; whatever is later is "older".
 LAG_BANDS = {
@@ -118,8 +117,7 @@ def field_drift(messages: DataFrame, kind: RecordKind) -> DataFrame:
     )
     # Producers send few distinct shapes, so these are counted before they are split into fields.
     shapes = (
-        use_all_cores(messages)
-        .withColumn("envelope", wire.parse_json_text(wire.utf8_text("msg_value"), untyped))
+        messages.withColumn("envelope", wire.parse_json_text(wire.utf8_text("msg_value"), untyped))
         .select("msg_partition", "msg_offset", "msg_time", F.map_entries(shape).alias("shape"))
         .distinct()
         .withColumns({"first_seen": F.col("msg_time"), "last_seen": F.col("msg_time")})

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import wire
 from tillhouse.functions.text import first_match
-from tillhouse.operators.copies import with_copy_columns, writes_for
+from tillhouse.operators.copies import TABLES_FED_BY, with_copy_columns, writes_for
 from tillhouse.operators.envelopes import decode
 from tillhouse.operators.skew import KeySet
 from tillhouse.schemas import TEXT, RecordKind, struct_of
 from tillhouse.session import in_parallel
 from tillhouse.sources.keyed_table import COMMIT, FIRST_COMMIT, Commit, KeyedTable
+from tillhouse.sources.warehouse import Warehouse
 
 _LOG = logging.getLogger(__name__)
 
@@ -36,6 +37,13 @@ class Erasure:
         return self.rows_before - self.rows_after
 
 
+def add_records(warehouse: Warehouse, records: DataFrame, kind: RecordKind) -> None:
+    """Upsert records into each table that their kind feeds and whose key they have."""
+    rows = with_copy_columns(records)
+    tables = [warehouse.table(spec) for spec in TABLES_FED_BY[kind.name]]
+    in_parallel(warehouse.spark, lambda t: t.upsert(rows.where(t.spec.has_usable_key())), tables)
+
+
 def apply_messages(table: KeyedTable, messages: DataFrame, kind: RecordKind) -> Commit:
     """Upsert the records of a batch of messages into a table."""
     return table.upsert(writes_for(decode(messages, kind), table.spec))
@@ -75,7 +83,8 @@ def erase_customers(tables: list[KeyedTable], customer_ids: DataFrame) -> list[E
     """Rewrite each table without the rows of the customers in `customer_ids`.
 
     Old versions go too, as do events that name such a customer only in their payload. Each table
-    switches to its new snapshot at once, so a run that stops halfway is simply run again.
+    switches to its new snapshot at once, so a run that stops halfway is simply run again. Stop
+    the streams that write to the tables first.
     """
     ids = KeySet.of(customer_ids.dropna(subset="customer_id"), ["customer_id"])
 

@@ -7,8 +7,9 @@ from tillhouse.operators.envelopes import over_both_topics
 from tillhouse.operators.identities import resolve_identities
 from tillhouse.operators.reconcile import disagreements, purchase_tables_from
 from tillhouse.plans import AS_OF
+from tillhouse.schemas import PURCHASE_RECORDS, RECORD_KINDS
 from tillhouse.session import workspace, write_table
-from tillhouse.sources.dataset import input_topics, read_input
+from tillhouse.sources.dataset import read_input, read_messages
 
 
 def ingest_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,12 +36,12 @@ def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late purchases arrive, and how many past days each day's messages reopen."""
-    return topic_health.late_arrival_profile(read_input(spark, data_dir, "purchase_messages"))
+    return topic_health.late_arrival_profile(read_messages(spark, data_dir, PURCHASE_RECORDS))
 
 
 def reconcile_purchase_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The purchases on which the three tables fed by the purchase topic disagree."""
-    return disagreements(*purchase_tables_from(read_input(spark, data_dir, "purchase_messages")))
+    return disagreements(*purchase_tables_from(read_messages(spark, data_dir, PURCHASE_RECORDS)))
 
 
 def customer_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,4 +70,4 @@ def resolve_customer_identities(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def _messages(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return [topic.read(spark) for topic in input_topics(data_dir)]
+    return [read_messages(spark, data_dir, kind) for kind in RECORD_KINDS]

@@ -13,7 +13,8 @@ from tillhouse.operators.producer import publish_records
 from tillhouse.operators.reports import category_ranking
 from tillhouse.operators.versions import POSITION
 from tillhouse.schemas import CUSTOMER_RECORDS, PURCHASE_RECORDS, RecordKind
-from tillhouse.sources.dataset import input_topic, input_topics, read_input
+from tillhouse.session import use_all_cores
+from tillhouse.sources.dataset import input_topic, input_topics, read_input, read_messages
 from tillhouse.sources.topics import FolderTopic, offsets_at
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.ingest import start_event_log, start_topic_ingest
@@ -24,19 +25,19 @@ from tillhouse.tables import CUSTOMERS, PURCHASES, STREAMING_EVENTS
 
 def decode_customer_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every accepted customer message as a typed row, with its place in the topic."""
-    messages = read_input(spark, data_dir, "customer_messages")
+    messages = read_messages(spark, data_dir, CUSTOMER_RECORDS)
     return envelopes.decode(messages, CUSTOMER_RECORDS).drop("topic")
 
 
 def decode_purchase_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every accepted purchase message as a typed row, with its place in the topic."""
-    messages = read_input(spark, data_dir, "purchase_messages")
+    messages = read_messages(spark, data_dir, PURCHASE_RECORDS)
     return envelopes.decode(messages, PURCHASE_RECORDS).drop("topic")
 
 
 def known_customer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct ids on the customer topic, which is the pool that purchases are drawn for."""
-    return envelopes.known_customer_ids(read_input(spark, data_dir, "customer_messages"))
+    return envelopes.known_customer_ids(read_messages(spark, data_dir, CUSTOMER_RECORDS))
 
 
 def ingest_customer_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +61,7 @@ def ingest_purchase_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def records_to_revenue_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole path: publish the stored purchases, ingest them, and rank the categories."""
-    purchases = read_input(spark, data_dir, "stored_purchases")
+    purchases = use_all_cores(read_input(spark, data_dir, "stored_purchases"))
     with stream_workspace(spark, "end-to-end") as (runner, warehouse):
         topic = FolderTopic(PURCHASE_RECORDS.name, f"{warehouse.root}/topics")
         publish_records(topic, purchases, PURCHASE_RECORDS)

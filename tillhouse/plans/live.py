@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.schemas import PURCHASE, PURCHASE_RECORDS
+from tillhouse.schemas import PURCHASE_RECORDS
 from tillhouse.sources.dataset import input_topic, input_topics, read_input
 from tillhouse.streaming import conversion, monitors, relays, sessions, totals
 from tillhouse.streaming.runner import await_streams, stream_workspace
@@ -44,9 +44,9 @@ def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each version of a purchase exactly once, for consumers that can only append."""
     topic = input_topic(data_dir, PURCHASE_RECORDS)
     with stream_workspace(spark, "resends") as (runner, warehouse):
-        folder = f"{warehouse.root}/purchase_versions"
-        await_streams(relays.start_drop_resends(runner, topic, folder))
-        return spark.read.schema(PURCHASE).parquet(folder)
+        await_streams(relays.start_drop_resends(runner, topic, warehouse))
+        appended = warehouse.table(relays.PURCHASE_VERSIONS).versions()
+        return appended.select(*PURCHASE_RECORDS.columns)
 
 
 def stream_enrich_purchases(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from tillhouse.functions import wire
 from tillhouse.operators import envelopes, generate, pricing, producer, reports
 from tillhouse.plans import AS_OF, SEED
 from tillhouse.schemas import CUSTOMER_RECORDS, PURCHASE_RECORDS, RECORD_KINDS, TEXT, RecordKind
-from tillhouse.session import workspace, write_table
+from tillhouse.session import use_all_cores, workspace, write_table
 from tillhouse.shop import TAX_RATE
 from tillhouse.sources import json_files
 from tillhouse.sources.dataset import read_input
@@ -79,9 +79,10 @@ def normalize_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _publish(spark: SparkSession, data_dir: str, kind: RecordKind) -> DataFrame:
+    records = use_all_cores(read_input(spark, data_dir, f"stored_{kind.name}"))
     with workspace(spark, "topics") as folder:
         topic = FolderTopic(kind.name, folder)
-        producer.publish_records(topic, read_input(spark, data_dir, f"stored_{kind.name}"), kind)
+        producer.publish_records(topic, records, kind)
     return envelopes.open_envelopes(topic.read(spark), kind).select(
         F.col("msg_key").cast(TEXT),
         "msg_partition",

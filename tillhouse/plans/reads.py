@@ -12,7 +12,7 @@ from tillhouse.operators.upkeep import backfill_copy
 from tillhouse.operators.versions import current_where
 from tillhouse.schemas import CUSTOMER_RECORDS, PURCHASE_RECORDS, RecordKind
 from tillhouse.session import workspace
-from tillhouse.sources.dataset import input_topic, read_input, requests_of_kind
+from tillhouse.sources.dataset import read_input, read_messages, requests_of_kind
 from tillhouse.sources.keyed_table import KeyedTable
 from tillhouse.tables import (
     CUSTOMERS,
@@ -102,8 +102,8 @@ def events_by_type(
 def purchases_with_customer_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each streamed purchase with the city and state that its customer had when it was sent."""
     return history.purchases_with_customer_as_of(
-        read_input(spark, data_dir, "purchase_messages"),
-        read_input(spark, data_dir, "customer_messages"),
+        read_messages(spark, data_dir, PURCHASE_RECORDS),
+        read_messages(spark, data_dir, CUSTOMER_RECORDS),
         read_input(spark, data_dir, "stored_customers"),
     )
 
@@ -111,7 +111,7 @@ def purchases_with_customer_as_of(spark: SparkSession, data_dir: str) -> DataFra
 def _current(
     spark: SparkSession, data_dir: str, kind: RecordKind, spec: TableSpec, wanted: Column
 ) -> DataFrame:
-    writes = writes_for(decode(input_topic(data_dir, kind).read(spark), kind), spec)
+    writes = writes_for(decode(read_messages(spark, data_dir, kind), kind), spec)
     stored = read_input(spark, data_dir, f"stored_{kind.name}")
     return current_where(stored, writes, spec.key, wanted)
 

@@ -12,7 +12,7 @@ from tillhouse.plans import AS_OF
 from tillhouse.schemas import CUSTOMER_RECORDS, LONG, PURCHASE_RECORDS, TEXT, RecordKind, struct_of
 from tillhouse.session import in_parallel, literal_table, workspace, write_table
 from tillhouse.sources import json_files
-from tillhouse.sources.dataset import input_topic, read_input, requests_of_kind, stored_tables
+from tillhouse.sources.dataset import read_input, read_messages, requests_of_kind, stored_tables
 from tillhouse.sources.keyed_table import VERSIONS, KeyedTable
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import (
@@ -50,7 +50,7 @@ def snapshot_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the purchase writes into current rows, with each key's last write and write count."""
     with workspace(spark, "snapshot") as folder:
         table = KeyedTable(spark, folder, PURCHASES)
-        messages = read_input(spark, data_dir, "purchase_messages")
+        messages = read_messages(spark, data_dir, PURCHASE_RECORDS)
         upkeep.apply_messages(table, messages, PURCHASE_RECORDS)
         table.compact()
         return table.read(bookkeeping=True).select(
@@ -83,7 +83,7 @@ def refresh_customer_summary(
 ) -> DataFrame:
     """Update the stored summary for the purchase messages, touching only their customers."""
     stored = read_input(spark, data_dir, "stored_purchases")
-    messages = read_input(spark, data_dir, "purchase_messages")
+    messages = read_messages(spark, data_dir, PURCHASE_RECORDS)
     with workspace(spark, "summary") as folder:
         warehouse = Warehouse(spark, folder)
         warehouse.load((PURCHASES, stored), (CUSTOMER_SUMMARY, summary.summarize(stored, AS_OF)))
@@ -96,7 +96,7 @@ def refresh_customer_summary(
 def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the versions of each customer's contact data with their periods of validity."""
     stored = read_input(spark, data_dir, "stored_customers")
-    messages = read_input(spark, data_dir, "customer_messages")
+    messages = read_messages(spark, data_dir, CUSTOMER_RECORDS)
     with workspace(spark, "history") as folder:
         return write_table(history.contact_history(stored, messages), f"{folder}/customer_history")
 
@@ -154,7 +154,7 @@ def _merge(spark: SparkSession, data_dir: str, kind: RecordKind, spec: TableSpec
     with workspace(spark, "merge") as folder:
         table = KeyedTable(spark, folder, spec)
         table.upsert(read_input(spark, data_dir, f"stored_{kind.name}"))
-        return upkeep.merge_messages(table, input_topic(data_dir, kind).read(spark), kind)
+        return upkeep.merge_messages(table, read_messages(spark, data_dir, kind), kind)
 
 
 def _backfill(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:

@@ -20,6 +20,7 @@ JOB_SETTINGS = {
     # The default INT96 encoding has no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # The JVM does not compile longer methods, and wide generated rows would exceed this.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Streams that accept any lateness keep more state than fits on the heap.
@@ -58,7 +59,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if context.master != "local" and not context.master.startswith("local["):
+        if not _on_one_machine(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="tillhouse-")
     if context.getCheckpointDir() is None:
@@ -74,9 +75,12 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
 @contextmanager
 def workspace(spark: SparkSession, name: str) -> Iterator[str]:
     """Give a job a fresh shared folder, and fill in unset `JOB_SETTINGS` while it runs."""
-    unset = [key for key in JOB_SETTINGS if spark.conf.get(key, None) is None]
+    settings = dict(JOB_SETTINGS)
+    if _on_one_machine(spark):
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, JOB_SETTINGS[key])
+        spark.conf.set(key, settings[key])
     try:
         yield fresh_folder(spark, name)
     finally:
@@ -125,16 +129,15 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Spread a source that has too few partitions before costly per-row work.
+def use_all_cores(source: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    """Spread a source that has too few partitions for costly per-row work, such as JSON.
 
-    A topic may have three partitions however many cores there are. Sources that already keep
-    half of the cores busy are left alone, so large inputs are never shuffled for this.
+    One that already keeps half of the cores busy is left alone, so large inputs are never
+    shuffled for this. A stream has no partitions yet and is judged by the batch source `like`.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or 2 * rows.rdd.getNumPartitions() >= cores:
-        return rows
-    return rows.repartition(cores)
+    cores = source.sparkSession.sparkContext.defaultParallelism
+    partitions = (source if like is None else like).rdd.getNumPartitions()
+    return source.repartition(cores) if 0 < 2 * partitions < cores else source
 
 
 def in_parallel(
@@ -144,3 +147,7 @@ def in_parallel(
     with ThreadPoolExecutor(max_workers=max(1, len(items))) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
+
+
+def _on_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -47,6 +47,11 @@ def input_topics(data_dir: str) -> list[FolderTopic]:
     return [input_topic(data_dir, kind) for kind in RECORD_KINDS]
 
 
+def read_messages(spark: SparkSession, data_dir: str, kind: RecordKind) -> DataFrame:
+    """Everything in one archived topic."""
+    return input_topic(data_dir, kind).read(spark)
+
+
 def requests_of_kind(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     """The waiting requests of one kind: `customer`, `email`, `purchases` or `erase`."""
     return read_input(spark, data_dir, "lookup_requests").where(F.col("request_kind") == kind)

@@ -9,7 +9,6 @@ from pyspark.sql import types as T
 
 from tillhouse.functions import wire
 from tillhouse.schemas import RecordKind
-from tillhouse.session import use_all_cores
 from tillhouse.sources.folders import MARK_SUCCESS, Folder
 
 _LOG = logging.getLogger(__name__)
@@ -76,4 +75,4 @@ def _export_names(exports: Folder) -> list[str]:
 def _with_elements(files: DataFrame) -> DataFrame:
     """Split each file into untyped elements, so that an odd one cannot spoil the others."""
     elements = wire.parse_json_text(wire.utf8_text("file_text"), T.ArrayType(T.VariantType()))
-    return use_all_cores(files).withColumn("elements", elements)
+    return files.withColumn("elements", elements)

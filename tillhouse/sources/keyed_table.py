@@ -73,6 +73,9 @@ class Commit:
         kind = "snapshot" if self.is_snapshot else f"since{self.since}"
         return f"{self.number:010d}.{self.revision}-{kind}-{self.write_id}"
 
+    def covers(self, other: "Commit") -> bool:
+        return self.since <= other.number and other < self
+
     def extended_to(self, since: int) -> "Commit":
         return Commit(self.number, self.revision + 1, since, _token())
 
@@ -129,17 +132,20 @@ class KeyedTable:
         """The rows of one commit."""
         return self._scan([commit])
 
+    def find(self, write_id: str) -> Commit | None:
+        """The completed write with this id, if there is one."""
+        attempts = (commit for commit in self._listed() if commit.write_id == write_id)
+        return next(filter(self._is_complete, attempts), None)
+
     def upsert(self, rows: DataFrame, write_id: str | None = None) -> Commit:
         """Add or replace rows; those with a true `DELETED` column remove their key instead.
 
         A `write_id` that is already committed is not written again, which makes the replay of a
         streaming batch harmless.
         """
-        listed = self._listed()
-        for commit in listed:
-            if commit.write_id == write_id and self._is_complete(commit):
-                return commit
-        number = _next_number(listed)
+        if write_id and (done := self.find(write_id)):
+            return done
+        number = self._next_number()
         commit = Commit(number, 0, number, write_id or _token())
         self._write(self._stored_form(rows, commit), commit)
         return commit
@@ -150,7 +156,7 @@ class KeyedTable:
         Of rows that share a key, the greatest in the columns `prefer` is kept. Without `prefer`
         the keys must be distinct.
         """
-        commit = Commit(_next_number(self._listed()), 0, 0, _token())
+        commit = Commit(self._next_number(), 0, 0, _token())
         self._write_snapshot(self._in_key_ranges(self._stored_form(rows, commit), prefer), commit)
         return commit
 
@@ -194,17 +200,18 @@ class KeyedTable:
         the store's retention rule to deal with.
         """
         live = self.commits()
-        superseded = [c for c in self._listed() if live and c < live[-1] and c not in live]
-        return self.folder.discard(commit.name for commit in superseded)
+        others = (commit for commit in self._listed() if commit not in live)
+        return self.folder.discard(c.name for c in others if any(new.covers(c) for new in live))
 
     def commits(self) -> list[Commit]:
         """What makes up the table now: the newest snapshot, if any, and the changes after it."""
         live = []
         for commit in reversed(self._listed()):
-            covered = live and commit.number >= live[-1].since
-            if not covered and self._is_complete(commit):
-                live.append(commit)
-        return live[::-1]
+            if commit.is_snapshot and self._is_complete(commit):
+                return [commit, *live]
+            if not (live and live[0].covers(commit)) and self._is_complete(commit):
+                live.insert(0, commit)
+        return live
 
     def snapshot_path(self) -> str | None:
         """The folder of the newest snapshot, which any Parquet reader can use as it is."""
@@ -291,6 +298,9 @@ class KeyedTable:
         found = filter(None, map(_COMMIT_NAME.fullmatch, self.folder.names()))
         return sorted(Commit(int(m[1]), int(m[2]), int(m[3] or 0), m[4]) for m in found)
 
+    def _next_number(self) -> int:
+        return max((commit.number for commit in self._listed()), default=0) + 1
+
     def _is_complete(self, commit: Commit) -> bool:
         if commit not in self._complete and self.folder.is_complete(commit.name):
             self._complete.add(commit)
@@ -322,9 +332,5 @@ def _tallied(versions: DataFrame, key: list[Column | str], prefer: Sequence[str]
     )
 
 
-def _next_number(listed: list[Commit]) -> int:
-    return listed[-1].number + 1 if listed else 1
-
-
 def _token() -> str:
     return uuid.uuid4().hex[:8]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.times import instant
 from tillhouse.operators.ordered import number_as_stored
 from tillhouse.schemas import INT, LONG, MESSAGE, struct_of
-from tillhouse.session import literal_table
+from tillhouse.session import literal_table, use_all_cores
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.keyed_table import KeyedTable
 from tillhouse.tables import TableSpec
@@ -132,7 +132,7 @@ class FolderTopic:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Everything that the topic holds now."""
-        return spark.read.schema(MESSAGE).parquet(self.path)
+        return use_all_cores(self._scan(spark))
 
     def read_stream(self, spark: SparkSession, checkpoint: str) -> DataFrame:
         """The topic as a stream.
@@ -147,7 +147,8 @@ class FolderTopic:
         if "maxFilesPerTrigger" not in self.source_options:
             cores = spark.sparkContext.defaultParallelism
             reader = reader.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)
-        messages = reader.options(**self.source_options).parquet(path)
+        files = reader.options(**self.source_options).parquet(path)
+        messages = use_all_cores(files, like=self._scan(spark))
         starts = self._subscription(spark, checkpoint)
         if not starts:
             return messages
@@ -172,9 +173,12 @@ class FolderTopic:
         """The offset that the next message of each partition will get."""
         if not Folder(spark, self.root).exists(self.name):
             return {}
-        ends = self.read(spark).groupBy("msg_partition").agg(F.max("msg_offset") + 1)
+        ends = self._scan(spark).groupBy("msg_partition").agg(F.max("msg_offset") + 1)
         return dict(ends.collect())
 
+    def _scan(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(MESSAGE).parquet(self.path)
+
     def _subscription(self, spark: SparkSession, checkpoint: str) -> dict[int, int]:
         """The offsets at which this checkpoint's consumer first joined; none for the start."""
         saved = KeyedTable(spark, f"{checkpoint}/subscriptions/{self.name}", _STARTING_OFFSETS)

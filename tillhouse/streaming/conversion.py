@@ -15,9 +15,10 @@ from tillhouse.operators.envelopes import decode, over_both_topics
 from tillhouse.operators.skew import KeySet, salted_join
 from tillhouse.schemas import CUSTOMER_RECORDS, INSTANT, LONG, TEXT, RecordKind, struct_of
 from tillhouse.session import cached
-from tillhouse.sources.keyed_table import FOLDER, KeyedTable
+from tillhouse.sources.keyed_table import KeyedTable
 from tillhouse.sources.topics import Topic
 from tillhouse.sources.warehouse import Warehouse
+from tillhouse.streaming.memory import logged_during
 from tillhouse.streaming.runner import StreamRunner
 from tillhouse.tables import ASC, CUSTOMERS, PURCHASES, TableSpec
 
@@ -89,12 +90,8 @@ def _affected_signups(batch: DataFrame, results: KeyedTable, old_customers: Data
 
 
 def _first_day_purchases(log: KeyedTable, signups: DataFrame) -> DataFrame:
-    bounds = signups.agg(F.unix_micros(F.min("signed_up_at")), F.unix_micros(F.max("day_ends")))
-    first, last = (F.timestamp_micros(F.lit(micros).cast(LONG)) for micros in bounds.first())
+    recent = logged_during(log, signups, "signed_up_at", "day_ends")
     sent = F.col("msg_time")
-    days = F.col(FOLDER).between(utc_day_text(first), utc_day_text(last))
-    # Repeats change neither figure, so the log's versions need not be resolved.
-    recent = log.versions(days).where(sent.between(first, last)).select(*_ACTIVITY.columns)
     return (
         salted_join(recent, signups, ["customer_id"])
         .where((sent >= F.col("signed_up_at")) & (sent < F.col("day_ends")))

@@ -1,20 +1,23 @@
 """Live counts per window of sending time, kept in Spark's state store.
 
-A batch costs only its own rows. There is no watermark, because a message counts however late it
-arrives; the state therefore grows with the stream and belongs in RocksDB.
+There is no watermark, because a message counts however late it arrives. The state therefore grows
+with the stream and belongs in RocksDB.
 """
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.money import total
-from tillhouse.functions.times import MINUTE, floor_to
+from tillhouse.functions.times import MINUTE, floor_to, utc_day_text
 from tillhouse.operators.envelopes import decode, over_both_topics
+from tillhouse.operators.skew import KeySet
 from tillhouse.operators.topic_health import deliveries
 from tillhouse.schemas import INSTANT, LONG, PURCHASE_RECORDS, TEXT, struct_of
 from tillhouse.sources.topics import Topic
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.runner import StreamRunner
+from tillhouse.streaming.memory import first_sightings, logged_during
+from tillhouse.streaming.runner import StreamRunner, write_once
 from tillhouse.tables import ASC, PURCHASES, TableSpec
 
 TOPIC_THROUGHPUT = TableSpec(
@@ -38,6 +41,14 @@ VELOCITY_ALERTS = TableSpec(
     clustering=(("window_start", ASC),),
 )
 
+_VELOCITY_TALLIES = TableSpec(
+    "velocity_alerts_tallies",
+    struct_of(window_start=INSTANT, customer_id=TEXT, write_id=TEXT, purchases=LONG, stores=LONG),
+    "window_start",
+    clustering=(("customer_id", ASC), ("write_id", ASC)),
+    folder_of=utc_day_text,
+)
+
 
 def start_throughput(
     runner: StreamRunner, customer_topic: Topic, purchase_topic: Topic, warehouse: Warehouse
@@ -68,21 +79,34 @@ def start_velocity_alerts(
     """List in `VELOCITY_ALERTS` each customer and window with many different purchases.
 
     Streams cannot count distinct values. So each purchase id and each store becomes a sighting
-    of its own, repeated sightings are dropped, and the rest are counted. That also spreads the
-    busiest customer's state over all tasks.
+    of its own, and the first sightings of each batch are added to their window's tally. That also
+    spreads the busiest customer's state over all tasks.
     """
     messages = runner.subscribe(VELOCITY_ALERTS.name, topic)
     purchases = decode(messages, PURCHASE_RECORDS.only("customer_id", "store_location"))
+    key = VELOCITY_ALERTS.key
     sightings = (
         purchases.where(PURCHASES.has_usable_key())
         .withColumn("window_start", F.window("msg_time", window, slide)["start"])
-        .unpivot(VELOCITY_ALERTS.key, ["purchase_id", "store_location"], "field", "value")
+        .unpivot(key, ["purchase_id", "store_location"], "field", "value")
         .dropna()
-        .distinct()
     )
-    counts = sightings.groupBy(*VELOCITY_ALERTS.key).agg(
-        F.count_if(F.col("field") == "purchase_id").alias("purchases"),
-        F.count_if(F.col("field") == "store_location").alias("stores"),
-    )
-    alerts = counts.where(F.col("purchases") >= min_purchases)
-    return runner.into_table(alerts, warehouse.table(VELOCITY_ALERTS), mode="update")
+    tallies, alerts = map(warehouse.table, (_VELOCITY_TALLIES, VELOCITY_ALERTS))
+
+    def apply(firsts: DataFrame, write_id: str) -> None:
+        counts = firsts.groupBy(*key).agg(
+            F.lit(write_id).alias("write_id"),
+            F.count_if(F.col("field") == "purchase_id").alias("purchases"),
+            F.count_if(F.col("field") == "store_location").alias("stores"),
+        )
+        news = tallies.written(write_once(tallies, counts, write_id))
+        totals = (
+            KeySet.of(news, key)
+            .rows_of(logged_during(tallies, news, "window_start", "window_start"))
+            .groupBy(*key)
+            .agg(F.sum("purchases").alias("purchases"), F.sum("stores").alias("stores"))
+        )
+        alerts.upsert(totals.where(F.col("purchases") >= min_purchases), write_id)
+
+    firsts = first_sightings(sightings)
+    return runner.for_each_batch(alerts.spec.name, firsts, apply, [tallies, alerts], mode="update")

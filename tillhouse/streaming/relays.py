@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.functions import wire
 from tillhouse.operators.envelopes import decode
 from tillhouse.operators.producer import publish_records
 from tillhouse.operators.skew import KeySet, salted_join
@@ -23,13 +22,14 @@ from tillhouse.schemas import (
 from tillhouse.session import cached
 from tillhouse.sources.topics import Topic
 from tillhouse.sources.warehouse import Warehouse
+from tillhouse.streaming.memory import first_sightings
 from tillhouse.streaming.runner import StreamRunner
 from tillhouse.tables import ASC, TableSpec
 
 BUYER_DETAILS = ("city", "state", "gender")
 _SALE = ("purchase_id", "customer_id", "product_category", "purchase_date", "total_amount")
 
-# Both tables are keyed by message, so a second delivery is the same row and needs no state.
+# These two tables are keyed by message, so a second delivery is the same row and needs no state.
 MESSAGE_ARCHIVE = TableSpec(
     "message_archive", MESSAGE, "msg_partition", clustering=(("msg_offset", ASC),)
 )
@@ -46,6 +46,13 @@ ENRICHED_PURCHASES = TableSpec(
     clustering=(("msg_offset", ASC),),
 )
 
+PURCHASE_VERSIONS = TableSpec(
+    "purchase_versions",
+    PURCHASE,
+    "customer_id",
+    clustering=tuple((name, ASC) for name in PURCHASE.fieldNames() if name != "customer_id"),
+)
+
 
 def start_publishing(
     runner: StreamRunner, records: DataFrame, kind: RecordKind, topic: Topic
@@ -62,18 +69,14 @@ def start_archive(runner: StreamRunner, topic: Topic, warehouse: Warehouse) -> S
     return runner.into_table(messages, warehouse.table(MESSAGE_ARCHIVE))
 
 
-def start_drop_resends(runner: StreamRunner, topic: Topic, folder: str) -> StreamingQuery:
-    """Append each distinct version of a purchase to a Parquet folder exactly once.
+def start_drop_resends(runner: StreamRunner, topic: Topic, warehouse: Warehouse) -> StreamingQuery:
+    """Append each distinct version of a purchase to `PURCHASE_VERSIONS` exactly once.
 
-    A repeat is dropped however late it comes, so the state keeps a 32-byte digest of every
-    version for good.
+    A repeat is dropped however late it comes, so the state keeps every version for good.
     """
-    name = "drop_resends"
-    columns = PURCHASE_RECORDS.columns
-    digest = F.unhex(F.sha2(F.to_json(F.struct(*columns), wire.WRITE_OPTIONS), 256))
-    purchases = decode(runner.subscribe(name, topic), PURCHASE_RECORDS)
-    versions = purchases.withColumn("digest", digest).dropDuplicates(["digest"])
-    return runner.writer(name, versions.select(*columns)).format("parquet").start(folder)
+    purchases = decode(runner.subscribe(PURCHASE_VERSIONS.name, topic), PURCHASE_RECORDS)
+    versions = first_sightings(purchases.select(*PURCHASE_VERSIONS.columns))
+    return runner.into_table(versions, warehouse.table(PURCHASE_VERSIONS), mode="update")
 
 
 def start_enrichment(

@@ -4,19 +4,20 @@ import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillhouse.session import workspace
-from tillhouse.sources.keyed_table import KeyedTable
+from tillhouse.sources.keyed_table import Commit, KeyedTable
 from tillhouse.sources.topics import Topic
 from tillhouse.sources.warehouse import ConnectorTable, Warehouse
 
 POLL_SECONDS = 0.05
 
 # Receives a micro-batch and an id that is the same whenever that batch is replayed.
-BatchHandler = Callable[[DataFrame, str], None]
+BatchHandler = Callable[[DataFrame, str], object]
 
 
 @dataclass(frozen=True)
@@ -72,13 +73,14 @@ class StreamRunner:
         self, rows: DataFrame, table: KeyedTable, mode: str = "append"
     ) -> StreamingQuery:
         """Start a stream, named as `table`, that upserts its rows into the table."""
+        return self.for_each_batch(table.spec.name, rows, partial(write_once, table), [table], mode)
 
-        def upsert(batch: DataFrame, write_id: str) -> None:
-            # A stateful stream saves its state only if the batch is computed, also in a replay.
-            # Writing the same rows twice is harmless, so `write_id` is not used to skip them.
-            table.upsert(batch)
 
-        return self.for_each_batch(table.spec.name, rows, upsert, [table], mode)
+def write_once(table: KeyedTable, batch: DataFrame, write_id: str) -> Commit:
+    """Upsert a batch unless it is a replay. Compute it even then, or no state would be saved."""
+    if table.find(write_id):
+        batch.write.format("noop").mode("append").save()
+    return table.upsert(batch, write_id)
 
 
 def await_streams(*queries: StreamingQuery, stop: threading.Event | None = None) -> None:
