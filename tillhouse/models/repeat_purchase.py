@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.times import utc_day
 from tillhouse.session import materialize
 
-# Purchases are counted over each of these numbers of days before the cut-off.
+# Visits, that is days with a purchase, are counted over each of these spans before the cut-off.
 LOOKBACK_DAYS = (90, 180, 365)
 
 
@@ -23,7 +23,8 @@ def predict_repeat_purchase(purchases: DataFrame, start: date, end: date) -> Dat
     """
     rehearsal = start - (end - start)
     buyers = materialize(
-        purchases.withColumn("day", utc_day("purchase_date"))
+        purchases.select("customer_id", utc_day("purchase_date").alias("day"))
+        .distinct()
         .groupBy("customer_id")
         .agg(
             _history(rehearsal).alias("then"),
@@ -31,9 +32,9 @@ def predict_repeat_purchase(purchases: DataFrame, start: date, end: date) -> Dat
             _history(start).alias("now"),
             _bought(start, end).alias("bought_again"),
         )
-        .where(F.col("now.purchases") > 0)
+        .where(F.col("now.visits") > 0)
     )
-    examples = buyers.where(F.col("then.purchases") > 0).select(
+    examples = buyers.where(F.col("then.visits") > 0).select(
         "label", array_to_vector(F.array(*_features("then"))).alias("features")
     )
     if examples.select("label").distinct().count() == 2:
@@ -47,12 +48,12 @@ def predict_repeat_purchase(purchases: DataFrame, start: date, end: date) -> Dat
 
 
 def _history(cutoff: date) -> Column:
-    """Aggregate: what a customer's purchases before `cutoff` say."""
+    """Aggregate: what a customer's visits before `cutoff` say."""
     days_ago = F.when(F.col("day") < cutoff, F.datediff(F.lit(cutoff), "day"))
     return F.struct(
         F.min(days_ago).alias("recency_days"),
         F.max(days_ago).alias("tenure_days"),
-        F.count(days_ago).alias("purchases"),
+        F.count(days_ago).alias("visits"),
         *(F.count_if(days_ago <= days).alias(f"last_{days}") for days in LOOKBACK_DAYS),
     )
 
@@ -63,7 +64,7 @@ def _bought(start: date, end: date) -> Column:
 
 def _features(history: str) -> list[Column]:
     past = F.col(history)
-    names = ["recency_days", "tenure_days", "purchases", *(f"last_{d}" for d in LOOKBACK_DAYS)]
-    # The purchases that the customer would have made since the last one at their usual pace.
-    overdue = past["recency_days"] * past["purchases"] / past["tenure_days"]
+    names = ["recency_days", "tenure_days", "visits", *(f"last_{d}" for d in LOOKBACK_DAYS)]
+    # The visits that the customer would have made since the last one at their usual pace.
+    overdue = past["recency_days"] * past["visits"] / past["tenure_days"]
     return [*(F.log1p(past[name]) for name in names), F.log1p(overdue)]
