@@ -19,7 +19,7 @@ def spark(tmp_path_factory):
         # Far from UTC and with daylight saving: no result may depend on the session's zone.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*, 2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -42,6 +42,7 @@ def test_live_totals_begin_with_restored_dumps(spark, tmp_path, capsys):
     dumps = tmp_path / "dumps"
     dumps.mkdir()
     (dumps / "good.json").write_text(as_json([purchase("p1"), purchase("p2")], indent=2))
+    # A broken file, made up for the test.
     (dumps / "cut.json").write_text("[{")
     correction = message(0, purchase("p2", total_amount=2.37))
     deliver(FolderTopic("purchases", str(tmp_path)), [correction])

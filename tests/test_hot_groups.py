@@ -21,7 +21,7 @@ from tillhouse.operators.ordered import (
     RunningSum,
     in_order,
 )
-from tillhouse.operators.skew import find_hot_keys, salted_join
+from tillhouse.operators.skew import KeySet, find_hot_keys, salted_join
 from tillhouse.operators.versions import POSITION
 from tillhouse.plans import sql
 from tillhouse.plans.catalog import all_jobs
@@ -109,6 +109,22 @@ def test_a_salted_join_spreads_hot_and_null_keys(lopsided):
     assert largest_task_share(joined.checkpoint()) < 0.25
 
 
+@pytest.mark.parametrize("is_small", [True, False])
+def test_a_key_set_parts_a_table_exactly_and_null_matches_null(lopsided, monkeypatch, is_small):
+    # A sieve this small lets through many rows that the join must then turn away.
+    monkeypatch.setattr(skew, "SIEVE_WORDS", 4)
+    wanted = "coalesce(value, 0) < 2 AND coalesce(key, '') != '7'"
+    keys = KeySet(lopsided.where(wanted).select("key", "value").distinct(), is_small)
+    assert_same_table(keys.rows_of(lopsided), lopsided.where(wanted).toArrow())
+    assert_same_table(keys.other_rows_of(lopsided), lopsided.where(f"NOT ({wanted})").toArrow())
+
+
+def test_few_other_rows_get_through_the_sieve_to_the_shuffle(lopsided, monkeypatch):
+    monkeypatch.setattr(skew, "SIEVE_WORDS", 2**9)
+    keys = KeySet(lopsided.where("id < 3600").select("id"), is_small=False)
+    assert 3_600 <= keys._sieved(lopsided).count() < 3_600 + 56_400 / 25
+
+
 @pytest.mark.usefixtures("small_keys_count_as_hot")
 @pytest.mark.parametrize(
     "name",

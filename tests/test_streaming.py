@@ -1,4 +1,7 @@
-"""Streams give their batch result for any arrival order, batch size, restart and replay."""
+"""Streams give their batch result for any arrival order, batch size, restart and replay.
+
+The messages, including the broken ones, are made up for the tests.
+"""
 
 import json
 import random

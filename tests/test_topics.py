@@ -3,9 +3,12 @@ from collections import defaultdict
 from dataclasses import replace
 
 import pytest
+from pyspark import TaskContext
 
-from tests.builders import customer, frame, purchase, rows, tuples
+from tests.builders import NEW_YEAR, customer, frame, purchase, rows, tuples
 from tests.comparison import assert_same_table
+from tillhouse.operators.envelopes import decode
+from tillhouse.operators.generate import generate_customers
 from tillhouse.operators.producer import publish_records
 from tillhouse.plans import publishing
 from tillhouse.schemas import CUSTOMER, CUSTOMER_RECORDS, MESSAGE, PURCHASE, PURCHASE_RECORDS
@@ -49,6 +52,19 @@ def test_keys_keep_their_partition_and_offsets_run_on_without_gaps(spark, topic)
     assert all(len(used) == 1 for used in partitions.values())
 
 
+def test_tasks_that_fail_and_are_retried_publish_each_record_once(spark, topic):
+    def fail_late_in_the_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("the executor went away")
+
+    people = generate_customers(spark.range(100, numPartitions=2), 1, NEW_YEAR)
+    flaky = people.mapInArrow(fail_late_in_the_first_attempt, CUSTOMER)
+    assert publish_records(topic, flaky, CUSTOMER_RECORDS) == PublishCounts(sent=100, errors=0)
+    assert sum(topic.end_offsets(spark).values()) == 100
+    assert tuples(decode(topic.read(spark), CUSTOMER_RECORDS), *people.columns) == tuples(people)
+
+
 def test_oversized_messages_are_counted_as_errors(spark, topic):
     people = frame(spark, [customer("c1"), customer("c2", address="x" * 2_000)], CUSTOMER)
     limited = replace(topic, max_message_bytes=1_000)

@@ -39,7 +39,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
-    options.command(spark or build_session(options.master), options)
+    settings = dict(setting.split("=", 1) for setting in options.conf)
+    options.command(spark or build_session(options.master, settings), options)
 
 
 def create(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -150,6 +151,7 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillhouse", description=__doc__)
     parser.add_argument("--master", help="Spark master; by default that of the environment")
+    parser.add_argument("--conf", action="append", default=[], help="a Spark setting, as key=value")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(command: Command, *groups: Callable[[argparse.ArgumentParser], None]):
@@ -190,6 +192,11 @@ def _topic_options(parser: argparse.ArgumentParser) -> None:
     place.add_argument("--topic-folder", help="folder that stands in for the brokers")
     parser.add_argument("--customer-topic", default=CUSTOMER_RECORDS.name)
     parser.add_argument("--purchase-topic", default=PURCHASE_RECORDS.name)
+    parser.add_argument(
+        "--starting-offsets",
+        choices=["earliest", "latest"],
+        help="where a new consumer joins; by default latest on Kafka and earliest in a folder",
+    )
 
 
 def _producer_options(parser: argparse.ArgumentParser) -> None:
@@ -235,8 +242,11 @@ def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
 def _topics(options: argparse.Namespace) -> list[Topic]:
     names = (options.customer_topic, options.purchase_topic)
     if options.bootstrap_servers:
-        return [KafkaTopic(name, options.bootstrap_servers) for name in names]
-    return [FolderTopic(name, options.topic_folder) for name in names]
+        topic, place = KafkaTopic, options.bootstrap_servers
+    else:
+        topic, place = FolderTopic, options.topic_folder
+    start = options.starting_offsets or topic.starting_offsets
+    return [topic(name, place, start) for name in names]
 
 
 def _stop_on_signal() -> threading.Event:

@@ -58,7 +58,8 @@ def assign_customers(
     else:
         # Every line draws, needed or not: null slots would all meet in one task.
         slot = draws.integer("customer", 1, pool.size)
-        offered = lines.withColumn("slot", slot).join(pool.slots, "slot", "left")
+        slots = broadcast_if_small(pool.slots, pool.size)
+        offered = lines.withColumn("slot", slot).join(slots, "slot", "left")
     return (
         offered.withColumn("drawn", F.col("customer_id").isNull())
         .withColumn("customer_id", F.coalesce("customer_id", "drawn_id"))
@@ -176,7 +177,7 @@ def _with_category(sales: DataFrame, rules: DataFrame, draws: Draws) -> DataFram
     month = Window.partitionBy("month_no")
     in_turn = month.orderBy("product_category")
     stretches = (
-        monthly_weights(broadcast_if_small(rules))
+        monthly_weights(rules)
         .withColumn("reach", F.sum("weight").over(in_turn))
         .withColumn("upper", F.col("reach") / F.max("reach").over(month))
         .withColumn("lower", F.lag("upper", default=0.0).over(in_turn))
@@ -185,7 +186,7 @@ def _with_category(sales: DataFrame, rules: DataFrame, draws: Draws) -> DataFram
         {"month_no": F.month(utc_day("purchase_date")), "point": draws.uniform("category")}
     )
     inside = (F.col("point") >= F.col("lower")) & (F.col("point") < F.col("upper"))
-    return drawn.join(stretches, "month_no").where(inside)
+    return drawn.join(broadcast_if_small(stretches, 12 * rules.count()), "month_no").where(inside)
 
 
 def _product_name(draws: Draws) -> Column:

@@ -5,17 +5,22 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.session import shuffle_width
 
+# Hot keys are looked for in this share of the rows; the work itself always takes every row.
 SAMPLE_RATE = 0.01
 MIN_HOT_ROWS = 10_000
+MAX_HOT_KEYS = 2_000
 
 # About 100 MB of pairs of UUIDs.
 MAX_BROADCAST_KEYS = 1_000_000
 
+# The size of a Bloom filter in 64-bit words. With 30 million keys it lets 1 in 30 others through.
+SIEVE_WORDS = 2**22
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -34,28 +39,32 @@ class HotKeys:
 
 
 def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys:
-    """Estimate which keys would fill more than half of one shuffle partition on their own.
-
-    Fewer than two keys per partition can be that large, which bounds the answer.
-    """
-    most = 2 * shuffle_width(rows.sparkSession)
+    """Estimate the largest keys that would each fill more than half of a shuffle partition."""
     counts = (
         rows.select(F.xxhash64(*columns).alias("hash"))
         .sample(SAMPLE_RATE, seed=1)
         .rollup("hash")
         .count()
+        .where(F.col("count") > MIN_HOT_ROWS * SAMPLE_RATE)
         .orderBy(F.desc("count"))
-        .take(most + 1)
+        .take(MAX_HOT_KEYS + 1)
     )
     sizes = dict(counts)
-    least = max(sizes.pop(None, 0) / most, MIN_HOT_ROWS * SAMPLE_RATE)
-    hashes = [key for key, size in sizes.items() if size > least]
+    half_a_partition = sizes.pop(None, 0) / (2 * shuffle_width(rows.sparkSession))
+    hashes = [key for key, size in sizes.items() if size > half_a_partition]
     return HotKeys(F.xxhash64(*columns).isin(hashes) if hashes else None)
 
 
-def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Mark a table that is cheap to count for broadcasting, provided that it is small."""
-    return F.broadcast(lookup) if lookup.count() <= MAX_BROADCAST_KEYS else lookup
+def salt_count(spark: SparkSession) -> int:
+    """Into how many parts a hot key is split: enough to reach all tasks about evenly."""
+    return max(64, shuffle_width(spark))
+
+
+def broadcast_if_small(lookup: DataFrame, size: int | None = None) -> DataFrame:
+    """Mark a narrow table for broadcasting if it is small. It is counted unless `size` is given."""
+    if size is None:
+        size = lookup.count()
+    return F.broadcast(lookup) if size <= MAX_BROADCAST_KEYS else lookup
 
 
 def salted_join(
@@ -75,7 +84,7 @@ def salted_join(
         hot = find_hot_keys(rows, on)
     if not hot:
         return rows.join(lookup, list(on), how)
-    salts = F.when(hot.test, 4 * shuffle_width(rows.sparkSession)).otherwise(1)
+    salts = F.when(hot.test, salt_count(rows.sparkSession)).otherwise(1)
     # The task's number parts identical rows, and unlike `rand()` is the same when it is retried.
     dealt = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
@@ -87,7 +96,8 @@ class KeySet:
     """Values of some key columns, by which to pick rows out of a much larger table.
 
     A set that was counted and found small is broadcast, so the table is scanned but not shuffled.
-    A larger one takes a salted join. Null matches null.
+    A larger one is joined, after a Bloom filter of fixed size has sieved out most other rows.
+    Null matches null.
     """
 
     keys: DataFrame
@@ -99,7 +109,7 @@ class KeySet:
         return cls(rows.select(*columns).distinct(), rows.count() <= MAX_BROADCAST_KEYS)
 
     def rows_of(self, table: DataFrame) -> DataFrame:
-        return self._join(table, "left_semi")
+        return self._join(table if self.is_small else self._sieved(table), "left_semi")
 
     def other_rows_of(self, table: DataFrame) -> DataFrame:
         return self._join(table, "left_anti")
@@ -111,6 +121,17 @@ class KeySet:
         joined = salted_join(table.select("*", key), self.keys.select(key), ["_key"], how)
         return joined.drop("_key")
 
+    def _sieved(self, table: DataFrame) -> DataFrame:
+        """A key's hash picks one word and three bits in it. A row stays if all three are set."""
+        digest = F.xxhash64(*self.keys.columns)
+        word = F.pmod(digest, SIEVE_WORDS)
+        places = [F.shiftright(digest, start).bitwiseAND(63).cast("int") for start in (40, 48, 56)]
+        a, b, c = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+        bits = a.bitwiseOR(b).bitwiseOR(c)
+        sieve = self.keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+        passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+        return table.join(F.broadcast(sieve), passes, "left_semi")
+
 
 def join_with_nulls(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"

@@ -22,10 +22,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.operators.skew import KeySet, find_hot_keys
+from tillhouse.operators.skew import KeySet, find_hot_keys, salt_count
 from tillhouse.operators.versions import POSITION, POSITION_TYPE, latest_by_key
 from tillhouse.schemas import FLAG, LONG, TEXT, struct_of
-from tillhouse.session import shuffle_width
 from tillhouse.sources.folders import MARK_SUCCESS, Folder
 from tillhouse.tables import TableSpec
 
@@ -240,7 +239,7 @@ class KeyedTable:
         """
         if prefer and (hot := find_hot_keys(rows, self.spec.key)):
             write = F.hash(*(name for name in prefer if name != COMMIT))
-            salt = F.pmod(write, 4 * shuffle_width(self.spark))
+            salt = F.pmod(write, salt_count(self.spark))
             thinned = _tallied(rows.where(hot.test).distinct(), [*self.spec.key, salt], prefer)
             rows = rows.where(~hot.test).unionByName(thinned)
         ranged = self._with_folder(rows).repartitionByRange(*self._order())

@@ -13,7 +13,7 @@ from tillhouse.session import in_parallel
 from tillhouse.sources.keyed_table import FOLDER, KeyedTable
 from tillhouse.tables import WAREHOUSE_TABLES, TableSpec
 
-DEFAULT_NAMESPACE = "datawarehouse"
+DEFAULT_NAMESPACE = "shop"
 
 _EMPTY_FOLDER = "empty"
 

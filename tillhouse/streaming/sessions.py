@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.times import MINUTE, floor_to, micros_between, shifted
 from tillhouse.operators.envelopes import decode
-from tillhouse.operators.skew import KeySet
+from tillhouse.operators.skew import KeySet, salted_join
 from tillhouse.schemas import INSTANT, INT, LONG, PURCHASE_RECORDS, TEXT, struct_of
 from tillhouse.session import cached
 from tillhouse.sources.keyed_table import DELETED, FIRST_COMMIT, Commit, KeyedTable
@@ -78,7 +78,7 @@ def start_sessions(
         news = tallies.written(tallies.upsert(_tally(log, change, gap), write_id))
         touched = KeySet.of(news, ["customer_id"])
         with cached(_reopened(sessions.read(among=touched), news, gap)) as reopened:
-            affected = _within_reach(tallies.read(among=touched), news, reopened)
+            affected = _within_reach(touched.rows_of(tallies.versions()), news, reopened)
             old_keys = reopened.select(*sessions.spec.key)
             rows = _sessions_from(affected, gap).join(old_keys, sessions.spec.key, "full")
             sessions.upsert(rows.withColumn(DELETED, F.col("messages").isNull()), write_id)
@@ -141,7 +141,7 @@ def _within_reach(tallies: DataFrame, news: DataFrame, reopened: DataFrame) -> D
     """The tallies of the news and of the reopened sessions."""
     times = reopened.withColumnsRenamed({"session_start": "first", "session_end": "last"})
     reach = _span(news.unionByName(times, allowMissingColumns=True))
-    return tallies.join(reach, "customer_id").where(
+    return salted_join(tallies.select(*_TALLIES.columns), reach, ["customer_id"]).where(
         F.col("first").between(F.col("since"), F.col("until"))
     )
 
