@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from tests.builders import customer, frame, plan_of, purchase, tuples
 from tests.comparison import assert_same_table, run_sql
-from tillhouse.operators import skew
 from tillhouse.operators.baskets import products_bought_together
 from tillhouse.operators.identities import resolve_identities
-from tillhouse.operators.ordered import (
+from tillhouse.plans import sql
+from tillhouse.plans.catalog import all_jobs
+from tillhouse.relational import skew
+from tillhouse.relational.ordered import (
     Following,
     LastKnown,
     Previous,
@@ -21,10 +23,8 @@ from tillhouse.operators.ordered import (
     RunningSum,
     in_order,
 )
-from tillhouse.operators.skew import KeySet, find_hot_keys, salted_join
-from tillhouse.operators.versions import POSITION
-from tillhouse.plans import sql
-from tillhouse.plans.catalog import all_jobs
+from tillhouse.relational.skew import KeySet, find_hot_keys, salted_join
+from tillhouse.relational.versions import POSITION
 from tillhouse.schemas import CUSTOMER, LONG, PURCHASE, TEXT, struct_of
 from tillhouse.sources.keyed_table import VERSIONS
 from tillhouse.tables import TableSpec

@@ -55,9 +55,10 @@ def test_a_folder_of_dumps_is_imported_with_broken_files_set_aside(spark, tmp_pa
     (tmp_path / "latin.json").write_bytes(whole.replace("Teal", "Téal").encode("latin-1"))
 
     files = json_files.read_dump_folder(spark, str(tmp_path))
-    assert rows(json_files.dump_records(files, PURCHASE_RECORDS), "record_no") == [
+    imported = json_files.import_dumps(files, PURCHASE_RECORDS, str(tmp_path / "imported"))
+    assert rows(imported.records, "record_no") == [
         {"file_name": "whole.json", "record_no": 1, **purchase("p1")},
         {"file_name": "whole.json", "record_no": 4, **purchase("p1", quantity=None)},
     ]
-    unreadable = tuples(json_files.unreadable_dumps(files), "file_name")
+    unreadable = tuples(imported.unreadable_files)
     assert unreadable == [("cut.json",), ("latin.json",), ("object.json",)]

@@ -2,7 +2,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from tillhouse.session import shared_folder, use_all_cores, workspace
+from tillhouse.relational.frames import use_all_cores
+from tillhouse.session import shared_folder, workspace
 
 
 def test_workspaces_are_new_folders_under_the_checkpoint_dir(spark):

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.operators import event_log, producer, reports, summary, upkeep
 from tillhouse.plans.catalog import all_jobs
 from tillhouse.schemas import CUSTOMER_RECORDS, PURCHASE_RECORDS, RECORD_KINDS
-from tillhouse.session import build_session
+from tillhouse.session import build_session, fresh_folder
 from tillhouse.sources import json_files
 from tillhouse.sources.dataset import stored_tables
 from tillhouse.sources.topics import FolderTopic, KafkaTopic, Topic
@@ -89,8 +89,9 @@ def restore(spark: SparkSession, options: argparse.Namespace) -> None:
     """Add the records in a folder of JSON array dumps to their tables; show unreadable files."""
     kind = CUSTOMER_RECORDS if options.kind == CUSTOMER_RECORDS.name else PURCHASE_RECORDS
     files = json_files.read_dump_folder(spark, options.dumps)
-    upkeep.add_records(_warehouse(spark, options), json_files.dump_records(files, kind), kind)
-    _show(json_files.unreadable_dumps(files))
+    imported = json_files.import_dumps(files, kind, fresh_folder(spark, "import"))
+    upkeep.add_records(_warehouse(spark, options), imported.records, kind)
+    _show(imported.unreadable_files)
 
 
 def rebuild(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.text import first_match
 from tillhouse.functions.times import utc_hour
-from tillhouse.operators.skew import find_hot_keys, salted_join
+from tillhouse.relational.skew import find_hot_keys, salted_join
 
 # The relative spread assumed for a product, worth this many purchases, before its own is known.
 PRIOR_SPREAD = {"price": 0.1, "quantity": 0.5}

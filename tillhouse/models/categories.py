@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import instant
-from tillhouse.operators.skew import broadcast_if_small, salted_join
-from tillhouse.operators.versions import top_by_key
+from tillhouse.relational.frames import materialize
+from tillhouse.relational.skew import broadcast_if_small, salted_join
+from tillhouse.relational.versions import top_by_key
 from tillhouse.schemas import TEXT
-from tillhouse.session import materialize
 
 HASHED_TERMS = 2**16
 

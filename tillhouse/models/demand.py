@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import total
 from tillhouse.functions.times import utc_day
 from tillhouse.operators.sales import in_listed_categories
-from tillhouse.session import materialize
+from tillhouse.relational.frames import materialize
 
 LEVEL_DAYS = 28
 PATTERN_DAYS = 364

@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.buyers import purchases_before
-from tillhouse.operators.ordered import Previous, RowNumber, in_order
-from tillhouse.operators.skew import HotKeys, find_hot_keys, salted_join
-from tillhouse.session import materialize, shuffle_width
+from tillhouse.relational.frames import materialize
+from tillhouse.relational.ordered import Previous, RowNumber, in_order
+from tillhouse.relational.skew import HotKeys, find_hot_keys, salted_join
+from tillhouse.session import shuffle_width
 
 # Taste is read from the most widely bought products, reduced to their main components.
 SIGNATURE_PRODUCTS = 256

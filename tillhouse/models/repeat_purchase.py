@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import utc_day
-from tillhouse.session import materialize
+from tillhouse.relational.frames import materialize
 
 # Visits, that is days with a purchase, are counted over each of these spans before the cut-off.
 LOOKBACK_DAYS = (90, 180, 365)

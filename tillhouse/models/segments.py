@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.buyers import recency_frequency_spend
-from tillhouse.session import materialize
+from tillhouse.relational.frames import materialize
 
 # In standard deviations: centres that move less than this change hardly anyone's segment.
 TOLERANCE = 0.005

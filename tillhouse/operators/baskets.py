@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.sales import in_listed_categories
-from tillhouse.operators.skew import find_hot_keys, salted_join
-from tillhouse.session import materialize
+from tillhouse.relational.frames import materialize
+from tillhouse.relational.skew import find_hot_keys, salted_join
 
 BASKET = ("customer_id", "store_location", "purchase_date")
 PAIR = ("product_a", "product_b")

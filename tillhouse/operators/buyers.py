@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import average_order, money_total
 from tillhouse.functions.text import first_match
 from tillhouse.functions.times import age_on, instant, seconds_between, utc_day, utc_month
-from tillhouse.operators.ordered import Previous, RowNumber, RunningSum, in_order
+from tillhouse.relational.frames import materialize
+from tillhouse.relational.ordered import Previous, RowNumber, RunningSum, in_order
 from tillhouse.schemas import INT, MONEY_SUM
-from tillhouse.session import materialize
 
 # The oldest age of each band; anyone older is "over_80".
 AGE_BANDS = {"under_18": 17, "18_29": 29, "30_44": 44, "45_59": 59, "60_80": 80}

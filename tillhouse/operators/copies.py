@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import utc_day_text
-from tillhouse.operators.versions import message_position
+from tillhouse.relational.versions import message_position
 from tillhouse.schemas import CUSTOMER_RECORDS, PURCHASE_RECORDS
 from tillhouse.tables import (
     CUSTOMERS,

@@ -10,9 +10,10 @@ from tillhouse.functions.text import first_match, uuid_from
 from tillhouse.operators.copies import TABLES_FED_BY
 from tillhouse.operators.envelopes import MESSAGE_ID, is_accepted, open_envelopes
 from tillhouse.operators.upkeep import add_records
-from tillhouse.operators.versions import POSITION, POSITION_TYPE, latest_by_key, message_position
+from tillhouse.relational.frames import materialize
+from tillhouse.relational.versions import POSITION, POSITION_TYPE, latest_by_key, message_position
 from tillhouse.schemas import RECORD_KINDS, TEXT, RecordKind
-from tillhouse.session import in_parallel, materialize
+from tillhouse.session import in_parallel
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import STREAMING_EVENTS
 

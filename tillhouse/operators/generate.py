@@ -1,13 +1,13 @@
 """Synthetic customers and purchases of any size, for load and integration tests.
 
-Both generators map a batch or a stream with a distinct `id` per row, such as `spark.range(n)`, to
+Both generators map a batch or a stream with a distinct `id` per row, such as `row_ids`, to
 records. A record depends only on the arguments and its id, never on how the work is divided.
 """
 
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse import shop
@@ -23,12 +23,14 @@ from tillhouse.functions.times import (
     years_before,
 )
 from tillhouse.operators import vocabulary as words
-from tillhouse.operators.ordered import RowNumber, in_order
 from tillhouse.operators.pricing import price_lines, price_point
 from tillhouse.operators.sales import monthly_weights
-from tillhouse.operators.skew import broadcast_if_small
+from tillhouse.relational.ordered import RowNumber, in_order
+from tillhouse.relational.skew import broadcast_if_small
 from tillhouse.schemas import CUSTOMER, INT, PURCHASE
 
+RECORDS_PER_TASK = 2_000_000
+
 
 @dataclass(frozen=True)
 class CustomerPool:
@@ -45,6 +47,12 @@ class CustomerPool:
         return cls(slots.withColumnRenamed("customer_id", "drawn_id"), slots.count())
 
 
+def row_ids(spark: SparkSession, count: int) -> DataFrame:
+    """The ids for `count` records, in tasks small enough to retry and to write as one file."""
+    tasks = max(spark.sparkContext.defaultParallelism, count // RECORDS_PER_TASK)
+    return spark.range(count, numPartitions=tasks)
+
+
 def assign_customers(
     lines: DataFrame, pool: CustomerPool | None, seed: int, id_column: str = "line_id"
 ) -> DataFrame:

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.envelopes import decode
-from tillhouse.operators.ordered import Following, LastKnown, Previous, RowNumber, in_order
-from tillhouse.operators.skew import find_hot_keys
-from tillhouse.operators.versions import POSITION, latest_by_key, message_position
+from tillhouse.relational.frames import materialize
+from tillhouse.relational.ordered import Following, LastKnown, Previous, RowNumber, in_order
+from tillhouse.relational.skew import find_hot_keys
+from tillhouse.relational.versions import POSITION, latest_by_key, message_position
 from tillhouse.schemas import CUSTOMER_RECORDS, INT, PURCHASE_RECORDS
-from tillhouse.session import materialize
 from tillhouse.tables import CUSTOMERS, PURCHASES
 
 CONTACT_FIELDS = ("email", "phone", "address", "city", "state", "zip_code")

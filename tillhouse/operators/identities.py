@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.skew import salted_join
-from tillhouse.session import as_written_table, materialize
+from tillhouse.relational.frames import as_written_table, materialize
+from tillhouse.relational.skew import salted_join
 
 # A token on more accounts than this is a placeholder, not a person.
 MAX_ACCOUNTS_PER_TOKEN = 10

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import in_utc, instant
-from tillhouse.operators.ordered import RowNumber, in_order
-from tillhouse.operators.skew import find_hot_keys, salted_join
+from tillhouse.relational.ordered import RowNumber, in_order
+from tillhouse.relational.skew import find_hot_keys, salted_join
 from tillhouse.sources.keyed_table import FOLDER, KeyedTable
 from tillhouse.tables import STREAMING_EVENTS, TableSpec
 

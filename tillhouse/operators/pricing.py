@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import to_cents
-from tillhouse.operators.skew import broadcast_if_small
+from tillhouse.relational.skew import broadcast_if_small
 from tillhouse.schemas import MONEY
 from tillhouse.shop import TAX_RATE, UNLISTED_MAX_PRICE, UNLISTED_MIN_PRICE
 

@@ -12,8 +12,14 @@ from tillhouse.operators.envelopes import (
     open_envelopes,
     over_both_topics,
 )
-from tillhouse.operators.generate import CustomerPool, generate_customers, generate_purchases
-from tillhouse.operators.skew import salted_join
+from tillhouse.operators.generate import (
+    CustomerPool,
+    generate_customers,
+    generate_purchases,
+    row_ids,
+)
+from tillhouse.relational.frames import literal_table, materialize
+from tillhouse.relational.skew import salted_join
 from tillhouse.schemas import (
     CUSTOMER_RECORDS,
     PURCHASE_RECORDS,
@@ -22,7 +28,6 @@ from tillhouse.schemas import (
     RecordKind,
     struct_of,
 )
-from tillhouse.session import literal_table, materialize
 from tillhouse.sources.topics import PublishCounts, Topic
 
 _LOG = logging.getLogger(__name__)
@@ -46,10 +51,10 @@ def fill_topics(
     rules: DataFrame | None = None,
 ) -> tuple[PublishCounts, PublishCounts]:
     """Publish invented customers, then purchases by the customers found on that topic."""
-    people = generate_customers(spark.range(customers), seed, as_of)
+    people = generate_customers(row_ids(spark, customers), seed, as_of)
     customers_sent = publish_records(customer_topic, people, CUSTOMER_RECORDS)
     pool = CustomerPool.of(known_customer_ids(customer_topic.read(spark)))
-    sales = generate_purchases(spark.range(purchases), seed, as_of, pool, rules)
+    sales = generate_purchases(row_ids(spark, purchases), seed, as_of, pool, rules)
     return customers_sent, publish_records(purchase_topic, sales, PURCHASE_RECORDS)
 
 

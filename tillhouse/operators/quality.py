@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from tillhouse import shop
 from tillhouse.functions.times import MINUTE, SECOND, age_on, micros_between, seconds_between
-from tillhouse.operators.ordered import Previous, in_order
-from tillhouse.operators.skew import broadcast_if_small, find_hot_keys, salted_join
+from tillhouse.relational.ordered import Previous, in_order
+from tillhouse.relational.skew import broadcast_if_small, find_hot_keys, salted_join
 from tillhouse.schemas import CUSTOMER, PURCHASE
 
 EMAIL_PATTERN = r"\A[a-z0-9._+-]+@[a-z0-9._+-]+\.[a-z0-9._+-]+\z"

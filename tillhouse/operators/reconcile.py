@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import money_total
 from tillhouse.operators.copies import TABLES_FED_BY, with_copy_columns
 from tillhouse.operators.envelopes import decode
-from tillhouse.operators.versions import latest_by_key, message_position
+from tillhouse.relational.frames import materialize
+from tillhouse.relational.versions import latest_by_key, message_position
 from tillhouse.schemas import PURCHASE_RECORDS
-from tillhouse.session import materialize
 
 _TABLE_LABELS = ("main", "date", "category")
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import average_order, money_total
-from tillhouse.operators.versions import top_by_key
+from tillhouse.relational.versions import top_by_key
 from tillhouse.schemas import INT, MONEY_SUM, TEXT
 
 TOP_PLACES = 10

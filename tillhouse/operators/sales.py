@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import money_total, total
 from tillhouse.functions.text import first_match
 from tillhouse.functions.times import utc_day, utc_month
-from tillhouse.operators.skew import broadcast_if_small
-from tillhouse.operators.versions import top_by_key
+from tillhouse.relational.skew import broadcast_if_small
+from tillhouse.relational.versions import top_by_key
 from tillhouse.schemas import INT, MONEY_SUM
 
 CUBE_DIMENSIONS = ("purchase_month", "product_category", "store_location", "payment_method")

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import average_order, money_total
 from tillhouse.functions.times import instant
-from tillhouse.operators.skew import KeySet
-from tillhouse.operators.versions import POSITION
+from tillhouse.relational.skew import KeySet
+from tillhouse.relational.versions import POSITION
 from tillhouse.schemas import INT
 from tillhouse.sources.keyed_table import Commit, KeyedTable
 

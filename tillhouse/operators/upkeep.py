@@ -10,7 +10,7 @@ from tillhouse.functions import wire
 from tillhouse.functions.text import first_match
 from tillhouse.operators.copies import TABLES_FED_BY, with_copy_columns, writes_for
 from tillhouse.operators.envelopes import decode
-from tillhouse.operators.skew import KeySet
+from tillhouse.relational.skew import KeySet
 from tillhouse.schemas import TEXT, RecordKind, struct_of
 from tillhouse.session import in_parallel
 from tillhouse.sources.keyed_table import COMMIT, FIRST_COMMIT, Commit, KeyedTable

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators import baskets, buyers, estimates, sales
 from tillhouse.plans import AS_OF
-from tillhouse.session import workspace, write_table
+from tillhouse.relational.frames import write_table
+from tillhouse.session import workspace
 from tillhouse.sources.dataset import read_input
 
 

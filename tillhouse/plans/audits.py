@@ -7,8 +7,9 @@ from tillhouse.operators.envelopes import over_both_topics
 from tillhouse.operators.identities import resolve_identities
 from tillhouse.operators.reconcile import disagreements, purchase_tables_from
 from tillhouse.plans import AS_OF
+from tillhouse.relational.frames import write_table
 from tillhouse.schemas import PURCHASE_RECORDS, RECORD_KINDS
-from tillhouse.session import workspace, write_table
+from tillhouse.session import workspace
 from tillhouse.sources.dataset import read_input, read_messages
 
 

@@ -11,9 +11,9 @@ from tillhouse.operators import envelopes
 from tillhouse.operators.copies import TABLES_FED_BY
 from tillhouse.operators.producer import publish_records
 from tillhouse.operators.reports import category_ranking
-from tillhouse.operators.versions import POSITION
+from tillhouse.relational.frames import use_all_cores
+from tillhouse.relational.versions import POSITION
 from tillhouse.schemas import CUSTOMER_RECORDS, PURCHASE_RECORDS, RecordKind
-from tillhouse.session import use_all_cores
 from tillhouse.sources.dataset import input_topic, input_topics, read_input, read_messages
 from tillhouse.sources.topics import FolderTopic, offsets_at
 from tillhouse.sources.warehouse import Warehouse

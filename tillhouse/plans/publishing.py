@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from tillhouse.functions import wire
 from tillhouse.operators import envelopes, generate, pricing, producer, reports
 from tillhouse.plans import AS_OF, SEED
+from tillhouse.relational.frames import use_all_cores, write_table
 from tillhouse.schemas import CUSTOMER_RECORDS, PURCHASE_RECORDS, RECORD_KINDS, TEXT, RecordKind
-from tillhouse.session import use_all_cores, workspace, write_table
+from tillhouse.session import workspace
 from tillhouse.shop import TAX_RATE
 from tillhouse.sources import json_files
 from tillhouse.sources.dataset import read_input
@@ -29,14 +30,14 @@ def publish_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def generate_customers(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Invent as many customers as are stored, and save them as JSON with their report."""
-    ids = spark.range(read_input(spark, data_dir, "stored_customers").count())
+    ids = generate.row_ids(spark, read_input(spark, data_dir, "stored_customers").count())
     customers = generate.generate_customers(ids, seed, AS_OF)
     return _save_with_report(customers, CUSTOMER_RECORDS, reports.customer_report)
 
 
 def generate_purchases(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Invent as many purchases as are stored, and save them as JSON with their report."""
-    ids = spark.range(read_input(spark, data_dir, "stored_purchases").count())
+    ids = generate.row_ids(spark, read_input(spark, data_dir, "stored_purchases").count())
     pool = generate.CustomerPool.of(read_input(spark, data_dir, "stored_customers"))
     rules = read_input(spark, data_dir, "category_rules")
     purchases = generate.generate_purchases(ids, seed, AS_OF, pool, rules)

@@ -9,7 +9,7 @@ from tillhouse.operators import history, lookups
 from tillhouse.operators.copies import writes_for
 from tillhouse.operators.envelopes import decode
 from tillhouse.operators.upkeep import backfill_copy
-from tillhouse.operators.versions import current_where
+from tillhouse.relational.versions import current_where
 from tillhouse.schemas import CUSTOMER_RECORDS, PURCHASE_RECORDS, RecordKind
 from tillhouse.session import workspace
 from tillhouse.sources.dataset import read_input, read_messages, requests_of_kind

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators import event_log, history, summary, upkeep
-from tillhouse.operators.versions import POSITION
 from tillhouse.plans import AS_OF
+from tillhouse.relational.frames import literal_table, write_table
+from tillhouse.relational.versions import POSITION
 from tillhouse.schemas import CUSTOMER_RECORDS, LONG, PURCHASE_RECORDS, TEXT, RecordKind, struct_of
-from tillhouse.session import in_parallel, literal_table, workspace, write_table
+from tillhouse.session import in_parallel, workspace
 from tillhouse.sources import json_files
 from tillhouse.sources.dataset import read_input, read_messages, requests_of_kind, stored_tables
 from tillhouse.sources.keyed_table import VERSIONS, KeyedTable
@@ -173,9 +174,4 @@ def _export(spark: SparkSession, data_dir: str, kind: RecordKind) -> DataFrame:
 def _import(spark: SparkSession, data_dir: str, kind: RecordKind) -> DataFrame:
     files = read_input(spark, data_dir, "dump_files").where(F.col("record_kind") == kind.name)
     with workspace(spark, "import") as folder:
-        outputs = [
-            (json_files.dump_records(files, kind), f"{folder}/{kind.name}"),
-            (json_files.unreadable_dumps(files), f"{folder}/unreadable_files"),
-        ]
-        records, _ = in_parallel(spark, lambda output: write_table(*output), outputs)
-        return records
+        return json_files.import_dumps(files, kind, folder).records

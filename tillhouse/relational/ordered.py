@@ -13,8 +13,9 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillhouse.operators.skew import HotKeys, find_hot_keys, join_with_nulls
-from tillhouse.session import materialize, shuffle_width
+from tillhouse.relational.frames import materialize
+from tillhouse.relational.skew import HotKeys, find_hot_keys, join_with_nulls
+from tillhouse.session import shuffle_width
 
 _SLICE = "_slice"
 _PLACE = "_place"

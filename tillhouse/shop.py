@@ -4,8 +4,8 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.relational.frames import literal_table
 from tillhouse.schemas import CATEGORY_RULE
-from tillhouse.session import literal_table
 
 COUNTRY = "USA"
 MIN_AGE = 18

@@ -2,18 +2,27 @@
 
 import logging
 import re
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillhouse.functions import wire
+from tillhouse.relational.frames import write_table
 from tillhouse.schemas import RecordKind
 from tillhouse.sources.folders import MARK_SUCCESS, Folder
 
 _LOG = logging.getLogger(__name__)
 
 
+class DumpImport(NamedTuple):
+    """Records with their `file_name` and place `record_no`, from 1, and the files set aside."""
+
+    records: DataFrame
+    unreadable_files: DataFrame
+
+
 def export_json(records: DataFrame, kind: RecordKind, folder: str) -> str:
     """Write one JSON object per record, spelled as in messages; return the folder of the files.
 
@@ -47,32 +56,33 @@ def read_dump_folder(spark: SparkSession, folder: str, pattern: str = "*.json")
     return texts.select("_metadata.file_name", F.col("value").alias("file_text"))
 
 
-def dump_records(files: DataFrame, kind: RecordKind) -> DataFrame:
-    """The records in dump files, each with its `file_name` and its place `record_no`, from 1.
+def import_dumps(files: DataFrame, kind: RecordKind, folder: str) -> DumpImport:
+    """Parse dump files once, and write the records and the unreadable files to a new folder.
 
     A file gives records only if it is one well-formed JSON array as a whole. Elements that are
     not objects with an id are passed over but keep their place.
     """
-    elements = _with_elements(files).select("file_name", F.posexplode("elements"))
-    parsed = elements.withColumn("record", F.col("col").try_cast(wire.raw_schema(kind.schema)))
-    return parsed.select(
-        "file_name",
-        (F.col("pos") + 1).alias("record_no"),
-        *wire.typed_fields(F.col("record"), kind.schema),
-    ).where(F.col(kind.id_column).isNotNull())
-
-
-def unreadable_dumps(files: DataFrame) -> DataFrame:
-    """`file_name` and `file_bytes` of the dumps that are not one well-formed JSON array."""
-    broken = _with_elements(files).where(F.col("elements").isNull())
-    return broken.select("file_name", F.octet_length("file_text").alias("file_bytes"))
+    # The elements stay untyped at first, so that an odd one cannot spoil the others.
+    elements = wire.parse_json_text(wire.utf8_text("file_text"), T.ArrayType(T.VariantType()))
+    part = F.when(F.col("elements").isNull(), "unreadable").otherwise("records").alias("part")
+    is_unreadable = F.col("part") == "unreadable"
+    rows = (
+        files.withColumn("elements", elements)
+        .select("file_name", part, F.posexplode_outer("elements").alias("place", "element"))
+        .withColumn("record", F.col("element").try_cast(wire.raw_schema(kind.schema)))
+        .select(
+            "file_name",
+            (F.col("place") + 1).alias("record_no"),
+            *wire.typed_fields(F.col("record"), kind.schema),
+            "part",
+        )
+        .where(is_unreadable | F.col(kind.id_column).isNotNull())
+    )
+    written = write_table(rows, folder, partition_by=["part"])
+    return DumpImport(
+        written.where(~is_unreadable).drop("part"), written.where(is_unreadable).select("file_name")
+    )
 
 
 def _export_names(exports: Folder) -> list[str]:
     return [name for name in exports.names() if re.fullmatch(r"export-\d{6}", name)]
-
-
-def _with_elements(files: DataFrame) -> DataFrame:
-    """Split each file into untyped elements, so that an odd one cannot spoil the others."""
-    elements = wire.parse_json_text(wire.utf8_text("file_text"), T.ArrayType(T.VariantType()))
-    return files.withColumn("elements", elements)

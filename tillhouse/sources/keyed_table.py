@@ -22,8 +22,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.operators.skew import KeySet, find_hot_keys, salt_count
-from tillhouse.operators.versions import POSITION, POSITION_TYPE, latest_by_key
+from tillhouse.relational.skew import KeySet, find_hot_keys, salt_count
+from tillhouse.relational.versions import POSITION, POSITION_TYPE, latest_by_key
 from tillhouse.schemas import FLAG, LONG, TEXT, struct_of
 from tillhouse.sources.folders import MARK_SUCCESS, Folder
 from tillhouse.tables import TableSpec

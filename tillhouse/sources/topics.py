@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import instant
-from tillhouse.operators.ordered import number_as_stored
+from tillhouse.relational.frames import literal_table, use_all_cores
+from tillhouse.relational.ordered import number_as_stored
 from tillhouse.schemas import INT, LONG, MESSAGE, struct_of
-from tillhouse.session import literal_table, use_all_cores
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.keyed_table import KeyedTable
 from tillhouse.tables import TableSpec

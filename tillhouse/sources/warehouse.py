@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.versions import POSITION, latest_by_key
+from tillhouse.relational.versions import POSITION, latest_by_key
 from tillhouse.session import in_parallel
 from tillhouse.sources.keyed_table import FOLDER, KeyedTable
 from tillhouse.tables import WAREHOUSE_TABLES, TableSpec

@@ -12,9 +12,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.times import FULL_DAY, shifted, utc_day_text
 from tillhouse.operators.envelopes import decode, over_both_topics
-from tillhouse.operators.skew import KeySet, salted_join
+from tillhouse.relational.frames import cached
+from tillhouse.relational.skew import KeySet, salted_join
 from tillhouse.schemas import CUSTOMER_RECORDS, INSTANT, LONG, TEXT, RecordKind, struct_of
-from tillhouse.session import cached
 from tillhouse.sources.keyed_table import KeyedTable
 from tillhouse.sources.topics import Topic
 from tillhouse.sources.warehouse import Warehouse

@@ -11,8 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.functions.money import total
 from tillhouse.functions.times import MINUTE, floor_to, utc_day_text
 from tillhouse.operators.envelopes import decode, over_both_topics
-from tillhouse.operators.skew import KeySet
 from tillhouse.operators.topic_health import deliveries
+from tillhouse.relational.skew import KeySet
 from tillhouse.schemas import INSTANT, LONG, PURCHASE_RECORDS, TEXT, struct_of
 from tillhouse.sources.topics import Topic
 from tillhouse.sources.warehouse import Warehouse

@@ -8,7 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.operators.envelopes import decode
 from tillhouse.operators.producer import publish_records
-from tillhouse.operators.skew import KeySet, salted_join
+from tillhouse.relational.frames import cached
+from tillhouse.relational.skew import KeySet, salted_join
 from tillhouse.schemas import (
     CUSTOMER,
     FLAG,
@@ -19,7 +20,6 @@ from tillhouse.schemas import (
     struct_of,
     types_of,
 )
-from tillhouse.session import cached
 from tillhouse.sources.topics import Topic
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.memory import first_sightings

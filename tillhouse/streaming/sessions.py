@@ -15,9 +15,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.times import MINUTE, floor_to, micros_between, shifted
 from tillhouse.operators.envelopes import decode
-from tillhouse.operators.skew import KeySet, salted_join
+from tillhouse.relational.frames import cached
+from tillhouse.relational.skew import KeySet, salted_join
 from tillhouse.schemas import INSTANT, INT, LONG, PURCHASE_RECORDS, TEXT, struct_of
-from tillhouse.session import cached
 from tillhouse.sources.keyed_table import DELETED, FIRST_COMMIT, Commit, KeyedTable
 from tillhouse.sources.topics import Topic
 from tillhouse.sources.warehouse import Warehouse

@@ -16,10 +16,10 @@ from tillhouse.functions.money import average_order, money_total
 from tillhouse.functions.times import utc_day
 from tillhouse.operators.copies import writes_for
 from tillhouse.operators.envelopes import decode
-from tillhouse.operators.skew import KeySet, join_with_nulls
-from tillhouse.operators.versions import POSITION
+from tillhouse.relational.frames import cached
+from tillhouse.relational.skew import KeySet, join_with_nulls
+from tillhouse.relational.versions import POSITION
 from tillhouse.schemas import DAY, LONG, MONEY_SUM, PURCHASE_RECORDS, TEXT, struct_of
-from tillhouse.session import cached
 from tillhouse.sources.keyed_table import COMMIT, DELETED, PRECEDENCE, Commit, KeyedTable
 from tillhouse.sources.topics import Topic
 from tillhouse.sources.warehouse import Warehouse
