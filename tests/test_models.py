@@ -174,6 +174,14 @@ def test_planted_oddities_score_highest_and_for_the_right_reason(spark):
     assert scored[-4]["score"] > 3 > scored[-5]["score"]
 
 
+def test_impossible_values_rank_high_without_being_told_the_rules(spark, shop_data):
+    scored = learning.score_unusual_purchases(spark, shop_data).toArrow().to_pandas()
+    sales = scored.merge(stored(shop_data))
+    out_of_range = (sales.quantity < 1) | (sales.quantity > 10)
+    assert area_under_curve(sales.quantity_score, out_of_range) > 0.9
+    assert area_under_curve(sales.price_score, sales.product_price.astype(float) <= 0) > 0.9
+
+
 @pytest.mark.parametrize(
     "job",
     [

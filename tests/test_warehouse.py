@@ -1,3 +1,4 @@
+import os
 import uuid
 from pathlib import Path
 
@@ -36,7 +37,7 @@ def namespace():
 
 
 def test_sql_sees_the_newest_snapshot_and_creating_again_loses_nothing(spark, tmp_path, namespace):
-    warehouse = Warehouse(spark, str(tmp_path / "the shop's folder"), namespace)
+    warehouse = Warehouse(spark, os.path.relpath(tmp_path / "the shop's folder"), namespace)
     warehouse.create()
     assert spark.table(f"{namespace}.purchases").schema == PURCHASE
     for ids in (["old"], ["e1", "e2"]):

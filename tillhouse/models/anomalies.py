@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.text import first_match
 from tillhouse.functions.times import utc_hour
-from tillhouse.relational.skew import find_hot_keys, salted_join
+from tillhouse.relational.frames import materialize
+from tillhouse.relational.skew import broadcast_if_small, find_hot_keys, salted_join
 
 # The relative spread assumed for a product, worth this many purchases, before its own is known.
 PRIOR_SPREAD = {"price": 0.1, "quantity": 0.5}
@@ -25,20 +26,24 @@ HOURS_PER_BAND = 4
 def score_purchases(purchases: DataFrame) -> DataFrame:
     """Each purchase's `score`, its four parts, and the `main_reason` if it is unusual at all.
 
-    Price and quantity are compared with the product's other purchases; store and time of day
-    with the customer's. A missing value is not unusual here: the quality checks report it.
+    Price and quantity are compared with the product's other purchases, or its category's if it
+    has none; store and time of day with the customer's. A missing value is not unusual here: the
+    quality checks report it.
     """
     # The inverse hyperbolic sine is a logarithm that also takes zero and negative values.
     facts = purchases.select(
         "customer_id",
         "purchase_id",
         F.lower(F.trim("product_name")).alias("product"),
+        F.coalesce("product_category", F.lit("")).alias("category"),
         F.asinh("product_price").alias("price"),
         F.asinh("quantity").alias("quantity"),
         F.col("store_location").alias("store"),
         F.floor(utc_hour("purchase_date") / HOURS_PER_BAND).cast("string").alias("time"),
     )
-    by_product = salted_join(facts, _product_norms(facts), ["product"], "left").select(
+    categories = broadcast_if_small(materialize(_norms(facts, "category")))
+    normed = salted_join(facts, _norms(facts, "product"), ["product"], "left")
+    by_product = normed.join(categories, "category").select(
         "customer_id",
         "purchase_id",
         *HABITS,
@@ -58,21 +63,22 @@ def score_purchases(purchases: DataFrame) -> DataFrame:
     )
 
 
-def _product_norms(facts: DataFrame) -> DataFrame:
+def _norms(facts: DataFrame, level: str) -> DataFrame:
     def moments(measure: str) -> Column:
         value = F.col(measure)
         return F.struct(
             F.count(value).alias("count"),
             F.sum(value).alias("sum"),
             F.sum(value * value).alias("squares"),
-        ).alias(f"{measure}_moments")
+        ).alias(f"{level}_{measure}")
 
-    return facts.groupBy("product").agg(*map(moments, PRIOR_SPREAD))
+    return facts.groupBy(level).agg(*map(moments, PRIOR_SPREAD))
 
 
 def _deviation(measure: str) -> Column:
     """The purchase is taken out of its own norm, so that an outlier cannot hide itself."""
-    value, moments = F.col(measure), F.col(f"{measure}_moments")
+    value, own = F.col(measure), F.col(f"product_{measure}")
+    moments = F.when(own["count"] > 1, own).otherwise(F.col(f"category_{measure}"))
     others = moments["count"] - 1
     mean = F.try_divide(moments["sum"] - value, others)
     scatter = F.greatest(moments["squares"] - value * value - others * mean * mean, F.lit(0.0))

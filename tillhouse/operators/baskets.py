@@ -37,9 +37,7 @@ def products_bought_together(purchases: DataFrame, small_basket: int = SMALL_BAS
     support = items.groupBy("product_name").count().where(F.col("count") >= 2)
     expected = F.col("baskets_a").cast("double") * F.col("baskets_b")
     return (
-        pairs.where(F.col("baskets_both") >= 2)
-        .join(support.toDF("product_a", "baskets_a"), "product_a")
-        .join(support.toDF("product_b", "baskets_b"), "product_b")
+        _for_both_products(pairs.where(F.col("baskets_both") >= 2), "baskets", support, items)
         .select(*PAIR, "baskets_both", "baskets_a", "baskets_b")
         .withColumn("lift", F.col("baskets_both") * float(all_baskets) / expected)
     )
@@ -81,8 +79,7 @@ def _with_large_baskets(
 
     a_first = F.col("largest_a") <= F.col("largest_b")
     missed = (
-        found.join(largest.toDF("product_a", "largest_a"), "product_a")
-        .join(largest.toDF("product_b", "largest_b"), "product_b")
+        _for_both_products(found, "largest", largest, lines)
         .select(
             *PAIR,
             F.least("largest_a", "largest_b").alias("basket"),
@@ -114,6 +111,16 @@ def _pairs_in_blocks(items: DataFrame, block_size: int) -> DataFrame:
     return met.where(F.col("product_a") < F.col("product_b")).select(*PAIR)
 
 
+def _for_both_products(
+    pairs: DataFrame, name: str, per_product: DataFrame, sales: DataFrame
+) -> DataFrame:
+    """Add a product's figure as `<name>_a` and `<name>_b`, salting the best sellers in `sales`."""
+    for side, product in zip("ab", PAIR):
+        hot = find_hot_keys(sales.withColumnRenamed("product_name", product), [product])
+        pairs = salted_join(pairs, per_product.toDF(product, f"{name}_{side}"), [product], hot=hot)
+    return pairs
+
+
 def _count_pairs(occurrences: DataFrame) -> DataFrame:
     return occurrences.groupBy(*PAIR).agg(F.count("*").alias("baskets_both"))
 

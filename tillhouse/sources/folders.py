@@ -21,6 +21,10 @@ class Folder:
     def child(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def full_path(self) -> str:
+        """The absolute path with its scheme. The catalog would resolve a relative one elsewhere."""
+        return self._files.makeQualified(self._entry("")).toString()
+
     def create(self, name: str = "") -> None:
         """Make the folder, or a folder in it, where missing."""
         self._files.mkdirs(self._entry(name))

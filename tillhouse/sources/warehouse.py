@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.relational.versions import POSITION, latest_by_key
 from tillhouse.session import in_parallel
+from tillhouse.sources.folders import Folder
 from tillhouse.sources.keyed_table import FOLDER, KeyedTable
 from tillhouse.tables import WAREHOUSE_TABLES, TableSpec
 
@@ -40,8 +41,8 @@ class Warehouse:
 
     def create(self) -> None:
         """Create the namespace and its six tables where missing; what exists is left as it is."""
-        location = self.root.replace("'", "\\'")
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.namespace} LOCATION '{location}'")
+        location = _quoted(self._full_path(self.root))
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.namespace} LOCATION {location}")
         for spec in WAREHOUSE_TABLES:
             self._declare(self.table(spec))
 
@@ -70,15 +71,14 @@ class Warehouse:
         path = table.snapshot_path()
         if path is None:
             table.folder.create(_EMPTY_FOLDER)
-        location = (path or table.folder.child(_EMPTY_FOLDER)).replace("'", "\\'")
-        root = self.root.replace("'", "\\'")
+        location = self._full_path(path or table.folder.child(_EMPTY_FOLDER))
         self.spark.sql(
             f"""
             CREATE TABLE IF NOT EXISTS {self._name(spec)} ({spec.schema.toDDL()}) USING parquet
             {f"PARTITIONED BY ({FOLDER} STRING)" if spec.folder_of else ""}
-            LOCATION '{location}'
+            LOCATION {_quoted(location)}
             TBLPROPERTIES (
-                warehouse_root = '{root}',
+                warehouse_root = {_quoted(self._full_path(self.root))},
                 partition_key = '{spec.partition_key}',
                 clustering_order = '{", ".join(map(" ".join, spec.clustering))}'
             )
@@ -92,7 +92,7 @@ class Warehouse:
         name = self._name(table.spec)
         if not self.spark.catalog.tableExists(name):
             return
-        if self._properties(table.spec).get("warehouse_root") == self.root:
+        if self._properties(table.spec).get("warehouse_root") == self._full_path(self.root):
             self.spark.sql(f"DROP TABLE {name}")
             self._declare(table)
 
@@ -102,6 +102,13 @@ class Warehouse:
     def _name(self, spec: TableSpec) -> str:
         return f"{self.namespace}.{spec.name}"
 
+    def _full_path(self, path: str) -> str:
+        return Folder(self.spark, path).full_path()
+
+
+def _quoted(text: str) -> str:
+    return "'" + re.sub(r"['\\]", r"\\\g<0>", text) + "'"
+
 
 @dataclass(frozen=True)
 class ConnectorWarehouse:
