@@ -10,8 +10,8 @@ from tillhouse.sources.dataset import INPUT_TABLES
 
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
-    """Run a statement in an in-process DuckDB with the data folder's tables as views."""
-    with duckdb.connect() as connection:
+    """Run a statement in DuckDB, in memory only, with the data folder's tables as views."""
+    with duckdb.connect(config={"temp_directory": "", "memory_limit": "8GB"}) as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for name in INPUT_TABLES:
             connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)

@@ -1,7 +1,7 @@
-SELECT
-    request_id,
-    row_number() OVER (PARTITION BY request_id ORDER BY purchase_id DESC) AS row_no,
-    stored_purchases.*
-FROM lookup_requests JOIN stored_purchases ON lookup_value = customer_id
-WHERE request_kind = 'purchases'
-QUALIFY row_limit IS NULL OR row_no <= row_limit
+WITH numbered AS (
+    SELECT row_number() OVER (PARTITION BY customer_id ORDER BY purchase_id DESC) AS row_no, *
+    FROM stored_purchases
+)
+SELECT request_id, numbered.*
+FROM lookup_requests JOIN numbered ON lookup_value = customer_id
+WHERE request_kind = 'purchases' AND (row_limit IS NULL OR row_no <= row_limit)
