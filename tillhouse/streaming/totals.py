@@ -75,6 +75,7 @@ def start_customer_summary(
     """Keep the summary table up to date, upserting the customers in each batch.
 
     The table must be new at the first start, which begins with the purchases in `history`.
+    `last_updated` is the time of the customer's latest message, and null until there is one.
     """
     summary, choices = map(warehouse.table, (CUSTOMER_SUMMARY, _CHOICES))
 
