@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.relational.frames import as_written_table, materialize
+from tillhouse.relational.components import connected_components
 from tillhouse.relational.skew import salted_join
 
 # A token on more accounts than this is a placeholder, not a person.
@@ -44,51 +44,3 @@ def account_links(customers: DataFrame, max_accounts: int) -> DataFrame:
         .where(F.col("holders").between(2, max_accounts))
     )
     return salted_join(held, shared, ["token"]).select("node", "neighbour")
-
-
-def connected_components(links: DataFrame) -> DataFrame:
-    """`node` and `component` for every node with a link to another.
-
-    In each pass every node joins the one of itself and its neighbours that hashes lowest, and
-    the graph is contracted accordingly. A fixed share of the nodes vanishes per pass, so even a
-    long chain takes a logarithmic number of ever cheaper passes. This is randomised contraction
-    (Boegeholz, Brand and Todor, "In-database connected component analysis", 2020).
-    """
-    merges = []
-    edges = _both_ways(links)
-    while not merges or not edges.isEmpty():
-        merges.append(_lowest_in_neighbourhood(edges, seed=len(merges)))
-        edges = _both_ways(_contracted(edges, merges[-1]))
-
-    members = merges.pop()
-    for earlier in reversed(merges):
-        merged = earlier.join(members.toDF("component", "later"), "component", "left")
-        members = merged.select("node", F.coalesce("later", "component").alias("component"))
-    return materialize(members)
-
-
-def _both_ways(links: DataFrame) -> DataFrame:
-    reverse = F.struct(F.col("neighbour").alias("node"), F.col("node").alias("neighbour"))
-    edges = links.where(F.col("node") != F.col("neighbour")).select(
-        F.inline(F.array(F.struct("node", "neighbour"), reverse))
-    )
-    return as_written_table(edges.distinct())
-
-
-def _lowest_in_neighbourhood(edges: DataFrame, seed: int) -> DataFrame:
-    ranked = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("id"))
-        for end in ("node", "neighbour")
-    ]
-    lowest = F.min(F.least(*ranked))["id"]
-    return materialize(edges.groupBy("node").agg(lowest.alias("component")))
-
-
-def _contracted(edges: DataFrame, merge: DataFrame) -> DataFrame:
-    """Both sides are stored, so adaptive execution splits a node with very many edges."""
-    return (
-        edges.where(F.col("node") < F.col("neighbour"))
-        .join(merge, "node")
-        .join(merge.toDF("neighbour", "other"), "neighbour")
-        .select(F.col("component").alias("node"), F.col("other").alias("neighbour"))
-    )

@@ -40,17 +40,22 @@ class HotKeys:
 
 def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys:
     """Estimate the largest keys that would each fill more than half of a shuffle partition."""
-    counts = (
-        rows.select(F.xxhash64(*columns).alias("hash"))
-        .sample(SAMPLE_RATE, seed=1)
+    sample = rows.select(*columns).sample(SAMPLE_RATE, seed=1)
+    return hot_among(sample.withColumn("_size", F.lit(1 / SAMPLE_RATE)), columns, "_size")
+
+
+def hot_among(counts: DataFrame, columns: Sequence[str], size: str = "count") -> HotKeys:
+    """Like `find_hot_keys`, from counts that exist anyway: each row stands for `size` rows."""
+    largest = (
+        counts.select(F.xxhash64(*columns).alias("hash"), F.col(size).alias("size"))
         .rollup("hash")
-        .count()
-        .where(F.col("count") > MIN_HOT_ROWS * SAMPLE_RATE)
-        .orderBy(F.desc("count"))
+        .agg(F.sum("size").alias("size"))
+        .where(F.col("size") > MIN_HOT_ROWS)
+        .orderBy(F.desc("size"))
         .take(MAX_HOT_KEYS + 1)
     )
-    sizes = dict(counts)
-    half_a_partition = sizes.pop(None, 0) / (2 * shuffle_width(rows.sparkSession))
+    sizes = dict(largest)
+    half_a_partition = sizes.pop(None, 0) / (2 * shuffle_width(counts.sparkSession))
     hashes = [key for key, size in sizes.items() if size > half_a_partition]
     return HotKeys(F.xxhash64(*columns).isin(hashes) if hashes else None)
 

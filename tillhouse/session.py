@@ -71,21 +71,28 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
 
 
 @contextmanager
-def workspace(spark: SparkSession, name: str) -> Iterator[str]:
-    """Give a job a fresh shared folder, and fill in unset `JOB_SETTINGS` while it runs."""
-    settings = dict(JOB_SETTINGS)
-    if _on_one_machine(spark):
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply those of `settings` that the session leaves unset, for the length of a block."""
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, settings[key])
     try:
-        yield fresh_folder(spark, name)
+        yield
     finally:
         for key in unset:
             spark.conf.unset(key)
 
 
+@contextmanager
+def workspace(spark: SparkSession, name: str) -> Iterator[str]:
+    """Give a job a fresh shared folder, and fill in unset `JOB_SETTINGS` while it runs."""
+    settings = dict(JOB_SETTINGS)
+    if _on_one_machine(spark):
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with default_settings(spark, settings):
+        yield fresh_folder(spark, name)
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -1,6 +1,7 @@
 """Folder listings on any file system that Spark can reach."""
 
 from collections.abc import Iterable
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -50,6 +51,11 @@ class Folder:
         """The bytes held by an entry and everything under it."""
         return self._files.getContentSummary(self._entry(name)).getLength()
 
+    def write(self, name: str, content: bytes) -> None:
+        """Write a small new file."""
+        with closing(self._files.create(self._entry(name), False)) as stream:
+            stream.write(content)
+
     def new_child(self, name: str) -> str:
         """The path for an entry that the caller is about to write, and may later `discard`."""
         if self.exists(name):
