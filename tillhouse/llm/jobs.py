@@ -11,8 +11,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm import byte_bpe, exact_dedup, mixing, personal_data, simhash, token_store
-from tillhouse.llm.corpus import read_documents
+from tillhouse.llm import (
+    byte_bpe,
+    exact_dedup,
+    language,
+    mixing,
+    personal_data,
+    quality,
+    simhash,
+    token_store,
+    toxicity,
+)
+from tillhouse.llm.corpus import read_documents, read_labels
 from tillhouse.relational.frames import use_all_cores
 from tillhouse.session import workspace
 
@@ -47,6 +57,29 @@ def stored_token_ids(
     return token_store.read_tokens(spark, folder).withColumn("ids_crc32", checksum).drop("ids")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's expected severity, learnt from the grades in the label `toxic`."""
+    labels = read_labels(spark, data_dir, "toxic")
+    with workspace(spark, "toxicity"):
+        model = toxicity.train_severity_model(read_documents(spark, data_dir), labels)
+    return toxicity.score_toxicity(_documents(spark, data_dir), model)
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model from which a quarter of them are `held_out`."""
+    held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4).eqNullSafe(2)
+    docs = _documents(spark, data_dir)
+    with workspace(spark, "languages"):
+        model = language.train_language_model(docs.where(~held_out))
+    predictions = language.identify_languages(docs, model)
+    return predictions.select("doc_id", held_out.alias("held_out"), *language.PREDICTION.names)
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's word and repetition counts, and whether it is good enough to keep."""
+    return quality.judge_quality(_documents(spark, data_dir), quality_model(spark, data_dir))
+
+
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document has personal data, with counts and a digest of the uncued kinds."""
 
@@ -85,6 +118,13 @@ def byte_pair_round_trip(
     )
 
 
+def quality_model(spark: SparkSession, data_dir: str) -> quality.QualityModel:
+    """The model that the label `quality` teaches, which the jobs and the pipeline use."""
+    labels = read_labels(spark, data_dir, "quality")
+    with workspace(spark, "quality"):
+        return quality.train_quality_model(read_documents(spark, data_dir), labels)
+
+
 def byte_pair_codec(tokenizer_dir: str | None = None) -> byte_bpe.BytePairCodec:
     """The byte-level vocabulary that the jobs and the pipeline use."""
     return byte_bpe.BytePairCodec.from_rank_file(_vocabulary(tokenizer_dir, BYTE_PAIR_RANKS))
