@@ -28,7 +28,7 @@ from tillhouse.schemas import INT, struct_of
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # A larger slab has fewer distinct words per byte and fewer replays, but takes more memory.
-REPLAY_BYTES = 12 * 2**20
+REPLAY_BYTES = 6 * 2**20
 
 _NONE = -1
 
