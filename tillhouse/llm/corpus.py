@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,11 +49,8 @@ class StoredCorpus:
     def of(cls, docs: DataFrame) -> "StoredCorpus":
         """The files of `docs` if it is a whole Parquet table, else a copy in the shared folder."""
         spark = docs.sparkSession
-        for file in map(unquote, docs.inputFiles()[:1]):
-            for path in (file, file.rpartition("/")[0]):
-                corpus = cls(spark, path, docs.schema)
-                if not set(path) & set("*?[]{}\\") and corpus._scan().sameSemantics(docs):
-                    return corpus
+        if path := _parquet_path(docs):
+            return cls(spark, path, docs.schema)
         corpus = cls(spark, fresh_folder(spark, "corpus"), docs.schema)
         docs.write.parquet(corpus.path)
         return corpus
@@ -92,6 +88,15 @@ class StoredCorpus:
         return self.spark.read.schema(self.schema).parquet(self.path)
 
 
+def _parquet_path(table: DataFrame) -> str | None:
+    """Where a table lies, if it is a plain read of one Parquet path without any other option."""
+    plan = table._jdf.queryExecution().analyzed()
+    if plan.nodeName() != "LogicalRelation" or plan.relation().toString() != "parquet":
+        return None
+    options = plan.relation().options()
+    return options.apply("path").rstrip("/") if options.keys().mkString() == "path" else None
+
+
 def _located(scan: DataFrame) -> DataFrame:
     return scan.select("doc_id", "text", _locator(scan))
 
