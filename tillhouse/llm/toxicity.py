@@ -2,7 +2,7 @@
 
 One sparse weight vector gives a text a score, and ordered thresholds cut that scale into grades:
 P(grade <= k) = sigmoid(threshold k - score). The features are the presence of words and their
-stems, not their frequency, so that no amount of harmless text dilutes an insult.
+stems, and no weight is negative, so that no amount of harmless text dilutes an insult.
 """
 
 import re
@@ -21,7 +21,7 @@ from tillhouse.schemas import FLAG, LONG, struct_of
 # Enough columns that a harmless word almost never shares one with an insult.
 FEATURE_BITS = 24
 STEM_BYTES = 6
-OPTIMISER = Ftrl(rate=1.0, l1=3.0, l2=0.01, epochs=10)
+OPTIMISER = Ftrl(rate=1.0, l1=3.0, l2=0.01, epochs=10, least_weight=0.0)
 
 SEVERITY = struct_of(
     expected_severity=DoubleType(), grade=LONG, toxic_probability=DoubleType(), toxic=FLAG

@@ -104,6 +104,7 @@ class Ftrl:
     smoothing: float = 1.0
     batch_rows: int = 32
     least_steps: int = 100
+    least_weight: float = -np.inf
 
     def fit(
         self,
@@ -139,7 +140,8 @@ class Ftrl:
 
     def _weights(self, pull: np.ndarray, squares: np.ndarray) -> np.ndarray:
         shrunk = np.sign(pull) * np.maximum(np.abs(pull) - self.l1, 0)
-        return -shrunk / ((self.smoothing + np.sqrt(squares)) / self.rate + self.l2)
+        weights = -shrunk / ((self.smoothing + np.sqrt(squares)) / self.rate + self.l2)
+        return np.maximum(weights, self.least_weight)
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:
