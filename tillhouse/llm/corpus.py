@@ -60,11 +60,13 @@ class StoredCorpus:
         return _located(self._scan())
 
     def text_stream(self, options: Mapping[str, str]) -> DataFrame:
-        """Like `texts`, as a stream that takes up each file once."""
-        parent, _, name = self.path.rpartition("/")
+        """Like `texts`, as a stream that takes up each file once, however old it is."""
+        place = Folder(self.spark, self.path)
+        parent, _, name = place.full_path().rpartition("/")
         # The file source accepts a single file only in the form of a pattern.
-        path = f"{parent}/{{{name}}}" if Folder(self.spark, self.path).is_file("") else self.path
-        return _located(self.spark.readStream.schema(self.schema).options(**options).parquet(path))
+        path = f"{parent}/{{{name}}}" if place.is_file("") else self.path
+        reader = self.spark.readStream.schema(self.schema).option("maxFileAge", "36500d")
+        return _located(reader.options(**options).parquet(path))
 
     def texts_at(self, locators: DataFrame) -> DataFrame:
         """The `texts` at stored `locators`. Only their files are opened.
