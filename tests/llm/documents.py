@@ -21,7 +21,8 @@ _TYPES = (pa.int64(), pa.string(), pa.string(), pa.string(), pa.int64())
 
 def prose(seed, words: int = 60, syllables=SYLLABLES) -> str:
     chance = random.Random(seed)
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(words))
+    parts = (chance.choices(syllables, k=chance.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, parts))
 
 
 def document_table(rows: list[tuple]) -> pa.Table:

@@ -18,8 +18,8 @@ from tillhouse.llm.byte_bpe import SPLIT_PATTERN, BytePairCodec, decode_document
 def library_encoder(path):
     lines = map(bytes.split, Path(path).read_bytes().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    encoding = tiktoken.Encoding("t", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return encoding.encode_ordinary, ranks
+    own = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return own.encode_ordinary, ranks
 
 
 @pytest.fixture(scope="module")

@@ -58,10 +58,11 @@ def test_every_source_gets_its_quota_from_permuted_blocks(spark, monkeypatch):
         for epoch in (0, 1)
     )
     assert first != second and sorted(first) == sorted(second)
-    assert not [word for word in ("Python", "InArrow", "hashpartitioning") if word in plan_of(mixed)]
+    assert not any(word in plan_of(mixed) for word in ("Python", "InArrow", "hashpartitioning"))
 
     monkeypatch.setattr(mixing, "MAX_BROADCAST_SOURCES", 0)
-    assert tuples(mix_sources(documents(spark, ROWS[::-1]).repartition(5), targets)) == tuples(mixed)
+    reordered = documents(spark, ROWS[::-1]).repartition(5)
+    assert tuples(mix_sources(reordered, targets)) == tuples(mixed)
 
 
 def test_odd_rows_are_all_drawn_once_at_their_natural_shares(odd_docs):

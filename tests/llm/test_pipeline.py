@@ -52,7 +52,8 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, shop_data, monkeypatch
     ],
 )
 def test_odd_rows_that_a_stage_keeps(spark, odd_docs, shop_data, name, kept):
-    assert [row["doc_id"] for row in rows(STAGES[name](spark, odd_docs, shop_data), "doc_id")] == kept
+    result = STAGES[name](spark, odd_docs, shop_data)
+    assert [row["doc_id"] for row in rows(result, "doc_id")] == kept
 
 
 @pytest.mark.parametrize("name", ["quality_rules", "source_mixing"])

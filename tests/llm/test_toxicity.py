@@ -40,7 +40,8 @@ def test_harmless_text_does_not_dilute_an_insult(model):
 
 
 def test_held_out_documents_of_the_corpus(spark, large_shop_data):
-    docs, known = read_documents(spark, large_shop_data), read_labels(spark, large_shop_data, "toxic")
+    docs = read_documents(spark, large_shop_data)
+    known = read_labels(spark, large_shop_data, "toxic")
     model = toxicity.train_severity_model(docs, known.where("doc_id % 4 > 0"))
     scores = toxicity.score_toxicity(docs.where("doc_id % 4 = 0"), model)
     flagged, toxic = np.array(tuples(scores.join(known, "doc_id"), "toxic", "label"), bool).T

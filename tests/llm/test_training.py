@@ -56,6 +56,6 @@ def test_broken_bytes_and_retried_tasks(spark):
         return {"seen": texts}
 
     # The bytes that are not UTF-8 are made up for the test.
-    docs = spark.range(2).select(F.col("id").alias("doc_id"), F.lit(b"a\xff").cast(TEXT).alias("text"))
+    docs = spark.range(2).toDF("doc_id").withColumn("text", F.lit(b"a\xff").cast(TEXT))
     found = map_texts(docs, fail_at_first, struct_of(seen=TEXT))
     assert tuples(found) == [(0, "a�"), (1, "a�")]

@@ -30,6 +30,7 @@ from tillhouse.schemas import TEXT, struct_of
 UNDETERMINED = "und"
 LONGEST_GRAM = 3
 FEATURE_BITS = 18
+SAMPLE = SampleBounds(rows=8_000)
 OPTIMISER = Ftrl(rate=1.0, l1=0.01, l2=0.01, epochs=4)
 
 PREDICTION = struct_of(lang_pred=TEXT, score=DoubleType())
@@ -58,7 +59,7 @@ class LanguageModel:
         return {"lang_pred": names, "score": scores}
 
 
-def train_language_model(docs: DataFrame, bounds: SampleBounds = SampleBounds()) -> LanguageModel:
+def train_language_model(docs: DataFrame, bounds: SampleBounds = SAMPLE) -> LanguageModel:
     """Learn from the `text` of those documents that have a `lang`.
 
     The sample stays within `bounds` and takes equally many documents of each language.

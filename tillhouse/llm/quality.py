@@ -35,6 +35,7 @@ SYMBOLS = b"#*$%&|<>"
 
 LONGEST_CHARACTER_GRAM = 3
 FEATURE_BITS = 20
+SAMPLE = SampleBounds(rows=5_000)
 OPTIMISER = Ftrl(rate=2.0, l1=0.05, l2=0.01, epochs=6)
 
 _WHITE_SPACE = b" \t\n\v\f\r"
@@ -83,7 +84,7 @@ class QualityModel:
 
 
 def train_quality_model(
-    docs: DataFrame, labels: DataFrame, bounds: SampleBounds = SampleBounds()
+    docs: DataFrame, labels: DataFrame, bounds: SampleBounds = SAMPLE
 ) -> QualityModel:
     """Fit on a sample within `bounds`. A `label` is 1 for a good document and 0 for a bad one.
 

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
+from tillhouse.llm.training import draw_rows
 from tillhouse.llm.workers import map_texts
 from tillhouse.relational.frames import cached
 from tillhouse.schemas import LONG, TEXT, struct_of
@@ -85,8 +86,7 @@ def train_secret_model(
     A label is 1 for a secret and 0 for a false alarm. Without both there is no model.
     """
     known = findings.select("value", "path", "before", "after", F.col("label").cast("double"))
-    draw = F.xxhash64(F.lit(seed), *known.columns)
-    sample = known.dropna(subset=["value", "label"]).orderBy(draw).limit(max_findings)
+    sample = draw_rows(known.dropna(subset=["value", "label"]), max_findings, seed)
     forest = RandomForestClassifier(
         numTrees=24, maxDepth=10, featureSubsetStrategy="onethird", seed=seed
     )

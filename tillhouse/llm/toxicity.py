@@ -21,6 +21,7 @@ from tillhouse.schemas import FLAG, LONG, struct_of
 # Enough columns that a harmless word almost never shares one with an insult.
 FEATURE_BITS = 24
 STEM_BYTES = 6
+SAMPLE = SampleBounds(rows=12_000)
 OPTIMISER = Ftrl(rate=1.0, l1=3.0, l2=0.01, epochs=10, least_weight=0.0)
 
 SEVERITY = struct_of(
@@ -59,7 +60,7 @@ class SeverityModel:
 
 
 def train_severity_model(
-    docs: DataFrame, labels: DataFrame, bounds: SampleBounds = SampleBounds()
+    docs: DataFrame, labels: DataFrame, bounds: SampleBounds = SAMPLE
 ) -> SeverityModel:
     """Fit on a sample within `bounds`. A `label` is an integer grade, of which 0 is harmless.
 

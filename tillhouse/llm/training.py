@@ -26,10 +26,10 @@ _VECTOR = struct_of(columns=ArrayType(INT), values=ArrayType(FloatType()))
 class SampleBounds:
     """The most labelled `rows` to fit on, and the most feature `entries`, of 8 bytes, among them.
 
-    Rows are drawn by a hash of `seed` and their id, and always with their whole text.
+    Rows are drawn by a hash of `seed`, their id and label, and always with their whole text.
     """
 
-    rows: int = 20_000
+    rows: int
     entries: int = 4_000_000
     seed: int = 0
 
@@ -48,6 +48,22 @@ class Sample:
         return fitting, Sample(self.rows[cut:], self.labels[cut:])
 
 
+def draw_rows(rows: DataFrame, limit: int, seed: int, balanced: bool = False) -> DataFrame:
+    """At most `limit` rows, by a hash of their content; if `balanced`, equally many per `label`.
+
+    A row's priority is about the place it would have in a shuffle of its label, or of all rows.
+    Those that stand no chance are left out at once, so the final sort is small at any scale.
+    """
+    columns = rows.columns
+    chance = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 11) / 2**53
+    if balanced:
+        sizes = rows.groupBy("label").count().orderBy("count", "label").limit(limit)
+        rows, priority = rows.join(F.broadcast(sizes), "label"), chance * F.col("count")
+    else:
+        priority = chance * rows.count()
+    return rows.where(priority < 2 * limit).orderBy(priority).limit(limit).select(*columns)
+
+
 def labelled_sample(
     docs: DataFrame,
     labels: DataFrame,
@@ -61,11 +77,7 @@ def labelled_sample(
     once. `balanced` draws equally from all labels as far as they go, so that rare ones are learnt.
     """
     known = labels.select("doc_id", "label").dropna()
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(bounds.seed), "doc_id"), 11).cast("double")
-    if balanced:
-        sizes = known.groupBy("label").count().orderBy("count", "label").limit(bounds.rows)
-        known, draw = known.join(F.broadcast(sizes), "label"), draw * F.col("count")
-    drawn = known.orderBy(draw, "doc_id", "label").limit(bounds.rows).select("doc_id", "label")
+    drawn = draw_rows(known, bounds.rows, bounds.seed, balanced)
     texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     single = top_by_key(texts, ["doc_id"], ["label", F.xxhash64("text")], 1)
 

@@ -30,7 +30,7 @@ _supplied_contexts = weakref.WeakSet()
 
 
 def prepare_workers(spark: SparkSession) -> None:
-    """Send this library to the Python workers, and keep their batches small unless a size is set."""
+    """Send this library to the Python workers, and set a small batch size unless one is set."""
     if spark.conf.get(_BATCH_SIZE_SETTING, None) is None:
         spark.conf.set(_BATCH_SIZE_SETTING, _BATCH_BYTES)
     if spark.sparkContext in _supplied_contexts:
