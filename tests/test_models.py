@@ -14,6 +14,7 @@ from tests.odd_data import category_rules
 from tillhouse.models.anomalies import score_purchases
 from tillhouse.models.categories import fill_missing_categories
 from tillhouse.models.demand import forecast_demand
+from tillhouse.models.recommendations import recommend_products
 from tillhouse.models.repeat_purchase import predict_repeat_purchase
 from tillhouse.plans import learning
 from tillhouse.schemas import CATEGORY_RULE, PURCHASE
@@ -81,6 +82,22 @@ def test_recommendations_cover_a_catalogue_of_fewer_than_ten(spark, odd_data):
     checked_recommendations(spark, odd_data)
 
 
+def test_a_buyer_of_only_rare_products_gets_a_learned_list(spark):
+    common = [(f"c{n}", f"common {k}") for n in range(12) for k in range(300) if k % 12 != n]
+    rare = [(f"fan {n}", f"rare {k}") for n in range(8) for k in range(8) if n != k]
+    sales = [purchase(name, customer_id=buyer, product_name=name) for buyer, name in common + rare]
+    found = recommend_products(frame(spark, sales, PURCHASE), CUT.date())
+    best = found.where("rank_no = 1 AND customer_id LIKE 'fan%'")
+    assert tuples(best, "product_name") == [(f"rare {n}",) for n in range(8)]
+
+
+def test_a_category_with_only_old_history_is_still_forecast(spark):
+    rules = frame(spark, category_rules(), CATEGORY_RULE)
+    sales = frame(spark, [purchase(purchase_date=utc(2022, 2, 1))], PURCHASE)
+    found = rows(forecast_demand(sales, rules, CUT.date()))
+    assert {row["product_category"] for row in found if row["forecast"] > 0} == {"House & Yard"}
+
+
 def test_repeat_chances_beat_recency_and_any_constant(spark, shop_data):
     found = learning.predict_repeat_purchase(spark, shop_data).toArrow().to_pandas()
     sales = stored(shop_data)

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.text import first_match
 from tillhouse.functions.times import utc_hour
-from tillhouse.relational.frames import materialize
-from tillhouse.relational.skew import broadcast_if_small, find_hot_keys, salted_join
+from tillhouse.relational.frames import as_written_table
+from tillhouse.relational.skew import broadcast_if_small, hot_among, salted_join
 
 # The relative spread assumed for a product, worth this many purchases, before its own is known.
 PRIOR_SPREAD = {"price": 0.1, "quantity": 0.5}
@@ -22,6 +22,8 @@ TAIL_FREEDOM = 4
 HABITS = ("store", "time")
 HOURS_PER_BAND = 4
 
+_MOMENTS = ("count", "sum", "squares")
+
 
 def score_purchases(purchases: DataFrame) -> DataFrame:
     """Each purchase's `score`, its four parts, and the `main_reason` if it is unusual at all.
@@ -41,16 +43,20 @@ def score_purchases(purchases: DataFrame) -> DataFrame:
         F.col("store_location").alias("store"),
         F.floor(utc_hour("purchase_date") / HOURS_PER_BAND).cast("string").alias("time"),
     )
-    categories = broadcast_if_small(materialize(_norms(facts, "category")))
-    normed = salted_join(facts, _norms(facts, "product"), ["product"], "left")
+    tallies = as_written_table(_tallies(facts))
+    goods = tallies.where(F.col("customer_id").isNull())
+    visits = tallies.where(F.col("customer_id").isNotNull())
+    categories = broadcast_if_small(_norms(goods, "category"))
+    hot = hot_among(goods, ["product"])
+    normed = salted_join(facts, _norms(goods, "product"), ["product"], "left", hot)
     by_product = normed.join(categories, "category").select(
         "customer_id",
         "purchase_id",
         *HABITS,
         *(_deviation(measure).alias(f"{measure}_score") for measure in PRIOR_SPREAD),
     )
-    hot = find_hot_keys(facts, ["customer_id"])
-    scored = salted_join(by_product, _customer_habits(facts), ["customer_id"], "left", hot)
+    hot = hot_among(visits, ["customer_id"])
+    scored = salted_join(by_product, _customer_habits(visits), ["customer_id"], "left", hot)
     parts = {aspect: F.col(f"{aspect}_score") for aspect in (*PRIOR_SPREAD, *HABITS)}
     largest = F.greatest(*parts.values())
     reason = first_match({aspect: (part == largest) & (part > 0) for aspect, part in parts.items()})
@@ -63,16 +69,23 @@ def score_purchases(purchases: DataFrame) -> DataFrame:
     )
 
 
-def _norms(facts: DataFrame, level: str) -> DataFrame:
+def _tallies(facts: DataFrame) -> DataFrame:
+    """All that is learned, in one pass: moments by product, and counts by customer and habits."""
+    sets = [["product", "category"], ["customer_id", *HABITS]]
+    moments = [
+        F.sum(F.pow(measure, power)).alias(f"{measure}_{moment}")
+        for measure in PRIOR_SPREAD
+        for power, moment in enumerate(_MOMENTS)
+    ]
+    return facts.groupingSets(sets, *sets[0], *sets[1]).agg(F.count("*").alias("count"), *moments)
+
+
+def _norms(goods: DataFrame, level: str) -> DataFrame:
     def moments(measure: str) -> Column:
-        value = F.col(measure)
-        return F.struct(
-            F.count(value).alias("count"),
-            F.sum(value).alias("sum"),
-            F.sum(value * value).alias("squares"),
-        ).alias(f"{level}_{measure}")
+        sums = (F.sum(f"{measure}_{moment}").alias(moment) for moment in _MOMENTS)
+        return F.struct(*sums).alias(f"{level}_{measure}")
 
-    return facts.groupBy(level).agg(*map(moments, PRIOR_SPREAD))
+    return goods.groupBy(level).agg(*map(moments, PRIOR_SPREAD))
 
 
 def _deviation(measure: str) -> Column:
@@ -88,13 +101,13 @@ def _deviation(measure: str) -> Column:
     return F.round(F.coalesce(surprise, F.lit(0.0)), 6)
 
 
-def _customer_habits(facts: DataFrame) -> DataFrame:
+def _customer_habits(visits: DataFrame) -> DataFrame:
     """Per customer, purchases by store and by band of the day, as maps no longer than those."""
     counts = (
-        facts.unpivot("customer_id", list(HABITS), "habit", "choice")
+        visits.unpivot(["customer_id", "count"], list(HABITS), "habit", "choice")
         .dropna()
         .groupBy("customer_id", "habit", "choice")
-        .count()
+        .agg(F.sum("count").alias("count"))
     )
 
     def tally(habit: str) -> Column:

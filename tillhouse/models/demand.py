@@ -10,8 +10,9 @@ from tillhouse.functions.times import utc_day
 from tillhouse.operators.sales import in_listed_categories
 from tillhouse.relational.frames import materialize
 
-LEVEL_DAYS = 28
-PATTERN_DAYS = 364
+# Every past day counts, but less with age. These are the mean ages of what is learned from.
+LEVEL_AGE = 14
+PATTERN_AGE = 364
 
 # Each weekday starts with this many purchases, so that a short history gives a flat week.
 WEEKDAY_PRIOR = 10
@@ -23,23 +24,28 @@ def forecast_demand(
     """The `forecast` and `actual` purchases of each listed category on `days` days from `start`.
 
     The level and the weekdays are learned from all categories together, since one category's
-    daily counts are mostly noise. Only the year before `start` is used, so stray old dates and
-    later purchases have no effect on the forecast.
+    daily counts are mostly noise. All days before `start` are used, with weights that leave stray
+    old dates next to no effect. Later purchases have none.
     """
-    first, last = start - timedelta(days=PATTERN_DAYS), start + timedelta(days=days - 1)
+    last = start + timedelta(days=days - 1)
     day = F.col("forecast_day")
     counts = materialize(
         in_listed_categories(purchases, rules)
         .groupBy("product_category", utc_day("purchase_date").alias("forecast_day"))
         .agg(F.count("*").alias("actual"))
-        .where(day.between(first, last))
     )
-    history = counts.where(day < start)
+    age = F.datediff(F.lit(start), day)
+    history = counts.where(day < start).withColumns(
+        {
+            "level": F.col("actual") * _day_weight(age, LEVEL_AGE),
+            "pattern": F.col("actual") * _day_weight(age, PATTERN_AGE) * PATTERN_AGE,
+        }
+    )
     season = F.element_at("month_weights", F.month(day))
     appeal = (
         history.join(rules, "product_category")
         .groupBy("product_category")
-        .agg(F.sum(F.col("actual") / season).alias("appeal"))
+        .agg(F.sum(F.col("pattern") / season).alias("appeal"))
     )
     demand = F.col("appeal") * season
     share = F.try_divide(demand, F.sum(demand).over(Window.partitionBy(day)))
@@ -50,19 +56,26 @@ def forecast_demand(
         .select(
             "product_category",
             day,
-            F.coalesce(_shop_wide(history, start) * share, F.lit(0.0)).alias("forecast"),
+            F.coalesce(_shop_wide(history) * share, F.lit(0.0)).alias("forecast"),
             F.coalesce("actual", F.lit(0)).alias("actual"),
         )
     )
 
 
-def _shop_wide(history: DataFrame, start: date) -> Column:
+def _day_weight(age: Column, mean_age: int) -> Column:
+    """Weights that add up to 1 over all ages from 1. They fall by a power, so never to zero."""
+
+    def weight_beyond(days: Column) -> Column:
+        return F.pow(1 + days / (3 * mean_age), -4)
+
+    return weight_beyond(age - 1) - weight_beyond(age)
+
+
+def _shop_wide(history: DataFrame) -> Column:
     """The expected purchases of all categories together on `forecast_day`."""
-    weekday, count = F.weekday("forecast_day"), F.col("actual")
-    is_recent = F.col("forecast_day") >= start - timedelta(days=LEVEL_DAYS)
-    recent, *week = history.agg(
-        total(F.when(is_recent, count)),
+    weekday, count = F.weekday("forecast_day"), F.col("pattern")
+    per_day, *week = history.agg(
+        total("level"),
         *(total(F.when(weekday == number, count)) + WEEKDAY_PRIOR for number in range(7)),
     ).first()
-    per_week = recent * 7 / LEVEL_DAYS
-    return F.get(F.lit([per_week * part / sum(week) for part in week]), weekday)
+    return F.get(F.lit([7 * per_day * part / sum(week) for part in week]), weekday)

@@ -9,23 +9,27 @@ from datetime import date
 
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import PCA, CountVectorizerModel, Normalizer
+from pyspark.ml.feature import Normalizer, StandardScaler
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.buyers import purchases_before
 from tillhouse.relational.frames import materialize
 from tillhouse.relational.ordered import Previous, RowNumber, in_order
-from tillhouse.relational.skew import HotKeys, find_hot_keys, salted_join
+from tillhouse.relational.skew import HotKeys, find_hot_keys, hot_among, salted_join
 from tillhouse.session import shuffle_width
 
-# Taste is read from the most widely bought products, reduced to their main components.
-SIGNATURE_PRODUCTS = 256
-TASTE_COMPONENTS = 8
+# Taste is a customer's direction among these many factors, learnt from every purchase.
+TASTE_FACTORS = 8
 TASTE_GROUPS = 16
 
-# The group of customers whose purchases say nothing about their taste. It ranks by popularity.
-_NO_TASTE = TASTE_GROUPS
+# A customer who is alone in a group learns nothing from it, so few buyers get fewer groups.
+LEAST_MEAN_GROUP_SIZE = 10
+
+# How much more a purchase says about taste than its absence does.
+PURCHASE_CONFIDENCE = 5.0
 
 
 def recommend_products(
@@ -40,12 +44,12 @@ def recommend_products(
         purchases_before(purchases, as_of).select("customer_id", "product_name").dropna().distinct()
     )
     catalogue = materialize(bought.groupBy("product_name").agg(F.count("*").alias("buyers")))
-    groups = materialize(_taste_groups(bought, catalogue, seed))
+    hot_products = hot_among(catalogue, ["product_name"], "buyers")
     hot_customers = find_hot_keys(bought, ["customer_id"])
+    groups = materialize(_taste_groups(bought, catalogue, hot_customers, hot_products, seed))
     in_groups = salted_join(bought, groups, ["customer_id"], hot=hot_customers)
     rankings = materialize(_rankings(in_groups, catalogue))
 
-    hot_products = find_hot_keys(bought, ["product_name"])
     taken = salted_join(in_groups, rankings, ["taste", "product_name"], hot=hot_products)
     # A place just past the catalogue closes each customer's last run of free places.
     ends = groups.withColumn("place", F.lit(catalogue.count() + 1))
@@ -69,38 +73,44 @@ def recommend_products(
     )
 
 
-def _taste_groups(bought: DataFrame, catalogue: DataFrame, seed: int) -> DataFrame:
-    """`customer_id` and `taste` of every buyer."""
-    customers = bought.select("customer_id").distinct()
-    best = catalogue.orderBy(F.desc("buyers"), "product_name").take(SIGNATURE_PRODUCTS)
-    signature = [row.product_name for row in best if row.buyers > 1]
-    if len(signature) <= TASTE_COMPONENTS:
-        return customers.withColumn("taste", F.lit(_NO_TASTE))
-    # A list holds at most the signature. K-means draws by place, so the rows get a fixed order.
-    baskets = materialize(
-        bought.where(F.col("product_name").isin(signature))
-        .repartition(shuffle_width(bought.sparkSession), "customer_id")
-        .groupBy("customer_id")
-        .agg(F.collect_list("product_name").alias("products"))
-        .sortWithinPartitions("customer_id")
-    )
+def _taste_groups(
+    bought: DataFrame,
+    catalogue: DataFrame,
+    hot_customers: HotKeys,
+    hot_products: HotKeys,
+    seed: int,
+) -> DataFrame:
+    """`customer_id` and `taste` of every buyer: clusters of their implicit-feedback factors."""
+    buyers = bought.select("customer_id").distinct()
+    if catalogue.isEmpty():
+        return buyers.withColumn("taste", F.lit(0))
+    users = in_order(buyers, [], ["customer_id"], {"user": RowNumber()})
+    items = in_order(catalogue, [], ["product_name"], {"item": RowNumber()})
+    pairs = salted_join(bought, users, ["customer_id"], hot=hot_customers)
+    pairs = salted_join(pairs, items, ["product_name"], hot=hot_products)
+    factorisation = ALS(
+        rank=TASTE_FACTORS, maxIter=4, implicitPrefs=True, alpha=PURCHASE_CONFIDENCE, seed=seed
+    ).setNumBlocks(shuffle_width(bought.sparkSession))
+    model = factorisation.fit(pairs.select("user", "item", F.lit(1.0).alias("rating")))
+    vectors = model.userFactors.select("id", array_to_vector("features"))
+    factors = materialize(vectors.toDF("user", "raw"))
+    groups = min(max(factors.count() // LEAST_MEAN_GROUP_SIZE, 2), TASTE_GROUPS)
+    # Centring takes out what all customers share, which is a liking for best sellers.
     stages = [
-        CountVectorizerModel.from_vocabulary(signature, inputCol="products", outputCol="owned"),
-        Normalizer(inputCol="owned", outputCol="shares"),
-        PCA(k=TASTE_COMPONENTS, inputCol="shares", outputCol="components"),
-        Normalizer(inputCol="components", outputCol="features"),
-        KMeans(k=TASTE_GROUPS, maxIter=10, tol=0.01, seed=seed, predictionCol="taste"),
+        Normalizer(inputCol="raw", outputCol="direction"),
+        StandardScaler(withMean=True, inputCol="direction", outputCol="features"),
+        KMeans(k=groups, maxIter=10, tol=0.01, seed=seed, predictionCol="taste"),
     ]
-    tastes = Pipeline(stages=stages).fit(baskets).transform(baskets).select("customer_id", "taste")
-    return customers.join(tastes, "customer_id", "left").fillna({"taste": _NO_TASTE})
+    tastes = Pipeline(stages=stages).fit(factors).transform(factors)
+    return users.join(tastes, "user").select("customer_id", "taste")
 
 
 def _rankings(in_groups: DataFrame, catalogue: DataFrame) -> DataFrame:
     """The `place` and `score` of every product in each of the few groups."""
-    fans = in_groups.where(F.col("taste") != _NO_TASTE).groupBy("taste", "product_name").count()
+    fans = in_groups.groupBy("taste", "product_name").count()
     score = F.coalesce("count", F.lit(0)) + F.col("buyers") / (F.col("buyers") + 1)
     scored = materialize(
-        catalogue.withColumn("taste", F.explode(F.sequence(F.lit(0), F.lit(_NO_TASTE))))
+        catalogue.withColumn("taste", F.explode(F.sequence(F.lit(0), F.lit(TASTE_GROUPS - 1))))
         .join(fans, ["taste", "product_name"], "left")
         .select("taste", "product_name", score.alias("score"))
     )
