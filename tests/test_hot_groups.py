@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from tests.builders import customer, frame, plan_of, purchase, tuples
 from tests.comparison import assert_same_table, run_sql
+from tillhouse.operators import lookups
 from tillhouse.operators.baskets import products_bought_together
 from tillhouse.operators.identities import resolve_identities
 from tillhouse.plans import sql
 from tillhouse.plans.catalog import all_jobs
-from tillhouse.relational import skew
+from tillhouse.relational import components, skew
 from tillhouse.relational.ordered import (
     Following,
     LastKnown,
@@ -109,6 +110,47 @@ def test_a_salted_join_spreads_hot_and_null_keys(lopsided):
     assert largest_task_share(joined.checkpoint()) < 0.25
 
 
+@pytest.mark.parametrize("holders, asked", [(500, 200), (1, 50_000)])
+def test_many_requests_for_one_email_are_answered_by_many_tasks(spark, holders, asked):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    people = spark.range(holders).selectExpr("string(id) AS customer_id", "'shared' AS email")
+    requests = spark.range(asked).selectExpr("id AS request_id", "'shared' AS lookup_value")
+    answers = lookups.by_email(people.checkpoint(), requests.checkpoint()).checkpoint()
+    assert answers.count() == answers.distinct().count() == holders * asked
+    assert largest_task_share(answers) <= 0.25
+
+
+def test_many_short_requests_for_one_account_are_answered_by_many_tasks(spark):
+    sales = spark.range(5_000).selectExpr("'one' AS customer_id", "string(id) AS purchase_id")
+    requests = spark.range(2_000).selectExpr(
+        "id AS request_id", "'one' AS lookup_value", "200 AS row_limit"
+    )
+    answers = lookups.purchases_for_requests(sales, requests).checkpoint()
+    assert answers.count() == 400_000 and largest_task_share(answers) <= 0.25
+
+
+def test_a_hub_is_contracted_by_many_tasks(spark, monkeypatch):
+    shares = []
+
+    def measured_join(*arguments, **options):
+        joined = salted_join(*arguments, **options).checkpoint()
+        if joined.count() > 2 * skew.MIN_HOT_ROWS:
+            shares.append(largest_task_share(joined))
+        return joined
+
+    monkeypatch.setattr(components, "salted_join", measured_join)
+    star = spark.range(1, 40_000).selectExpr("id AS node", "0L AS neighbour")
+    members = components.connected_components(star)
+    assert tuples(members.groupBy("component").count(), "count") == [(40_000,)]
+    assert shares and max(shares) <= 0.25
+
+
+def test_a_few_long_keys_are_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 1_000)
+    keys = spark.range(3).selectExpr("id", "repeat('x', 500) AS text")
+    assert (KeySet.of(keys, ["id"]).is_small, KeySet.of(keys, ["text"]).is_small) == (True, False)
+
+
 @pytest.mark.parametrize("is_small", [True, False])
 def test_a_key_set_parts_a_table_exactly_and_null_matches_null(lopsided, monkeypatch, is_small):
     # A sieve this small lets through many rows that the join must then turn away.

@@ -26,7 +26,7 @@ def test_an_export_replaces_the_last_one_and_nothing_else(spark, tmp_path):
     }
 
 
-def test_readers_get_the_newest_complete_export_of_any_run(spark, tmp_path, start_new_run, caplog):
+def test_readers_get_one_complete_export_whatever_fails(spark, tmp_path, start_new_run):
     def export(people):
         return json_files.export_json(people, CUSTOMER_RECORDS, str(tmp_path))
 
@@ -35,21 +35,27 @@ def test_readers_get_the_newest_complete_export_of_any_run(spark, tmp_path, star
 
     with pytest.raises(FileNotFoundError):
         exported()
-    first = export(frame(spark, [customer("old")], CUSTOMER))
-    start_new_run()
+    path = export(frame(spark, [customer("old")], CUSTOMER))
     people = frame(spark, [customer("new")], CUSTOMER)
     with pytest.raises(PySparkException):
         export(people.repartition(1).withColumn("city", F.raise_error(F.lit("x")).cast("string")))
     assert exported() == [("old",)]
     export(people)
     assert exported() == [("new",)]
-    assert f"{first} has been replaced" in caplog.text
+
+    start_new_run()
+    with pytest.raises(FileExistsError, match="earlier run"):
+        export(people)
+    for reader in (spark.read.json(path), spark.read.json(str(tmp_path), recursiveFileLookup=True)):
+        assert tuples(reader, "customer_id") == [("new",)]
 
 
 def test_a_folder_of_dumps_is_imported_with_broken_files_set_aside(spark, tmp_path):
     # The broken files are made up for the test.
     whole = as_json([purchase("p1"), 7, purchase(None), purchase("p1", quantity="2")], indent=2)
     texts = {"whole": whole, "cut": whole[:-3], "none": "[]", "object": as_json(purchase())}
+    texts |= {"empty": "", "numeric name": "[{1: 2}]", "quoted": as_json([as_json(purchase())])}
+    texts["repeated field"] = f'[{{"x": 1, "x": 1e400}}, {as_json(purchase("p2"))}]'
     for name, text in texts.items():
         (tmp_path / f"{name}.json").write_text(text)
     (tmp_path / "latin.json").write_bytes(whole.replace("Teal", "Téal").encode("latin-1"))
@@ -58,7 +64,8 @@ def test_a_folder_of_dumps_is_imported_with_broken_files_set_aside(spark, tmp_pa
     imported = json_files.import_dumps(files, PURCHASE_RECORDS, str(tmp_path / "imported"))
     assert rows(imported.records, "record_no") == [
         {"file_name": "whole.json", "record_no": 1, **purchase("p1")},
+        {"file_name": "repeated field.json", "record_no": 2, **purchase("p2")},
         {"file_name": "whole.json", "record_no": 4, **purchase("p1", quantity=None)},
     ]
-    unreadable = tuples(imported.unreadable_files)
-    assert unreadable == [("cut.json",), ("latin.json",), ("object.json",)]
+    unreadable = ["cut", "empty", "latin", "numeric name", "object"]
+    assert tuples(imported.unreadable_files) == [(f"{name}.json",) for name in unreadable]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import customer, frame, message, plan_of, purchase, rows, tuples, utc
 from tillhouse.operators.upkeep import apply_messages, backfill_copy, merge_messages
+from tillhouse.relational import skew
 from tillhouse.schemas import CUSTOMER, CUSTOMER_RECORDS, MESSAGE, PURCHASE
 from tillhouse.sources import keyed_table
 from tillhouse.sources.dataset import read_input
@@ -148,6 +149,33 @@ def test_a_filter_reaches_the_snapshot_but_revives_no_replaced_row(spark, table)
     assert "EqualTo(city,Oakport)" in plan_of(found)
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_untouched_rows_are_not_shuffled_however_many_keys_change(spark, table, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", 0)
+    table.adopt(living_in(spark, **{f"c{n}": "Oakport" for n in range(99)}).coalesce(1))
+    table.upsert(living_in(spark, c1="Elmford"))
+    found = table.read().where("city = 'Oakport'")
+    assert "EqualTo(city,Oakport)" in plan_of(found)
+    assert tuples(found.select(F.spark_partition_id().alias("task"))) == [(0,)] * 98
+
+    table.merge()
+    files = Path(table.snapshot_path()).glob("*.parquet")
+    assert sorted(pq.read_metadata(file).num_rows for file in files) == [1, 98]
+
+
+@pytest.mark.parametrize("broadcast_limit", [0, 100])
+def test_a_condition_finds_only_current_rows(table, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", broadcast_limit)
+    stored = {"stays": "Oakport", "leaves": "Oakport", "comes": "Elmford", "left": "Elmford"}
+    send(table, *(message(0, customer(name, city=city), 5) for name, city in stored.items()))
+    table.compact()
+    moves = [("leaves", None, 9), ("comes", "Oakport", 9), ("left", "Oakport", 1)] * 2
+    send(table, *(message(1, customer(name, city=city), at) for name, city, at in moves))
+    found = table.where(F.col("city") == "Oakport")
+    assert rows(found, "customer_id") == [customer(n, city="Oakport") for n in ("comes", "stays")]
+    assert plan_of(found).count("EqualTo(city,Oakport)") >= 2
+
+
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_a_snapshot_is_in_clustering_order_with_a_hot_key_split(spark, tmp_path):
     sales = [purchase(f"p{n:03d}", customer_id=f"c{min(n % 9, 2)}") for n in range(300)]

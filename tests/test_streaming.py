@@ -23,7 +23,7 @@ from tillhouse.sources import keyed_table
 from tillhouse.sources.dataset import input_topics, read_input
 from tillhouse.sources.keyed_table import KeyedTable
 from tillhouse.sources.topics import FolderTopic
-from tillhouse.sources.warehouse import ConnectorWarehouse
+from tillhouse.sources.warehouse import WRITE_TIME, ConnectorWarehouse
 from tillhouse.streaming import conversion, ingest, monitors, relays, sessions, totals
 from tillhouse.streaming.catalog import LIVE_TABLES, start_live_table
 from tillhouse.streaming.runner import await_streams
@@ -191,9 +191,20 @@ def test_a_connector_receives_the_latest_row_per_key(spark, shop, tmp_path):
     deliver(shop.purchases, [message(1, purchase(quantity=9)), message(0, purchase())])
     sink = ConnectorWarehouse("shop", "parquet", {"path": f"{tmp_path}/{{namespace}}/{{table}}"})
     await_streams(ingest.start_topic_ingest(shop.runner, shop.purchases, PURCHASE_RECORDS, sink))
-    assert rows(spark.read.parquet(f"{tmp_path}/shop/purchases")) == [purchase(quantity=9)]
+    latest = purchase(quantity=9) | {WRITE_TIME: int(NEW_YEAR.timestamp()) * 10**6}
+    assert rows(spark.read.parquet(f"{tmp_path}/shop/purchases")) == [latest]
     by_date = spark.read.parquet(f"{tmp_path}/shop/purchases_by_date")
-    assert by_date.schema == PURCHASES_BY_DATE.schema
+    assert by_date.drop(WRITE_TIME).schema == PURCHASES_BY_DATE.schema
+
+    deliver(shop.purchases, [message(2, purchase(quantity=1), minute=-1, partition=2)])
+    await_streams(ingest.start_topic_ingest(shop.runner, shop.purchases, PURCHASE_RECORDS, sink))
+    sent = rows(spark.read.parquet(f"{tmp_path}/shop/purchases"), WRITE_TIME)
+    assert [row["quantity"] for row in sent] == [1, 9]
+    options = ConnectorWarehouse(host="db.example").table(PURCHASES).options
+    assert (options["writetime"], options["spark.cassandra.connection.host"]) == (
+        WRITE_TIME,
+        "db.example",
+    )
 
 
 def test_a_restart_follows_the_checkpoint_not_the_starting_offsets(shop):
@@ -286,7 +297,7 @@ def test_the_event_log_holds_each_typed_and_timed_envelope_once(spark, data_dir)
     for kind, topic in zip(RECORD_KINDS, input_topics(data_dir)):
         for sent in pq.read_table(topic.path).to_pylist():
             try:
-                envelope = json.loads(sent["msg_value"])
+                envelope = json.loads(sent["msg_value"], parse_float=Decimal)
                 logged = envelope["event_type"] and envelope["timestamp"][:4].isdigit()
             except (TypeError, ValueError, KeyError):
                 continue
@@ -299,11 +310,20 @@ def test_the_event_log_holds_each_typed_and_timed_envelope_once(spark, data_dir)
     log = rows(ingestion.stream_event_log(spark, data_dir))
     assert len({uuid.UUID(row["event_id"]) for row in log}) == len(log) == len(expected)
     for row in log:
-        payload = row["event_data"] and json.loads(row["event_data"])
+        payload = row["event_data"] and json.loads(row["event_data"], parse_float=Decimal)
         place = (row["topic"], row["msg_partition"], row["msg_offset"])
         assert (row["event_type"], payload, row["processed"], row["created_at"]) == expected[place]
 
 
+def test_the_event_log_keeps_every_digit_and_repeated_field(shop):
+    long_text = 'a\\"1|' * 20_000
+    others = '[1e400,-0.10,"2|","|","",true,null]'
+    payload = f'{{"x":12345678901234567.89,"x":{others},"y":"{long_text}"}}'
+    envelope = f'{{"event_type": "any", "timestamp": "2025-01-01", "data": {payload}}}'
+    deliver(shop.purchases, [message(0, envelope)])
+    assert tuples(shop.run(STREAMING_EVENTS), "event_data") == [(payload,)]
+
+
 def test_the_event_log_counts_what_it_skips_and_ignores_second_deliveries(shop):
     for _ in range(2):
         deliver(shop.purchases, [message(0, purchase()), message(1, purchase(), timestamp="soon")])

@@ -37,6 +37,9 @@ _END_MARKER = f"end_{secrets.token_hex(6)}"
 _TIME_PATTERN = r"\A\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)?)?\z"
 _DECIMAL_PATTERN = r"\A[+-]?(?:\d+\.?\d*|\.\d+)\z"
 
+_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+
 # These types are converted after parsing. Spark's JSON reader would take "12,50" for 1250.
 _RAW_TYPES = {INSTANT: TEXT, DAY: TEXT, INT: T.VariantType(), MONEY: T.VariantType()}
 
@@ -63,6 +66,25 @@ def parse_json_text(text: Column, data_type: T.DataType) -> Column:
     return F.explode(F.transform(frames, only_value))
 
 
+def shield_scalars(text: Column) -> Column:
+    """JSON with each number `1.50` as the string `"1.50|"`, and each string `"a"` as `"|a"`.
+
+    Spark passes numbers through a double when it cuts a part out of JSON text. A part of shielded
+    text comes back from `unshield_scalars` with every digit, and with any repeated fields.
+    """
+    return F.regexp_replace(text, rf'"({_STRING_BODY})"|({_NUMBER})(?!\s*+:)', '"$2|$1"')
+
+
+def unshield_scalars(text: Column) -> Column:
+    """Undo `shield_scalars`."""
+    return F.regexp_replace(text, rf'(")\|({_STRING_BODY}")|"({_NUMBER})\|"', "$1$2$3")
+
+
+def exact_field(text: Column, name: str) -> Column:
+    """The JSON of an object or array in a field of a JSON object, with every value unchanged."""
+    return unshield_scalars(F.get_json_object(shield_scalars(text), f"$['|{name}']"))
+
+
 def utf8_text(value: Column | str) -> Column:
     """Bytes as text; null if they are not UTF-8."""
     return F.try_validate_utf8(value)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import utc_day_text
-from tillhouse.relational.versions import message_position
+from tillhouse.relational.versions import latest_by_key, message_position
 from tillhouse.schemas import CUSTOMER_RECORDS, PURCHASE_RECORDS
 from tillhouse.tables import (
     CUSTOMERS,
@@ -29,6 +29,12 @@ def with_copy_columns(records: DataFrame) -> DataFrame:
     )
 
 
+def copy_of(purchases: DataFrame, spec: TableSpec) -> DataFrame:
+    """The rows that `purchases` give a copy. The greatest `customer_id` wins a shared key."""
+    usable = with_copy_columns(purchases).where(spec.has_usable_key())
+    return latest_by_key(usable, spec.key, ["customer_id"]).select(*spec.columns)
+
+
 def writes_for(records: DataFrame, spec: TableSpec) -> DataFrame:
     """What decoded messages write to one table: its columns and each message's position.
 

@@ -35,6 +35,18 @@ def encode(records: DataFrame, kind: RecordKind, sent_at: datetime | None = None
     )
 
 
+def wrap_payloads(payloads: DataFrame, kind: RecordKind) -> DataFrame:
+    """Like `encode`, for a `customer_id` and a `payload` of JSON, which stays as it is."""
+    sent = F.current_timestamp()
+    header = F.struct(F.lit(kind.event_type).alias("event_type"), sent.alias("timestamp"))
+    opening = F.rtrim(F.to_json(header, wire.WRITE_OPTIONS), F.lit("}"))
+    return payloads.select(
+        sent.alias("msg_time"),
+        F.nullif("customer_id", F.lit("")).cast(BYTES).alias("msg_key"),
+        F.concat(opening, F.lit(',"data":'), "payload", F.lit("}")).cast(BYTES).alias("msg_value"),
+    )
+
+
 def open_envelopes(messages: DataFrame, kind: RecordKind) -> DataFrame:
     """Add `topic` and the parsed `envelope` to every message.
 

@@ -22,11 +22,11 @@ def log_entries(messages: DataFrame, kind: RecordKind) -> DataFrame:
     """One log row per delivery, with its position.
 
     The type and time are the envelope's, so they may be missing. The payload stays JSON text,
-    unknown fields included. `event_id` depends only on the message's place in its topic, so a
-    second delivery is the same row again.
+    with its unknown fields and all digits of its numbers. `event_id` depends only on the message's
+    place in its topic, so a second delivery is the same row again.
     """
     envelope = F.col("envelope")
-    payload = F.get_json_object(F.col("msg_value").cast(TEXT), "$.data")
+    payload = wire.exact_field(F.col("msg_value").cast(TEXT), "data")
     return open_envelopes(messages, kind.only("customer_id")).select(
         uuid_from(*map(F.col, MESSAGE_ID)).alias("event_id"),
         envelope["event_type"].alias("event_type"),

@@ -66,7 +66,7 @@ def assign_customers(
     else:
         # Every line draws, needed or not: null slots would all meet in one task.
         slot = draws.integer("customer", 1, pool.size)
-        slots = broadcast_if_small(pool.slots, pool.size)
+        slots = broadcast_if_small(pool.slots)
         offered = lines.withColumn("slot", slot).join(slots, "slot", "left")
     return (
         offered.withColumn("drawn", F.col("customer_id").isNull())
@@ -194,7 +194,7 @@ def _with_category(sales: DataFrame, rules: DataFrame, draws: Draws) -> DataFram
         {"month_no": F.month(utc_day("purchase_date")), "point": draws.uniform("category")}
     )
     inside = (F.col("point") >= F.col("lower")) & (F.col("point") < F.col("upper"))
-    return drawn.join(broadcast_if_small(stretches, 12 * rules.count()), "month_no").where(inside)
+    return drawn.join(broadcast_if_small(stretches), "month_no").where(inside)
 
 
 def _product_name(draws: Draws) -> Column:

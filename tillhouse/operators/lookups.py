@@ -10,10 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import in_utc, instant
+from tillhouse.operators.copies import copy_of
+from tillhouse.relational.frames import materialize
 from tillhouse.relational.ordered import RowNumber, in_order
-from tillhouse.relational.skew import find_hot_keys, salted_join
+from tillhouse.relational.skew import find_hot_keys, many_to_many_join, salted_join
 from tillhouse.sources.keyed_table import FOLDER, KeyedTable
-from tillhouse.tables import STREAMING_EVENTS, TableSpec
+from tillhouse.tables import PURCHASES_BY_CATEGORY, PURCHASES_BY_DATE, STREAMING_EVENTS, TableSpec
 
 # Up to this many rows, a limit is cheapest as a top-k in every task. Beyond it the final merge
 # would be too much for one task, and the rows are numbered by a range shuffle instead.
@@ -22,7 +24,7 @@ TOP_K_LIMIT = 1_000
 _ALL_ROWS = 2**63 - 1
 
 
-def matching(rows: DataFrame, column: str, value: str | datetime) -> DataFrame:
+def matching(rows: DataFrame | KeyedTable, column: str, value: str | datetime) -> DataFrame:
     """The rows whose `column` has one value. The filter reaches the scan."""
     return rows.where(F.col(column) == (in_utc(value) if isinstance(value, datetime) else value))
 
@@ -44,7 +46,8 @@ def by_email(customers: DataFrame, wanted: str | DataFrame) -> DataFrame:
     if isinstance(wanted, str):
         return matching(customers, "email", wanted)
     requests = wanted.select("request_id", F.col("lookup_value").alias("email"))
-    return salted_join(customers, requests, ["email"]).select("request_id", *customers.columns)
+    answers = many_to_many_join(customers, requests, ["email"])
+    return answers.select("request_id", *customers.columns)
 
 
 def purchases_of_customer(
@@ -76,18 +79,24 @@ def purchases_for_requests(purchases: DataFrame, requests: DataFrame) -> DataFra
         hot,
     ).where(F.col("row_no") <= F.col("deepest"))
     bands = asked.withColumn("band", F.explode(F.sequence(F.lit(1), _band("row_limit"))))
-    banded = numbered.withColumn("band", _band("row_no"))
+    banded = materialize(numbered.withColumn("band", _band("row_no")))
     return (
-        salted_join(banded, bands, ["customer_id", "band"], hot=hot.only(F.col("band") > 3))
+        many_to_many_join(banded, bands, ["customer_id", "band"])
         .where(F.col("row_no") <= F.col("row_limit"))
         .select("request_id", "row_no", *purchases.columns)
     )
 
 
 def purchases_in_range(
-    by_date: KeyedTable, start: datetime, end: datetime, limit: int | None = None
+    by_date: KeyedTable | DataFrame, start: datetime, end: datetime, limit: int | None = None
 ) -> DataFrame:
-    """A time range of the by-date copy, newest first. Only the months in range are opened."""
+    """A time range of the by-date copy, newest first. Only the months in range are opened.
+
+    Where there is no copy, pass the purchases. Just this stretch of it is then derived.
+    """
+    if isinstance(by_date, DataFrame):
+        stretch = copy_of(by_date.where(_during("purchase_date", start, end)), PURCHASES_BY_DATE)
+        return _newest_first(stretch, PURCHASES_BY_DATE, start, end, limit)
     first, last = (F.lit(in_utc(moment).date().isoformat()) for moment in (start, end))
     month_of = by_date.spec.folder_of
     rows = by_date.read(folders=F.col(FOLDER).between(month_of(first), month_of(last)))
@@ -102,10 +111,22 @@ def purchases_on_day(by_date: KeyedTable, day: date, limit: int | None = None) -
 
 
 def category_purchases_in_range(
-    by_category: KeyedTable, category: str, start: datetime, end: datetime, limit: int | None = None
+    by_category: KeyedTable | DataFrame,
+    category: str,
+    start: datetime,
+    end: datetime,
+    limit: int | None = None,
 ) -> DataFrame:
-    """A time range of one category, newest first. Only that category's folder is opened."""
-    return _newest_first(_partition(by_category, category), by_category.spec, start, end, limit)
+    """A time range of one category, newest first. Only that category's folder is opened.
+
+    Where there is no copy, pass the purchases, as for `purchases_in_range`.
+    """
+    if isinstance(by_category, KeyedTable):
+        rows = _partition(by_category, category)
+    else:
+        stretch = by_category.where(_during("purchase_date", start, end))
+        rows = copy_of(matching(stretch, "product_category", category), PURCHASES_BY_CATEGORY)
+    return _newest_first(rows, PURCHASES_BY_CATEGORY, start, end, limit)
 
 
 def events_by_type(
@@ -132,11 +153,14 @@ def _newest_first(
     rows: DataFrame, spec: TableSpec, start: datetime, end: datetime, limit: int | None
 ) -> DataFrame:
     """A range of a table whose first clustering column is a time, in clustering order."""
-    moment = F.col(spec.clustering[0][0])
-    within = rows.where((moment >= instant(start)) & (moment < instant(end)))
+    within = rows.where(_during(spec.clustering[0][0], start, end))
     return _numbered(within, spec.clustering_order(), limit)
 
 
+def _during(column: str, start: datetime, end: datetime) -> Column:
+    return (F.col(column) >= instant(start)) & (F.col(column) < instant(end))
+
+
 def _numbered(rows: DataFrame, order: list[Column], limit: int | None) -> DataFrame:
     if limit is not None and limit <= TOP_K_LIMIT:
         rows = rows.orderBy(*order).limit(max(limit, 0))

@@ -1,16 +1,19 @@
-"""Filling the topics with synthetic traffic, and checking what arrived."""
+"""Publishing records, files of records or synthetic traffic, and checking what arrived."""
 
 import logging
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 from tillhouse.operators.envelopes import (
     encode,
     known_customer_ids,
     open_envelopes,
     over_both_topics,
+    wrap_payloads,
 )
 from tillhouse.operators.generate import (
     CustomerPool,
@@ -18,7 +21,7 @@ from tillhouse.operators.generate import (
     generate_purchases,
     row_ids,
 )
-from tillhouse.relational.frames import literal_table, materialize
+from tillhouse.relational.frames import as_written_table, literal_table, materialize
 from tillhouse.relational.skew import salted_join
 from tillhouse.schemas import (
     CUSTOMER_RECORDS,
@@ -28,11 +31,19 @@ from tillhouse.schemas import (
     RecordKind,
     struct_of,
 )
+from tillhouse.sources.json_files import dump_elements
 from tillhouse.sources.topics import PublishCounts, Topic
 
 _LOG = logging.getLogger(__name__)
 
 
+class FilePublication(NamedTuple):
+    """How many elements were sent to a topic and how many failed, and the files set aside."""
+
+    counts: PublishCounts
+    unreadable_files: DataFrame
+
+
 def publish_records(topic: Topic, records: DataFrame, kind: RecordKind) -> PublishCounts:
     """Wrap records in envelopes and publish them, keyed by customer."""
     counts = topic.publish(encode(records, kind))
@@ -40,6 +51,25 @@ def publish_records(topic: Topic, records: DataFrame, kind: RecordKind) -> Publi
     return counts
 
 
+def publish_files(
+    customer_topic: Topic,
+    purchase_topic: Topic,
+    customer_files: DataFrame | None,
+    purchase_files: DataFrame | None,
+) -> dict[str, FilePublication]:
+    """Publish the elements of JSON array files unchanged, customers first; report by topic name.
+
+    Files are rows of `file_name` and `file_text`, as `read_dump_folder` gives. An element is sent
+    if it is an object with a field `customer_id`, even a null one. Any other is an error.
+    """
+    sources = zip(RECORD_KINDS, (customer_topic, purchase_topic), (customer_files, purchase_files))
+    return {
+        topic.name: _publish_elements(topic, dump_elements(files), kind)
+        for kind, topic, files in sources
+        if files is not None
+    }
+
+
 def fill_topics(
     spark: SparkSession,
     customer_topic: Topic,
@@ -87,6 +117,24 @@ def check_topics(customer_messages: DataFrame, purchase_messages: DataFrame) ->
     )
 
 
+def _publish_elements(topic: Topic, elements: DataFrame, kind: RecordKind) -> FilePublication:
+    fields = F.col("fields")
+    parsed = as_written_table(
+        elements.withColumn("fields", F.from_json("element", MapType(TEXT, TEXT))).select(
+            "file_name",
+            "is_readable",
+            "record_no",
+            fields["customer_id"].alias("customer_id"),
+            F.when(F.map_contains_key(fields, "customer_id"), F.col("element")).alias("payload"),
+        )
+    )
+    counts = topic.publish(wrap_payloads(parsed.dropna(subset="payload"), kind))
+    faulty = parsed.where(F.col("record_no").isNotNull() & F.col("payload").isNull()).count()
+    counts = PublishCounts(counts.sent, counts.errors + faulty)
+    _LOG.info("%s: %d messages sent, %d errors", topic.name, counts.sent, counts.errors)
+    return FilePublication(counts, parsed.where(~F.col("is_readable")).select("file_name"))
+
+
 def _essentials(messages: DataFrame, kind: RecordKind) -> DataFrame:
     payload = F.col("envelope.data")
     return open_envelopes(messages, kind.only("customer_id")).select(

@@ -55,7 +55,7 @@ def merge_messages(table: KeyedTable, messages: DataFrame, kind: RecordKind) ->
     The outcome is `inserted`, `replaced` or `kept`. If the merge fails, the table stays readable.
     """
     change = apply_messages(table, messages, kind)
-    table.compact()
+    table.merge()
     outcome = first_match(
         {
             "inserted": F.col(FIRST_COMMIT) == change.number,
@@ -100,9 +100,19 @@ def erase_customers(tables: list[KeyedTable], customer_ids: DataFrame) -> list[E
 
 
 def _without_customers(rows: DataFrame, ids: KeySet) -> DataFrame:
-    kept = ids.other_rows_of(rows)
-    if "event_data" not in rows.columns:
-        return kept
-    payload = wire.parse_json_text(F.col("event_data"), struct_of(customer_id=TEXT))
-    parsed = kept.select(F.struct("*").alias("event"), payload.alias("payload"))
-    return ids.other_rows_of(parsed.select("event", "payload.customer_id")).select("event.*")
+    """A row names a customer in its own column, its message key or its JSON payload."""
+    if "customer_id" in rows.columns:
+        rows = ids.other_rows_of(rows)
+    payload = struct_of(customer_id=TEXT)
+    envelope = wire.parse_json_text(wire.utf8_text("msg_value"), struct_of(data=payload))
+    mentions = {
+        "event_data": (wire.parse_json_text(F.col("event_data"), payload), "found.customer_id"),
+        "msg_value": (envelope, "found.data.customer_id"),
+        "msg_key": (wire.utf8_text("msg_key"), "found"),
+    }
+    for column, (found, path) in mentions.items():
+        if column in rows.columns:
+            parsed = rows.select(F.struct("*").alias("row"), found.alias("found"))
+            named = parsed.select("row", F.col(path).alias("customer_id"))
+            rows = ids.other_rows_of(named).select("row.*")
+    return rows

@@ -16,6 +16,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def with_fixed_partitions(rows: DataFrame) -> DataFrame:
+    """`rows` such that every pass over them finds each row in the same partition.
+
+    Row-by-row work on files or ranges is so already. Anything else is materialized.
+    """
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() in ("Project", "Filter", "Generate"):
+        plan = plan.child()
+    is_scan = plan.nodeName() == "LogicalRelation" and rows.inputFiles()
+    return rows if is_scan or plan.nodeName() == "Range" else materialize(rows)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors for the length of a block. Lost parts are recomputed."""

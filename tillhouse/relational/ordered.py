@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.relational.frames import materialize
 from tillhouse.relational.skew import HotKeys, find_hot_keys, join_with_nulls
-from tillhouse.session import shuffle_width
 
 _SLICE = "_slice"
 _PLACE = "_place"
@@ -163,9 +162,27 @@ def in_order(
 
 
 def number_as_stored(rows: DataFrame, group: str, name: str) -> DataFrame:
-    """Number the rows of each of a few groups from 1 as they lie, without a shuffle."""
-    slices = rows.coalesce(shuffle_width(rows.sparkSession)).sortWithinPartitions(group)
-    return _across_slices(slices, [group], {name: RowNumber()})
+    """Number the rows of each of a few groups from 1 as they lie, without a shuffle.
+
+    `rows` must have fixed partitions. A first pass counts their groups and reads nothing else.
+    """
+    sliced = rows.withColumn(_SLICE, F.spark_partition_id())
+
+    def rows_before(within: str, along: str) -> Column:
+        window = _before(Window.partitionBy(within).orderBy(along))
+        return F.coalesce(F.sum("count").over(window), F.lit(0))
+
+    shift = (rows_before(group, _SLICE) - rows_before(_SLICE, group)).alias("_shift")
+    shifts = sliced.groupBy(_SLICE, group).count().select(_SLICE, group, shift)
+    # The lower 33 bits of this id count the rows of a partition.
+    place = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
+    # There is a shift per task and group, however many rows there are.
+    return (
+        sliced.sortWithinPartitions(group)
+        .withColumn(_PLACE, place)
+        .join(F.broadcast(shifts), [_SLICE, group], "left")
+        .select(*rows.columns, (F.col(_PLACE) + F.col("_shift") + 1).alias(name))
+    )
 
 
 def _sorted(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:

@@ -8,6 +8,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.relational.frames import materialize
 from tillhouse.session import shuffle_width
 
 # Hot keys are looked for in this share of the rows; the work itself always takes every row.
@@ -15,8 +16,9 @@ SAMPLE_RATE = 0.01
 MIN_HOT_ROWS = 10_000
 MAX_HOT_KEYS = 2_000
 
-# About 100 MB of pairs of UUIDs.
+# A broadcast has at most this many rows, with at most this much text and bytes among them.
 MAX_BROADCAST_KEYS = 1_000_000
+MAX_BROADCAST_BYTES = 80 * 2**20
 
 # The size of a Bloom filter in 64-bit words. With 30 million keys it lets 1 in 30 others through.
 SIEVE_WORDS = 2**22
@@ -34,9 +36,6 @@ class HotKeys:
     def __bool__(self) -> bool:
         return self.test is not None
 
-    def only(self, condition: Column) -> "HotKeys":
-        return HotKeys(self.test & condition) if self else self
-
 
 def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys:
     """Estimate the largest keys that would each fill more than half of a shuffle partition."""
@@ -65,11 +64,16 @@ def salt_count(spark: SparkSession) -> int:
     return max(64, shuffle_width(spark))
 
 
-def broadcast_if_small(lookup: DataFrame, size: int | None = None) -> DataFrame:
-    """Mark a narrow table for broadcasting if it is small. It is counted unless `size` is given."""
-    if size is None:
-        size = lookup.count()
-    return F.broadcast(lookup) if size <= MAX_BROADCAST_KEYS else lookup
+def fits_a_broadcast(rows: DataFrame) -> bool:
+    """Count the rows of a narrow table, and the bytes in its text and binary columns."""
+    lengths = [F.octet_length(name) for name, kind in rows.dtypes if kind in ("string", "binary")]
+    count, *sizes = rows.agg(F.count("*"), *map(F.sum, lengths)).first()
+    return count <= MAX_BROADCAST_KEYS and sum(filter(None, sizes)) <= MAX_BROADCAST_BYTES
+
+
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Mark a narrow table for broadcasting if it is measured to be small."""
+    return F.broadcast(lookup) if fits_a_broadcast(lookup) else lookup
 
 
 def salted_join(
@@ -96,6 +100,37 @@ def salted_join(
     return dealt.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
+def many_to_many_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner join in which a key is hot by the rows that it returns, however few it reads.
+
+    The larger side of such a key is dealt over all tasks, and its smaller side is repeated.
+    """
+    sides = [rows.select(*on, F.lit(n).alias("_side")) for n, rows in enumerate((left, right))]
+    lefts, rights = (F.count_if(F.col("_side") == n) for n in range(2))
+    counts = materialize(
+        reduce(DataFrame.union, sides)
+        .dropna()
+        .groupBy(*on)
+        .agg((lefts.cast("double") * rights).alias("count"), (lefts >= rights).alias("_by_left"))
+        .where(F.col("count") > 0)
+    )
+    hot = hot_among(counts, on)
+    if not hot:
+        return left.join(right, list(on))
+    heavy = counts.where(hot.test & F.col("_by_left")).select(F.xxhash64(*on)).collect()
+    by_left = F.xxhash64(*on).isin([key for key, in heavy])
+    salts = F.when(hot.test, salt_count(left.sparkSession)).otherwise(1)
+
+    def salted(rows: DataFrame, is_dealt: Column) -> DataFrame:
+        own = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts)
+        chosen = F.when(is_dealt, F.array(own)).otherwise(F.sequence(F.lit(0), salts - 1))
+        spread = rows.withColumn("_salt", chosen).withColumn("_salt", F.explode("_salt"))
+        # Adaptive execution would merge the partitions again, as it sees only what they read.
+        return spread.repartition(shuffle_width(rows.sparkSession), *on, "_salt")
+
+    return salted(left, by_left).join(salted(right, ~by_left), [*on, "_salt"]).drop("_salt")
+
+
 @dataclass(frozen=True)
 class KeySet:
     """Values of some key columns, by which to pick rows out of a much larger table.
@@ -111,11 +146,16 @@ class KeySet:
     @classmethod
     def of(cls, rows: DataFrame, columns: Sequence[str]) -> "KeySet":
         """The keys in `rows`, which should be cheap to count: stored, cached or materialized."""
-        return cls(rows.select(*columns).distinct(), rows.count() <= MAX_BROADCAST_KEYS)
+        return cls(rows.select(*columns).distinct(), fits_a_broadcast(rows.select(*columns)))
 
     def rows_of(self, table: DataFrame) -> DataFrame:
         return self._join(table if self.is_small else self._sieved(table), "left_semi")
 
+    def split(self, table: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows that may have one of the keys, and the others. `table` is never shuffled."""
+        choose = self._join if self.is_small else self._sieved
+        return choose(table, "left_semi"), choose(table, "left_anti")
+
     def other_rows_of(self, table: DataFrame) -> DataFrame:
         return self._join(table, "left_anti")
 
@@ -126,7 +166,7 @@ class KeySet:
         joined = salted_join(table.select("*", key), self.keys.select(key), ["_key"], how)
         return joined.drop("_key")
 
-    def _sieved(self, table: DataFrame) -> DataFrame:
+    def _sieved(self, table: DataFrame, how: str = "left_semi") -> DataFrame:
         """A key's hash picks one word and three bits in it. A row stays if all three are set."""
         digest = F.xxhash64(*self.keys.columns)
         word = F.pmod(digest, SIEVE_WORDS)
@@ -135,7 +175,7 @@ class KeySet:
         bits = a.bitwiseOR(b).bitwiseOR(c)
         sieve = self.keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
         passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-        return table.join(F.broadcast(sieve), passes, "left_semi")
+        return table.join(F.broadcast(sieve), passes, how)
 
 
 def join_with_nulls(

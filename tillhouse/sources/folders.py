@@ -47,6 +47,11 @@ class Folder:
         entries = self._files.listStatus(self._entry(""))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def empty_files(self, pattern: str) -> list[str]:
+        """The names of the files of 0 bytes that match a glob pattern."""
+        entries = self._files.globStatus(self._entry(pattern)) or []
+        return [e.getPath().getName() for e in entries if e.getLen() == 0 and e.isFile()]
+
     def size(self, name: str) -> int:
         """The bytes held by an entry and everything under it."""
         return self._files.getContentSummary(self._entry(name)).getLength()
@@ -56,6 +61,22 @@ class Folder:
         with closing(self._files.create(self._entry(name), False)) as stream:
             stream.write(content)
 
+    def read(self, name: str) -> bytes:
+        """The content of a small file."""
+        with closing(self._files.open(self._entry(name))) as stream:
+            return bytes(stream.readAllBytes())
+
+    def is_replaceable(self, name: str) -> bool:
+        """Whether an entry is missing, or was made by this process."""
+        return self.child(name) in _made_in_this_run or not self.exists(name)
+
+    def promote(self, draft: str, name: str) -> None:
+        """Give a finished `draft` its final `name`, which must be replaceable."""
+        self.discard([name])
+        if not self._files.rename(self._entry(draft), self._path_of(self.new_child(name))):
+            raise OSError(f"could not rename {self.child(draft)} to {name}")
+        _made_in_this_run.remove(self.child(draft))
+
     def new_child(self, name: str) -> str:
         """The path for an entry that the caller is about to write, and may later `discard`."""
         if self.exists(name):

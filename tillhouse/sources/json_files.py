@@ -1,7 +1,6 @@
 """Records as JSON files: exports in JSON Lines, and imports of whole-array dumps."""
 
-import logging
-import re
+import uuid
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,10 +9,8 @@ from pyspark.sql import types as T
 
 from tillhouse.functions import wire
 from tillhouse.relational.frames import write_table
-from tillhouse.schemas import RecordKind
-from tillhouse.sources.folders import MARK_SUCCESS, Folder
-
-_LOG = logging.getLogger(__name__)
+from tillhouse.schemas import TEXT, RecordKind
+from tillhouse.sources.folders import Folder
 
 
 class DumpImport(NamedTuple):
@@ -24,57 +21,81 @@ class DumpImport(NamedTuple):
 
 
 def export_json(records: DataFrame, kind: RecordKind, folder: str) -> str:
-    """Write one JSON object per record, spelled as in messages; return the folder of the files.
+    """Write one JSON object per record to `<folder>/<kind>`, spelled as in messages.
 
     JSON Lines can be written and read by many tasks, which one indented array cannot. An export
-    goes to `<folder>/<kind>/export-<number>` and replaces the one before only once it is complete.
-    Replaced exports of this run are removed, and those of earlier runs are named in the log.
+    takes the place of the one before only once it is complete, so the folder holds each record
+    once. The library deletes nothing of an earlier run: if such an export is there, this fails.
     """
-    exports = Folder(records.sparkSession, f"{folder}/{kind.name}")
-    earlier = _export_names(exports)
-    number = int(earlier[-1].removeprefix("export-")) + 1 if earlier else 1
-    path = exports.new_child(f"export-{number:06d}")
-    records.select(*kind.columns).write.options(**wire.WRITE_OPTIONS, **MARK_SUCCESS).json(path)
-    for replaced in exports.discard(earlier):
-        _LOG.warning("%s has been replaced and can be removed", replaced)
+    exports = Folder(records.sparkSession, folder)
+    path = exports.child(kind.name)
+    if not exports.is_replaceable(kind.name):
+        raise FileExistsError(f"{path} is from an earlier run; remove it or choose another folder")
+    draft = f"_draft-{uuid.uuid4().hex}"
+    writer = records.select(*kind.columns).write.options(**wire.WRITE_OPTIONS)
+    try:
+        writer.json(exports.new_child(draft))
+        exports.promote(draft, kind.name)
+    finally:
+        exports.discard([draft])
     return path
 
 
 def read_export(spark: SparkSession, kind: RecordKind, folder: str) -> DataFrame:
-    """The records of the newest complete export, exactly as written. A damaged line is an error."""
-    exports = Folder(spark, f"{folder}/{kind.name}")
-    newest = next(filter(exports.is_complete, reversed(_export_names(exports))), None)
-    if newest is None:
-        raise FileNotFoundError(f"no complete export in {exports.path}")
+    """The exported records, exactly as written. A damaged line is an error."""
+    exports = Folder(spark, folder)
+    if not exports.exists(kind.name):
+        raise FileNotFoundError(f"no export of {kind.name} in {exports.path}")
     reader = spark.read.schema(kind.schema).options(**wire.WRITE_OPTIONS, mode="FAILFAST")
-    return reader.json(exports.child(newest))
+    return reader.json(exports.child(kind.name))
 
 
 def read_dump_folder(spark: SparkSession, folder: str, pattern: str = "*.json") -> DataFrame:
-    """`file_name` and `file_text` of each dump in a folder. Spark passes over files of 0 bytes."""
+    """`file_name` and `file_text` of each dump in a folder, empty ones included."""
     texts = spark.read.text(folder, wholetext=True, pathGlobFilter=pattern)
-    return texts.select("_metadata.file_name", F.col("value").alias("file_text"))
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    files = texts.select(name.alias("file_name"), F.col("value").alias("file_text"))
+    # Spark's readers pass over files of 0 bytes.
+    empty = F.explode(F.lit(Folder(spark, folder).empty_files(pattern)).cast(T.ArrayType(TEXT)))
+    return files.union(spark.range(1, numPartitions=1).select(empty, F.lit("")))
+
+
+def dump_elements(files: DataFrame) -> DataFrame:
+    """A row per array element of each file, and one for a file that has none.
+
+    A file `is_readable` if it is one well-formed JSON array as a whole. `record_no` counts from 1.
+    `element` is the JSON of an object with all its values unchanged, and null for anything else.
+    """
+    text = wire.shield_scalars(wire.utf8_text("file_text"))
+    element = F.col("element")
+    return (
+        files.withColumn("elements", wire.parse_json_text(text, T.ArrayType(TEXT)))
+        .withColumn("is_readable", F.col("elements").isNotNull())
+        .select("file_name", "is_readable", F.posexplode_outer("elements").alias("at", "element"))
+        .select(
+            "file_name",
+            "is_readable",
+            (F.col("at") + 1).alias("record_no"),
+            F.when(element.startswith("{"), wire.unshield_scalars(element)).alias("element"),
+        )
+    )
 
 
 def import_dumps(files: DataFrame, kind: RecordKind, folder: str) -> DumpImport:
-    """Parse dump files once, and write the records and the unreadable files to a new folder.
+    """Read dump files once, and write the records and the unreadable files to a new folder.
 
-    A file gives records only if it is one well-formed JSON array as a whole. Elements that are
-    not objects with an id are passed over but keep their place.
+    Each element is parsed by itself, so an odd one cannot spoil the others. Elements that are not
+    objects with an id are passed over but keep their place.
     """
-    # The elements stay untyped at first, so that an odd one cannot spoil the others.
-    elements = wire.parse_json_text(wire.utf8_text("file_text"), T.ArrayType(T.VariantType()))
-    part = F.when(F.col("elements").isNull(), "unreadable").otherwise("records").alias("part")
     is_unreadable = F.col("part") == "unreadable"
     rows = (
-        files.withColumn("elements", elements)
-        .select("file_name", part, F.posexplode_outer("elements").alias("place", "element"))
-        .withColumn("record", F.col("element").try_cast(wire.raw_schema(kind.schema)))
+        dump_elements(files)
+        .withColumn("record", wire.parse_json_text(F.col("element"), wire.raw_schema(kind.schema)))
         .select(
             "file_name",
-            (F.col("place") + 1).alias("record_no"),
+            "record_no",
             *wire.typed_fields(F.col("record"), kind.schema),
-            "part",
+            F.when(F.col("is_readable"), "records").otherwise("unreadable").alias("part"),
         )
         .where(is_unreadable | F.col(kind.id_column).isNotNull())
     )
@@ -82,7 +103,3 @@ def import_dumps(files: DataFrame, kind: RecordKind, folder: str) -> DumpImport:
     return DumpImport(
         written.where(~is_unreadable).drop("part"), written.where(is_unreadable).select("file_name")
     )
-
-
-def _export_names(exports: Folder) -> list[str]:
-    return [name for name in exports.names() if re.fullmatch(r"export-\d{6}", name)]

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.relational.frames import materialize
 from tillhouse.relational.skew import KeySet, find_hot_keys, salt_count
 from tillhouse.relational.versions import POSITION, POSITION_TYPE, latest_by_key
 from tillhouse.schemas import FLAG, LONG, TEXT, struct_of
@@ -82,7 +83,7 @@ class Commit:
 class KeyedTable:
     """The table `spec` in its own folder under `root`.
 
-    `on_snapshot` is told about the table whenever it has a new snapshot.
+    `on_commit` is told about the table after every completed write.
     """
 
     def __init__(
@@ -90,13 +91,13 @@ class KeyedTable:
         spark: SparkSession,
         root: str,
         spec: TableSpec,
-        on_snapshot: Callable[["KeyedTable"], None] | None = None,
+        on_commit: Callable[["KeyedTable"], None] | None = None,
     ):
         self.spark = spark
         self.spec = spec
         self.folder = Folder(spark, f"{root}/{spec.name}")
         self._layout = [FOLDER] if spec.folder_of else []
-        self._on_snapshot = on_snapshot
+        self._on_commit = on_commit
         self._size_of = cache(self.folder.size)
         self._complete: set[Commit] = set()
 
@@ -110,7 +111,8 @@ class KeyedTable:
 
         `among` keeps the rows with some values of key columns. `folders` is a condition on
         `FOLDER` that lets the scan skip the rest of the snapshot; filter the result on the key as
-        well. Filters on key columns reach every scan.
+        well. Filters on key columns reach every scan, and rows of the snapshot that no change
+        contests are not shuffled.
         """
         snapshot, changes = self._split(self.commits())
         select = among.rows_of if among else lambda rows: rows
@@ -120,9 +122,26 @@ class KeyedTable:
             rows = self._latest(select(self._scan(changes)))
         else:
             stored, changed = select(self._scan(snapshot, folders)), self._scan(changes)
-            rows = self._merged(stored, select(changed), KeySet.of(changed, self.spec.key))
+            contested, untouched = KeySet.of(changed, self.spec.key).split(stored)
+            rows = untouched.unionByName(self._latest(contested.unionByName(select(changed))))
         return rows if bookkeeping else rows.select(*self.spec.columns)
 
+    def where(self, condition: Column) -> DataFrame:
+        """The current rows that meet a `condition` on any columns, such as an indexed one.
+
+        Whole rows are read only where the condition lets the scans through. Of the other versions
+        just the key and age are read, to see whether one of them has replaced a match.
+        """
+        commits = self.commits()
+        versions = self._versions(commits)
+        matches = versions.where(condition)
+        if self._split(commits)[1]:
+            ages = versions.select(*self.spec.key, *PRECEDENCE)
+            rivals, _ = KeySet.of(matches, self.spec.key).split(ages)
+            both = matches.unionByName(rivals, allowMissingColumns=True)
+            matches = latest_by_key(both, self.spec.key, (*PRECEDENCE, DELETED))
+        return matches.where(~F.col(DELETED)).select(*self.spec.columns)
+
     def versions(self, folders: Column | None = None) -> DataFrame:
         """Every version that has not been compacted away, with its bookkeeping columns."""
         return self._versions(self.commits(), folders)
@@ -159,6 +178,22 @@ class KeyedTable:
         self._write_snapshot(self._in_key_ranges(self._stored_form(rows, commit), prefer), commit)
         return commit
 
+    def adopt(self, rows: DataFrame) -> Commit:
+        """Like `replace`, but without a shuffle: each file is sorted, but their ranges overlap."""
+        commit = Commit(self._next_number(), 0, 0, _token())
+        self._write_snapshot(self._with_folder(self._stored_form(rows, commit)), commit)
+        return commit
+
+    def merge(self) -> None:
+        """Like `compact`, but only changed keys are shuffled, into sorted files of their own."""
+        snapshot, changes = self._split(self.commits())
+        if changes:
+            changed = self._scan(changes)
+            contested, untouched = KeySet.of(changed, self.spec.key).split(self._scan(snapshot))
+            merged = self._in_key_ranges(materialize(contested.unionByName(changed)), PRECEDENCE)
+            rows = self._with_folder(untouched).unionByName(merged.where(~F.col(DELETED)))
+            self._write_snapshot(rows, changes[-1].extended_to(0))
+
     def compact(self) -> None:
         """Fold the changes into a new snapshot, which has each key's writes in `VERSIONS`."""
         commits = self.commits()
@@ -217,17 +252,24 @@ class KeyedTable:
         snapshot, _ = self._split(self.commits())
         return self.folder.child(snapshot[0].name) if snapshot else None
 
+    def path_patterns(self) -> tuple[str | None, str | None]:
+        """Glob patterns for the snapshot and for the changes, where these have files."""
+
+        def has_files(commit: Commit) -> bool:
+            is_partitioned = commit.is_snapshot and self._layout
+            entries = Folder(self.spark, self.folder.child(commit.name))
+            return not is_partitioned or any(name.startswith(FOLDER) for name in entries.names())
+
+        def pattern(commits: list[Commit]) -> str | None:
+            names = ",".join(commit.name for commit in filter(has_files, commits))
+            return f"{self.folder.full_path()}/{{{names}}}" if names else None
+
+        return tuple(map(pattern, self._split(self.commits())))
+
     def _versions(self, commits: list[Commit], folders: Column | None = None) -> DataFrame:
         parts = [self._scan(part, folders) for part in self._split(commits) if part]
         return reduce(DataFrame.unionByName, parts or [self._scan([])])
 
-    def _merged(self, stored: DataFrame, changed: DataFrame, changed_keys: KeySet) -> DataFrame:
-        """While few keys have changes, the rest of the snapshot passes through unshuffled."""
-        if not changed_keys.is_small:
-            return self._latest(stored.unionByName(changed))
-        contested = self._latest(changed_keys.rows_of(stored).unionByName(changed))
-        return changed_keys.other_rows_of(stored).unionByName(contested)
-
     def _latest(self, versions: DataFrame) -> DataFrame:
         return latest_by_key(versions, self.spec.key, PRECEDENCE).where(~F.col(DELETED))
 
@@ -281,8 +323,6 @@ class KeyedTable:
 
     def _write_snapshot(self, rows: DataFrame, commit: Commit) -> None:
         self._write(rows.sortWithinPartitions(*self._order()), commit)
-        if self._on_snapshot:
-            self._on_snapshot(self)
 
     def _write(self, rows: DataFrame, commit: Commit) -> None:
         writer = rows.write.options(**MARK_SUCCESS)
@@ -292,6 +332,8 @@ class KeyedTable:
             for column in self.spec.indexed:
                 writer = writer.option(f"parquet.bloom.filter.enabled#{column}", "true")
         writer.parquet(self.folder.new_child(commit.name))
+        if self._on_commit:
+            self._on_commit(self)
 
     def _listed(self) -> list[Commit]:
         found = filter(None, map(_COMMIT_NAME.fullmatch, self.folder.names()))

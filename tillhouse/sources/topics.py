@@ -4,6 +4,7 @@ Both give DataFrames with the columns of `schemas.MESSAGE`, so every job runs on
 """
 
 import json
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import instant
-from tillhouse.relational.frames import literal_table, use_all_cores
+from tillhouse.relational.frames import literal_table, use_all_cores, with_fixed_partitions
 from tillhouse.relational.ordered import number_as_stored
 from tillhouse.schemas import INT, LONG, MESSAGE, struct_of
 from tillhouse.sources.folders import Folder
@@ -54,7 +55,7 @@ _STARTING_OFFSETS = TableSpec(
 
 @dataclass(frozen=True)
 class PublishCounts:
-    """How many messages were sent, and how many could not be: without a value, or too large."""
+    """How many messages were sent, and how many were too large and went to the `rejects`."""
 
     sent: int
     errors: int
@@ -65,6 +66,8 @@ class KafkaTopic:
     """A Kafka topic. Spark needs its Kafka connector on the class path.
 
     A new consumer starts at the latest offsets and goes on past offsets that have been lost.
+    Messages over `max_message_bytes` are appended to the Parquet folder `rejects`. Without such a
+    folder they make publishing fail; they are never dropped.
     """
 
     name: str
@@ -73,6 +76,7 @@ class KafkaTopic:
     max_message_bytes: int | None = 1_000_000
     source_options: Mapping[str, str] = field(default_factory=dict)
     sink_options: Mapping[str, str] = field(default_factory=dict)
+    rejects: str | None = None
 
     def reader_options(self, starting_offsets: StartingOffsets, tasks: int) -> dict[str, str]:
         """Options for the connector, which splits the topic's few partitions over `tasks`."""
@@ -105,17 +109,17 @@ class KafkaTopic:
 
     def publish(self, messages: DataFrame) -> PublishCounts:
         """Send encoded messages; the broker gives them their partition, offset and time."""
-        sendable, counts = _sendable(messages, self.max_message_bytes)
+        sendable, errors = _set_aside_oversized(messages, self)
         records = sendable.withColumnsRenamed(KAFKA_COLUMNS).select("key", "value")
-        records.write.format("kafka").options(**self.writer_options()).save()
-        return PublishCounts(**counts.get)
+        return PublishCounts(_append(records, "kafka", self.writer_options()), errors)
 
 
 @dataclass(frozen=True)
 class FolderTopic:
     """A topic kept as Parquet at `<root>/<name>`: an archive, or a broker's stand-in.
 
-    It takes one publisher at a time. A new consumer reads it from the start by default.
+    It takes one publisher at a time. A new consumer reads it from the start by default. A size
+    limit works as in `KafkaTopic`.
     """
 
     name: str
@@ -125,6 +129,7 @@ class FolderTopic:
     max_message_bytes: int | None = None
     source_options: Mapping[str, str] = field(default_factory=dict)
     sink_options: Mapping[str, str] = field(default_factory=dict)
+    rejects: str | None = None
 
     @property
     def path(self) -> str:
@@ -157,24 +162,37 @@ class FolderTopic:
 
     def publish(self, messages: DataFrame) -> PublishCounts:
         """Append encoded messages. Equal keys share a partition, and offsets have no gaps."""
-        spark = messages.sparkSession
-        sendable, counts = _sendable(messages, self.max_message_bytes)
-        partition = F.pmod(F.hash(F.coalesce("msg_key", "msg_value")), self.partitions)
-        numbered = number_as_stored(
-            sendable.withColumn("msg_partition", partition), "msg_partition", "number"
+        sendable, errors = _set_aside_oversized(messages, self)
+        key = F.col("msg_key")
+        spread = F.when(key.isNull(), F.spark_partition_id()).otherwise(F.hash(key))
+        partitioned = with_fixed_partitions(sendable).withColumn(
+            "msg_partition", F.pmod(spread, self.partitions)
         )
-        start = F.coalesce(_per_partition(self.end_offsets(spark)), F.lit(0))
+        numbered = number_as_stored(partitioned, "msg_partition", "number")
+        ends = self.end_offsets(messages.sparkSession, remember=True)
+        start = F.coalesce(_per_partition(ends), F.lit(0))
         placed = numbered.withColumn("msg_offset", start + F.col("number") - 1)
-        writer = placed.select(*MESSAGE.fieldNames()).write.options(**self.sink_options)
-        writer.mode("append").parquet(self.path)
-        return PublishCounts(**counts.get)
+        options = {**self.sink_options, "path": self.path}
+        return PublishCounts(_append(placed.select(*MESSAGE.names), "parquet", options), errors)
 
-    def end_offsets(self, spark: SparkSession) -> dict[int, int]:
-        """The offset that the next message of each partition will get."""
+    def end_offsets(self, spark: SparkSession, remember: bool = False) -> dict[int, int]:
+        """The offset that the next message of each partition will get.
+
+        A publisher has the result remembered, so that older files need not be opened again.
+        """
         if not Folder(spark, self.root).exists(self.name):
             return {}
-        ends = self._scan(spark).groupBy("msg_partition").agg(F.max("msg_offset") + 1)
-        return dict(ends.collect())
+        notes = Folder(spark, f"{self.path}/_end_offsets")
+        since, known = next((json.loads(notes.read(name)) for name in notes.names()[-1:]), (0, []))
+        written = F.unix_micros("_metadata.file_modification_time")
+        recent = self._scan(spark).where(written >= since).groupBy("msg_partition")
+        ends = dict(known)
+        for partition, end, latest in recent.agg(F.max("msg_offset") + 1, F.max(written)).collect():
+            ends[partition], since = max(end, ends.get(partition, 0)), max(since, latest)
+        if remember:
+            note = json.dumps([since, list(ends.items())]).encode()
+            notes.write(f"{since:020d}-{uuid.uuid4().hex}.json", note)
+        return ends
 
     def _scan(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(MESSAGE).parquet(self.path)
@@ -210,16 +228,24 @@ def from_kafka_columns(records: DataFrame) -> DataFrame:
     return records.select(*(F.col(theirs).alias(ours) for ours, theirs in KAFKA_COLUMNS.items()))
 
 
-def _sendable(messages: DataFrame, max_bytes: int | None) -> tuple[DataFrame, Observation]:
-    """Leave out what a broker would refuse, counting both kinds as the rest is written."""
-    fits = F.col("msg_value").isNotNull()
-    if max_bytes is not None:
-        fits &= F.length("msg_value") <= max_bytes
-    counts = Observation()
-    counted = messages.observe(
-        counts, F.count_if(fits).alias("sent"), F.count_if(~fits).alias("errors")
-    )
-    return counted.where(fits), counts
+def _set_aside_oversized(messages: DataFrame, topic: Topic) -> tuple[DataFrame, int]:
+    """The messages that a broker would take, and how many others went to the topic's rejects."""
+    if topic.max_message_bytes is None:
+        return messages, 0
+    too_large = (F.length("msg_value") > topic.max_message_bytes).eqNullSafe(True)
+    if topic.rejects is None:
+        failure = F.raise_error(f"a message is too large for {topic.name}, which has no rejects")
+        return messages.where(F.when(too_large, failure).otherwise(True)), 0
+    errors = _append(messages.where(too_large), "parquet", {"path": topic.rejects})
+    return messages.where(~too_large), errors
+
+
+def _append(rows: DataFrame, sink: str, options: Mapping[str, str]) -> int:
+    """Write rows, and count them on the way."""
+    written = Observation()
+    counted = rows.observe(written, F.count("*").alias("rows"))
+    counted.write.format(sink).options(**options).mode("append").save()
+    return written.get["rows"]
 
 
 def _per_partition(offsets: Mapping[int, int]) -> Column:

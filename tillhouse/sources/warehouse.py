@@ -11,19 +11,22 @@ from pyspark.sql import functions as F
 from tillhouse.relational.versions import POSITION, latest_by_key
 from tillhouse.session import in_parallel
 from tillhouse.sources.folders import Folder
-from tillhouse.sources.keyed_table import FOLDER, KeyedTable
+from tillhouse.sources.keyed_table import KeyedTable
+from tillhouse.sources.statements import current_rows_sql
 from tillhouse.tables import WAREHOUSE_TABLES, TableSpec
 
 DEFAULT_NAMESPACE = "shop"
 
-_EMPTY_FOLDER = "empty"
+# The column that tells a connector when each row was written, in microseconds.
+WRITE_TIME = "write_time"
 
 
 class Warehouse:
     """The keyed tables under `<location>/<namespace>`.
 
     The folders are the truth, and tables can be used without a catalog. After `create`, SQL and
-    dashboard tools also find each table's newest snapshot as `<namespace>.<table>`.
+    dashboard tools also find each table's current rows as the view `<namespace>.<table>`, which
+    every write through a session on that catalog brings up to date.
     """
 
     def __init__(self, spark: SparkSession, location: str, namespace: str = DEFAULT_NAMESPACE):
@@ -31,12 +34,13 @@ class Warehouse:
             raise ValueError(f"a namespace has only letters, digits and underscores: {namespace!r}")
         self.spark = spark
         self.namespace = namespace
-        self.root = f"{location.rstrip('/')}/{namespace}"
+        self.location = location.rstrip("/")
+        self.root = f"{self.location}/{namespace}"
         self._tables: dict[str, KeyedTable] = {}
 
     def table(self, spec: TableSpec) -> KeyedTable:
         if spec.name not in self._tables:
-            self._tables[spec.name] = KeyedTable(self.spark, self.root, spec, self._follow_snapshot)
+            self._tables[spec.name] = KeyedTable(self.spark, self.root, spec, self._follow_commit)
         return self._tables[spec.name]
 
     def create(self) -> None:
@@ -44,19 +48,24 @@ class Warehouse:
         location = _quoted(self._full_path(self.root))
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.namespace} LOCATION {location}")
         for spec in WAREHOUSE_TABLES:
-            self._declare(self.table(spec))
+            if self._owns_view(spec) or not self.spark.catalog.tableExists(self._name(spec)):
+                self._declare(self.table(spec))
 
     def load(self, *contents: tuple[TableSpec, DataFrame]) -> None:
         """Replace the content of several tables side by side."""
         in_parallel(self.spark, lambda pair: self.table(pair[0]).replace(pair[1]), contents)
 
+    def sql(self, query: str) -> DataFrame:
+        """Run SQL over the created tables, which it names as `{namespace}.<table>`."""
+        return self.spark.sql(query.replace("{namespace}", self.namespace))
+
     def describe(self) -> DataFrame:
         """One row per created table: its key and width from the catalog, and its row count."""
         return reduce(DataFrame.unionByName, map(self._description, WAREHOUSE_TABLES))
 
     def _description(self, spec: TableSpec) -> DataFrame:
         properties = self._properties(spec)
-        columns = set(self.spark.table(self._name(spec)).columns) - {FOLDER}
+        columns = self.spark.table(self._name(spec)).columns
         rows = self.table(spec).read()
         return rows.agg(
             F.lit(spec.name).alias("table_name"),
@@ -68,34 +77,27 @@ class Warehouse:
 
     def _declare(self, table: KeyedTable) -> None:
         spec = table.spec
-        path = table.snapshot_path()
-        if path is None:
-            table.folder.create(_EMPTY_FOLDER)
-        location = self._full_path(path or table.folder.child(_EMPTY_FOLDER))
         self.spark.sql(
             f"""
-            CREATE TABLE IF NOT EXISTS {self._name(spec)} ({spec.schema.toDDL()}) USING parquet
-            {f"PARTITIONED BY ({FOLDER} STRING)" if spec.folder_of else ""}
-            LOCATION {_quoted(location)}
+            CREATE OR REPLACE VIEW {self._name(spec)}
             TBLPROPERTIES (
                 warehouse_root = {_quoted(self._full_path(self.root))},
                 partition_key = '{spec.partition_key}',
                 clustering_order = '{", ".join(map(" ".join, spec.clustering))}'
             )
+            AS {current_rows_sql(table)}
             """
         )
-        if path and spec.folder_of:
-            self.spark.catalog.recoverPartitions(self._name(spec))
-
-    def _follow_snapshot(self, table: KeyedTable) -> None:
-        """Point the catalog entry at the new snapshot. It is external, so no file is touched."""
-        name = self._name(table.spec)
-        if not self.spark.catalog.tableExists(name):
-            return
-        if self._properties(table.spec).get("warehouse_root") == self._full_path(self.root):
-            self.spark.sql(f"DROP TABLE {name}")
+
+    def _follow_commit(self, table: KeyedTable) -> None:
+        if self._owns_view(table.spec):
             self._declare(table)
 
+    def _owns_view(self, spec: TableSpec) -> bool:
+        if spec not in WAREHOUSE_TABLES or not self.spark.catalog.tableExists(self._name(spec)):
+            return False
+        return self._properties(spec).get("warehouse_root") == self._full_path(self.root)
+
     def _properties(self, spec: TableSpec) -> dict[str, str]:
         return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self._name(spec)}").collect())
 
@@ -114,18 +116,25 @@ def _quoted(text: str) -> str:
 class ConnectorWarehouse:
     """An ingest target in a database whose inserts replace rows by primary key.
 
-    The tables must exist and the connector must be on Spark's class path. Each value in `options`
-    may name `{namespace}` and `{table}`. The defaults suit the Spark connector for Cassandra.
+    The tables must exist, as `statements.keyspace_cql` defines them, and the connector must be on
+    Spark's class path. Each value in `options` may name `{namespace}`, `{table}` and `{host}`. The
+    defaults suit the Spark connector for Cassandra.
     """
 
     namespace: str = DEFAULT_NAMESPACE
     connector: str = "org.apache.spark.sql.cassandra"
     options: Mapping[str, str] = field(
-        default_factory=lambda: {"keyspace": "{namespace}", "table": "{table}"}
+        default_factory=lambda: {
+            "keyspace": "{namespace}",
+            "table": "{table}",
+            "spark.cassandra.connection.host": "{host}",
+            "writetime": WRITE_TIME,
+        }
     )
+    host: str = "localhost"
 
     def table(self, spec: TableSpec) -> "ConnectorTable":
-        names = {"namespace": self.namespace, "table": spec.name}
+        names = {"namespace": self.namespace, "table": spec.name, "host": self.host}
         options = {key: value.format_map(names) for key, value in self.options.items()}
         return ConnectorTable(spec, self.connector, options)
 
@@ -139,10 +148,18 @@ class ConnectorTable:
     options: Mapping[str, str]
 
     def upsert(self, rows: DataFrame, write_id: str | None = None) -> None:
-        """Send the latest row per key. Sending it again is harmless, so `write_id` is unused."""
+        """Send the latest row per key. Sending it again is harmless, so `write_id` is unused.
+
+        `WRITE_TIME` is the message's time, which is in whole milliseconds, plus its partition as
+        microseconds. So the database keeps a newer version even if an older one arrives after it.
+        """
+        written = F.unix_micros(F.current_timestamp())
         if POSITION in rows.columns:
-            rows = latest_by_key(rows, self.spec.key)
-        writer = rows.select(*self.spec.columns).write.format(self.connector)
+            rows, position = latest_by_key(rows, self.spec.key), F.col(POSITION)
+            tie_break = F.least(position["msg_partition"], F.lit(999))
+            written = F.unix_micros(position["msg_time"]) + tie_break
+        sent = rows.select(*self.spec.columns, written.alias(WRITE_TIME))
+        writer = sent.write.format(self.connector)
         writer.options(**self.options).mode("append").save()
 
     def compact_if_due(self) -> None:
