@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.operators.upkeep import Erasure, erase_customers
 from tillhouse.schemas import TEXT, struct_of
 from tillhouse.sources.topics import Topic
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming import conversion, monitors, relays, sessions, totals
 from tillhouse.streaming.runner import StreamRunner
-from tillhouse.tables import CUSTOMER_SUMMARY, CUSTOMERS, PURCHASES, TableSpec
+from tillhouse.tables import CUSTOMER_SUMMARY, CUSTOMERS, PURCHASES, WAREHOUSE_TABLES, TableSpec
 
 LIVE_TABLES = (
     CUSTOMER_SUMMARY,
@@ -24,6 +25,15 @@ LIVE_TABLES = (
 
 _OLD_CUSTOMERS = TableSpec("signup_conversion_known", struct_of(customer_id=TEXT), "customer_id")
 
+# Every table that can hold something about a customer.
+PERSONAL_TABLES = (
+    *WAREHOUSE_TABLES,
+    *(s for s in LIVE_TABLES if "customer_id" in s.columns and s not in WAREHOUSE_TABLES),
+    *(spec for app in (totals, monitors, sessions, conversion) for spec in app.WORKING_TABLES),
+    relays.MESSAGE_ARCHIVE,
+    _OLD_CUSTOMERS,
+)
+
 
 def start_live_table(
     name: str, runner: StreamRunner, customers: Topic, purchases: Topic, warehouse: Warehouse
@@ -59,6 +69,14 @@ def start_live_table(
     raise ValueError(f"no live table is called {name!r}")
 
 
+def erase_everywhere(warehouse: Warehouse, customer_ids: DataFrame) -> list[Erasure]:
+    """Erase customers from all `PERSONAL_TABLES` in use, and take them out of the live totals."""
+    tables = [table for table in map(warehouse.table, PERSONAL_TABLES) if table.commits()]
+    erasures = erase_customers(tables, customer_ids)
+    totals.recount_daily_revenue(warehouse)
+    return erasures
+
+
 def _customers_at_first_start(warehouse: Warehouse) -> DataFrame:
     """The ingest keeps adding to the customers table, so the ids are set aside once."""
     known = warehouse.table(_OLD_CUSTOMERS)

@@ -38,6 +38,8 @@ _ACTIVITY = TableSpec(
     folder_of=utc_day_text,
 )
 
+WORKING_TABLES = (_ACTIVITY,)
+
 
 def start_signup_conversion(
     runner: StreamRunner,

@@ -49,6 +49,8 @@ _VELOCITY_TALLIES = TableSpec(
     folder_of=utc_day_text,
 )
 
+WORKING_TABLES = (_VELOCITY_TALLIES,)
+
 
 def start_throughput(
     runner: StreamRunner, customer_topic: Topic, purchase_topic: Topic, warehouse: Warehouse

@@ -60,6 +60,8 @@ _TALLIES = TableSpec(
     clustering=(("cell", ASC), ("previous_cell", ASC), ("change", ASC)),
 )
 
+WORKING_TABLES = (_MESSAGES, _TALLIES)
+
 _ENTRY = struct_of(previous_cell=INSTANT, messages=LONG, purchases=LONG)
 
 

@@ -45,6 +45,16 @@ _CHOICES = TableSpec(
     clustering=(("field", ASC), ("choice", ASC)),
 )
 
+# The stream adds to these figures and only copies them to the summary, which others write too.
+_RUNNING_SUMMARY = replace(CUSTOMER_SUMMARY, name="customer_summary_running")
+
+_LEDGERS = {
+    spec.name: replace(PURCHASES, name=f"{spec.name}_ledger", schema=_COUNTED.schema, indexed=())
+    for spec in (DAILY_CATEGORY_REVENUE, CUSTOMER_SUMMARY)
+}
+
+WORKING_TABLES = (*_LEDGERS.values(), _CHOICES, _RUNNING_SUMMARY)
+
 
 def start_daily_revenue(
     runner: StreamRunner, topic: Topic, warehouse: Warehouse, history: DataFrame | None = None
@@ -69,27 +79,41 @@ def start_daily_revenue(
     return _start(runner, topic, warehouse, [totals], update, history)
 
 
+def recount_daily_revenue(warehouse: Warehouse) -> None:
+    """Total the ledger anew, after purchases have been erased from it. Stop the stream first."""
+    ledger = warehouse.table(_LEDGERS[DAILY_CATEGORY_REVENUE.name])
+    if ledger.commits():
+        warehouse.table(DAILY_CATEGORY_REVENUE).replace(
+            ledger.read()
+            .groupBy(utc_day("purchase_date").alias("purchase_day"), "product_category")
+            .agg(F.count("*").alias("purchases"), money_total().alias("revenue"))
+        )
+
+
 def start_customer_summary(
     runner: StreamRunner, topic: Topic, warehouse: Warehouse, history: DataFrame | None = None
 ) -> StreamingQuery:
     """Keep the summary table up to date, upserting the customers in each batch.
 
     The table must be new at the first start, which begins with the purchases in `history`.
-    `last_updated` is the time of the customer's latest message, and null until there is one.
+    Afterwards other jobs may rebuild it. `last_updated` is the time of the customer's latest
+    message, and null until there is one.
     """
-    summary, choices = map(warehouse.table, (CUSTOMER_SUMMARY, _CHOICES))
+    tables = list(map(warehouse.table, (CUSTOMER_SUMMARY, _RUNNING_SUMMARY, _CHOICES)))
+    summary, running, choices = tables
 
     def update(ledger: KeyedTable, change: Commit) -> None:
         buyers = KeySet.of(ledger.written(change), ["customer_id"])
         with cached(_replacements(ledger, change)) as replacements:
             counts = _added(_choices_made(replacements), choices.read(among=buyers), _CHOICES)
             choices.upsert(counts, change.write_id)
-            with cached(_carried_forward(summary.read(among=buyers), replacements)) as figures:
+            with cached(_carried_forward(running.read(among=buyers), replacements)) as figures:
                 favorites = _favorites(choices.read(among=buyers))
                 rows = _with_sure_dates(figures, ledger).join(favorites, "customer_id", "left")
-                summary.upsert(rows, change.write_id)
+                updated = running.written(running.upsert(rows, change.write_id))
+        summary.upsert(updated, change.write_id)
 
-    return _start(runner, topic, warehouse, [summary, choices], update, history)
+    return _start(runner, topic, warehouse, tables, update, history)
 
 
 def _start(
@@ -102,7 +126,7 @@ def _start(
 ) -> StreamingQuery:
     """Feed a ledger from the topic, and have `update` apply each change to `tables`."""
     name = tables[0].spec.name
-    spec = replace(PURCHASES, name=f"{name}_ledger", schema=_COUNTED.schema, indexed=())
+    spec = _LEDGERS[name]
     ledger = warehouse.table(spec)
     if tables[0].commits() and not ledger.commits():
         raise ValueError(f"{name} was filled by another job, so its rows cannot be corrected")
