@@ -1,9 +1,14 @@
 import json
-from collections import defaultdict
+import os
+from collections import Counter, defaultdict
+from contextlib import suppress
 from dataclasses import replace
+from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark import TaskContext
+from pyspark.errors import PySparkException
 
 from tests.builders import NEW_YEAR, customer, frame, purchase, rows, tuples
 from tests.comparison import assert_same_table
@@ -11,6 +16,7 @@ from tillhouse.operators.envelopes import decode
 from tillhouse.operators.generate import generate_customers
 from tillhouse.operators.producer import publish_records
 from tillhouse.plans import publishing
+from tillhouse.relational import frames
 from tillhouse.schemas import CUSTOMER, CUSTOMER_RECORDS, MESSAGE, PURCHASE, PURCHASE_RECORDS
 from tillhouse.sources.dataset import read_input
 from tillhouse.sources.topics import FolderTopic, KafkaTopic, PublishCounts, from_kafka_columns
@@ -65,12 +71,63 @@ def test_tasks_that_fail_and_are_retried_publish_each_record_once(spark, topic):
     assert tuples(decode(topic.read(spark), CUSTOMER_RECORDS), *people.columns) == tuples(people)
 
 
-def test_oversized_messages_are_counted_as_errors(spark, topic):
+def test_oversized_messages_are_kept_or_fail_the_job(spark, topic, tmp_path):
     people = frame(spark, [customer("c1"), customer("c2", address="x" * 2_000)], CUSTOMER)
-    limited = replace(topic, max_message_bytes=1_000)
+    with pytest.raises(PySparkException, match="too large"):
+        publish_records(replace(topic, max_message_bytes=1_000), people, CUSTOMER_RECORDS)
+    limited = replace(topic, max_message_bytes=1_000, rejects=str(tmp_path / "rejects"))
     assert publish_records(limited, people, CUSTOMER_RECORDS) == PublishCounts(sent=1, errors=1)
     assert publish_records(limited, people.limit(0), CUSTOMER_RECORDS) == PublishCounts(0, 0)
     assert tuples(topic.read(spark), "msg_key") == [(b"c1",)]
+    assert tuples(spark.read.parquet(limited.rejects), "msg_key") == [(b"c2",)]
+
+
+def test_a_wide_table_is_written_once_by_as_many_tasks(spark, topic, monkeypatch):
+    monkeypatch.delattr(frames, "materialize")
+    for _ in range(3):
+        messages = spark.range(400, numPartitions=40).selectExpr(
+            "now() AS msg_time",
+            "binary(string(nullif(id % 9, 0))) AS msg_key",
+            "X'00' AS msg_value",
+        )
+        topic.publish(messages)
+    assert len(topic.read(spark).inputFiles()) == 3 * 40
+    ends = topic.end_offsets(spark)
+    places = [(partition, n) for partition in sorted(ends) for n in range(ends[partition])]
+    assert tuples(topic.read(spark), "msg_partition", "msg_offset") == places
+
+
+def test_end_offsets_are_found_without_opening_old_files(spark, topic):
+    sales = frame(spark, [purchase()], PURCHASE)
+    publish_records(topic, sales, PURCHASE_RECORDS)
+    oldest = list(Path(topic.path).glob("*.parquet"))
+    for _ in range(2):
+        publish_records(topic, sales, PURCHASE_RECORDS)
+    for file in oldest:
+        file.write_bytes(b"spoiled for the test")
+        os.utime(file, (1, 1))
+    assert list(topic.end_offsets(spark).values()) == [3]
+
+
+def test_file_elements_are_published_with_every_value_unchanged(spark, data_dir):
+    def parse(text):
+        return json.loads(text, parse_float=Decimal, object_pairs_hook=tuple)
+
+    expected = Counter()
+    for file in rows(read_input(spark, data_dir, "dump_files")):
+        with suppress(ValueError):
+            content = parse(file["file_text"])
+            if isinstance(content, list) and file["record_kind"] in ("customers", "purchases"):
+                sendable = (e for e in content if isinstance(e, tuple) and "customer_id" in dict(e))
+                expected.update((file["record_kind"], repr(element)) for element in sendable)
+    found = Counter()
+    for row in rows(publishing.publish_record_files(spark, data_dir)):
+        envelope = dict(parse(row["msg_value"]))
+        assert list(envelope) == ["event_type", "timestamp", "data"]
+        buyer = dict(envelope["data"])["customer_id"]
+        assert row["msg_key"] == (None if buyer in (None, "") else str(buyer))
+        found[row["topic"], repr(envelope["data"])] += 1
+    assert found == expected and found
 
 
 def test_kafka_is_joined_at_the_latest_offsets_and_written_reliably():

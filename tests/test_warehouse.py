@@ -1,15 +1,21 @@
 import os
 import uuid
+from collections import Counter
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from tests.builders import as_json, customer, frame, message, purchase, rows, tuples, utc
+from tillhouse.operators import mart
 from tillhouse.operators.event_log import replay_unprocessed
+from tillhouse.operators.serving import look_up
 from tillhouse.operators.summary import refresh_summary, summarize
-from tillhouse.operators.upkeep import apply_messages, erase_customers
+from tillhouse.operators.upkeep import add_records, apply_messages, backfill_copy, erase_customers
+from tillhouse.plans import storage
 from tillhouse.schemas import CUSTOMER, CUSTOMER_RECORDS, EVENT, MESSAGE, PURCHASE, PURCHASE_RECORDS
+from tillhouse.sources.dataset import read_input
+from tillhouse.sources.statements import keyspace_cql
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import (
     CUSTOMER_SUMMARY,
@@ -36,7 +42,7 @@ def namespace():
     return f"test_{uuid.uuid4().hex}"
 
 
-def test_sql_sees_the_newest_snapshot_and_creating_again_loses_nothing(spark, tmp_path, namespace):
+def test_sql_sees_loaded_tables_and_creating_again_loses_nothing(spark, tmp_path, namespace):
     warehouse = Warehouse(spark, os.path.relpath(tmp_path / "the shop's folder"), namespace)
     warehouse.create()
     assert spark.table(f"{namespace}.purchases").schema == PURCHASE
@@ -50,6 +56,86 @@ def test_sql_sees_the_newest_snapshot_and_creating_again_loses_nothing(spark, tm
     assert counts == {s.name: 0 for s in WAREHOUSE_TABLES} | {"customers": 1, "streaming_events": 2}
 
 
+@pytest.mark.parametrize("history", [[], [purchase("p1"), purchase("p2")]])
+def test_sql_sees_every_write_without_compaction(spark, tmp_path, namespace, history):
+    warehouse = Warehouse(spark, str(tmp_path), namespace)
+    warehouse.create()
+    copy = warehouse.table(PURCHASES_BY_DATE)
+    backfill_copy(copy, frame(spark, history, PURCHASE))
+    for minute in (5, 1):
+        sent = [message(minute, purchase("p1", quantity=minute), minute)]
+        sent += [] if history else [message(0, purchase("p2"))]
+        apply_messages(copy, frame(spark, sent, MESSAGE), PURCHASE_RECORDS)
+        seen = warehouse.sql("SELECT purchase_id, quantity FROM {namespace}.purchases_by_date")
+        assert tuples(seen) == [("p1", 5), ("p2", 2)]
+
+
+def test_cql_defines_the_keyspace_six_tables_and_four_indexes():
+    statements = [" ".join(text.split()) for text in keyspace_cql("shop", 3).split(";")[:-1]]
+    kinds = Counter(text.split()[1] for text in statements)
+    assert kinds == {"KEYSPACE": 1, "TABLE": 6, "INDEX": 4}
+    assert statements[0].endswith("{'class': 'SimpleStrategy', 'replication_factor': 3}")
+    assert "CREATE INDEX IF NOT EXISTS ON shop.customers (email)" in statements
+    (by_date,) = [text for text in statements if "shop.purchases_by_date" in text]
+    assert "( date_bucket text, purchase_time timestamp, purchase_id text," in by_date
+    assert by_date.endswith(
+        "PRIMARY KEY (date_bucket, purchase_time, purchase_id) ) "
+        "WITH CLUSTERING ORDER BY (purchase_time DESC, purchase_id ASC)"
+    )
+
+
+def test_each_single_question_is_answered_from_current_rows(spark, warehouse):
+    sold = purchase()["purchase_date"]
+    warehouse.load((CUSTOMERS, frame(spark, [customer("c1", email="old@shop.example")], CUSTOMER)))
+    add_records(warehouse, frame(spark, [customer("c1")], CUSTOMER), CUSTOMER_RECORDS)
+    add_records(warehouse, frame(spark, [purchase()], PURCHASE), PURCHASE_RECORDS)
+    period = (sold, utc(2025, 1, 1))
+    for question in (
+        {"customer_id": "c1"},
+        {"email": "c1@shop.example"},
+        {"city": "Varnmouth"},
+        {"purchases_of": "c1"},
+        {"category": "House & Yard"},
+        {"instant": sold},
+        {"period": period},
+        {"period": period, "category": "House & Yard"},
+    ):
+        assert tuples(look_up(warehouse, **question), "customer_id") == [("c1",)]
+    assert look_up(warehouse, email="old@shop.example").isEmpty()
+    with pytest.raises(ValueError, match="exactly one"):
+        look_up(warehouse, email="a", city="b")
+
+
+def test_a_later_mart_load_keeps_every_key(spark, warehouse):
+    blank = dict.fromkeys(["product_name", "product_category", "store_location", "purchase_date"])
+    first = [purchase("p1"), purchase("p2", customer_id="c9", **blank)]
+    later = [*first, purchase("p3", customer_id="a0", product_name="", store_location="Aby, AB")]
+    listings = []
+    for sales, people in ((first, ["c1", "idle"]), (later, ["c1", "idle", "c9"])):
+        customers = frame(spark, list(map(customer, people)), CUSTOMER)
+        mart.load_mart(warehouse, frame(spark, sales, PURCHASE), customers)
+        keys = [dimension.key for dimension in mart.DIMENSIONS]
+        listings += tuples(mart.read_mart(warehouse), "purchase_id", "known_customer", *keys)
+    assert listings == [
+        ("p1", True, 1, 2, 2, 20240301),
+        ("p2", False, 2, 1, 1, 0),
+        ("p1", True, 1, 2, 2, 20240301),
+        ("p2", True, 2, 1, 1, 0),
+        ("p3", False, 4, 3, 3, 20240301),
+    ]
+
+
+def test_the_mart_holds_every_purchase_once_and_unchanged(spark, odd_data):
+    listing = storage.build_sales_mart(spark, odd_data)
+    stored = read_input(spark, odd_data, "stored_purchases")
+    shared = [name for name in stored.columns if name in listing.columns]
+    assert tuples(listing, *shared) == tuples(stored, *shared)
+    facts = rows(listing)
+    for dimension in mart.DIMENSIONS:
+        pairs = {(row[dimension.key], tuple(map(row.get, dimension.member))) for row in facts}
+        assert [len(set(side)) for side in zip(*pairs)] == [len(pairs)] * 2
+
+
 def test_a_foreign_table_of_the_same_name_is_left_alone(spark, tmp_path, namespace):
     spark.sql(f"CREATE DATABASE {namespace}")
     spark.range(3).write.saveAsTable(f"{namespace}.customers")

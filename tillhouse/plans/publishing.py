@@ -28,6 +28,27 @@ def publish_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     return _publish(spark, data_dir, PURCHASE_RECORDS)
 
 
+def publish_record_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the records in the dump files as they are, and list the messages of both topics."""
+    dumps = use_all_cores(read_input(spark, data_dir, "dump_files"))
+    files = [dumps.where(F.col("record_kind") == kind.name) for kind in RECORD_KINDS]
+    with workspace(spark, "topics") as folder:
+        topics = [FolderTopic(kind.name, folder) for kind in RECORD_KINDS]
+        for name, publication in producer.publish_files(*topics, *files).items():
+            write_table(publication.unreadable_files, f"{folder}/unreadable_{name}")
+
+    def listed(messages: DataFrame, kind: RecordKind) -> DataFrame:
+        return envelopes.open_envelopes(messages, kind.only()).select(
+            "topic",
+            F.col("msg_key").cast(TEXT),
+            "envelope.event_type",
+            F.col(f"envelope.data.{kind.id_column}").alias("record_id"),
+            F.col("msg_value").cast(TEXT),
+        )
+
+    return envelopes.over_both_topics(*(topic.read(spark) for topic in topics), listed)
+
+
 def generate_customers(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Invent as many customers as are stored, and save them as JSON with their report."""
     ids = generate.row_ids(spark, read_input(spark, data_dir, "stored_customers").count())
@@ -99,6 +120,6 @@ def _save_with_report(
     spark = records.sparkSession
     with workspace(spark, "synthetic") as folder:
         json_files.export_json(records, kind, folder)
-        # Drawing the report's few columns again is cheaper than parsing them from the JSON.
-        write_table(report(records), f"{folder}/{kind.name}_report")
-        return json_files.read_export(spark, kind, folder)
+        saved = json_files.read_export(spark, kind, folder)
+        write_table(report(saved), f"{folder}/{kind.name}_report")
+        return saved

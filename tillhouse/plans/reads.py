@@ -5,22 +5,17 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators import history, lookups
+from tillhouse.operators import history, lookups, serving
 from tillhouse.operators.copies import writes_for
 from tillhouse.operators.envelopes import decode
-from tillhouse.operators.upkeep import backfill_copy
+from tillhouse.relational.frames import write_table
 from tillhouse.relational.versions import current_where
 from tillhouse.schemas import CUSTOMER_RECORDS, PURCHASE_RECORDS, RecordKind
-from tillhouse.session import workspace
-from tillhouse.sources.dataset import read_input, read_messages, requests_of_kind
-from tillhouse.sources.keyed_table import KeyedTable
-from tillhouse.tables import (
-    CUSTOMERS,
-    PURCHASES,
-    PURCHASES_BY_CATEGORY,
-    PURCHASES_BY_DATE,
-    TableSpec,
-)
+from tillhouse.sources.dataset import input_topics, read_input, read_messages, requests_of_kind
+from tillhouse.sources.warehouse import Warehouse
+from tillhouse.streaming.ingest import start_ingest
+from tillhouse.streaming.runner import await_streams, stream_workspace
+from tillhouse.tables import CUSTOMERS, PURCHASES, TableSpec
 
 
 def customers_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,8 +64,9 @@ def purchases_in_date_range(
     end: datetime = datetime(2024, 12, 9, 6),
     limit: int | None = None,
 ) -> DataFrame:
-    """Build the by-date copy and read a time range from it, newest first."""
-    return lookups.purchases_in_range(_copy(spark, data_dir, PURCHASES_BY_DATE), start, end, limit)
+    """A time range of the by-date copy of the stored purchases, newest first."""
+    purchases = read_input(spark, data_dir, "stored_purchases")
+    return lookups.purchases_in_range(purchases, start, end, limit)
 
 
 def category_purchases_in_range(
@@ -81,9 +77,9 @@ def category_purchases_in_range(
     end: datetime = datetime(2024, 9, 1),
     limit: int | None = None,
 ) -> DataFrame:
-    """Build the by-category copy and read one category's time range from it, newest first."""
-    copy = _copy(spark, data_dir, PURCHASES_BY_CATEGORY)
-    return lookups.category_purchases_in_range(copy, category, start, end, limit)
+    """One category's time range of the by-category copy of the stored purchases, newest first."""
+    purchases = read_input(spark, data_dir, "stored_purchases")
+    return lookups.category_purchases_in_range(purchases, category, start, end, limit)
 
 
 def events_by_type(
@@ -108,16 +104,22 @@ def purchases_with_customer_as_of(spark: SparkSession, data_dir: str) -> DataFra
     )
 
 
+def serve_live_lookups(spark: SparkSession, data_dir: str, answers: str | None = None) -> DataFrame:
+    """Fill a warehouse from history and topics, and answer all requests from its current rows."""
+    with stream_workspace(spark, "serving") as (runner, warehouse):
+        warehouse.load(
+            (CUSTOMERS, read_input(spark, data_dir, "stored_customers")),
+            (PURCHASES, read_input(spark, data_dir, "stored_purchases")),
+        )
+        await_streams(*start_ingest(runner, *input_topics(data_dir), warehouse))
+        requests = read_input(spark, data_dir, "lookup_requests")
+        found = serving.look_up(Warehouse(spark, warehouse.location), requests=requests)
+        return write_table(found, answers or f"{warehouse.location}/answers")
+
+
 def _current(
     spark: SparkSession, data_dir: str, kind: RecordKind, spec: TableSpec, wanted: Column
 ) -> DataFrame:
     writes = writes_for(decode(read_messages(spark, data_dir, kind), kind), spec)
     stored = read_input(spark, data_dir, f"stored_{kind.name}")
     return current_where(stored, writes, spec.key, wanted)
-
-
-def _copy(spark: SparkSession, data_dir: str, spec: TableSpec) -> KeyedTable:
-    with workspace(spark, "copy") as folder:
-        copy = KeyedTable(spark, folder, spec)
-        backfill_copy(copy, read_input(spark, data_dir, "stored_purchases"))
-        return copy

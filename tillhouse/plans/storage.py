@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators import event_log, history, summary, upkeep
+from tillhouse.operators import event_log, history, mart, restatement, summary, upkeep
 from tillhouse.plans import AS_OF
 from tillhouse.relational.frames import literal_table, write_table
 from tillhouse.relational.versions import POSITION
@@ -102,6 +102,21 @@ def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
         return write_table(history.contact_history(stored, messages), f"{folder}/customer_history")
 
 
+def build_sales_mart(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Load a star schema of sales, new or at `location`, and list each fact with its members."""
+    stored = [read_input(spark, data_dir, f"stored_{name}") for name in ("purchases", "customers")]
+    with workspace(spark, "mart") as folder:
+        star = Warehouse(spark, location or folder, "sales_mart")
+        mart.load_mart(star, *stored)
+        return mart.read_mart(star)
+
+
+def restate_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account for what the purchase messages change in the revenue per month and category."""
+    stored = read_input(spark, data_dir, "stored_purchases")
+    return restatement.restate_revenue(stored, read_messages(spark, data_dir, PURCHASE_RECORDS))
+
+
 def replay_unprocessed_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover from an outage by applying the logged events that were never processed."""
     with workspace(spark, "replay") as folder:
@@ -154,7 +169,7 @@ def import_purchase_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
 def _merge(spark: SparkSession, data_dir: str, kind: RecordKind, spec: TableSpec) -> DataFrame:
     with workspace(spark, "merge") as folder:
         table = KeyedTable(spark, folder, spec)
-        table.upsert(read_input(spark, data_dir, f"stored_{kind.name}"))
+        table.adopt(read_input(spark, data_dir, f"stored_{kind.name}"))
         return upkeep.merge_messages(table, read_messages(spark, data_dir, kind), kind)
 
 
