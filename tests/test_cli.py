@@ -1,18 +1,46 @@
 import re
+import shutil
+from decimal import Decimal
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import as_json, deliver, message, purchase, tuples
+from tests.builders import as_json, customer, deliver, message, purchase, tuples
 from tillhouse.cli import main
 from tillhouse.plans.catalog import all_jobs
 from tillhouse.schemas import PURCHASE_RECORDS
 from tillhouse.sources.json_files import read_export
 from tillhouse.sources.topics import FolderTopic
 from tillhouse.sources.warehouse import Warehouse
+from tillhouse.streaming.catalog import LIVE_TABLES
 from tillhouse.streaming.totals import DAILY_CATEGORY_REVENUE
 from tillhouse.tables import CUSTOMER_SUMMARY, WAREHOUSE_TABLES
 
 
+def files_naming(customer_id, warehouse) -> list[Path]:
+    files = Path(warehouse.root).rglob("*.parquet")
+    return [file for file in files if customer_id in str(pq.read_table(file).to_pylist())]
+
+
+@pytest.fixture
+def command(spark, tmp_path):
+    """Run a command on one warehouse, with the topics and checkpoints that it needs."""
+    topics = ["--topic-folder", str(tmp_path / "topics")]
+    stream = [*topics, "--checkpoints", str(tmp_path / "checkpoints")]
+    needs = {"live": stream, "consume": stream, "status": topics}
+    place = ["--warehouse", str(tmp_path / "warehouse")]
+    return lambda name, *more: main([name, *more, *place, *needs.get(name, [])], spark)
+
+
+@pytest.fixture
+def topics(tmp_path):
+    both = [FolderTopic(name, str(tmp_path / "topics")) for name in ("customers", "purchases")]
+    for topic in both:
+        deliver(topic, [])
+    return both
+
+
 def test_a_day_in_the_shop(spark, tmp_path, capsys, start_new_run):
     topics = ["--topic-folder", str(tmp_path / "topics")]
     place = ["--warehouse", str(tmp_path), "--namespace", "command_line"]
@@ -31,9 +59,13 @@ def test_a_day_in_the_shop(spark, tmp_path, capsys, start_new_run):
     leaver = warehouse.table(CUSTOMER_SUMMARY).read().first()
     (tmp_path / "ids.txt").write_text(f"{leaver.customer_id}\n")
     start_new_run()
-    main(["erase", *place, "--ids", str(tmp_path / "ids.txt")], spark)
+    erase = ["erase", *place, "--ids", str(tmp_path / "ids.txt")]
+    with pytest.raises(SystemExit, match="incomplete"):
+        main(erase, spark)
+    for folder in re.findall("still to remove: (.*)", capsys.readouterr().out):
+        shutil.rmtree(tmp_path / Path(folder).relative_to(tmp_path))
+    assert not files_naming(leaver.customer_id, warehouse)
     main(["export", *place, "--output", str(tmp_path / "export")], spark)
-    assert "still to remove" in capsys.readouterr().out
     exported = read_export(spark, PURCHASE_RECORDS, str(tmp_path / "export"))
     assert exported.count() == 300 - leaver.total_purchases
 
@@ -56,6 +88,56 @@ def test_live_totals_begin_with_restored_dumps(spark, tmp_path, capsys):
     assert tuples(totals, "purchases", "revenue") == [(2, 50)]
 
 
+def test_a_rebuild_does_not_disturb_the_live_summary(command, topics, warehouse):
+    deliver(topics[1], [message(0, purchase("p1"))])
+    command("live", "customer_summary")
+    deliver(topics[1], [message(1, purchase("p2"))])
+    for step in (["consume"], ["rebuild"], ["live", "customer_summary"]):
+        command(*step)
+    summary = warehouse.table(CUSTOMER_SUMMARY).read()
+    assert tuples(summary, "total_purchases", "total_spent") == [(2, Decimal("95.26"))]
+
+
+def test_erasure_reaches_the_live_tables_which_then_go_on(command, topics, warehouse, tmp_path):
+    deliver(topics[0], [message(0, customer("leaver"))])
+    sales = [purchase(f"p{n}", customer_id="leaver" if n else "stays") for n in range(7)]
+    keyed_only = message(7, "not json") | {"msg_key": b"leaver"}
+    deliver(topics[1], [*(message(n, sale, 1) for n, sale in enumerate(sales)), keyed_only])
+    command("live", *(spec.name for spec in LIVE_TABLES))
+    (tmp_path / "ids.txt").write_text("leaver\n")
+    command("erase", "--ids", str(tmp_path / "ids.txt"))
+    assert not files_naming("leaver", warehouse) and files_naming("stays", warehouse)
+
+    deliver(topics[1], [message(8, purchase("p1", customer_id="leaver", total_amount=5), 2)])
+    command("live", CUSTOMER_SUMMARY.name, DAILY_CATEGORY_REVENUE.name)
+    summary, days = (warehouse.table(s).read() for s in (CUSTOMER_SUMMARY, DAILY_CATEGORY_REVENUE))
+    assert tuples(summary, "total_purchases", "total_spent") == [(1, 5), (1, Decimal("47.63"))]
+    assert tuples(days, "purchases", "revenue") == [(2, Decimal("52.63"))]
+
+
+def test_own_files_are_published_tracked_and_found(spark, command, topics, tmp_path, capsys):
+    (tmp_path / "people.json").write_text(as_json([customer(f"c{n}") for n in range(250)] + [7]))
+    (tmp_path / "empty.json").touch()
+    main(["publish", "--topic-folder", topics[0].root, "--customer-files", str(tmp_path)], spark)
+    assert capsys.readouterr().out == "customers: 250 sent, 1 errors\nfile_name\nempty.json\n"
+
+    command("consume")
+    deliver(topics[1], [message(0, purchase())] * 2)
+    command("status", "--output", str(tmp_path / "status"))
+    status = spark.read.parquet(str(tmp_path / "status")).groupBy("topic")
+    assert tuples(status.sum("accepted", "waiting")) == [("customers", 250, 0), ("purchases", 0, 1)]
+    command("lookup", "--city", "Varnmouth")
+    assert len(capsys.readouterr().out.splitlines()) == 1 + 250
+    command("sql", "SELECT count(*) AS n FROM {namespace}.purchases", "--namespace", "unused")
+    assert capsys.readouterr().out == "n\n0\n"
+
+
+def test_a_job_takes_its_own_parameters(spark, odd_data, capsys):
+    main(["run", "purchases_in_date_range", "--data", odd_data, "--limit", "3"], spark)
+    _, *lines = capsys.readouterr().out.splitlines()
+    assert sorted(line[:2] for line in lines) == ["1|", "2|", "3|"]
+
+
 def test_any_job_runs_by_name(spark, odd_data, tmp_path):
     main(["run", "top_states", "--data", odd_data, "--output", str(tmp_path / "result")], spark)
     assert spark.read.parquet(str(tmp_path / "result")).count() == 2

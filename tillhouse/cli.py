@@ -6,20 +6,25 @@ import logging
 import signal
 import threading
 from collections.abc import Callable, Sequence
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
+from decimal import Decimal
+from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillhouse.operators import event_log, producer, reports, summary, upkeep
+from tillhouse.operators import event_log, producer, reports, serving, summary, upkeep
 from tillhouse.plans.catalog import all_jobs
 from tillhouse.schemas import CUSTOMER_RECORDS, PURCHASE_RECORDS, RECORD_KINDS
 from tillhouse.session import build_session, fresh_folder
 from tillhouse.sources import json_files
 from tillhouse.sources.dataset import stored_tables
+from tillhouse.sources.statements import keyspace_cql
 from tillhouse.sources.topics import FolderTopic, KafkaTopic, Topic
 from tillhouse.sources.warehouse import DEFAULT_NAMESPACE, ConnectorWarehouse, Warehouse
 from tillhouse.streaming import ingest
-from tillhouse.streaming.catalog import LIVE_TABLES, start_live_table
+from tillhouse.streaming.catalog import LIVE_TABLES, erase_everywhere, start_live_table
+from tillhouse.streaming.progress import ingest_status
 from tillhouse.streaming.runner import StreamRunner, all_or_none, await_streams
 from tillhouse.tables import (
     CUSTOMER_SUMMARY,
@@ -30,7 +35,12 @@ from tillhouse.tables import (
     WAREHOUSE_TABLES,
 )
 
-SHOWN_ROWS = 200
+_REPORTS = ((CUSTOMERS, reports.customer_report), (PURCHASES, reports.purchase_report))
+
+_VALUE_PARSERS = {
+    **{kind: kind for kind in (str, int, float, Decimal)},
+    **{kind: kind.fromisoformat for kind in (date, datetime)},
+}
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
@@ -50,6 +60,11 @@ def create(spark: SparkSession, options: argparse.Namespace) -> None:
     _show(warehouse.describe())
 
 
+def cql(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Print the CQL that creates the keyspace, its tables and their indexes."""
+    print(keyspace_cql(options.namespace, options.replicas), end="")
+
+
 def load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Replace customers, purchases and events with those stored in a data folder."""
     _warehouse(spark, options).load(*stored_tables(spark, options.data))
@@ -61,11 +76,20 @@ def produce(spark: SparkSession, options: argparse.Namespace) -> None:
     producer.fill_topics(spark, *_topics(options), *sizes, options.seed, options.as_of)
 
 
+def publish(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Publish the records in folders of JSON array files as they are; show unreadable files."""
+    folders = (options.customer_files, options.purchase_files)
+    files = [folder and json_files.read_dump_folder(spark, folder) for folder in folders]
+    for name, (counts, unreadable) in producer.publish_files(*_topics(options), *files).items():
+        print(f"{name}: {counts.sent} sent, {counts.errors} errors")
+        _show(unreadable, options.output and f"{options.output}/{name}")
+
+
 def consume(spark: SparkSession, options: argparse.Namespace) -> None:
     """Stream both topics into the tables, until interrupted if an interval is given."""
     runner = StreamRunner(spark, options.checkpoints, options.interval)
     if options.cassandra:
-        sink = ConnectorWarehouse(options.namespace)
+        sink = ConnectorWarehouse(options.namespace, host=options.cassandra)
     else:
         sink = _warehouse(spark, options)
     with all_or_none() as streams:
@@ -75,6 +99,26 @@ def consume(spark: SparkSession, options: argparse.Namespace) -> None:
     await_streams(*streams, stop=_stop_on_signal() if options.interval else None)
 
 
+def status(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Show what a running or stopped ingest has accepted and rejected, and what still waits."""
+    state = ingest_status(_warehouse(spark, options), *_topics(options))
+    _show(state.orderBy("topic", "msg_partition"), options.output)
+
+
+def lookup(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Find current customers or purchases by one criterion, or answer a table of requests."""
+    question = _given(options, serving.look_up)
+    question["requests"] = options.requests and spark.read.parquet(options.requests)
+    _show(serving.look_up(_warehouse(spark, options), **question), options.output)
+
+
+def sql(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run a SQL query over the current rows of the tables."""
+    warehouse = _warehouse(spark, options)
+    warehouse.create()
+    _show(warehouse.sql(options.query), options.output)
+
+
 def live(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep live tables up to date from the topics, until interrupted if an interval is given."""
     runner = StreamRunner(spark, options.checkpoints, options.interval)
@@ -91,7 +135,7 @@ def restore(spark: SparkSession, options: argparse.Namespace) -> None:
     files = json_files.read_dump_folder(spark, options.dumps)
     imported = json_files.import_dumps(files, kind, fresh_folder(spark, "import"))
     upkeep.add_records(_warehouse(spark, options), imported.records, kind)
-    _show(imported.unreadable_files)
+    _show(imported.unreadable_files, options.output)
 
 
 def rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -118,12 +162,15 @@ def replay(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def erase(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Erase customers from all tables, and list the old folders that must then be removed."""
-    tables = list(map(_warehouse(spark, options).table, WAREHOUSE_TABLES))
-    for erasure in upkeep.erase_customers(tables, spark.read.text(options.ids).toDF("customer_id")):
+    """Erase customers from all tables. Fails as incomplete until the folders it lists are gone."""
+    ids = spark.read.text(options.ids).toDF("customer_id")
+    erasures = erase_everywhere(_warehouse(spark, options), ids)
+    for erasure in erasures:
         print(f"{erasure.table_name}: {erasure.rows_removed} of {erasure.rows_before} rows erased")
         for folder in erasure.old_folders:
             print(f"  still to remove: {folder}")
+    if any(erasure.old_folders for erasure in erasures):
+        raise SystemExit("the erasure is incomplete: remove the folders above, then run it again")
 
 
 def export(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -136,17 +183,18 @@ def export(spark: SparkSession, options: argparse.Namespace) -> None:
 def report(spark: SparkSession, options: argparse.Namespace) -> None:
     """Show the statistics of the current customers and purchases."""
     warehouse = _warehouse(spark, options)
-    for spec, build in ((CUSTOMERS, reports.customer_report), (PURCHASES, reports.purchase_report)):
-        _show(build(warehouse.table(spec).read()).orderBy("section", "rank_no", "label"))
+    customers, purchases = (
+        build(warehouse.table(spec).read()).select(F.lit(spec.name).alias("report"), "*")
+        for spec, build in _REPORTS
+    )
+    both = customers.unionByName(purchases, allowMissingColumns=True)
+    _show(both.orderBy("report", "section", "rank_no", "label"), options.output)
 
 
 def run(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Run one job over a data folder; write its result as Parquet, or show its first rows."""
-    result = all_jobs()[options.job](spark, options.data)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        _show(result)
+    """Run one job over a data folder. The job's own parameters are options."""
+    job = all_jobs()[options.job]
+    _show(job(spark, options.data, **_given(options, job)), options.output)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -163,8 +211,14 @@ def _parser() -> argparse.ArgumentParser:
             group(own)
         return own
 
-    for command in (create, compact, replay, report):
+    for command in (create, compact, replay):
         add(command, _warehouse_options)
+    add(cql, _keyspace_options)
+    add(report, _warehouse_options, _output_option)
+    add(sql, _warehouse_options, _output_option).add_argument("query")
+    add(lookup, _warehouse_options, _lookup_options, _output_option)
+    add(status, _warehouse_options, _topic_options, _output_option)
+    add(publish, _topic_options, _record_file_options, _output_option)
     add(load, _warehouse_options).add_argument("--data", required=True, help="data folder")
     add(rebuild, _warehouse_options, _as_of_option)
     add(erase, _warehouse_options).add_argument("--ids", required=True, help="one id per line")
@@ -172,7 +226,7 @@ def _parser() -> argparse.ArgumentParser:
     add(produce, _topic_options, _as_of_option, _producer_options)
     add(consume, _topic_options, _stream_options, _consumer_options)
     add(live, _topic_options, _stream_options, _warehouse_options, _live_options)
-    add(restore, _warehouse_options, _dump_options)
+    add(restore, _warehouse_options, _dump_options, _output_option)
     add(run, _job_options)
     return parser
 
@@ -182,6 +236,26 @@ def _warehouse_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--namespace", default=DEFAULT_NAMESPACE)
 
 
+def _keyspace_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--namespace", default=DEFAULT_NAMESPACE)
+    parser.add_argument("--replicas", type=int, default=1)
+
+
+def _output_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--output", help="new Parquet folder for the result; else it is printed")
+
+
+def _lookup_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--requests", help="Parquet table of lookup requests")
+    parser.add_argument("--period", nargs=2, type=datetime.fromisoformat, metavar=("START", "END"))
+    _parameter_options(parser, serving.look_up)
+
+
+def _record_file_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--customer-files", help="folder of .json files")
+    parser.add_argument("--purchase-files", help="folder of .json files")
+
+
 def _as_of_option(parser: argparse.ArgumentParser) -> None:
     now = datetime.now(timezone.utc)
     parser.add_argument("--as-of", type=datetime.fromisoformat, default=now, help="default: now")
@@ -193,6 +267,7 @@ def _topic_options(parser: argparse.ArgumentParser) -> None:
     place.add_argument("--topic-folder", help="folder that stands in for the brokers")
     parser.add_argument("--customer-topic", default=CUSTOMER_RECORDS.name)
     parser.add_argument("--purchase-topic", default=PURCHASE_RECORDS.name)
+    parser.add_argument("--rejects", help="Parquet folder for messages too large to publish")
     parser.add_argument(
         "--starting-offsets",
         choices=["earliest", "latest"],
@@ -209,7 +284,7 @@ def _producer_options(parser: argparse.ArgumentParser) -> None:
 def _consumer_options(parser: argparse.ArgumentParser) -> None:
     sink = parser.add_mutually_exclusive_group(required=True)
     sink.add_argument("--warehouse", help="folder of the warehouse")
-    sink.add_argument("--cassandra", action="store_true", help="write through its Spark connector")
+    sink.add_argument("--cassandra", metavar="HOST", help="write through its Spark connector")
     parser.add_argument("--namespace", default=DEFAULT_NAMESPACE)
     parser.add_argument("--log-events", action="store_true", help="also fill the event log")
 
@@ -233,7 +308,24 @@ def _job_options(parser: argparse.ArgumentParser) -> None:
     for name, job in all_jobs().items():
         own = jobs.add_parser(name, help=inspect.getdoc(job), description=inspect.getdoc(job))
         own.add_argument("--data", required=True, help="data folder")
-        own.add_argument("--output", help="new folder for the result")
+        _output_option(own)
+        _parameter_options(own, job)
+
+
+def _parameter_options(parser: argparse.ArgumentParser, function: Callable) -> None:
+    """An option for each optional parameter of `function` whose values can be typed."""
+    for name, parameter in inspect.signature(function).parameters.items():
+        kind, *_ = get_args(parameter.annotation) or [parameter.annotation]
+        if parameter.default is not parameter.empty and kind in _VALUE_PARSERS:
+            flag, text = f"--{name.replace('_', '-')}", f"default: {parameter.default}"
+            parser.add_argument(flag, type=_VALUE_PARSERS[kind], help=text)
+
+
+def _given(options: argparse.Namespace, function: Callable) -> dict[str, object]:
+    """The options that were set and are parameters of `function`."""
+    parameters = inspect.signature(function).parameters.values()
+    values = {p.name: getattr(options, p.name, None) for p in parameters if p.default != p.empty}
+    return {name: value for name, value in values.items() if value is not None}
 
 
 def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
@@ -247,7 +339,7 @@ def _topics(options: argparse.Namespace) -> list[Topic]:
     else:
         topic, place = FolderTopic, options.topic_folder
     start = options.starting_offsets or topic.starting_offsets
-    return [topic(name, place, start) for name in names]
+    return [topic(name, place, start, rejects=options.rejects) for name in names]
 
 
 def _stop_on_signal() -> threading.Event:
@@ -257,5 +349,11 @@ def _stop_on_signal() -> threading.Event:
     return stop
 
 
-def _show(rows: DataFrame) -> None:
-    rows.show(SHOWN_ROWS, truncate=60)
+def _show(rows: DataFrame, output: str | None = None) -> None:
+    """Write all rows to a new folder, or print them in full, one partition at a time."""
+    if output:
+        rows.write.parquet(output)
+        return
+    print(*rows.columns, sep="|")
+    for row in rows.select(*(rows[name].cast("string") for name in rows.columns)).toLocalIterator():
+        print(*("NULL" if value is None else value for value in row), sep="|")
