@@ -183,7 +183,8 @@ class FolderTopic:
         if not Folder(spark, self.root).exists(self.name):
             return {}
         notes = Folder(spark, f"{self.path}/_end_offsets")
-        since, known = next((json.loads(notes.read(name)) for name in notes.names()[-1:]), (0, []))
+        finished = filter(None, map(notes.read, reversed(notes.names())))
+        since, known = next(map(json.loads, finished), (0, []))
         written = F.unix_micros("_metadata.file_modification_time")
         recent = self._scan(spark).where(written >= since).groupBy("msg_partition")
         ends = dict(known)
