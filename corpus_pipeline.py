@@ -3,15 +3,19 @@
 Every stage takes a session, the documents that the stage before it kept, and the data folder. All
 but the last return the columns of the documents table; other columns are left out. Nulls, repeated
 rows and empty tables have the results that the stage's operator describes.
+
+    spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm import byte_bpe, exact_dedup, jobs, mixing, quality, simhash
 from tillhouse.llm.corpus import DOCUMENT_COLUMNS, read_documents
 from tillhouse.relational.frames import use_all_cores, write_table
-from tillhouse.session import workspace
+from tillhouse.session import build_session, workspace
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,5 +68,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("data", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new Parquet folder for the token ids")
+    options = parser.parse_args()
+    run(build_session(), options.data).write.parquet(options.output)
+
+
 def _columns(docs: DataFrame) -> list[str]:
     return [name for name in DOCUMENT_COLUMNS if name in docs.columns]
+
+
+if __name__ == "__main__":
+    main()
