@@ -26,7 +26,7 @@ from pyspark.sql.types import ArrayType, DoubleType
 
 from tillhouse.llm.training import draw_rows
 from tillhouse.llm.workers import map_texts
-from tillhouse.relational.frames import cached
+from tillhouse.relational.frames import as_written_table
 from tillhouse.schemas import LONG, TEXT, struct_of
 
 # How much text on either side of a candidate counts as its neighbourhood, in characters.
@@ -88,16 +88,16 @@ def train_secret_model(
     known = findings.select("value", "path", "before", "after", F.col("label").cast("double"))
     sample = draw_rows(known.dropna(subset=["value", "label"]), max_findings, seed)
     forest = RandomForestClassifier(
-        numTrees=24, maxDepth=10, featureSubsetStrategy="onethird", seed=seed
+        numTrees=20, maxDepth=10, minInstancesPerNode=3, featureSubsetStrategy="onethird", seed=seed
     )
     stages = [
         CountVectorizer(inputCol="words", outputCol="present", vocabSize=128, binary=True),
         VectorAssembler(inputCols=[*_SHAPE, "present"], outputCol="features"),
         forest,
     ]
-    with cached(_described(sample.repartition(_TRAINING_TASKS))) as rows:
-        lowest, highest = rows.agg(F.min("label"), F.max("label")).first()
-        return None if lowest == highest else Pipeline(stages=stages).fit(rows)
+    rows = as_written_table(_described(sample.repartition(_TRAINING_TASKS)))
+    lowest, highest = rows.agg(F.min("label"), F.max("label")).first()
+    return None if lowest == highest else Pipeline(stages=stages).fit(rows)
 
 
 def judge_candidates(
