@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.text import first_match
 from tillhouse.functions.times import utc_hour
 from tillhouse.relational.frames import as_written_table
-from tillhouse.relational.skew import broadcast_if_small, hot_among, salted_join
+from tillhouse.relational.skew import HotKeys, broadcast_if_small, hot_among, salted_join
 
 # The relative spread assumed for a product, worth this many purchases, before its own is known.
 PRIOR_SPREAD = {"price": 0.1, "quantity": 0.5}
@@ -47,7 +47,7 @@ def score_purchases(purchases: DataFrame) -> DataFrame:
     goods = tallies.where(F.col("customer_id").isNull())
     visits = tallies.where(F.col("customer_id").isNotNull())
     categories = broadcast_if_small(_norms(goods, "category"))
-    hot = hot_among(goods, ["product"])
+    hot = _hot(goods, "product")
     normed = salted_join(facts, _norms(goods, "product"), ["product"], "left", hot)
     by_product = normed.join(categories, "category").select(
         "customer_id",
@@ -55,7 +55,7 @@ def score_purchases(purchases: DataFrame) -> DataFrame:
         *HABITS,
         *(_deviation(measure).alias(f"{measure}_score") for measure in PRIOR_SPREAD),
     )
-    hot = hot_among(visits, ["customer_id"])
+    hot = _hot(visits, "customer_id")
     scored = salted_join(by_product, _customer_habits(visits), ["customer_id"], "left", hot)
     parts = {aspect: F.col(f"{aspect}_score") for aspect in (*PRIOR_SPREAD, *HABITS)}
     largest = F.greatest(*parts.values())
@@ -80,6 +80,10 @@ def _tallies(facts: DataFrame) -> DataFrame:
     return facts.groupingSets(sets, *sets[0], *sets[1]).agg(F.count("*").alias("count"), *moments)
 
 
+def _hot(tallies: DataFrame, column: str) -> HotKeys:
+    return hot_among(tallies.groupBy(column).agg(F.sum("count").alias("count")), [column])
+
+
 def _norms(goods: DataFrame, level: str) -> DataFrame:
     def moments(measure: str) -> Column:
         sums = (F.sum(f"{measure}_{moment}").alias(moment) for moment in _MOMENTS)

@@ -39,23 +39,32 @@ class HotKeys:
 
 def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys:
     """Estimate the largest keys that would each fill more than half of a shuffle partition."""
-    sample = rows.select(*columns).sample(SAMPLE_RATE, seed=1)
-    return hot_among(sample.withColumn("_size", F.lit(1 / SAMPLE_RATE)), columns, "_size")
+    counts = (
+        rows.select(F.xxhash64(*columns).alias("hash"))
+        .sample(SAMPLE_RATE, seed=1)
+        .rollup("hash")
+        .agg((F.count("*") / SAMPLE_RATE).alias("size"))
+    )
+    sizes = _largest(counts)
+    return _over_half_a_partition(rows.sparkSession, columns, sizes.pop(None, 0), sizes)
 
 
 def hot_among(counts: DataFrame, columns: Sequence[str], size: str = "count") -> HotKeys:
-    """Like `find_hot_keys`, from counts that exist anyway: each row stands for `size` rows."""
-    largest = (
-        counts.select(F.xxhash64(*columns).alias("hash"), F.col(size).alias("size"))
-        .rollup("hash")
-        .agg(F.sum("size").alias("size"))
-        .where(F.col("size") > MIN_HOT_ROWS)
-        .orderBy(F.desc("size"))
-        .take(MAX_HOT_KEYS + 1)
-    )
-    sizes = dict(largest)
-    half_a_partition = sizes.pop(None, 0) / (2 * shuffle_width(counts.sparkSession))
-    hashes = [key for key, size in sizes.items() if size > half_a_partition]
+    """Like `find_hot_keys`, but without a shuffle, from one row per key with its `size`."""
+    sizes = _largest(counts.select(F.xxhash64(*columns).alias("hash"), F.col(size).alias("size")))
+    total = counts.agg(F.sum(size)).first()[0] if sizes else 0
+    return _over_half_a_partition(counts.sparkSession, columns, total, sizes)
+
+
+def _largest(counts: DataFrame) -> dict[int | None, float]:
+    large = counts.where(F.col("size") > MIN_HOT_ROWS)
+    return dict(large.orderBy(F.desc("size")).take(MAX_HOT_KEYS + 1))
+
+
+def _over_half_a_partition(
+    spark: SparkSession, columns: Sequence[str], total: float, sizes: dict[int, float]
+) -> HotKeys:
+    hashes = [key for key, size in sizes.items() if size > total / (2 * shuffle_width(spark))]
     return HotKeys(F.xxhash64(*columns).isin(hashes) if hashes else None)
 
 
