@@ -73,7 +73,7 @@ class StoredCorpus:
 
         The list of those files is collected. It is no longer than the listing that Spark holds.
         """
-        files = [file for file, in locators.select("locator.file").distinct().collect()]
+        (files,) = locators.agg(F.collect_set("locator.file")).first()
         scan = self._scan()
         return KeySet.of(locators, ["locator"]).rows_of(
             _located(scan.where(_file_number(scan).isin(files)))

@@ -143,9 +143,8 @@ class DuplicateIndex:
 
     def _compared(self, hits: DataFrame, scratch: str) -> DataFrame:
         """`document`, `first` and `other_text`, which is null where their bytes are the same."""
-        ends = F.explode(F.array("document.locator", "first.locator")).alias("locator")
-        wanted = write_table(hits.select(ends).distinct(), f"{scratch}/locators")
-        fetched = self._corpus.texts_at(wanted).select("locator", text_bytes().alias("text"))
+        ends = hits.select(F.explode(F.array("document.locator", "first.locator")).alias("locator"))
+        fetched = self._corpus.texts_at(ends).select("locator", text_bytes().alias("text"))
         texts = write_table(fetched, f"{scratch}/texts")
 
         def with_text(rows: DataFrame, end: str) -> DataFrame:
