@@ -99,6 +99,7 @@ def write_tokens(
             written = bounds[-1]
             columns = [slab["doc_id"], bounds[:-1], np.diff(bounds), ids]
             yield from pa.table(columns, schema.names).to_batches()
+            pa.default_memory_pool().release_unused()
 
     # The last key lets the range shuffle cut even a long run of identical rows.
     order = ("doc_id", "text_hash", "origin")
