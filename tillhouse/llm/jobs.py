@@ -23,7 +23,7 @@ from tillhouse.llm import (
     toxicity,
 )
 from tillhouse.llm.corpus import read_documents, read_labels
-from tillhouse.relational.frames import use_all_cores
+from tillhouse.llm.workers import on_all_cores
 from tillhouse.session import workspace
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -131,7 +131,7 @@ def byte_pair_codec(tokenizer_dir: str | None = None) -> byte_bpe.BytePairCodec:
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return use_all_cores(read_documents(spark, data_dir))
+    return on_all_cores(read_documents(spark, data_dir))
 
 
 def _vocabulary(tokenizer_dir: str | None, name: str) -> str:

@@ -46,6 +46,12 @@ def prepare_workers(spark: SparkSession) -> None:
     _supplied_contexts.add(spark.sparkContext)
 
 
+def on_all_cores(source: DataFrame) -> DataFrame:
+    """Spread a source with fewer partitions than there are cores. A large one is left alone."""
+    cores = source.sparkSession.sparkContext.defaultParallelism
+    return source.repartition(cores) if 0 < source.rdd.getNumPartitions() < cores else source
+
+
 def map_texts(
     docs: DataFrame,
     function: Callable[[list[str]], Mapping[str, Sequence]],
