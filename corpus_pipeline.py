@@ -14,14 +14,15 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm import byte_bpe, exact_dedup, jobs, mixing, quality, simhash
 from tillhouse.llm.corpus import DOCUMENT_COLUMNS, read_documents
-from tillhouse.relational.frames import use_all_cores, write_table
+from tillhouse.llm.workers import on_all_cores
+from tillhouse.relational.frames import write_table
 from tillhouse.session import build_session, workspace
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the rules or the model reject. The model learns from the folder's labels."""
     model = jobs.quality_model(spark, sf_dir)
-    return quality.drop_low_quality(use_all_cores(docs.select(*_columns(docs))), model)
+    return quality.drop_low_quality(on_all_cores(docs.select(*_columns(docs))), model)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
