@@ -7,7 +7,7 @@ import pytest
 
 from tests.builders import NEW_YEAR, customer, frame, message, purchase, tuples, utc
 from tests.odd_data import category_rules
-from tillhouse.operators import buyers, pricing, quality, reports, sales, topic_health
+from tillhouse.operators import baskets, buyers, pricing, quality, reports, sales, topic_health
 from tillhouse.operators.restatement import restate_revenue
 from tillhouse.operators.summary import summarize
 from tillhouse.schemas import (
@@ -260,3 +260,67 @@ def test_a_restatement_accounts_for_every_cent(spark, sold):
         (MARCH, "A", 321, 4000, 0, 20, 2, 4303),
         (MARCH, None, 0, 0, 25, 0, 0, 25),
     ]
+
+
+def test_customer_rules_at_their_edges(spark):
+    cases = {
+        "eighteen": ({"date_of_birth": date(2007, 1, 1)}, None),
+        "seventeen": ({"date_of_birth": date(2007, 1, 2)}, "bad_age"),
+        "eighty": ({"date_of_birth": date(1944, 1, 2)}, None),
+        "eighty-one": ({"date_of_birth": date(1944, 1, 1)}, "bad_age"),
+        "line-break": ({"zip_code": "01970\n"}, "bad_zip"),
+        "recased": ({"email": "Twin@shop.example"}, "bad_email"),
+        "twin-1": ({"email": "twin@shop.example"}, "shared_email"),
+        "twin-2": ({"email": "twin@shop.example"}, "shared_email"),
+        "empty-1": ({"email": ""}, "bad_email"),
+        "empty-2": ({"email": ""}, "bad_email"),
+        "nulls": ({"email": None, "gender": None, "country": None}, "missing_value"),
+        "padded": ({"country": "USA "}, "bad_country"),
+        "lower-case": ({"gender": "other"}, "bad_gender"),
+        "unedited": ({"updated_at": customer()["created_at"]}, None),
+        "backdated": ({"updated_at": utc(2023, 4, 5)}, "updated_before_created"),
+    }
+    people = [customer(name, phone="555 0100", **own) for name, (own, _) in cases.items()]
+    found = quality.customer_violations(frame(spark, people, CUSTOMER), TODAY)
+    assert tuples(found) == sorted((name, rule) for name, (_, rule) in cases.items() if rule)
+
+
+def test_amounts_may_be_a_cent_from_their_formulas_but_not_two(spark, rules):
+    # Discount, tax and total of two units at 50.00.
+    cases = {
+        "least discount": ("4.99", "7.60", "102.61", None),
+        "too little discount": ("4.98", "7.60", "102.62", "bad_discount"),
+        "most discount": ("25.01", "6.00", "80.99", None),
+        "too much discount": ("25.02", "6.00", "80.98", "bad_discount"),
+        "a cent more of each": ("0.00", "8.01", "108.02", None),
+        "two cents more tax": ("0.00", "8.02", "108.02", "bad_tax"),
+        "two cents less in all": ("0.00", "8.00", "107.98", "bad_total"),
+    }
+    columns = ("discount_amount", "tax_amount", "total_amount")
+    line = {"product_category": "Gadgets", "product_price": D("50.00")}
+    lines = [
+        purchase(name, **line, **dict(zip(columns, map(D, amounts))))
+        for name, (*amounts, _) in cases.items()
+    ]
+    known = frame(spark, [customer()], CUSTOMER)
+    found = quality.purchase_violations(frame(spark, lines, PURCHASE), known, rules)
+    expected = sorted((name, rule) for name, (*_, rule) in cases.items() if rule)
+    assert tuples(found, "purchase_id", "rule_name") == expected
+
+
+def test_lift_counts_baskets_of_one_product_but_no_line_twice(sold):
+    contents = {"c1": "aab", "c2": "abc", "c3": "a", "c4": "d", "c5": [None]}
+    lines = [(buyer, name) for buyer, names in contents.items() for name in names]
+    found = baskets.products_bought_together(sold("customer_id product_name", *lines))
+    assert tuples(found) == [("a", "b", 2, 3, 2, pytest.approx(4 / 3))]
+
+
+def test_drift_tells_a_quoted_number_from_a_number_and_null_from_absent(spark):
+    payloads = [{"quantity": 2}, {"quantity": 2.5}, {"quantity": "2"}, {"Quantity": None}, {}]
+    sent = [message(offset, payload) for offset, payload in enumerate(payloads)]
+    found = topic_health.field_drift(frame(spark, sent + sent[:1], MESSAGE), PURCHASE_RECORDS)
+    assert tuples(found, "field_name", "json_type", "messages", "in_schema") == [
+        ("Quantity", "null", 1, False),
+        ("quantity", "number", 2, True),
+        ("quantity", "string", 1, True),
+    ]
