@@ -229,6 +229,40 @@ def test_a_correction_empties_its_old_group_even_after_a_crash(shop, monkeypatch
     assert tuples(shop.run(spec)) == [(utc(2024, 3, 1).date(), "House & Yard", 1, Decimal(5))]
 
 
+@pytest.mark.parametrize(
+    "spec",
+    [totals.DAILY_CATEGORY_REVENUE, CUSTOMER_SUMMARY, sessions.PURCHASE_SESSIONS],
+    ids=lambda spec: spec.name,
+)
+def test_logged_rows_read_per_batch_do_not_grow_with_history(shop, monkeypatch, spec):
+    monkeypatch.setattr(keyed_table, "COMPACT_AFTER_COMMITS", 1)
+    monkeypatch.setattr(keyed_table, "COMPACT_AT_SHARE", 0)
+    versions, rows_read = KeyedTable.versions, []
+
+    def counting(table, folders=None):
+        scan = versions(table, folders)
+        rows_read[-1] += scan.count()
+        return scan
+
+    monkeypatch.setattr(KeyedTable, "versions", counting)
+    for day in range(5):
+        sales = [purchase(f"p{day}-{n}", customer_id=f"c{n}") for n in range(10)]
+        sales.append(purchase(f"p{max(day - 1, 0)}-0", customer_id="c0", total_amount=1))
+        deliver(shop.purchases, [message(20 * day + n, s, 1440 * day) for n, s in enumerate(sales)])
+        rows_read.append(0)
+        shop.run(spec)
+    assert 0 < rows_read[2] == rows_read[3] == rows_read[4]
+
+
+def test_a_new_checkpoint_finds_the_versions_that_an_earlier_one_logged(shop, tmp_path):
+    for day, amount in enumerate((7, 5)):
+        deliver(shop.purchases, [message(day, purchase(total_amount=amount), 1440 * day)])
+        revenue = shop.run(totals.DAILY_CATEGORY_REVENUE)
+        assert tuples(revenue, "purchases", "revenue") == [(1, amount)]
+        shop.runner = replace(shop.runner, checkpoint_root=str(tmp_path / "second-start"))
+        shop.purchases = FolderTopic("purchases", str(tmp_path / "second-broker"))
+
+
 def test_live_totals_can_begin_with_the_stored_history(spark, shop, odd_data):
     history = read_input(spark, odd_data, "stored_purchases")
     for _ in shop.deliveries(odd_data, 2):
@@ -279,6 +313,15 @@ def test_a_late_message_joins_two_sessions(shop):
     assert visits() == [(0, 3, 2), (90.5, 1, 1)]
 
 
+def test_a_session_that_never_pauses_grows_at_both_ends(shop):
+    minutes = range(0, 3 * 1440, 30)
+    sent = [message(n, purchase(f"p{n % 50}"), minute) for n, minute in enumerate(minutes)]
+    for part in (sent[40:70] + sent[71:100], sent[100:], sent[:40] + sent[70:72]):
+        deliver(shop.purchases, part)
+        found = shop.run(sessions.PURCHASE_SESSIONS)
+    assert tuples(found) == [("c1", NEW_YEAR, sent[-1]["msg_time"], len(sent), 50)]
+
+
 def test_a_late_sign_up_moves_the_first_day(shop):
     def first_day():
         return tuples(shop.run(conversion.SIGNUP_CONVERSION), "purchases_24h", "first_purchase_at")

@@ -2,25 +2,38 @@
 
 Spark's session windows would need a watermark and would give the busiest customer to one task.
 Here the clock is cut into cells as long as the longest pause, so a cell is never split between
-sessions. Messages are tallied per customer and cell as they arrive, and sessions are put together
-from the tallies: a customer who never pauses has no more cells than the clock has.
+sessions. Messages are tallied per customer and cell as they arrive, and the tallies are added to
+the sessions beside them: a customer who never pauses has no more cells than the clock has.
 
 Distinct purchases do not add up over cells. So each purchase in a cell is tallied under the
 previous cell in which it was seen, and a session counts it only if that cell is not its own.
+Old tallies are read again only for a session whose start a late message moves.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.functions.times import MINUTE, floor_to, micros_between, shifted
+from tillhouse.functions.times import MINUTE, floor_to, micros_between, shifted, utc_day_text
+from tillhouse.operators.copies import writes_for
 from tillhouse.operators.envelopes import decode
 from tillhouse.relational.frames import cached
-from tillhouse.relational.skew import KeySet, salted_join
+from tillhouse.relational.versions import latest_by_key
 from tillhouse.schemas import INSTANT, INT, LONG, PURCHASE_RECORDS, TEXT, struct_of
-from tillhouse.sources.keyed_table import DELETED, FIRST_COMMIT, Commit, KeyedTable
+from tillhouse.sources.keyed_table import (
+    DELETED,
+    FIRST_COMMIT,
+    FOLDER,
+    PRECEDENCE,
+    Commit,
+    KeyedTable,
+)
 from tillhouse.sources.topics import Topic
 from tillhouse.sources.warehouse import Warehouse
+from tillhouse.streaming.day_log import LOG_DAY, day_log, start_logging
+from tillhouse.streaming.memory import logged_during
 from tillhouse.streaming.runner import StreamRunner
 from tillhouse.tables import ASC, PURCHASES, TableSpec
 
@@ -35,13 +48,21 @@ PURCHASE_SESSIONS = TableSpec(
     clustering=(("session_start", ASC),),
 )
 
-_MESSAGES = TableSpec(
+# The same sessions by the day on which they end, so that a batch need not read the older ones.
+_BY_END = replace(
+    PURCHASE_SESSIONS,
+    name="purchase_sessions_by_end",
+    partition_key="session_end",
+    clustering=(("customer_id", ASC),),
+    folder_of=utc_day_text,
+)
+
+_MESSAGES = day_log(
     "purchase_sessions_messages",
     struct_of(
         customer_id=TEXT, purchase_id=TEXT, msg_partition=INT, msg_offset=LONG, msg_time=INSTANT
     ),
-    "customer_id",
-    clustering=(("purchase_id", ASC), ("msg_partition", ASC), ("msg_offset", ASC)),
+    (*PURCHASES.key, "msg_partition", "msg_offset"),
 )
 
 _TALLIES = TableSpec(
@@ -56,11 +77,12 @@ _TALLIES = TableSpec(
         messages=LONG,
         purchases=LONG,
     ),
-    "customer_id",
-    clustering=(("cell", ASC), ("previous_cell", ASC), ("change", ASC)),
+    "cell",
+    clustering=(("customer_id", ASC), ("previous_cell", ASC), ("change", ASC)),
+    folder_of=utc_day_text,
 )
 
-WORKING_TABLES = (_MESSAGES, _TALLIES)
+WORKING_TABLES = (_MESSAGES, _TALLIES, _BY_END)
 
 _ENTRY = struct_of(previous_cell=INSTANT, messages=LONG, purchases=LONG)
 
@@ -72,28 +94,27 @@ def start_sessions(
 
     A pause of more than `gap` microseconds starts a new session. It must not change on restart.
     """
-    log, tallies, sessions = map(warehouse.table, (_MESSAGES, _TALLIES, PURCHASE_SESSIONS))
-
-    def apply(messages: DataFrame, write_id: str) -> None:
-        records = decode(messages, PURCHASE_RECORDS.only("customer_id"))
-        change = log.upsert(records.where(PURCHASES.has_usable_key()), write_id)
-        news = tallies.written(tallies.upsert(_tally(log, change, gap), write_id))
-        touched = KeySet.of(news, ["customer_id"])
-        with cached(_reopened(sessions.read(among=touched), news, gap)) as reopened:
-            affected = _within_reach(touched.rows_of(tallies.versions()), news, reopened)
-            old_keys = reopened.select(*sessions.spec.key)
-            rows = _sessions_from(affected, gap).join(old_keys, sessions.spec.key, "full")
-            sessions.upsert(rows.withColumn(DELETED, F.col("messages").isNull()), write_id)
-
-    name = sessions.spec.name
-    return runner.for_each_batch(
-        name, runner.subscribe(name, topic), apply, upkeep=[log, tallies, sessions]
-    )
-
-
-def _tally(log: KeyedTable, change: Commit, gap: int) -> DataFrame:
+    log, tallies, by_end, sessions = map(warehouse.table, (*WORKING_TABLES, PURCHASE_SESSIONS))
+
+    def update(change: Commit, related: DataFrame) -> None:
+        news = tallies.written(tallies.upsert(_tally(change, related, gap), change.write_id))
+        with cached(_placed(_reopened(by_end, news, gap), news, gap)) as parts:
+            old = parts.where("was_session")
+            counted = parts.unionByName(
+                _counted_twice(tallies, old, change, gap), allowMissingColumns=True
+            )
+            # The table that is read goes last, so that a replay finds it unchanged.
+            for table in (sessions, by_end):
+                table.upsert(_replacing(old, _summed(counted, gap), table.spec), change.write_id)
+
+    name, upkeep = sessions.spec.name, [tallies, by_end, sessions]
+    records = decode(runner.subscribe(name, topic), PURCHASE_RECORDS.only("customer_id"))
+    writes = writes_for(records.withColumn(LOG_DAY, utc_day_text("msg_time")), _MESSAGES)
+    return start_logging(runner, name, writes, log, PURCHASES.key, update, upkeep)
+
+
+def _tally(change: Commit, related: DataFrame, gap: int) -> DataFrame:
     """What one change adds to the tallies: its purchases as they are now, less as they were."""
-    related = KeySet.of(log.written(change), PURCHASES.key).rows_of(log.versions())
     in_cells = (
         related.groupBy(*_MESSAGES.columns)
         .agg((F.min(FIRST_COMMIT) == change.number).alias("is_new"))
@@ -128,48 +149,77 @@ def _tally(log: KeyedTable, change: Commit, gap: int) -> DataFrame:
             F.sum("messages").alias("messages"),
             F.sum("purchases").alias("purchases"),
         )
+        .where((F.col("messages") != 0) | (F.col("purchases") != 0))
     )
 
 
-def _reopened(sessions: DataFrame, news: DataFrame, gap: int) -> DataFrame:
+def _reopened(by_end: KeyedTable, news: DataFrame, gap: int) -> DataFrame:
     """The sessions that lie within a pause of the time that their customer's news span."""
-    return sessions.join(_span(news), "customer_id").where(
-        (F.col("session_start") <= shifted("until", gap))
-        & (F.col("session_end") >= shifted("since", -gap))
+    (earliest,) = news.agg(F.unix_micros(F.min("first")) - gap).first()
+    since = F.timestamp_micros(F.lit(earliest).cast(LONG))
+    spans = news.groupBy("customer_id").agg(
+        F.min("first").alias("since"), F.max("last").alias("until")
     )
-
-
-def _within_reach(tallies: DataFrame, news: DataFrame, reopened: DataFrame) -> DataFrame:
-    """The tallies of the news and of the reopened sessions."""
-    times = reopened.withColumnsRenamed({"session_start": "first", "session_end": "last"})
-    reach = _span(news.unionByName(times, allowMissingColumns=True))
-    return salted_join(tallies.select(*_TALLIES.columns), reach, ["customer_id"]).where(
-        F.col("first").between(F.col("since"), F.col("until"))
+    recent = (
+        by_end.versions(folders=F.col(FOLDER) >= utc_day_text(since))
+        .where(F.col("session_end") >= since)
+        .join(spans, "customer_id")
+        .where(F.col("session_end") >= shifted("since", -gap))
     )
+    current = latest_by_key(recent, _BY_END.key, PRECEDENCE).where(~F.col(DELETED))
+    return current.where(F.col("session_start") <= shifted("until", gap)).select(*_BY_END.columns)
 
 
-def _span(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("customer_id").agg(
-        F.min("first").alias("since"), F.max("last").alias("until")
+def _placed(reopened: DataFrame, news: DataFrame, gap: int) -> DataFrame:
+    """The news and the reopened sessions as tallies, each with the `session_start` it now has."""
+    whole = reopened.withColumnsRenamed({"session_start": "first", "session_end": "last"})
+    parts = news.unionByName(
+        whole.withColumns({"cell": floor_to("first", gap), "was_session": F.lit(True)}),
+        allowMissingColumns=True,
     )
-
-
-def _sessions_from(tallies: DataFrame, gap: int) -> DataFrame:
     timeline = Window.partitionBy("customer_id").orderBy("cell")
-    continues = micros_between(F.lag("last").over(timeline), "first") <= gap
+    reached = F.max("last").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
+    continues = micros_between(reached, "first") <= gap
     starts = (
-        tallies.groupBy("customer_id", "cell")
+        parts.groupBy("customer_id", "cell")
         .agg(F.min("first").alias("first"), F.max("last").alias("last"))
         .withColumn("opens", F.when(continues, None).otherwise(F.col("first")))
         .select("customer_id", "cell", F.max("opens").over(timeline).alias("session_start"))
     )
-    counted_already = F.col("previous_cell") >= floor_to("session_start", gap)
+    return parts.join(starts, ["customer_id", "cell"])
+
+
+def _counted_twice(tallies: KeyedTable, old: DataFrame, change: Commit, gap: int) -> DataFrame:
+    """Negative `purchases` for those that an `old` session shares with what now goes before it."""
+    moved = old.where(F.col("session_start") < F.col("cell"))
+    steps = F.sequence(F.unix_micros("cell"), F.unix_micros("last"), F.lit(gap).cast(LONG))
+    cells = moved.select(
+        "customer_id",
+        "session_start",
+        F.col("cell").alias("old_start"),
+        F.explode(F.transform(steps, F.timestamp_micros)).alias("cell"),
+    )
+    previous = F.col("previous_cell")
     return (
-        tallies.join(starts, ["customer_id", "cell"])
-        .groupBy("customer_id", "session_start")
-        .agg(
-            F.max("last").alias("session_end"),
-            F.sum("messages").alias("messages"),
-            F.sum(F.when(counted_already, 0).otherwise(F.col("purchases"))).alias("purchases"),
-        )
+        logged_during(tallies, moved, "cell", "last")
+        .where(F.col("change") < change.number)
+        .join(cells, ["customer_id", "cell"])
+        .where((previous >= floor_to("session_start", gap)) & (previous < F.col("old_start")))
+        .select("customer_id", "session_start", (-F.col("purchases")).alias("purchases"))
     )
+
+
+def _summed(parts: DataFrame, gap: int) -> DataFrame:
+    counted_already = F.col("previous_cell") >= floor_to("session_start", gap)
+    return parts.groupBy("customer_id", "session_start").agg(
+        F.max("last").alias("session_end"),
+        F.sum("messages").alias("messages"),
+        F.sum(F.when(counted_already, 0).otherwise(F.col("purchases"))).alias("purchases"),
+    )
+
+
+def _replacing(old: DataFrame, sessions: DataFrame, spec: TableSpec) -> DataFrame:
+    """`sessions`, and deletions for the keys of `old` ones that none of them has."""
+    times = (F.col("first").alias("session_start"), F.col("last").alias("session_end"))
+    rows = sessions.join(old.select("customer_id", *times).select(*spec.key), spec.key, "full")
+    return rows.withColumn(DELETED, F.col("messages").isNull())

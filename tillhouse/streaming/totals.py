@@ -1,11 +1,10 @@
 """Live totals over current purchases, which take back what a correction replaces.
 
 Spark's streaming aggregates can only add. Each stream here therefore keeps a narrow ledger of the
-purchases that it has seen. A batch looks up the versions that it replaces, and only the
-difference is applied, so what is shuffled depends on the batch and not on the history.
+purchases that it has seen. A batch looks up the versions that it replaces, reading only the days
+on which they were logged, and just the difference is applied.
 """
 
-from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
@@ -13,16 +12,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.money import average_order, money_total
-from tillhouse.functions.times import utc_day
+from tillhouse.functions.times import utc_day, utc_day_text
 from tillhouse.operators.copies import writes_for
 from tillhouse.operators.envelopes import decode
 from tillhouse.relational.frames import cached
 from tillhouse.relational.skew import KeySet, join_with_nulls
-from tillhouse.relational.versions import POSITION
+from tillhouse.relational.versions import POSITION, latest_by_key
 from tillhouse.schemas import DAY, LONG, MONEY_SUM, PURCHASE_RECORDS, TEXT, struct_of
 from tillhouse.sources.keyed_table import COMMIT, DELETED, PRECEDENCE, Commit, KeyedTable
 from tillhouse.sources.topics import Topic
 from tillhouse.sources.warehouse import Warehouse
+from tillhouse.streaming.day_log import LOG_DAY, ChangeHandler, day_log, start_logging
 from tillhouse.streaming.runner import StreamRunner
 from tillhouse.tables import ASC, CUSTOMER_SUMMARY, PURCHASES, TableSpec
 
@@ -49,7 +49,7 @@ _CHOICES = TableSpec(
 _RUNNING_SUMMARY = replace(CUSTOMER_SUMMARY, name="customer_summary_running")
 
 _LEDGERS = {
-    spec.name: replace(PURCHASES, name=f"{spec.name}_ledger", schema=_COUNTED.schema, indexed=())
+    spec.name: day_log(f"{spec.name}_ledger", _COUNTED.schema, PURCHASES.key)
     for spec in (DAILY_CATEGORY_REVENUE, CUSTOMER_SUMMARY)
 }
 
@@ -65,9 +65,9 @@ def start_daily_revenue(
     """
     totals = warehouse.table(DAILY_CATEGORY_REVENUE)
 
-    def update(ledger: KeyedTable, change: Commit) -> None:
+    def update(change: Commit, versions: DataFrame) -> None:
         differences = (
-            _signed(_replacements(ledger, change))
+            _signed(_replacements(change, versions))
             .groupBy(utc_day("purchase_date").alias("purchase_day"), "product_category")
             .agg(
                 F.sum("sign").alias("more_purchases"),
@@ -84,7 +84,7 @@ def recount_daily_revenue(warehouse: Warehouse) -> None:
     ledger = warehouse.table(_LEDGERS[DAILY_CATEGORY_REVENUE.name])
     if ledger.commits():
         warehouse.table(DAILY_CATEGORY_REVENUE).replace(
-            ledger.read()
+            _current(ledger.versions())
             .groupBy(utc_day("purchase_date").alias("purchase_day"), "product_category")
             .agg(F.count("*").alias("purchases"), money_total().alias("revenue"))
         )
@@ -101,10 +101,11 @@ def start_customer_summary(
     """
     tables = list(map(warehouse.table, (CUSTOMER_SUMMARY, _RUNNING_SUMMARY, _CHOICES)))
     summary, running, choices = tables
+    ledger = warehouse.table(_LEDGERS[CUSTOMER_SUMMARY.name])
 
-    def update(ledger: KeyedTable, change: Commit) -> None:
+    def update(change: Commit, versions: DataFrame) -> None:
         buyers = KeySet.of(ledger.written(change), ["customer_id"])
-        with cached(_replacements(ledger, change)) as replacements:
+        with cached(_replacements(change, versions)) as replacements:
             counts = _added(_choices_made(replacements), choices.read(among=buyers), _CHOICES)
             choices.upsert(counts, change.write_id)
             with cached(_carried_forward(running.read(among=buyers), replacements)) as figures:
@@ -121,7 +122,7 @@ def _start(
     topic: Topic,
     warehouse: Warehouse,
     tables: list[KeyedTable],
-    update: Callable[[KeyedTable, Commit], None],
+    update: ChangeHandler,
     history: DataFrame | None,
 ) -> StreamingQuery:
     """Feed a ledger from the topic, and have `update` apply each change to `tables`."""
@@ -131,27 +132,26 @@ def _start(
     if tables[0].commits() and not ledger.commits():
         raise ValueError(f"{name} was filled by another job, so its rows cannot be corrected")
     if history is not None and not tables[0].commits():
-        update(ledger, ledger.upsert(history, "history"))
+        day = F.coalesce(utc_day_text("purchase_date"), F.lit("undated"))
+        loaded = ledger.upsert(history.withColumn(LOG_DAY, day), "history")
+        update(loaded, ledger.written(loaded))
 
-    def apply(messages: DataFrame, write_id: str) -> None:
-        update(ledger, ledger.upsert(writes_for(decode(messages, _COUNTED), spec), write_id))
+    records = decode(runner.subscribe(name, topic), _COUNTED)
+    writes = writes_for(records.withColumn(LOG_DAY, utc_day_text("msg_time")), spec)
+    return start_logging(runner, name, writes, ledger, PURCHASES.key, update, upkeep=tables)
 
-    messages = runner.subscribe(name, topic)
-    return runner.for_each_batch(name, messages, apply, upkeep=[ledger, *tables])
 
+def _current(versions: DataFrame) -> DataFrame:
+    return latest_by_key(versions, PURCHASES.key, PRECEDENCE)
 
-def _replacements(ledger: KeyedTable, change: Commit) -> DataFrame:
+
+def _replacements(change: Commit, versions: DataFrame) -> DataFrame:
     """Each purchase in a change with its `new` current version and its `old` one, if any."""
     sale = F.struct(*_SALE, f"{POSITION}.msg_time")
     rank = F.struct(*PRECEDENCE)
-    return (
-        KeySet.of(ledger.written(change), PURCHASES.key)
-        .rows_of(ledger.versions())
-        .groupBy(*PURCHASES.key)
-        .agg(
-            F.max_by(sale, rank).alias("new"),
-            F.max_by(sale, F.when(F.col(COMMIT) < change.number, rank)).alias("old"),
-        )
+    return versions.groupBy(*PURCHASES.key).agg(
+        F.max_by(sale, rank).alias("new"),
+        F.max_by(sale, F.when(F.col(COMMIT) < change.number, rank)).alias("old"),
     )
 
 
@@ -231,7 +231,7 @@ def _with_sure_dates(figures: DataFrame, ledger: KeyedTable) -> DataFrame:
     if doubtful.isEmpty():
         return figures
     dates = (
-        ledger.read(among=KeySet.of(doubtful, ["customer_id"]))
+        _current(KeySet.of(doubtful, ["customer_id"]).rows_of(ledger.versions()))
         .groupBy("customer_id")
         .agg(
             F.min("purchase_date").alias("first_purchase_date"),
