@@ -9,6 +9,8 @@ from tests.builders import rows, tuples
 from tests.llm.documents import ODD_ROWS, documents, labels, prose
 from tillhouse.llm import toxicity
 from tillhouse.llm.corpus import read_documents, read_labels
+from tillhouse.llm.features import SparseRows
+from tillhouse.llm.training import Sample
 
 INSULTS = {0: [""], 1: ["daft", "silly"], 2: ["nitwit", "oaf"], 5: ["vermin", "wretch"]}
 GRADES = list(INSULTS)
@@ -39,6 +41,14 @@ def test_harmless_text_does_not_dilute_an_insult(model):
     assert list(model.predict([padding, f"{padding} vermin"])["toxic"]) == [False, True]
 
 
+def test_an_unseen_form_of_a_short_insult_is_recognised():
+    forms = ["", "", "", "dolt", "dolts", "doltish"]
+    texts = [f"{prose(n, 20)} {forms[n % 6]}" for n in range(600)]
+    features = SparseRows.of(map(toxicity.word_presence, texts))
+    model = toxicity.fit_severity_model(Sample(features, np.arange(600) % 6 // 3))
+    assert list(model.predict(["such doltery", "such dolphins"])["toxic"]) == [True, False]
+
+
 def test_held_out_documents_of_the_corpus(spark, large_shop_data):
     docs = read_documents(spark, large_shop_data)
     known = read_labels(spark, large_shop_data, "toxic")

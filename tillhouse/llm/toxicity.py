@@ -20,7 +20,8 @@ from tillhouse.schemas import FLAG, LONG, struct_of
 
 # Enough columns that a harmless word almost never shares one with an insult.
 FEATURE_BITS = 24
-STEM_BYTES = 6
+# Stems of several lengths let the forms of a word share evidence, wherever its ending begins.
+STEM_BYTES = (4, 6, 8)
 SAMPLE = SampleBounds(rows=12_000)
 OPTIMISER = Ftrl(rate=1.0, l1=3.0, l2=0.01, epochs=10, least_weight=0.0)
 
@@ -81,8 +82,9 @@ def score_toxicity(docs: DataFrame, model: SeverityModel) -> DataFrame:
 def word_presence(text: str) -> SparseVector:
     """A one for each lower-cased word and word stem that a text has."""
     plain = _WIDE_PUNCTUATION.sub(" ", text).lower().encode().translate(_PUNCTUATION_TO_SPACE)
-    words = list(set(plain.split()))
-    columns, _ = counted(word_hashes(words + [word[:STEM_BYTES] for word in words]), FEATURE_BITS)
+    words = set(plain.split())
+    stems = {word[:length] for length in STEM_BYTES for word in words}
+    columns, _ = counted(word_hashes(list(words | stems)), FEATURE_BITS)
     return columns, np.ones(len(columns), np.float32)
 
 
