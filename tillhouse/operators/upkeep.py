@@ -10,11 +10,13 @@ from tillhouse.functions import wire
 from tillhouse.functions.text import first_match
 from tillhouse.operators.copies import TABLES_FED_BY, with_copy_columns, writes_for
 from tillhouse.operators.envelopes import decode
-from tillhouse.relational.skew import KeySet
-from tillhouse.schemas import TEXT, RecordKind, struct_of
+from tillhouse.relational.skew import KeySet, find_hot_keys_where
+from tillhouse.relational.versions import POSITION
+from tillhouse.schemas import INT, LONG, TEXT, RecordKind, struct_of
 from tillhouse.session import in_parallel
-from tillhouse.sources.keyed_table import COMMIT, FIRST_COMMIT, Commit, KeyedTable
+from tillhouse.sources.keyed_table import COMMIT, FIRST_COMMIT, VERSIONS, Commit, KeyedTable
 from tillhouse.sources.warehouse import Warehouse
+from tillhouse.tables import ASC, TableSpec
 
 _LOG = logging.getLogger(__name__)
 
@@ -66,6 +68,30 @@ def merge_messages(table: KeyedTable, messages: DataFrame, kind: RecordKind) ->
     return table.read(bookkeeping=True).select(*table.spec.columns, outcome.alias("outcome"))
 
 
+def snapshot_messages(
+    warehouse: Warehouse, spec: TableSpec, messages: DataFrame, kind: RecordKind
+) -> DataFrame:
+    """Fold messages into a new snapshot; return its rows with `written_at` and `versions`.
+
+    A snapshot forgets the messages that it replaces. Their offsets are kept as receipts, so that
+    each counts once however often later calls deliver it. A call that fails is simply repeated.
+    """
+    table, receipts = warehouse.table(spec), warehouse.table(_receipts_for(spec))
+    if receipts.commits():
+        first, last = messages.agg(F.min("msg_offset"), F.max("msg_offset")).first()
+        seen = receipts.versions().where(F.col("msg_offset").between(first, last))
+        messages = KeySet.of(seen, receipts.spec.key).other_rows_of(messages)
+    change = apply_messages(table, messages, kind)
+    receipts.upsert(table.written(change).select(f"{POSITION}.*"))
+    table.compact()
+    receipts.compact_if_due()
+    return table.read(bookkeeping=True).select(
+        *spec.columns,
+        F.col(POSITION)["msg_time"].alias("written_at"),
+        F.col(VERSIONS).alias("versions"),
+    )
+
+
 def backfill_copy(copy: KeyedTable, purchases: DataFrame) -> int:
     """Rebuild the by-date or by-category copy; return how many purchases lacked its key.
 
@@ -73,8 +99,8 @@ def backfill_copy(copy: KeyedTable, purchases: DataFrame) -> int:
     row in them: that of the greatest `customer_id`.
     """
     rows, usable = with_copy_columns(purchases), copy.spec.has_usable_key()
-    copy.replace(rows.where(usable), prefer=["customer_id"])
-    skipped = rows.where(~usable).count()
+    hot, skipped = find_hot_keys_where(rows, copy.spec.key, usable)
+    copy.replace(rows.where(usable), prefer=["customer_id"], hot=hot)
     _LOG.info("%s: skipped %d purchases without a usable key", copy.spec.name, skipped)
     return skipped
 
@@ -99,6 +125,11 @@ def erase_customers(tables: list[KeyedTable], customer_ids: DataFrame) -> list[E
     return in_parallel(customer_ids.sparkSession, erase, tables)
 
 
+def _receipts_for(spec: TableSpec) -> TableSpec:
+    place = struct_of(msg_partition=INT, msg_offset=LONG)
+    return TableSpec(f"{spec.name}_receipts", place, "msg_partition", (("msg_offset", ASC),))
+
+
 def _without_customers(rows: DataFrame, ids: KeySet) -> DataFrame:
     """A row names a customer in its own column, its message key or its JSON payload."""
     if "customer_id" in rows.columns:

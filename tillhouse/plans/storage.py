@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 from tillhouse.operators import event_log, history, mart, restatement, summary, upkeep
 from tillhouse.plans import AS_OF
 from tillhouse.relational.frames import literal_table, write_table
-from tillhouse.relational.versions import POSITION
 from tillhouse.schemas import CUSTOMER_RECORDS, LONG, PURCHASE_RECORDS, TEXT, RecordKind, struct_of
 from tillhouse.session import in_parallel, workspace
 from tillhouse.sources import json_files
 from tillhouse.sources.dataset import read_input, read_messages, requests_of_kind, stored_tables
-from tillhouse.sources.keyed_table import VERSIONS, KeyedTable
+from tillhouse.sources.keyed_table import KeyedTable
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import (
     CUSTOMER_SUMMARY,
@@ -47,18 +46,17 @@ def upsert_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     return _merge(spark, data_dir, PURCHASE_RECORDS, PURCHASES)
 
 
-def snapshot_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compact the purchase writes into current rows, with each key's last write and write count."""
+def snapshot_purchases(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
+    """Compact the purchase writes into current rows, with each key's last write and write count.
+
+    Runs that share a `location` each add the messages that are new to it.
+    """
+    messages = read_messages(spark, data_dir, PURCHASE_RECORDS)
     with workspace(spark, "snapshot") as folder:
-        table = KeyedTable(spark, folder, PURCHASES)
-        messages = read_messages(spark, data_dir, PURCHASE_RECORDS)
-        upkeep.apply_messages(table, messages, PURCHASE_RECORDS)
-        table.compact()
-        return table.read(bookkeeping=True).select(
-            *PURCHASES.columns,
-            F.col(POSITION)["msg_time"].alias("written_at"),
-            F.col(VERSIONS).alias("versions"),
-        )
+        warehouse = Warehouse(spark, location or folder)
+        return upkeep.snapshot_messages(warehouse, PURCHASES, messages, PURCHASE_RECORDS)
 
 
 def backfill_purchases_by_date(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,6 +49,24 @@ def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys:
     return _over_half_a_partition(rows.sparkSession, columns, sizes.pop(None, 0), sizes)
 
 
+def find_hot_keys_where(
+    rows: DataFrame, columns: Sequence[str], usable: Column
+) -> tuple[HotKeys, int]:
+    """The hot keys of the `usable` rows and, from the same scan, the exact number of the others."""
+    key = F.when(usable, F.xxhash64(*columns)).otherwise(0)
+    largest = (
+        rows.select(key.alias("hash"), usable.eqNullSafe(True).alias("usable"))
+        .sampleBy("usable", {True: SAMPLE_RATE, False: 1.0}, seed=1)
+        .rollup("hash")
+        .agg((F.count_if("usable") / SAMPLE_RATE).alias("size"), F.count_if(~F.col("usable")))
+        .where(F.col("hash").isNull() | (F.col("size") > MIN_HOT_ROWS))
+        .orderBy(F.col("hash").isNotNull(), F.desc("size"))
+    )
+    (_, total, others), *keys = largest.take(MAX_HOT_KEYS + 1) or [(None, 0, 0)]
+    sizes = {row["hash"]: row["size"] for row in keys}
+    return _over_half_a_partition(rows.sparkSession, columns, total, sizes), others
+
+
 def hot_among(counts: DataFrame, columns: Sequence[str], size: str = "count") -> HotKeys:
     """Like `find_hot_keys`, but without a shuffle, from one row per key with its `size`."""
     sizes = _largest(counts.select(F.xxhash64(*columns).alias("hash"), F.col(size).alias("size")))

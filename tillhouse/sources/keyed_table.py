@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.relational.frames import materialize
-from tillhouse.relational.skew import KeySet, find_hot_keys, salt_count
+from tillhouse.relational.skew import HotKeys, KeySet, find_hot_keys, salt_count
 from tillhouse.relational.versions import POSITION, POSITION_TYPE, latest_by_key
 from tillhouse.schemas import FLAG, LONG, TEXT, struct_of
 from tillhouse.sources.folders import MARK_SUCCESS, Folder
@@ -168,14 +168,17 @@ class KeyedTable:
         self._write(self._stored_form(rows, commit), commit)
         return commit
 
-    def replace(self, rows: DataFrame, prefer: Sequence[str] = ()) -> Commit:
+    def replace(
+        self, rows: DataFrame, prefer: Sequence[str] = (), hot: HotKeys | None = None
+    ) -> Commit:
         """Make `rows` the whole content of the table.
 
         Of rows that share a key, the greatest in the columns `prefer` is kept. Without `prefer`
-        the keys must be distinct.
+        the keys must be distinct. Passing the `hot` keys, if they are known, saves a scan.
         """
         commit = Commit(self._next_number(), 0, 0, _token())
-        self._write_snapshot(self._in_key_ranges(self._stored_form(rows, commit), prefer), commit)
+        ranged = self._in_key_ranges(self._stored_form(rows, commit), prefer, hot)
+        self._write_snapshot(ranged, commit)
         return commit
 
     def adopt(self, rows: DataFrame) -> Commit:
@@ -273,13 +276,17 @@ class KeyedTable:
     def _latest(self, versions: DataFrame) -> DataFrame:
         return latest_by_key(versions, self.spec.key, PRECEDENCE).where(~F.col(DELETED))
 
-    def _in_key_ranges(self, rows: DataFrame, prefer: Sequence[str] = ()) -> DataFrame:
+    def _in_key_ranges(
+        self, rows: DataFrame, prefer: Sequence[str] = (), hot: HotKeys | None = None
+    ) -> DataFrame:
         """Shuffle rows into ranges of the whole key, which splits a hot partition key.
 
         With `prefer`, that same shuffle also serves to choose one row per key. A key with very
         many versions is thinned out by all tasks beforehand.
         """
-        if prefer and (hot := find_hot_keys(rows, self.spec.key)):
+        if prefer and hot is None:
+            hot = find_hot_keys(rows, self.spec.key)
+        if prefer and hot:
             write = F.hash(*(name for name in prefer if name != COMMIT))
             salt = F.pmod(write, salt_count(self.spark))
             thinned = _tallied(rows.where(hot.test).distinct(), [*self.spec.key, salt], prefer)
