@@ -34,9 +34,17 @@ CONTEXT = 48
 MAX_TRAINING_FINDINGS = 20_000
 MIN_PROBABILITY = 0.5
 
+# A key's lines are parted by white space or, inside a quoted string, by escaped line breaks. No
+# character can start both a line and a gap, which keeps matching linear however long a gap is.
+_KEY_LINE = "[A-Za-z0-9+/=]+"
+_KEY_GAP = r"(?:\s|\\[nr])+"
+
 # The first group of each is the candidate. Where matches overlap, the earlier kind is kept.
 CANDIDATE_PATTERNS = {
-    "private_key": r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s+([A-Za-z0-9+/=\s]*[A-Za-z0-9+/=])",
+    "private_key": (
+        "-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"
+        f"{_KEY_GAP}({_KEY_LINE}(?:{_KEY_GAP}{_KEY_LINE})*)"
+    ),
     "url_password": r"://[^\s:/@]+:([^\s/@]{4,})@",
     "assignment": (
         r"(?i:passw(?:or)?d|pwd|secret|token|key|credentials?|auth)"
