@@ -109,9 +109,13 @@ class BytePairCodec:
 def encode_documents(
     docs: DataFrame, codec: BytePairCodec, decode: bool = False, replay_bytes: int = REPLAY_BYTES
 ) -> DataFrame:
-    """`doc_id` and token `ids`, of which an empty text has none.
+    """`doc_id` and token `ids`, of which a null or empty text has none.
 
     With `decode`, the same tasks turn the ids back into bytes, as the column `decoded`.
+
+    Of overlapping pairs of one rank, the leftmost merges. Long texts are encoded whole, and
+    repeated rows or null ids like any other. Other columns are ignored, whatever their names, and
+    an empty table gives no rows.
     """
     schema = struct_of(ids=ArrayType(INT), **({"decoded": BinaryType()} if decode else {}))
 

@@ -42,7 +42,12 @@ WINDOW copies AS (PARTITION BY coalesce(text, ''))
 
 
 def duplicate_groups(docs: DataFrame) -> DataFrame:
-    """`DuplicateIndex.groups` of a table, without the locators."""
+    """Per row: `doc_id`, `keep_id`, `group_size`, `kept` and `text_sha256`.
+
+    Texts are compared whole, however long, and null equals empty. The largest id of a group stays;
+    a null id is the smallest. Repeated rows all count, but only one is `kept`. Other columns are
+    ignored, whatever their names, and an empty table gives no rows.
+    """
     return _groups_of(StoredCorpus.of(docs)).drop("locator")
 
 

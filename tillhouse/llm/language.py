@@ -75,7 +75,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """`doc_id`, the likeliest language `lang_pred`, and its calibrated probability `score`.
 
     A text that is null or has no letter is `und` with a score of 0, as is every text if the model
-    had nothing to learn from. Ties go to the first language by name.
+    had nothing to learn from. Ties go to the first language by name. Long texts are scored whole,
+    and repeated rows or null ids like any other. Other columns are ignored, whatever their names,
+    and an empty table gives no rows.
     """
     return map_texts(docs, model.predict, PREDICTION)
 

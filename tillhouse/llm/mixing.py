@@ -62,6 +62,9 @@ def mix_sources(
     source of its own. No source exceeds its quota, or misses it by as much as one document. Rows
     that are equal in id and text all count, and are drawn together like one document. The draw
     depends on the seed and the rows, not on their order or partitioning.
+
+    A null or empty text is one token, and a long one is drawn whole or not at all. A column in
+    `keep` that is named like an added one gives way to it. An empty table gives no rows.
     """
     length = F.greatest((word_tokens() if tokens is None else tokens).cast("long"), F.lit(1))
     added = ("n_tokens", "epoch", "weight", "position")

@@ -73,14 +73,19 @@ _Parser = Callable[[str, int, int, int], _Reading | None]
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
-    """`doc_id` and `spans`, the array that `spans_in` gives; it is empty for a clean text."""
+    """`doc_id` and `spans`, the array that `spans_in` gives.
+
+    It is empty for a clean, empty or null text. Long texts are searched whole, and repeated rows
+    or null ids like any other. Other columns are ignored, whatever their names, and an empty table
+    gives no rows.
+    """
     return map_texts(
         docs, lambda texts: {"spans": list(map(spans_in, texts))}, struct_of(spans=ArrayType(SPAN))
     )
 
 
 def redact_personal_data(docs: DataFrame) -> DataFrame:
-    """`docs` with each span in `text` replaced by its kind, as in `[EMAIL]`."""
+    """`docs` with each span in `text` replaced by its kind, as in `[EMAIL]`; null becomes empty."""
     redacted = map_texts(
         docs, lambda texts: {"text": list(map(redact, texts))}, struct_of(text=TEXT), docs.columns
     )

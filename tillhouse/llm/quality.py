@@ -97,7 +97,9 @@ def train_quality_model(
 def judge_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """`doc_id`, the `TextStatistics`, `kept`, and the probability `quality`.
 
-    A text that fails the rules, as null and empty ones do, has a quality of 0.
+    A text that fails the rules, as null and empty ones do, has a quality of 0. One exactly at the
+    threshold is kept. Long texts are judged whole, and repeated rows or null ids like any other.
+    Other columns are ignored, whatever their names, and an empty table gives no rows.
     """
     return map_texts(docs, model.judge, VERDICT)
 

@@ -126,7 +126,9 @@ def scan_for_secrets(
     """A row per secret: `doc_id`, `kind`, `start`, `end`, `score` and `secret_sha256`.
 
     A clean, empty or null text gives no row, and a null path is an empty one. The secret itself is
-    left out, so that the report does not leak it again.
+    left out, so that the report does not leak it again. Long texts are scanned whole, and repeated
+    rows or null ids are reported like any other. Other columns are ignored, whatever their names,
+    and an empty table gives no rows.
     """
     secrets = judge_candidates(find_candidates(docs, path), model).where("is_secret")
     digest = F.sha2("value", 256).alias("secret_sha256")

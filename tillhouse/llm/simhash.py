@@ -57,6 +57,9 @@ def near_duplicate_groups(
     words are linked like any other. `component_id` is the smallest `doc_id` that links lead to,
     the row's own included, and null only if all are null. `is_first` marks the rows with the least
     `ids` in their component, which is exactly one row if `ids` tell all rows apart.
+
+    A null text has no words, and every shingle of a long one votes. Repeated rows each get a row.
+    Other columns are ignored, whatever their names, and an empty table gives no rows.
     """
 
     def fingerprints(texts: list[str]) -> dict[str, list[int]]:

@@ -82,8 +82,9 @@ def write_tokens(
 ) -> None:
     """Encode all documents into a new store at `path`.
 
-    An empty text is stored as the end id alone. Null ids come first. Rows that share an id are all
-    stored, in an order that their texts determine.
+    A null or empty text is stored as the end id alone, and a long one whole. Null ids come first.
+    Rows that share an id are all stored, in an order that their texts determine. Other columns are
+    ignored, whatever their names, and an empty table gives an empty store.
     """
     spark = docs.sparkSession
     prepare_workers(spark)

@@ -73,8 +73,10 @@ def train_severity_model(
 def score_toxicity(docs: DataFrame, model: SeverityModel) -> DataFrame:
     """`doc_id`, `expected_severity`, the likeliest `grade`, `toxic_probability` and `toxic`.
 
-    A text is toxic if a grade above 0 is at least as likely as not. One without words has the
-    lowest grade for certain.
+    A text is toxic if a grade above 0 is at least as likely as not. One that is null or without
+    words has the lowest grade for certain, and of equally likely grades the lower is named. Long
+    texts are scored whole, and repeated rows or null ids like any other. Other columns are
+    ignored, whatever their names, and an empty table gives no rows.
     """
     return map_texts(docs, model.predict, SEVERITY)
 
