@@ -1,3 +1,4 @@
+import random
 import struct
 import zlib
 from itertools import accumulate
@@ -39,6 +40,19 @@ def test_the_job_reads_back_what_the_library_encodes(spark, shop_data, word_file
     ]
 
 
+def test_case_and_stops_are_set_aside_only_where_the_ids_stay_the_same(encoder, word_file):
+    chance = random.Random(0)
+    characters = "aJISs.,!?' -1ÉİßΣЖ×漢\n\u0307\u030c\u00a0"
+    pieces = [*characters, "<|endoftext|>", "<|ENDOFTEXT|>", "The"]
+    texts = [
+        *("".join(chance.choices(pieces, k=chance.randint(0, 7))) for _ in range(20_000)),
+        *(f"A{c}. {c}B, {c}?!" for c in map(chr, range(0x600))),
+    ]
+    expected = library_ids(word_file, texts)
+    for part in (slice(5_000), slice(None), slice(0)):
+        assert encoder.encode(texts[part]).to_pylist() == expected[part]
+
+
 def test_odd_rows(spark, odd_docs, encoder, word_file, tmp_path):
     write_tokens(odd_docs, encoder, str(tmp_path))
     stored = rows(read_tokens(spark, str(tmp_path)), "start")

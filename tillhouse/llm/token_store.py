@@ -8,10 +8,9 @@ statistics, row indexes and Bloom filters on `doc_id` let a filter on it skip ne
 """
 
 import os
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import lru_cache
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -44,13 +43,20 @@ _SLAB_BYTES = 8 * 2**20
 _TEXTS_PER_CALL = 256
 _SPACING_PROBE = "One two,\tthree  3rd\nit's É."
 
+# A plain word is a run of Latin, Greek or Cyrillic letters, perhaps followed by stops. The dotted
+# capital I is left out, as its lower case ends in a combining mark that would join the stops.
+_ALPHABETS = ("AZ", "az", "ÀÖ", "Øö", "øį", "ıɏ", "ΑΡ", "Σω", "Ѐѿ")
+_LETTERS = "".join(chr(code) for a, z in _ALPHABETS for code in range(ord(a), ord(z) + 1))
+_STOPS = ".,;:!?"
+
 
 @dataclass(frozen=True)
 class DocumentEncoder:
     """A tokenizer of the `tokenizers` library, and the `end_id` that closes each document.
 
-    `by_word` is for tokenizers that drop white space and never look across it. Each distinct word
-    then goes to the tokenizer once, which gives the same ids several times faster.
+    `by_word` is for tokenizers that ignore case, part letters from punctuation, drop white space
+    and never look across it. Each distinct word then goes to the tokenizer once, which gives the
+    same ids several times faster.
     """
 
     definition: str = field(repr=False)
@@ -143,32 +149,60 @@ class _LoadedTokenizer:
         self._ids = pa.array([], pa.list_(pa.int32()))
 
     def whole(self, texts: list[str]) -> pa.ListArray:
-        parts = [self._ids[:0]]
-        for start in range(0, len(texts), _TEXTS_PER_CALL):
-            encodings = self._tokenizer.encode_batch_fast(
-                texts[start : start + _TEXTS_PER_CALL], add_special_tokens=False
-            )
-            ids = [encoding.ids for encoding in encodings]
-            values = np.fromiter(chain.from_iterable(ids), np.int32)
-            parts.append(pa.ListArray.from_arrays(offsets_of(list(map(len, ids))), values))
-        return pa.concat_arrays(parts)
+        def encode(some: list[str]) -> list[list[int]]:
+            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            return [encoding.ids for encoding in encodings]
+
+        return _in_calls(texts, encode)
 
     def by_word(self, texts: list[str]) -> pa.ListArray:
-        split = pc.ascii_split_whitespace(pa.array(texts, pa.string()))
-        words = split.values.dictionary_encode()
-        occurrences = self._ids_of(words.dictionary).take(words.indices)
-        return joined_lists(occurrences, split.offsets.to_numpy())
+        return _per_distinct_word(
+            pa.array(texts, pa.string()),
+            lambda words: _per_distinct_word(_in_common_form(words), self._ids_of),
+        )
+
+    def _by_model(self, words: list[str]) -> pa.ListArray:
+        """Words of a to z have nothing to normalise or split, which is most of a call's cost."""
+        tokenize = self._tokenizer.model.tokenize
+        return _in_calls(words, lambda some: [[t.id for t in tokenize(word)] for word in some])
 
     def _ids_of(self, words: pa.StringArray) -> pa.ListArray:
         """The ids of distinct `words`, which move to the front of those remembered."""
         wanted = pc.is_in(self._words, words)
         known, others = self._words.filter(wanted), pc.invert(wanted)
         new = words.filter(pc.invert(pc.is_in(words, known)))
-        used = pa.concat_arrays([known, new])
-        ids = pa.concat_arrays([self._ids.filter(wanted), self.whole(new.to_pylist())])
+        is_bare = pc.and_(pc.ascii_is_alpha(new), pc.ascii_is_lower(new))
+        bare, mixed = new.filter(is_bare), new.filter(pc.invert(is_bare))
+        used = pa.concat_arrays([known, bare, mixed])
+        encoded = (self._by_model(bare.to_pylist()), self.whole(mixed.to_pylist()))
+        ids = pa.concat_arrays([self._ids.filter(wanted), *encoded])
         self._words = pa.concat_arrays([used, self._words.filter(others)])[:REMEMBERED_WORDS]
         self._ids = pa.concat_arrays([ids, self._ids.filter(others)])[:REMEMBERED_WORDS]
         return ids.take(pc.index_in(words, used))
 
 
+def _in_calls(texts: list[str], encode: Callable[[list[str]], list[list[int]]]) -> pa.ListArray:
+    """Encode a few texts at a time, so that few ids are Python objects at once."""
+    parts = [pa.array([], pa.list_(pa.int32()))]
+    for start in range(0, len(texts), _TEXTS_PER_CALL):
+        parts.append(pa.array(encode(texts[start : start + _TEXTS_PER_CALL]), parts[0].type))
+    return pa.concat_arrays(parts)
+
+
+def _per_distinct_word(
+    texts: pa.StringArray, ids_of: Callable[[pa.StringArray], pa.ListArray]
+) -> pa.ListArray:
+    split = pc.ascii_split_whitespace(texts)
+    words = split.values.dictionary_encode()
+    return joined_lists(ids_of(words.dictionary).take(words.indices), split.offsets.to_numpy())
+
+
+def _in_common_form(words: pa.StringArray) -> pa.StringArray:
+    """Turn a plain word such as "Word," into "word ,", so that all of its forms share their ids."""
+    tails = pc.utf8_ltrim(words, _LETTERS)
+    is_plain = pc.equal(pc.ascii_rtrim(tails, _STOPS), "")
+    letters = pc.ascii_lower(pc.ascii_rtrim(words, _STOPS))
+    return pc.if_else(is_plain, pc.binary_join_element_wise(letters, tails, " "), words)
+
+
 _loaded = lru_cache(maxsize=1)(_LoadedTokenizer)
