@@ -1,6 +1,7 @@
 """Small rows for tests. Every person, address and message here is made up for the tests."""
 
 import json
+import re
 from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
 from pathlib import Path
@@ -111,3 +112,8 @@ def plan_of(result: DataFrame) -> str:
     """The physical plan in full."""
     explain = result.sparkSession._jvm.PythonSQLUtils.explainString
     return explain(result._jdf.queryExecution(), "formatted")
+
+
+def scans_in(result: DataFrame) -> int:
+    """The number of Parquet scans in the physical plan of a result that has not run yet."""
+    return len(re.findall(r"^\(\d+\) Scan parquet", plan_of(result), re.MULTILINE))

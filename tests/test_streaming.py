@@ -158,6 +158,39 @@ def test_a_crash_between_two_tables_loses_and_repeats_nothing(spark, shop, monke
     ]
 
 
+def test_only_one_write_reads_a_batch_from_its_topic(shop, monkeypatch):
+    upsert, found_cached = KeyedTable.upsert, []
+
+    def watched(table, content, write_id):
+        source = content._jdf.queryExecution().optimizedPlan().collectLeaves().head()
+        found_cached.append(source.cacheBuilder().isCachedColumnBuffersLoaded())
+        return upsert(table, content, write_id)
+
+    monkeypatch.setattr(KeyedTable, "upsert", watched)
+    for number in range(3):
+        deliver(shop.purchases, [message(number, purchase(f"p{number}"))])
+    inputs = (shop.purchases, PURCHASE_RECORDS)
+    await_streams(ingest.start_topic_ingest(shop.runner, *inputs, shop.warehouse))
+    assert found_cached == [False, True, True, True, True]
+
+
+def test_rows_that_the_first_table_skips_reach_the_others_after_a_crash(shop, monkeypatch):
+    sent = [purchase("p1", customer_id=None), purchase("p2", customer_id=""), None, ""]
+    deliver(shop.purchases, [message(n, content) for n, content in enumerate(sent)] * 2)
+    fail_once(monkeypatch, PURCHASES.name)
+    with pytest.raises(StreamingQueryException, match="the disk went away"):
+        await_streams(*ingest.start_ingest(shop.runner, *shop.topics, shop.warehouse))
+
+    await_streams(*ingest.start_ingest(shop.runner, *shop.topics, shop.warehouse))
+    specs = (CUSTOMERS, PURCHASES, PURCHASES_BY_DATE, PURCHASES_BY_CATEGORY)
+    assert [shop.warehouse.table(spec).read().count() for spec in specs] == [0, 0, 2, 2]
+    assert tuples(ingest.ingest_counts(shop.runner, "purchases")) == [
+        ("purchases", 8, 8),
+        ("purchases_by_category", 8, 4),
+        ("purchases_by_date", 8, 4),
+    ]
+
+
 def test_a_stop_request_ends_all_streams_and_the_next_start_goes_on(spark, shop):
     deliver(shop.customers, [message(0, customer("c1"))])
     stop = threading.Event()
