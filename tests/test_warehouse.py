@@ -5,8 +5,20 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-
-from tests.builders import as_json, customer, frame, message, purchase, rows, tuples, utc
+from pyspark.sql import functions as F
+
+from tests.builders import (
+    as_json,
+    customer,
+    frame,
+    message,
+    plan_of,
+    purchase,
+    rows,
+    scans_in,
+    tuples,
+    utc,
+)
 from tillhouse.operators import mart
 from tillhouse.operators.event_log import replay_unprocessed
 from tillhouse.operators.serving import look_up
@@ -14,6 +26,7 @@ from tillhouse.operators.summary import refresh_summary, summarize
 from tillhouse.operators.upkeep import add_records, apply_messages, backfill_copy, erase_customers
 from tillhouse.plans import storage
 from tillhouse.schemas import CUSTOMER, CUSTOMER_RECORDS, EVENT, MESSAGE, PURCHASE, PURCHASE_RECORDS
+from tillhouse.sources import keyed_table
 from tillhouse.sources.dataset import read_input
 from tillhouse.sources.statements import keyspace_cql
 from tillhouse.sources.warehouse import Warehouse
@@ -70,6 +83,55 @@ def test_sql_sees_every_write_without_compaction(spark, tmp_path, namespace, his
         assert tuples(seen) == [("p1", 5), ("p2", 2)]
 
 
+def test_sql_scans_a_much_changed_table_once(spark, tmp_path, namespace, monkeypatch):
+    warehouse = Warehouse(spark, str(tmp_path), namespace)
+    warehouse.create()
+    warehouse.load((CUSTOMERS, frame(spark, [customer("c1")], CUSTOMER)))
+    changed = [customer(f"c{n}") for n in range(5_000)]
+    warehouse.table(CUSTOMERS).upsert(frame(spark, changed, CUSTOMER))
+    query = "SELECT city FROM {namespace}.customers WHERE customer_id = 'c1'"
+    plan = plan_of(warehouse.sql(query))
+    assert scans_in(warehouse.sql(query)) == plan.count("EqualTo(customer_id,c1)") == 2
+    assert "Join" not in plan and ", 1, Partial" in plan
+
+    monkeypatch.setattr(keyed_table, "COMPACT_AT_SHARE", 1_000)
+    warehouse.create()
+    assert "BroadcastHashJoin LeftAnti" in plan_of(warehouse.sql(query))
+    monkeypatch.setattr(keyed_table, "MAX_BROADCAST_BYTES", 0)
+    warehouse.create()
+    assert scans_in(warehouse.sql(query)) == 2
+
+
+@pytest.mark.parametrize("share", [0, 1_000], ids=["many changes", "few changes"])
+def test_sql_agrees_with_the_table_on_odd_rows(spark, tmp_path, namespace, monkeypatch, share):
+    monkeypatch.setattr(keyed_table, "COMPACT_AT_SHARE", share)
+    warehouse = Warehouse(spark, str(tmp_path), namespace)
+    warehouse.create()
+    table = warehouse.table(CUSTOMERS)
+
+    def send_twice(minute, city, *names):
+        sent = [message(n, customer(name, city=city), minute) for n, name in enumerate(names)]
+        apply_messages(table, frame(spark, sent * 2, MESSAGE), CUSTOMER_RECORDS)
+
+    def cities():
+        seen = tuples(warehouse.sql("SELECT customer_id, city FROM {namespace}.customers"))
+        assert seen == tuples(table.read(), "customer_id", "city")
+        return seen
+
+    stored = [customer(name, city="stored") for name in ("", "gone", "kept", "sent", None)]
+    table.replace(frame(spark, stored + stored[1:], CUSTOMER))
+    send_twice(5, None, "new", "sent")
+    edits = frame(spark, [customer("gone"), customer(None, city="edited")] * 2, CUSTOMER)
+    table.upsert(edits.withColumn(keyed_table.DELETED, F.col("customer_id").isNotNull()))
+    blank, kept, edited = ("", "stored"), ("kept", "stored"), (None, "edited")
+    assert cities() == [blank, kept, kept, ("new", None), ("sent", None), edited]
+
+    table.compact()
+    send_twice(1, "late", "kept", "sent")
+    table.upsert(frame(spark, [], CUSTOMER))
+    assert cities() == [blank, ("kept", "late"), ("new", None), ("sent", None), edited]
+
+
 def test_cql_defines_the_keyspace_six_tables_and_four_indexes():
     statements = [" ".join(text.split()) for text in keyspace_cql("shop", 3).split(";")[:-1]]
     kinds = Counter(text.split()[1] for text in statements)
