@@ -19,12 +19,13 @@ from tests.builders import (
     tuples,
     utc,
 )
-from tillhouse.operators import mart
+from tillhouse.operators import mart, serving
 from tillhouse.operators.event_log import replay_unprocessed
 from tillhouse.operators.serving import look_up
 from tillhouse.operators.summary import refresh_summary, summarize
 from tillhouse.operators.upkeep import add_records, apply_messages, backfill_copy, erase_customers
 from tillhouse.plans import storage
+from tillhouse.relational import skew
 from tillhouse.schemas import CUSTOMER, CUSTOMER_RECORDS, EVENT, MESSAGE, PURCHASE, PURCHASE_RECORDS
 from tillhouse.sources import keyed_table
 from tillhouse.sources.dataset import read_input
@@ -168,6 +169,67 @@ def test_each_single_question_is_answered_from_current_rows(spark, warehouse):
         look_up(warehouse, email="a", city="b")
 
 
+def requests_for(spark, *questions):
+    numbered = [(number, *question, None) for number, question in enumerate(questions)]
+    schema = "request_id long, request_kind string, lookup_value string, row_limit int"
+    return spark.createDataFrame(numbered, schema)
+
+
+def test_requests_resolve_each_table_in_one_scan(spark, warehouse, monkeypatch):
+    for spec, record in ((CUSTOMERS, customer()), (PURCHASES, purchase())):
+        warehouse.load((spec, frame(spark, [record], spec.schema)))
+        warehouse.table(spec).upsert(frame(spark, [record], spec.schema))
+    materialize, scans = serving.materialize, []
+
+    def counting(step):
+        scans.append(scans_in(step))
+        return materialize(step)
+
+    monkeypatch.setattr(serving, "materialize", counting)
+    questions = ("customer", "c1"), ("email", "c1@shop.example"), ("purchases", "c1")
+    answers = look_up(warehouse, requests=requests_for(spark, *questions))
+    # A snapshot and its changes for each of: who held the emails, the customers, the purchases.
+    assert sum(scans) + scans_in(answers) == 6
+    assert tuples(answers, "request_id") == [(0,), (1,), (2,)]
+
+
+@pytest.mark.parametrize("broadcast_limit", [0, 100])
+def test_requests_are_answered_from_odd_rows(spark, warehouse, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", broadcast_limit)
+    emails = {"twice": "a", "leaves": "a", "comes": "b", "gone": "a", "": "", None: "c"}
+    stored = [customer(name, email=emails[name]) for name in [*emails, "twice", "comes"]]
+    sales = [purchase("p1"), purchase("p2"), purchase("p3", customer_id=None)]
+    warehouse.load((CUSTOMERS, frame(spark, stored, CUSTOMER)))
+    warehouse.load((PURCHASES, frame(spark, sales, PURCHASE)))
+    people, bought = warehouse.table(CUSTOMERS), warehouse.table(PURCHASES)
+    moves = [message(0, customer("leaves", email=None)), message(1, customer("comes", email="a"))]
+    apply_messages(people, frame(spark, moves * 2, MESSAGE), CUSTOMER_RECORDS)
+    gone = frame(spark, [customer("gone", email="a")], CUSTOMER)
+    people.upsert(gone.withColumn(keyed_table.DELETED, F.lit(True)))
+    for minute, category in ((5, "newer"), (1, "older")):
+        bought.compact()
+        sent = [message(minute, purchase("p1", product_category=category), minute)]
+        apply_messages(bought, frame(spark, sent * 2, MESSAGE), PURCHASE_RECORDS)
+
+    questions = [
+        *(("email", email) for email in ("a", "b", "c", "", None)),
+        *(("customer", name) for name in ("leaves", "leaves", "gone", None)),
+        *(("purchases", name) for name in ("c1", None)),
+    ]
+    answers = look_up(warehouse, requests=requests_for(spark, *questions))
+    assert tuples(answers, "request_id", "row_no", "customer_id", "product_category") == [
+        (0, 1, "comes", None),
+        (0, 2, "twice", None),
+        (0, 3, "twice", None),
+        (2, 1, None, None),
+        (3, 1, "", None),
+        (5, 1, "leaves", None),
+        (6, 1, "leaves", None),
+        (9, 1, "c1", "House & Yard"),
+        (9, 2, "c1", "newer"),
+    ]
+
+
 def test_a_later_mart_load_keeps_every_key(spark, warehouse):
     blank = dict.fromkeys(["product_name", "product_category", "store_location", "purchase_date"])
     first = [purchase("p1"), purchase("p2", customer_id="c9", **blank)]

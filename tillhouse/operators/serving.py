@@ -67,22 +67,28 @@ def _answers(customers: KeyedTable, purchases: KeyedTable, requests: DataFrame)
     Versions are resolved only for the keys that are asked for, or that ever had such an email.
     """
 
-    def of_kind(kind: str, column: str) -> tuple[DataFrame, KeySet]:
+    def of_kind(kind: str, column: str) -> tuple[DataFrame, DataFrame]:
         asked = requests.where((F.col("request_kind") == kind) & F.col("lookup_value").isNotNull())
-        return asked, KeySet.of(asked.withColumnRenamed("lookup_value", column), [column])
+        return asked, asked.select(F.col("lookup_value").alias(column))
 
-    asked, ids = of_kind("customer", "customer_id")
-    by_id = lookups.by_customer_id(customers.read(among=ids).select(*_CUSTOMER_DETAILS), asked)
+    def current(table: KeyedTable, ids: DataFrame, *columns: str) -> DataFrame:
+        rows = table.read(among=KeySet.of(ids, ["customer_id"]), scan_once=True)
+        return materialize(rows.select(*columns))
 
-    asked, emails = of_kind("email", "email")
-    ever_held = materialize(emails.rows_of(customers.versions().select("customer_id", "email")))
-    current = customers.read(among=KeySet.of(ever_held, ["customer_id"]))
-    holders = materialize(emails.rows_of(current.select(*_CUSTOMER_DETAILS)))
+    asked_by_id, ids = of_kind("customer", "customer_id")
+    asked_by_email, emails = of_kind("email", "email")
+    may_hold, _ = KeySet.of(emails, ["email"]).split(customers.versions())
+    wanted = materialize(ids.unionByName(may_hold.select("customer_id")))
+    people = current(customers, wanted, *_CUSTOMER_DETAILS)
+    by_id = lookups.by_customer_id(people, asked_by_id)
+
+    # All holders of a requested email are among these people, so its numbers are complete.
+    holders = people.dropna(subset="email")
     numbered = in_order(holders, ["email"], ["customer_id"], {"row_no": RowNumber()})
-    by_email = lookups.by_email(numbered, asked)
+    by_email = lookups.by_email(numbered, asked_by_email)
 
-    asked, ids = of_kind("purchases", "customer_id")
-    bought = materialize(purchases.read(among=ids).select("customer_id", *_PURCHASE_DETAILS))
+    asked, buyers = of_kind("purchases", "customer_id")
+    bought = current(purchases, buyers, "customer_id", *_PURCHASE_DETAILS)
     histories = lookups.purchases_for_requests(bought, asked)
 
     parts = by_id.withColumn("row_no", F.lit(1)), by_email, histories
